@@ -1,9 +1,10 @@
 """Checks to run around a load of the warehouse table."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.money import money, money_sum, money_sum_or_zero
+from kerbside.functions.predicates import present
 from kerbside.operators.conform import misfit_columns
 from kerbside.schemas import FACT_NAMES, FACT_TRIPS, MONEY
 
@@ -62,3 +63,33 @@ def reconcile(trips: DataFrame, facts: DataFrame) -> DataFrame:
         )
         .withColumn("in_sync", F.expr("lake_trips = table_trips AND lake_revenue = table_revenue"))
     )
+
+
+def scan_costs(table: DataFrame) -> DataFrame:
+    """Per date: its rows, and the files and rows that a query for just that date cannot skip.
+
+    A file can be skipped if the date lies outside its first and last date. ``rows_to_scan`` far
+    above ``total_trips`` means that the clustering has decayed and the table should be compacted.
+    """
+    dated = table.where(present("pickup_date"))
+    pieces = dated.groupBy(F.col("_metadata.file_path").alias("file"), "pickup_date").count()
+    in_file, day = Window.partitionBy("file"), F.col("pickup_date")
+    opens, closes = day == F.min(day).over(in_file), day == F.max(day).over(in_file)
+    file_rows = F.sum("count").over(in_file)
+    days = (
+        pieces.withColumns({"opens": opens, "closes": closes, "file_rows": file_rows})
+        .groupBy("pickup_date")
+        .agg(
+            F.expr("sum(count) AS total_trips"),
+            F.expr("count_if(opens) AS files_opened"),
+            F.expr("count_if(closes) AS files_closed"),
+            F.expr("sum(if(opens, file_rows, 0)) AS rows_opened"),
+            F.expr("sum(if(closes, file_rows, 0)) AS rows_closed"),
+        )
+    )
+
+    def spanning(what: str) -> Column:
+        opened, closed = F.col(f"{what}_opened"), F.col(f"{what}_closed")
+        return (F.sum(opened - closed).over(Window.orderBy(day)) + closed).alias(f"{what}_to_scan")
+
+    return days.select("pickup_date", "total_trips", spanning("files"), spanning("rows"))

@@ -1,14 +1,14 @@
 """Checks on the raw records: what is missing, repeated, refunded or does not add up."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import HOUR
-from kerbside.functions.money import money, money_sum, money_sum_or_zero
-from kerbside.functions.predicates import all_of, present
-from kerbside.operators.cleaning import duration_rule, field_rules, has_valid_fields, without_envelope
+from kerbside.functions.clock import HOUR, seconds_between
+from kerbside.functions.money import money, money_sum, money_sum_or_zero, percent
+from kerbside.functions.predicates import holds, present
+from kerbside.operators.cleaning import Rule, is_valid_trip, passes_all, without_envelope
 from kerbside.operators.summaries import stack_rows, union_all
 from kerbside.operators.timeline import silences
 from kerbside.schemas import CHARGES, DROPOFF, MONEY_SUM, PICKUP, TRIP_KEY
@@ -32,18 +32,61 @@ def schema_profile(records: DataFrame) -> DataFrame:
     return filled.select(stack_rows(*columns))
 
 
-def cleaning_funnel(records: DataFrame) -> DataFrame:
-    """The rows left after each stage of cleaning, and how many the stage removed."""
-    records, rules, duration = without_envelope(records), field_rules(), duration_rule()
+def schema_drift(older: DataFrame, current: DataFrame, renames: Mapping[str, str]) -> DataFrame:
+    """The columns of two file layouts side by side, with their share of nulls and what changed."""
+
+    def columns(records: DataFrame, age: str) -> DataFrame:
+        name = F.lower("column_name")
+        known_as = F.create_map(*[F.lit(part) for pair in renames.items() for part in pair])
+        return schema_profile(records).select(
+            F.coalesce(F.try_element_at(known_as, name), name).alias("column_name"),
+            F.col("column_name").alias(f"{age}_name"),
+            F.col("data_type").alias(f"{age}_type"),
+            percent("null_count", "row_count").alias(f"{age}_null_pct"),
+        )
+
+    change = (
+        F.when(F.isnull("old_name"), "added")
+        .when(F.isnull("new_name"), "dropped")
+        .when(F.col("old_type") != F.col("new_type"), "retyped")
+        .when(F.col("old_name") != F.col("new_name"), "renamed")
+        .otherwise("unchanged")
+    )
+    both = columns(older, "old").join(columns(current, "new"), "column_name", "full")
+    return both.withColumn("change", change)
+
+
+def rule_failures(records: DataFrame, rules: Sequence[Rule], source: str) -> DataFrame:
+    """Per ``source`` and rule: the records that break it, and those that break no other.
+
+    The funnel blames only the first broken rule. ``only_failure`` is what dropping a rule would
+    let through.
+    """
+    broken = {rule.name: ~holds(rule.passes) for rule in rules}
+    patterns = records.groupBy(source, *[test.alias(name) for name, test in broken.items()]).count()
+    failures = sum(F.col(name).cast("int") for name in broken)
+    per_rule = stack_rows(*[{"rule": F.lit(name), "broken": F.col(name)} for name in broken])
+    return (
+        patterns.select(source, "count", failures.alias("failures"), per_rule)
+        .groupBy(source, "rule")
+        .agg(
+            F.expr("sum(count) AS records"),
+            F.expr("sum(if(broken, count, 0)) AS failing"),
+            F.expr("sum(if(broken AND failures = 1, count, 0)) AS only_failure"),
+        )
+    )
+
+
+def cleaning_funnel(records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The rows left after each stage of cleaning by ``rules``, and how many the stage removed."""
+    *on_fields, duration = rules
     filtered = records.agg(
         F.count("*").alias("raw"),
-        *[
-            F.count_if(all_of(earlier.passes for earlier in rules[: place + 1])).alias(rule.name)
-            for place, rule in enumerate(rules)
-        ],
+        *[F.count_if(passes_all(rules[: n + 1])).alias(r.name) for n, r in enumerate(on_fields)],
     )
     distinct = (
-        records.where(has_valid_fields())
+        without_envelope(records)
+        .where(passes_all(on_fields))
         .distinct()
         .agg(F.count("*").alias("repeats"), F.count_if(duration.passes).alias(duration.name))
     )
@@ -112,6 +155,57 @@ def reversal_matches(records: DataFrame) -> DataFrame:
     )
 
 
+def daily_net_revenue(records: DataFrame) -> DataFrame:
+    """Per date: the revenue that the reports show, the refunds of those trips, and what is left.
+
+    Refunds that match no clean trip undo nothing in the reports, so they are listed apart.
+    """
+    total, clean = money("total_amount"), F.col("clean")
+    trips = (
+        without_envelope(records)
+        .where(present(PICKUP, DROPOFF))
+        .distinct()
+        .withColumn("clean", holds(is_valid_trip()))
+        .groupBy(*TRIP_KEY)
+        .agg(
+            F.bool_or(clean).alias("reported"),
+            F.sum(F.when(clean, total)).alias("charged"),
+            F.sum(F.when(money("fare_amount") < 0, total)).alias("refunded"),
+        )
+    )
+    gross = money_sum_or_zero("charged")
+    refunds = money_sum_or_zero(F.when(F.col("reported"), F.col("refunded")))
+    unmatched = money_sum_or_zero(F.when(~F.col("reported"), F.col("refunded")))
+    return (
+        trips.where(F.col("reported") | present("refunded"))
+        .groupBy(F.to_date(PICKUP).alias("pickup_date"))
+        .agg(
+            gross.alias("gross_revenue"),
+            refunds.alias("refunds"),
+            (gross + refunds).cast(MONEY_SUM).alias("net_revenue"),
+            unmatched.alias("unmatched_refunds"),
+        )
+    )
+
+
+def ride_duration_audit(rides: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
+    """Per platform and date: rides whose reported duration is off from their own two times.
+
+    The duration panel and pay per hour rest on the reported figure.
+    """
+    clocked = seconds_between("pickup_datetime", "dropoff_datetime")
+    reported = F.col("trip_seconds")
+    return (
+        rides.where(present("pickup_datetime", "dropoff_datetime", "trip_seconds"))
+        .groupBy("platform", F.to_date("pickup_datetime").alias("pickup_date"))
+        .agg(
+            F.count("*").alias("checked_trips"),
+            F.count_if(reported > clocked + tolerance_seconds).alias("overstated_trips"),
+            F.count_if(reported < clocked - tolerance_seconds).alias("understated_trips"),
+        )
+    )
+
+
 def reporting_gaps(records: DataFrame, longer_than_hours: int = 6) -> DataFrame:
     """The periods in which a vendor reported no pickup, a sign of an outage or a missing file."""
     return silences(records, ["vendor_id"], PICKUP, longer_than_hours * HOUR)

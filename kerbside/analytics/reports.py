@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.functions.labels import TRIP_BUCKET_ORDER, duration_bucket_sql
-from kerbside.sources.catalog import quoted
+from kerbside.functions.sql import qualified_name
 
 
 def _sum(column: str) -> str:
@@ -139,7 +139,7 @@ def publish_views(spark: SparkSession, database: str, table: str) -> list[str]:
 
     The views store no rows, so they follow every later load.
     """
-    source = quoted(f"{database}.{table}")
+    source = qualified_name(f"{database}.{table}")
     for view, report in VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {quoted(f'{database}.{view}')} AS {report.sql(source)}")
+        spark.sql(f"CREATE OR REPLACE VIEW {qualified_name(f'{database}.{view}')} AS {report.sql(source)}")
     return [f"{database}.{view}" for view in VIEWS]

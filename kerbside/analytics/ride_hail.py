@@ -6,6 +6,7 @@ Every reported ride counts, repeats too, unless a function says otherwise.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.analytics.panels import platform_cut
 from kerbside.functions.clock import (
     HOUR,
     HOURS_PER_WEEK,
@@ -14,13 +15,23 @@ from kerbside.functions.clock import (
     slot_number,
     week_start,
 )
-from kerbside.functions.money import money, money_sum, money_sum_or_zero, ratio
-from kerbside.functions.predicates import flag_set, holds, present
+from kerbside.functions.money import (
+    MONEY_DIFFERENCE,
+    money,
+    money_sum,
+    money_sum_or_zero,
+    percent,
+    ratio,
+    rounded_mean,
+)
+from kerbside.functions.predicates import finite, flag_set, holds, present
 from kerbside.operators.joins import with_district
 from kerbside.operators.ranks import exact_percentiles
 from kerbside.operators.summaries import stack_rows, total_trips
 from kerbside.operators.timeline import accompanied_events, daily_peak_overlap
-from kerbside.schemas import ROUTE
+from kerbside.schemas import MONEY_SUM, ROUTE
+
+DISTANCE_BANDS = (0, 1, 2, 5, 10, 20)
 
 
 def platform_driver_earnings(rides: DataFrame) -> DataFrame:
@@ -42,6 +53,23 @@ def platform_driver_earnings(rides: DataFrame) -> DataFrame:
     )
 
 
+def platform_cut_by_distance(rides: DataFrame) -> DataFrame:
+    """What each platform keeps of short and long rides, where a single mean would hide the spread.
+
+    A band holds the rides from ``from_miles`` up to the next band.
+    """
+    priced = rides.withColumns({"cut": platform_cut(), "fare": money("passenger_fare")}).where(
+        present("cut") & (F.col("fare") > 0) & (F.col("trip_miles") > 0) & finite("trip_miles")
+    )
+    band = F.greatest(*[F.when(F.col("trip_miles") >= miles, miles) for miles in DISTANCE_BANDS])
+    return priced.groupBy("platform", band.alias("from_miles")).agg(
+        total_trips(),
+        rounded_mean("fare").alias("avg_fare"),
+        rounded_mean("cut", MONEY_DIFFERENCE).alias("avg_platform_cut"),
+        percent(F.sum("cut"), F.sum("fare"), MONEY_SUM).alias("take_rate_pct"),
+    )
+
+
 def wait_times(rides: DataFrame, zones: DataFrame) -> DataFrame:
     """The exact median and 90th percentile wait for a pickup, by district and hour of request.
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.analytics.revenue import total_revenue
-from kerbside.functions.clock import month_start
+from kerbside.functions.clock import HOUR, month_start
 from kerbside.functions.money import money, money_sum, money_sum_or_zero, ratio, rounded_mean
 from kerbside.functions.predicates import finite, present
 from kerbside.operators.cleaning import trip_seconds
@@ -114,6 +114,19 @@ def zone_revenue_per_mile(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return zones.join(medians, "location_id").withColumn("district_rank", F.rank().over(best_first))
 
 
+def district_speeds(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """The speed of slow, typical and fast trips by pickup district and hour: where traffic jams."""
+    speeds = trips.select(
+        "pulocationid", "pickup_hour", ratio(F.col("trip_distance") * HOUR, trip_seconds()).alias("mph")
+    )
+    return exact_percentiles(
+        with_district(speeds.where(finite("mph")), zones),
+        ["district", "pickup_hour"],
+        "mph",
+        {"p10_mph": 10, "median_mph": 50, "p90_mph": 90},
+    )
+
+
 def _both_services(metered: DataFrame, ride_hail: DataFrame) -> DataFrame:
     """Rows of both services together, so that one aggregation can set them side by side."""
     return metered.withColumn("metered", F.lit(True)).unionByName(

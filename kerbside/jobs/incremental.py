@@ -6,7 +6,7 @@ trips of any age, and add nothing when they are given the same records again.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,7 +19,7 @@ from kerbside.operators.joins import join_null_safe
 from kerbside.operators.summaries import total_trips
 from kerbside.schemas import PICKUP, PROCESSED_TRIPS, TRIP_COLUMNS
 from kerbside.sources import files
-from kerbside.sources.lake import month_folder, open_lake, read_days
+from kerbside.sources.lake import month_folder, on_days_of, open_lake
 from kerbside.sources.partitioned import PartitionedTable
 from kerbside.sources.workspace import cached
 
@@ -36,19 +36,20 @@ def landing_batches(deliveries: DataFrame, count: int) -> list[DataFrame]:
     return [deliveries.where(days_in.between(n, n + length - 1)) for n in range(0, span, length)]
 
 
-def _append_unseen(lake: PartitionedTable, trips: DataFrame) -> list[date]:
-    """Append the distinct ``trips`` that the lake lacks, and return the dates of all of them."""
+def _append_unseen(lake: PartitionedTable, trips: DataFrame) -> Column | None:
+    """Append the distinct ``trips`` that the lake lacks, and return the filter for their days."""
     with cached(trips) as trips:
-        days = [row.pickup_date for row in trips.select("pickup_date").distinct().collect()]
-        if days and lake.exists():
+        same_days = on_days_of(lake, trips)
+        if same_days is None:
+            return None
+        unseen = trips
+        if lake.exists():
             # Narrowing the lake to the batch first lets Spark broadcast a small batch, so that
             # the lake is only scanned. A large batch is joined by shuffle, on whole distinct rows.
-            stored = read_days(lake, days).select(*TRIP_COLUMNS)
-            held = join_null_safe(stored, trips.select(*TRIP_COLUMNS), TRIP_COLUMNS, "semi")
-            lake.append(join_null_safe(trips, held, TRIP_COLUMNS, "anti"))
-        elif days:
-            lake.append(trips)
-    return days
+            held = join_null_safe(lake.read().where(same_days), trips, TRIP_COLUMNS, "semi")
+            unseen = join_null_safe(trips, held, TRIP_COLUMNS, "anti")
+        lake.append(unseen)
+        return same_days
 
 
 def append_new_trips(records: DataFrame, lake_path: str) -> None:
@@ -59,11 +60,15 @@ def append_new_trips(records: DataFrame, lake_path: str) -> None:
 
 def backfill_month(records: DataFrame, lake_path: str, year: int, month: int) -> None:
     """Rebuild one month of the processed zone from all raw ``records``; leave the others alone."""
-    first = date(year, month, 1)
-    start = midnight(F.lit(first))
-    in_month = (F.col(PICKUP) >= start) & (F.col(PICKUP) < F.timestamp_add("MONTH", F.lit(1), start))
-    trips = process_trips(records.where(in_month))
-    open_lake(records.sparkSession, lake_path, trips.schema).replace([month_folder(first)], trips)
+    start = midnight(F.lit(date(year, month, 1)))
+    end = F.timestamp_add("MONTH", F.lit(1), start)
+    records = records.where((F.col(PICKUP) >= start) & (F.col(PICKUP) < end))
+    trips = process_trips(records)
+    lake = open_lake(records.sparkSession, lake_path, trips.schema)
+    if records.where(is_valid_trip()).isEmpty():
+        lake.clear_partition(month_folder(year, month))
+    else:
+        lake.overwrite_partitions(trips)
 
 
 class DailyRevenueTable:
@@ -77,8 +82,11 @@ class DailyRevenueTable:
     def __init__(self, spark: SparkSession, path: str):
         entered = StructType(PROCESSED_TRIPS.fields[:]).add("entered_on", "date")
         self._trips = open_lake(spark, files.join(path, "trips"), entered)
-        columns = self._summarize(self._trips.no_rows()).schema
-        self._days = PartitionedTable(spark, files.join(path, "days"), columns, ["month"], ["pickup_date"])
+        columns = StructType.fromDDL(
+            "pickup_date date, total_trips bigint, total_revenue decimal(20,2), avg_fare_per_trip"
+            " decimal(10,2), total_tips decimal(20,2), last_changed_on date, month date"
+        )
+        self._days = PartitionedTable(spark, files.join(path, "days"), columns, ["month"])
 
     def start_from(self, records: DataFrame) -> None:
         """Replace everything with the clean trips among ``records``, which have no entry date."""
@@ -92,8 +100,10 @@ class DailyRevenueTable:
             .groupBy(*TRIP_COLUMNS)
             .agg(F.to_date(F.min("landed_at")).alias("entered_on"))
         )
-        if days := _append_unseen(self._trips, enrich_trips(first_landings)):
-            self._days.upsert(self._summarize(read_days(self._trips, days)), ["pickup_date"])
+        same_days = _append_unseen(self._trips, enrich_trips(first_landings))
+        if same_days is not None:
+            days = self._summarize(self._trips.read().where(same_days))
+            self._days.upsert(days.subtract(self._days.read()), ["pickup_date"])
 
     def read(self) -> DataFrame:
         """The summary. ``last_changed_on`` is null for days that never gained a trip."""

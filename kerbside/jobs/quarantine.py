@@ -4,13 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.predicates import holds
-from kerbside.operators.cleaning import (
-    duration_rule,
-    field_rules,
-    has_valid_fields,
-    is_valid_trip,
-    without_envelope,
-)
+from kerbside.operators.cleaning import is_valid_trip, passes_all, trip_rules, without_envelope
 from kerbside.operators.summaries import union_all
 
 REPEAT = "repeat"
@@ -19,7 +13,7 @@ _COPIES_PER_CHUNK = 10_000
 
 
 def _first_broken_rule() -> Column:
-    return F.coalesce(*[F.when(~holds(rule.passes), rule.reason) for rule in field_rules()])
+    return F.coalesce(*[F.when(~holds(rule.passes), rule.reason) for rule in trip_rules()])
 
 
 def _with_copies(records: DataFrame) -> DataFrame:
@@ -56,11 +50,12 @@ def quarantine_trips(records: DataFrame, kept_path: str, quarantine_path: str) -
     row goes to the quarantine with the ``reason`` of the first stage of cleaning that drops it.
     The repeats of clean trips are recovered from ``copies``, so the bulk is shuffled only once.
     """
-    records, duration = without_envelope(records), duration_rule()
+    *on_fields, duration = trip_rules()
+    records, plausible = without_envelope(records), passes_all(on_fields)
     kept = _replace(_with_copies(records.where(is_valid_trip())), kept_path)
-    mistimed = _with_copies(records.where(has_valid_fields() & ~duration.passes))
+    mistimed = _with_copies(records.where(plausible & ~duration.passes))
     dropped = [
-        records.where(~holds(has_valid_fields())).withColumn("reason", _first_broken_rule()),
+        records.where(~holds(plausible)).withColumn("reason", _first_broken_rule()),
         _surplus_copies(kept.unionByName(mistimed)).withColumn("reason", F.lit(REPEAT)),
         mistimed.drop("copies").withColumn("reason", F.lit(duration.reason)),
     ]

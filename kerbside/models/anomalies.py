@@ -17,11 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.analytics.quality import unexplained_amount
+from kerbside.functions.clock import month_start
+from kerbside.functions.money import percent
 from kerbside.functions.predicates import finite, present
 from kerbside.operators.cleaning import trip_seconds
 from kerbside.operators.joins import join_lookup
 from kerbside.operators.ranks import exact_percentiles
-from kerbside.operators.summaries import stack_rows
+from kerbside.operators.summaries import stack_rows, total_trips
 from kerbside.schemas import DROPOFF, PICKUP, ROUTE
 from kerbside.sources.workspace import Workspace
 
@@ -138,3 +140,14 @@ def score_anomalies(trips: DataFrame, workspace: Workspace) -> DataFrame:
         F.sqrt(sum(z * z for z in deviations.values())).alias("anomaly_score"),
         F.greatest(*sizes)["name"].alias("main_signal"),
     )
+
+
+def meter_health(scores: DataFrame, suspect_above: float = 6.0) -> DataFrame:
+    """Per vendor and month: the share of suspect trips in ``score_anomalies``, and their signals."""
+    suspect = F.col("anomaly_score") > suspect_above
+    by_signal = [
+        F.count_if(suspect & (F.col("main_signal") == name)).alias(f"odd_{name}") for name in _signals()
+    ]
+    return scores.groupBy("vendor_id", month_start(PICKUP).alias("month_start")).agg(
+        total_trips(), percent(F.count_if(suspect), F.count("*")).alias("suspect_pct"), *by_signal
+    )

@@ -1,5 +1,10 @@
-"""Validation of raw trip records and removal of repeats."""
+"""Validation of raw trip records and removal of repeats.
 
+The expressions that nearly every job needs are built once and cached.
+"""
+
+from collections.abc import Iterable
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -23,31 +28,44 @@ class Rule(NamedTuple):
     passes: Column
 
 
+@cache
 def trip_seconds() -> Column:
     """How long a metered trip took."""
     return seconds_between(PICKUP, DROPOFF)
 
 
-def field_rules() -> list[Rule]:
-    """The rules on single fields, in the order in which rejections are attributed to them."""
-    return [
+@cache
+def trip_rules() -> tuple[Rule, ...]:
+    """The rules for meter records, in the order in which rejections are attributed to them.
+
+    Repeats are counted between the rules on single fields and the last one, on the duration.
+    """
+    return (
         Rule("timestamps", "missing_time", present(PICKUP, DROPOFF)),
         Rule("distance", "bad_distance", positive("trip_distance")),
         Rule("fare", "bad_fare", positive("fare_amount")),
         Rule("passengers", "bad_passengers", valid_passengers("passenger_count")),
-    ]
+        Rule("duration", "bad_duration", valid_duration(trip_seconds())),
+    )
 
 
-def duration_rule() -> Rule:
-    return Rule("duration", "bad_duration", valid_duration(trip_seconds()))
+@cache
+def ride_rules() -> tuple[Rule, ...]:
+    """Those of the rules that apply to ride-hail records, which report their own duration."""
+    return (
+        Rule("timestamps", "missing_time", present("pickup_datetime", "dropoff_datetime")),
+        Rule("distance", "bad_distance", positive("trip_miles")),
+        Rule("fare", "bad_fare", positive("passenger_fare")),
+        Rule("duration", "bad_duration", valid_duration("trip_seconds")),
+    )
 
 
-def has_valid_fields() -> Column:
-    return all_of(rule.passes for rule in field_rules())
+def passes_all(rules: Iterable[Rule]) -> Column:
+    return all_of(rule.passes for rule in rules)
 
 
 def is_valid_trip() -> Column:
-    return has_valid_fields() & duration_rule().passes
+    return passes_all(trip_rules())
 
 
 def without_envelope(records: DataFrame) -> DataFrame:
@@ -65,16 +83,6 @@ def clean_trips(records: DataFrame) -> DataFrame:
     return without_envelope(records).where(is_valid_trip()).distinct()
 
 
-def ride_rules() -> list[Rule]:
-    """The metered rules that apply to ride-hail trips, which report their own duration."""
-    return [
-        Rule("timestamps", "missing_time", present("pickup_datetime", "dropoff_datetime")),
-        Rule("distance", "bad_distance", positive("trip_miles")),
-        Rule("fare", "bad_fare", positive("passenger_fare")),
-        Rule("duration", "bad_duration", valid_duration("trip_seconds")),
-    ]
-
-
 def clean_rides(records: DataFrame) -> DataFrame:
     """The valid ride-hail trips, each once."""
-    return records.where(all_of(rule.passes for rule in ride_rules())).distinct()
+    return records.where(passes_all(ride_rules())).distinct()

@@ -16,6 +16,7 @@ from pyspark.sql.types import (
     VarcharType,
 )
 
+from kerbside.functions.sql import identifier, text
 from kerbside.schemas import FACT_NAMES, FACT_TRIPS
 
 OnMisfit = Literal["null", "fail"]
@@ -23,37 +24,36 @@ OnMisfit = Literal["null", "fail"]
 _WHOLE_NUMBER = r"\A *[+-]?[0-9]+ *\z"
 
 
-def _fit(value: Column, source: DataType, target: DataType) -> Column:
-    """``value`` in the target type, or null where more than rounding would be lost."""
+def _fit(value: str, source: DataType, target: DataType) -> str:
+    """SQL for ``value`` in the target type, or null where more than rounding would be lost."""
     if isinstance(target, VarcharType):
-        text = value.cast("string")
-        return F.when(F.length(text) <= target.length, text)
-    converted = value.try_cast(target)
+        return f"CASE WHEN length({value}) <= {target.length} THEN CAST({value} AS STRING) END"
+    converted = f"try_cast({value} AS {target.simpleString()})"
     if isinstance(target, IntegralType) and isinstance(source, StringType):
-        return F.when(value.rlike(_WHOLE_NUMBER), converted)
+        return f"CASE WHEN {value} RLIKE {text(_WHOLE_NUMBER)} THEN {converted} END"
     if isinstance(target, IntegralType) and isinstance(source, FractionalType):
-        return F.when(converted == value, converted)
+        return f"CASE WHEN {converted} = {value} THEN {converted} END"
     return converted
 
 
+def _converted(source: StructField, target: StructField, on_misfit: OnMisfit = "null") -> str:
+    value = identifier(source.name)
+    fitted = _fit(value, source.dataType, target.dataType)
+    if on_misfit == "null":
+        return fitted
+    problem = text(f"{source.name} does not fit {target.dataType.simpleString()}: ")
+    failure = f"raise_error({problem} || CAST({value} AS STRING))"
+    return f"CASE WHEN {value} IS NOT NULL THEN coalesce({fitted}, {failure}) END"
+
+
 def _sources(
     rows: DataFrame, schema: StructType, renames: Mapping[str, str]
 ) -> Iterator[tuple[StructField, list[StructField]]]:
     """Each target column with the input columns that feed it, matched whatever their case."""
     renames = {old.lower(): new.lower() for old, new in renames.items()}
+    renamed = [(renames.get(f.name.lower(), f.name.lower()), f) for f in rows.schema]
     for target in schema:
-        wanted = target.name.lower()
-        yield target, [f for f in rows.schema if renames.get(f.name.lower(), f.name.lower()) == wanted]
-
-
-def _converted(source: StructField, target: StructField, on_misfit: OnMisfit) -> Column:
-    value = F.col(source.name)
-    fitted = _fit(value, source.dataType, target.dataType)
-    if on_misfit == "null":
-        return fitted
-    problem = F.lit(f"{source.name} does not fit {target.dataType.simpleString()}: ")
-    failure = F.raise_error(F.concat(problem, value.cast("string")))
-    return F.when(value.isNotNull(), F.coalesce(fitted, failure))
+        yield target, [field for name, field in renamed if name == target.name.lower()]
 
 
 def conform(
@@ -73,9 +73,9 @@ def conform(
     columns = []
     for target, sources in _sources(rows, schema, renames or {}):
         values = [_converted(source, target, on_misfit) for source in sources]
-        values = values or [_fit(F.lit(None), NullType(), target.dataType)]
-        columns.append(F.coalesce(*values).alias(target.name))
-    return rows.select(*columns)
+        values = values or [_fit("NULL", NullType(), target.dataType)]
+        columns.append(f"coalesce({', '.join(values)}) AS {identifier(target.name)}")
+    return rows.selectExpr(*columns)
 
 
 def misfit_columns(
@@ -83,11 +83,12 @@ def misfit_columns(
 ) -> Column:
     """An array naming the input columns of a row whose values ``conform`` cannot keep."""
     names = [
-        F.when(F.col(source.name).isNotNull() & _converted(source, target, "null").isNull(), source.name)
+        f"CASE WHEN {identifier(source.name)} IS NOT NULL"
+        f" AND {_converted(source, target)} IS NULL THEN {text(source.name)} END"
         for target, sources in _sources(rows, schema, renames or {})
         for source in sources
     ]
-    return F.array_compact(F.array(*names))
+    return F.expr(f"array_compact(array({', '.join(names)}))")
 
 
 def to_facts(trips: DataFrame, on_misfit: OnMisfit = "null") -> DataFrame:

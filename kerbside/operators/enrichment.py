@@ -1,5 +1,7 @@
 """The derived columns of the lake's processed zone."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,16 +25,19 @@ def calendar_columns(pickup: str) -> dict[str, Column]:
     return {name: part(pickup) for name, part in _CALENDAR.items()}
 
 
+@cache
+def _derived_trip_columns() -> dict[str, Column]:
+    return {
+        "trip_duration_minutes": trip_seconds() / MINUTE,
+        **calendar_columns(PICKUP),
+        "revenue_per_mile": revenue_per_mile("total_amount", "trip_distance"),
+        "payment_type_desc": decode("payment_type", PAYMENT_LABELS),
+    }
+
+
 def enrich_trips(trips: DataFrame) -> DataFrame:
-    """Add duration, calendar, revenue per mile and payment label. Safe on uncleaned records too."""
-    return trips.withColumns(
-        {
-            "trip_duration_minutes": trip_seconds() / MINUTE,
-            **calendar_columns(PICKUP),
-            "revenue_per_mile": revenue_per_mile("total_amount", "trip_distance"),
-            "payment_type_desc": decode("payment_type", PAYMENT_LABELS),
-        }
-    )
+    """Add duration, calendar, revenue per mile and payment label. Works on raw records too."""
+    return trips.withColumns(_derived_trip_columns())
 
 
 def enrich_rides(rides: DataFrame) -> DataFrame:

@@ -5,14 +5,16 @@ outcome is written to the workspace, so a lost executor costs one pass at most.
 """
 
 import math
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, Observation, Window
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.operators.summaries import stack_rows
 from kerbside.sources.workspace import Workspace
 
-_STEPS_PER_PASS = 6
+_STEPS = [f"step_{number}" for number in range(11)]
 _MAX_PASSES = 200
 
 # A path's cost and its number of links share one long, cost first, so that adding and comparing
@@ -34,18 +36,51 @@ def node_degrees(links: DataFrame) -> DataFrame:
     )
 
 
+def _moves(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each link's ``share`` of what leaves its source.
+
+    Every node also gets a loop that carries nothing, which keeps it in each step of a walk.
+    """
+    share = F.col("weight") / F.sum("weight").over(Window.partitionBy("source"))
+    loops = nodes.select("node", "node", F.lit(0.0))
+    return links.select("source", "target", share.alias("share")).union(loops)
+
+
 def _walk(moves: DataFrame, scores: DataFrame, damping: float, jump: float) -> DataFrame:
-    """One step of the random walk, with each node's ``previous`` score alongside."""
-    stays = F.col("source") == F.col("target")
-    return (
-        moves.join(scores.select(F.col("node").alias("source"), "score"), "source")
-        .groupBy(F.col("target").alias("node"))
-        .agg(
-            (jump + damping * F.sum(F.col("share") * F.col("score"))).alias("score"),
-            F.max(F.when(stays, F.col("score"))).alias("previous"),
-            F.bool_or("dead_end").alias("dead_end"),
+    """Each node's score after every one of a pass's steps, in the ``_STEPS`` columns."""
+    walked = scores.toDF("node", _STEPS[0])
+    for before, after in pairwise(_STEPS):
+        kept = [f"max(if(source = target, {name}, NULL)) AS {name}" for name in walked.columns[1:]]
+        arriving = f"{jump}D + {damping}D * sum(share * {before}) AS {after}"
+        walked = (
+            moves.join(walked.withColumnRenamed("node", "source"), "source")
+            .groupBy(F.expr("target AS node"))
+            .agg(*map(F.expr, [*kept, arriving]))
         )
-    )
+    return walked
+
+
+def _blend(weights: np.ndarray, terms: list[str]) -> str:
+    return " + ".join(f"{weight}D * {term}" for weight, term in zip(weights, terms, strict=True))
+
+
+def _extrapolate(walked: DataFrame) -> tuple[DataFrame, float]:
+    """The blend of a pass's steps that a further step would change least, and that change.
+
+    Rides mostly stay within a district, so a plain walk takes about a hundred steps to settle.
+    This (reduced rank extrapolation) needs a third as many. The last step is used as it is if the
+    blend is no better.
+    """
+    changes = [f"({after} - {before})" for before, after in pairwise(_STEPS)]
+    sums = ", ".join(f"sum({one} * {other})" for one in changes for other in changes)
+    products = np.reshape(walked.selectExpr(f"array({sums})").first()[0], (len(changes), -1))
+    ridge = np.diag(products.diagonal() * 1e-14 + 1e-100)
+    best = np.linalg.solve(products + ridge, np.ones(len(changes)))
+    candidates = [best / best.sum(), np.eye(len(changes))[-1]]
+    moved = walked.selectExpr(*[f"sum(abs({_blend(c, changes)}))" for c in candidates]).first()
+    choice = int(np.nanargmin(moved))
+    score = _blend(candidates[choice], _STEPS[1:])
+    return walked.selectExpr("node", f"{score} AS score"), moved[choice]
 
 
 def page_rank(
@@ -54,42 +89,24 @@ def page_rank(
     """``node_degrees`` with the long-run ``score`` of a walker that follows weighted links.
 
     With probability ``1 - damping``, and always at a dead end, the walker jumps to any node. The
-    scores add up to 1, and their errors to at most about ``tolerance``.
+    scores add up to 1, and their errors to about ``tolerance`` at most.
     """
     links = workspace.store(links)
     nodes = workspace.store(node_degrees(links))
-    size = nodes.count()
-    if size == 0:
-        return nodes.withColumn("score", F.lit(0.0))
+    size = max(nodes.count(), 1)
+    scores = nodes.select("node", F.lit(1 / size).alias("score"))
+    if links.isEmpty():
+        return nodes.join(scores, "node")
 
-    share = F.col("weight") / F.sum("weight").over(Window.partitionBy("source"))
-    # A loop that carries nothing keeps nodes without incoming links in every step.
-    loops = nodes.select(
-        F.col("node").alias("source"),
-        F.col("node").alias("target"),
-        F.lit(0.0).alias("share"),
-        (F.col("outgoing") == 0).alias("dead_end"),
-    )
-    moves = workspace.store(links.select("source", "target", share, F.lit(False)).toDF(*loops.columns).union(loops))
-
-    scores, jump = nodes.select("node", F.lit(1 / size).alias("score")), (1 - damping) / size
+    moves = workspace.store(_moves(links, nodes))
     for _ in range(_MAX_PASSES):
-        for _ in range(_STEPS_PER_PASS):
-            scores = _walk(moves, scores, damping, jump)
-        seen = Observation()
-        scores = workspace.store(
-            scores.observe(
-                seen,
-                F.sum("score").alias("total"),
-                F.sum(F.col("score") * F.col("dead_end").cast("int")).alias("stuck"),
-                F.sum(F.abs(F.col("score") - F.col("previous"))).alias("moved"),
-            )
-        )
-        total, stuck, moved = (seen.get[name] for name in ("total", "stuck", "moved"))
-        stale_jump, jump = jump, ((1 - damping) * total + damping * stuck) / size
-        if moved + size * abs(jump - stale_jump) <= tolerance * (1 - damping) * total:
-            return nodes.join(scores.select("node", (F.col("score") / total).alias("score")), "node")
-    raise RuntimeError(f"the scores did not settle in {_MAX_PASSES * _STEPS_PER_PASS} steps")
+        walked = workspace.store(_walk(moves, scores, damping, (1 - damping) / size))
+        scores, change = _extrapolate(walked)
+        if change <= tolerance * (1 - damping):
+            # What leaked away at dead ends would be spread like the jumps, so scaling restores it.
+            total = scores.agg(F.sum("score")).first()[0]
+            return nodes.join(scores.withColumn("score", F.col("score") / total), "node")
+    raise RuntimeError(f"the scores did not settle in {_MAX_PASSES} passes")
 
 
 def shortest_paths(links: DataFrame, workspace: Workspace) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from kerbside.functions.labels import UNKNOWN
-from kerbside.functions.predicates import all_of
+from kerbside.functions.sql import identifier
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 SALTS = 64
@@ -18,8 +18,8 @@ _SALT = "_salt"
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join in which a null key matches a null key."""
     renamed = {key: f"_right_{key}" for key in keys}
-    same = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
-    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+    same = " AND ".join(f"{identifier(a)} <=> {identifier(b)}" for a, b in renamed.items())
+    return left.join(right.withColumnsRenamed(renamed), F.expr(same), how).drop(*renamed.values())
 
 
 def _row_bytes(rows: DataFrame) -> Column:

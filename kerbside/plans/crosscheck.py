@@ -7,10 +7,11 @@ SQL_FOLDER = Path(__file__).parent / "sql"
 _SHARED = SQL_FOLDER / "shared" / "clean_data.sql"
 
 
+def with_shared_sql(query: str) -> str:
+    """A query made ready to run on the input tables, with the clean forms of the data in scope."""
+    return f"{_SHARED.read_text()}SELECT * FROM (\n{query.strip()}\n)"
+
+
 def crosscheck_sql(folder: Path = SQL_FOLDER) -> dict[str, str]:
-    """Each statement in ``folder`` by the name of its plan, ready to run on the input tables."""
-    shared = _SHARED.read_text()
-    return {
-        path.stem: f"{shared}SELECT * FROM (\n{path.read_text()})"
-        for path in sorted(folder.glob("*.sql"))
-    }
+    """Each statement in ``folder``, ready to run, by the name of its plan."""
+    return {path.stem: with_shared_sql(path.read_text()) for path in sorted(folder.glob("*.sql"))}

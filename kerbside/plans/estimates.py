@@ -87,3 +87,8 @@ def zone_demand_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean trip scored by how unusual its distance, duration, fare and total are."""
     return anomalies.score_anomalies(inputs.trips(spark, data_dir), Workspace(spark))
+
+
+def vendor_meter_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which vendors' meters produce suspect trips, per month and kind of fault."""
+    return anomalies.meter_health(trip_anomaly_scores(spark, data_dir))

@@ -102,3 +102,8 @@ def service_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the same route costs on the meter and by ride-hail."""
     return routes.route_price_comparison(inputs.trips(spark, data_dir), inputs.rides(spark, data_dir))
+
+
+def district_speed_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast slow, typical and fast trips move, by pickup district and hour."""
+    return routes.district_speeds(inputs.trips(spark, data_dir), inputs.zones(spark, data_dir))

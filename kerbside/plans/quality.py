@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.analytics import quality
+from kerbside.analytics import deliveries, quality
 from kerbside.jobs.quarantine import quarantine_trips
+from kerbside.operators.cleaning import ride_rules, trip_rules
 from kerbside.operators.conform import conform
 from kerbside.operators.enrichment import enrich_trips
 from kerbside.plans import inputs
@@ -19,7 +20,7 @@ def raw_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw records each stage of cleaning removes."""
-    return quality.cleaning_funnel(inputs.records(spark, data_dir))
+    return quality.cleaning_funnel(inputs.records(spark, data_dir), trip_rules())
 
 
 def trip_features_unfiltered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +67,40 @@ def zone_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.RIDES: inputs.rides(spark, data_dir),
     }
     return quality.unlisted_zones(sources, inputs.zones(spark, data_dir))
+
+
+def raw_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns added, dropped, renamed or retyped between the older and the current files."""
+    current = read_raw(spark, inputs.path(data_dir, inputs.RECORDS))
+    return quality.schema_drift(inputs.archive(spark, data_dir), current, FACT_NAMES)
+
+
+def trip_rule_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each vendor's records break each cleaning rule, alone or along with others."""
+    return quality.rule_failures(inputs.records(spark, data_dir), trip_rules(), "vendor_id")
+
+
+def ride_hail_cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many raw ride-hail records each stage of cleaning removes."""
+    return quality.cleaning_funnel(inputs.rides(spark, data_dir), ride_rules())
+
+
+def ride_duration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides whose reported duration disagrees with their times, per platform and date."""
+    return quality.ride_duration_audit(inputs.rides(spark, data_dir))
+
+
+def daily_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue before and after the refunds that cleaning drops."""
+    return quality.daily_net_revenue(inputs.records(spark, data_dir))
+
+
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after a trip its record lands, and what share has landed by then."""
+    return deliveries.lateness(inputs.deliveries(spark, data_dir))
+
+
+def delivery_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before a merge: the new, resent, corrected and voided trips among the deliveries."""
+    landed = inputs.deliveries(spark, data_dir)
+    return deliveries.delivery_kinds(landed, inputs.records(spark, data_dir))

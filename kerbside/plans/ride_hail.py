@@ -42,6 +42,11 @@ def platform_driver_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ride_hail.platform_driver_earnings(inputs.rides(spark, data_dir))
 
 
+def platform_cut_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each platform keeps of a fare, from the shortest to the longest rides."""
+    return ride_hail.platform_cut_by_distance(inputs.rides(spark, data_dir))
+
+
 def ride_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long riders wait for a pickup, by district and hour."""
     return ride_hail.wait_times(inputs.rides(spark, data_dir), inputs.zones(spark, data_dir))

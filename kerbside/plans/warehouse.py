@@ -113,3 +113,8 @@ def lake_warehouse_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     table = read_table(spark, _loaded_table(workspace, data_dir))
     lake = write_lake(process_trips(inputs.all_records(spark, data_dir)), workspace.path("processed"))
     return load_checks.reconcile(lake, table)
+
+
+def warehouse_scan_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many files and rows of the loaded table a query for each single date has to read."""
+    return load_checks.scan_costs(read_table(spark, _loaded_table(Workspace(spark), data_dir)))

@@ -8,77 +8,76 @@ import re
 from collections.abc import Sequence
 from itertools import takewhile
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, StructField, StructType
 
+from kerbside.functions.sql import identifier, qualified_name, text
 from kerbside.operators.summaries import literal_rows
 from kerbside.sources import files
 
 
-def quoted(name: str) -> str:
-    return ".".join(map(_quoted_part, name.split(".")))
-
-
-def _quoted_part(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _column_list(fields: Sequence[StructField]) -> str:
-    return ", ".join(f"{_quoted_part(f.name)} {f.dataType.simpleString()}" for f in fields)
+    return ", ".join(f"{identifier(f.name)} {f.dataType.simpleString()}" for f in fields)
 
 
 def ensure_namespace(
     spark: SparkSession, name: str, location: str | None = None, use: bool = True
 ) -> None:
     """Create a namespace if it is absent and, with ``use``, make it the current one."""
-    where = f" LOCATION {_text(location)}" if location else ""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(name)}{where}")
+    where = f" LOCATION {text(location)}" if location else ""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {qualified_name(name)}{where}")
     if use:
-        spark.sql(f"USE {quoted(name)}")
+        spark.sql(f"USE {qualified_name(name)}")
 
 
 def ensure_table(
     spark: SparkSession, table: str, schema: StructType, cluster_by: Sequence[str] = ()
 ) -> None:
-    """Create a typed Parquet table if it is absent. An existing table keeps its rows."""
-    layout = f" CLUSTER BY ({', '.join(map(_quoted_part, cluster_by))})" if cluster_by else ""
-    columns = _column_list(schema.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted(table)} ({columns}) USING parquet{layout}")
+    """Create a typed Parquet table in its namespace's folder if absent. Existing rows are kept.
+
+    The folder is named explicitly, so a catalog that has forgotten the table, as Spark's in-memory
+    one does with every session, takes its files up again instead of refusing to create it.
+    """
+    namespace, _, name = table.rpartition(".")
+    home = spark.catalog.getDatabase(qualified_name(namespace or spark.catalog.currentDatabase()))
+    folder = files.join(unquote(home.locationUri), name.lower())
+    layout = f" CLUSTER BY ({', '.join(map(identifier, cluster_by))})" if cluster_by else ""
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {qualified_name(table)} ({_column_list(schema.fields)})"
+        f" USING parquet{layout} LOCATION {text(folder)}"
+    )
 
 
 def table_details(spark: SparkSession, table: str) -> dict[str, Any]:
     """What the catalog has on record about a table."""
-    return json.loads(spark.sql(f"DESCRIBE EXTENDED {quoted(table)} AS JSON").first()[0])
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {qualified_name(table)} AS JSON").first()[0])
 
 
 def set_location(spark: SparkSession, table: str, path: str) -> None:
-    spark.sql(f"ALTER TABLE {quoted(table)} SET LOCATION {_text(path)}")
-    spark.catalog.refreshTable(quoted(table))
+    spark.sql(f"ALTER TABLE {qualified_name(table)} SET LOCATION {text(path)}")
+    spark.catalog.refreshTable(qualified_name(table))
 
 
 def declared_types(spark: SparkSession, table: str) -> dict[str, str]:
     """The columns of a table in order, with types such as ``varchar(3)`` that DataFrames hide."""
-    lines = spark.sql(f"DESCRIBE TABLE {quoted(table)}").collect()
+    lines = spark.sql(f"DESCRIBE TABLE {qualified_name(table)}").collect()
     return {line.col_name: line.data_type for line in takewhile(lambda x: x.data_type, lines)}
 
 
 def declared_schema(spark: SparkSession, table: str) -> StructType:
     types = declared_types(spark, table)
-    return StructType.fromDDL(", ".join(f"{_quoted_part(n)} {t}" for n, t in types.items()))
+    return StructType.fromDDL(", ".join(f"{identifier(n)} {t}" for n, t in types.items()))
 
 
 def describe_columns(spark: SparkSession, table: str) -> DataFrame:
     """One row per column of a table: its name, position, type and greatest text length."""
     rows = []
     for position, (name, declared) in enumerate(declared_types(spark, table).items(), start=1):
-        text = re.fullmatch(r"(varchar|char)\((\d+)\)", declared)
-        rows.append((name, position, *(text.groups() if text else (declared, None))))
+        sized = re.fullmatch(r"(varchar|char)\((\d+)\)", declared)
+        rows.append((name, position, *(sized.groups() if sized else (declared, None))))
     return literal_rows(
         spark,
         rows,
@@ -110,19 +109,19 @@ def discover_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     untyped = [field.name for field in found.schema if isinstance(field.dataType, NullType)]
     schema = found.withColumns({name: F.col(name).cast("string") for name in untyped}).schema
     location = files.qualified(spark, path)
-    if spark.catalog.tableExists(quoted(table)):
+    if spark.catalog.tableExists(qualified_name(table)):
         _add_new_columns(spark, table, location, schema)
     else:
         partitions = _partition_columns(found, location)
-        layout = f" PARTITIONED BY ({', '.join(map(_quoted_part, partitions))})" if partitions else ""
+        layout = f" PARTITIONED BY ({', '.join(map(identifier, partitions))})" if partitions else ""
         spark.sql(
-            f"CREATE TABLE {quoted(table)} ({_column_list(schema.fields)}) USING parquet{layout}"
-            f" LOCATION {_text(location)}"
+            f"CREATE TABLE {qualified_name(table)} ({_column_list(schema.fields)}) USING parquet{layout}"
+            f" LOCATION {text(location)}"
         )
     if table_details(spark, table).get("partition_columns"):
-        spark.sql(f"REPAIR TABLE {quoted(table)} SYNC PARTITIONS")
-    spark.catalog.refreshTable(quoted(table))
-    return spark.table(quoted(table))
+        spark.sql(f"REPAIR TABLE {qualified_name(table)} SYNC PARTITIONS")
+    spark.catalog.refreshTable(qualified_name(table))
+    return spark.table(qualified_name(table))
 
 
 def _partition_columns(found: DataFrame, location: str) -> list[str]:
@@ -139,4 +138,4 @@ def _add_new_columns(spark: SparkSession, table: str, location: str, schema: Str
     known = {name.lower() for name in declared_types(spark, table)}
     new = [field for field in schema if field.name.lower() not in known]
     if new:
-        spark.sql(f"ALTER TABLE {quoted(table)} ADD COLUMNS ({_column_list(new)})")
+        spark.sql(f"ALTER TABLE {qualified_name(table)} ADD COLUMNS ({_column_list(new)})")

@@ -1,12 +1,10 @@
 """The lake's processed zone: enriched trips in folders by pickup year and month."""
 
-from collections.abc import Collection
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kerbside.functions.sql import text
 from kerbside.schemas import FACT_ORDER, PROCESSED_TRIPS
 from kerbside.sources.partitioned import PartitionedTable
 
@@ -27,10 +25,17 @@ def write_lake(trips: DataFrame, path: str) -> DataFrame:
     return lake.read()
 
 
-def month_folder(day: date) -> str:
-    return f"pickup_year={day.year}/pickup_month={day.month}"
+def month_folder(year: int, month: int) -> str:
+    return f"pickup_year={year}/pickup_month={month}"
+
 
+def on_days_of(lake: PartitionedTable, trips: DataFrame) -> Column | None:
+    """A filter for the lake's rows on the pickup dates of ``trips``; None without any trips.
 
-def read_days(lake: PartitionedTable, days: Collection[date]) -> DataFrame:
-    """The trips of some dates, skipping other months by folder and other dates by statistics."""
-    return lake.read({month_folder(day) for day in days}).where(F.col("pickup_date").isin(*days))
+    It skips other months by their folders, and other dates by the files' statistics.
+    """
+    days = trips.select(lake.folder(), F.col("pickup_date").cast("string")).distinct().collect()
+    if not days:
+        return None
+    dates = ", ".join(f"DATE {text(day)}" for _, day in days)
+    return lake.folder().isin(*{folder for folder, _ in days}) & F.expr(f"pickup_date IN ({dates})")

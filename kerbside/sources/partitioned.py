@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kerbside.functions.sql import identifier, text
 from kerbside.operators.joins import join_null_safe
 from kerbside.sources import files
 from kerbside.sources.workspace import Workspace, cached
@@ -39,17 +40,17 @@ class PartitionedTable:
     def read(self, folders: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions; none if nothing was written yet."""
         if not self.exists():
-            return self.no_rows()
+            return self._no_rows()
         rows = self._read(self.path)
         return rows if folders is None else rows.where(self.folder().isin(*folders))
 
     def folder(self) -> Column:
         """The partition of a row, such as ``pickup_year=2024/pickup_month=12``."""
         parts = [
-            F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(_NULL_FOLDER)))
+            f"{text(name + '=')} || coalesce(string({identifier(name)}), '{_NULL_FOLDER}')"
             for name in self.partition_by
         ]
-        return F.concat_ws("/", *parts)
+        return F.expr(" || '/' || ".join(parts))
 
     def folders_of(self, rows: DataFrame) -> list[str]:
         """The partitions that rows belong to."""
@@ -65,11 +66,15 @@ class PartitionedTable:
         attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**31 - 1)}
         self._writer(self._arranged(rows)).options(**attempt).mode("append").parquet(self.path)
 
-    def replace(self, folders: Collection[str], rows: DataFrame) -> None:
-        """Replace some partitions with rows from elsewhere, touching no other partition."""
-        rows = rows.where(self.folder().isin(*folders))
-        with cached(self._arranged(rows)) as rows:
-            self._publish(rows, set(folders) - set(self.folders_of(rows)))
+    def overwrite_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` belong to, once all of them are written."""
+        self._writer(self._arranged(rows), "dynamic").mode("overwrite").parquet(self.path)
+
+    def clear_partition(self, folder: str) -> None:
+        """Replace a partition's rows with none, which ``overwrite_partitions`` cannot do."""
+        path = files.join(self.path, folder)
+        if files.exists(self.spark, path):
+            self._no_rows().drop(*self.partition_by).write.mode("overwrite").parquet(path)
 
     def rewrite(self, folders: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace some partitions with what ``change`` makes of their present rows.
@@ -77,53 +82,60 @@ class PartitionedTable:
         Swapping folders is not atomic, and the old rows exist nowhere else. So the new ones are
         staged and noted down first, and a rewrite that finds such a note completes it.
         """
-        self.finish_stopped_rewrite()
+        self._publish_staged()
         if not folders:
             return
         staging = Workspace(self.spark, files.join(self.path, "_staging"))
         self._writer(self._arranged(change(self.read(folders)))).parquet(staging.path())
         note = {"staged": files.qualified(self.spark, staging.path()), "folders": list(folders)}
         files.write_note(self.spark, self._note_path, json.dumps(note))
-        self.finish_stopped_rewrite()
+        self._publish_staged()
         staging.remove()
 
-    def finish_stopped_rewrite(self) -> None:
-        """Publish the rows that a rewrite has staged, if there are any."""
-        text = files.read_note(self.spark, self._note_path)
-        if not text:
-            return
-        note = json.loads(text)
-        staged = note["staged"]
-        emptied = [f for f in note["folders"] if not files.exists(self.spark, files.join(staged, f))]
-        self._publish(self._sorted(self._read(staged)), emptied)
-        files.write_note(self.spark, self._note_path, "")
-
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert rows, replacing stored ones with the same key. The key decides the partition."""
         if not self.exists():
             self.append(rows)
             return
-        with cached(rows.select(*self.schema.names)) as rows:
+        with cached(rows.selectExpr(*self._columns)) as rows:
 
             def merged(stored: DataFrame) -> DataFrame:
                 return join_null_safe(stored, rows.select(*keys), keys, "anti").unionByName(rows)
 
             self.rewrite(self.folders_of(rows), merged)
 
+    def _publish_staged(self) -> None:
+        """Move the table on to the rows that a rewrite has staged, if there are any."""
+        pending = files.read_note(self.spark, self._note_path)
+        if not pending:
+            return
+        note = json.loads(pending)
+        staged = self._sorted(self._read(note["staged"]))
+        self._writer(staged, "dynamic").mode("overwrite").parquet(self.path)
+        for folder in note["folders"]:
+            if not files.exists(self.spark, files.join(note["staged"], folder)):
+                self.clear_partition(folder)
+        files.write_note(self.spark, self._note_path, "")
+
     @property
     def _note_path(self) -> str:
         return files.join(self.path, "_rewrite")
 
+    @property
+    def _columns(self) -> list[str]:
+        return [identifier(name) for name in self.schema.names]
+
     def _read(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
+        return self.spark.read.schema(self.schema).parquet(path).selectExpr(*self._columns)
 
-    def no_rows(self) -> DataFrame:
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return self.spark.range(0).select(*nulls)
+    def _no_rows(self) -> DataFrame:
+        return self.spark.range(0).selectExpr(
+            *[f"CAST(NULL AS {f.dataType.simpleString()}) {identifier(f.name)}" for f in self.schema]
+        )
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Group rows into files of a good size: Spark splits large groups and merges small ones."""
-        rows = rows.select(*self.schema.names)
+        rows = rows.selectExpr(*self._columns)
         return self._sorted(rows.hint("rebalance", *self.partition_by, *self.sort_by[:1]))
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
@@ -131,11 +143,3 @@ class PartitionedTable:
 
     def _writer(self, rows: DataFrame, overwrite: str = "static") -> DataFrameWriter:
         return rows.write.partitionBy(*self.partition_by).option("partitionOverwriteMode", overwrite)
-
-    def _publish(self, rows: DataFrame, emptied: Collection[str]) -> None:
-        self._writer(rows, "dynamic").mode("overwrite").parquet(self.path)
-        # A dynamic overwrite passes over partitions that get no rows.
-        for folder in emptied:
-            path = files.join(self.path, folder)
-            if files.exists(self.spark, path):
-                self.no_rows().drop(*self.partition_by).write.mode("overwrite").parquet(path)

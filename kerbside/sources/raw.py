@@ -5,7 +5,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.sources.catalog import quoted
+from kerbside.functions.sql import identifier
 
 
 def read_raw(spark: SparkSession, *paths: str) -> DataFrame:
@@ -30,7 +30,7 @@ def query_lake(
     frames, bindings = {}, []
     for number, (name, path) in enumerate(locations.items()):
         frames[f"files_{number}"] = spark.read.option("mergeSchema", True).parquet(path)
-        bindings.append(f"{_escaped(quoted(name))} AS (SELECT * FROM {{files_{number}}})")
+        bindings.append(f"{_escaped(identifier(name))} AS (SELECT * FROM {{files_{number}}})")
     query = _escaped(statement.strip().rstrip(";"))
     return spark.sql(f"WITH {', '.join(bindings)} (\n{query}\n)", dict(parameters or {}), **frames)
 

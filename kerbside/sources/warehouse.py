@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.functions.sql import identifier, qualified_name
 from kerbside.operators.conform import OnMisfit, conform
 from kerbside.operators.summaries import literal_rows
 from kerbside.schemas import FACT_NAMES, FACT_ORDER, FACT_TRIPS
@@ -33,7 +34,7 @@ def ensure_trip_table(spark: SparkSession, table: str) -> None:
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.table(catalog.quoted(table))
+    return spark.table(qualified_name(table))
 
 
 def cluster_keys(spark: SparkSession, table: str) -> list[str]:
@@ -64,13 +65,13 @@ def reload_table(
     if keys and not placed:
         trips = _in_ranges(trips, keys)
     rows = conform(trips, catalog.declared_schema(spark, table), FACT_NAMES, on_misfit)
-    _in_order(rows, keys).write.insertInto(catalog.quoted(table), overwrite=True)
+    _in_order(rows, keys).write.insertInto(qualified_name(table), overwrite=True)
     return read_table(spark, table)
 
 
 def analyze_table(spark: SparkSession, table: str) -> None:
     """Collect row and column statistics in one scan and store them with the table."""
-    spark.sql(f"ANALYZE TABLE {catalog.quoted(table)} COMPUTE STATISTICS FOR ALL COLUMNS")
+    spark.sql(f"ANALYZE TABLE {qualified_name(table)} COMPUTE STATISTICS FOR ALL COLUMNS")
 
 
 def stored_statistics(spark: SparkSession, table: str, columns: Sequence[str]) -> DataFrame:
@@ -80,7 +81,7 @@ def stored_statistics(spark: SparkSession, table: str, columns: Sequence[str]) -
         raise ValueError(f"{table} has no statistics; analyze it after every load")
     rows = []
     for column in columns:
-        lines = spark.sql(f"DESCRIBE EXTENDED {catalog.quoted(table)} {catalog.quoted(column)}")
+        lines = spark.sql(f"DESCRIBE EXTENDED {qualified_name(table)} {identifier(column)}")
         known = {name: value for name, value in lines.collect() if value != "NULL"}
         rows.append((column, row_count, *map(known.get, ("num_nulls", "min", "max", "distinct_count"))))
     return literal_rows(
@@ -116,7 +117,7 @@ def compact_table(spark: SparkSession, table: str, force: bool = False) -> Compa
     if details.get("partition_columns") or details.get("bucket_columns"):
         raise ValueError(f"{table} is partitioned or bucketed, which compaction does not support")
     home, keys = details["location"], cluster_keys(spark, table)
-    spark.catalog.refreshTable(catalog.quoted(table))
+    spark.catalog.refreshTable(qualified_name(table))
     rows = read_table(spark, table)
     files_before, row_count = len(rows.inputFiles()), rows.count()
     needed = _files_needed(spark, files.stored_bytes(spark, home))
