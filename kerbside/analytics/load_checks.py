@@ -31,7 +31,7 @@ def sanity_checks(facts: DataFrame) -> DataFrame:
 def misfit_trips(trips: DataFrame) -> DataFrame:
     """The trips with values that the table's types cannot hold, those columns in ``misfits``."""
     marked = trips.withColumn("misfits", misfit_columns(trips, FACT_TRIPS, FACT_NAMES))
-    return marked.where(F.size("misfits") > 0)
+    return marked.where(present("misfits"))
 
 
 def misfits_per_column(misfits: DataFrame) -> DataFrame:

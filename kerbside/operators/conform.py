@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
+    DecimalType,
     FractionalType,
     IntegralType,
     NullType,
@@ -46,6 +47,15 @@ def _converted(source: StructField, target: StructField, on_misfit: OnMisfit = "
     return f"CASE WHEN {value} IS NOT NULL THEN coalesce({fitted}, {failure}) END"
 
 
+def _is_misfit(source: StructField, target: StructField) -> str:
+    value = identifier(source.name)
+    suspect = f"{value} IS NOT NULL"
+    if isinstance(target.dataType, DecimalType) and isinstance(source.dataType, FractionalType):
+        # Converting to decimal is slow, and only values near or beyond the limit can fail it.
+        suspect = f"abs({value}) >= {10 ** (target.dataType.precision - target.dataType.scale) - 1}"
+    return f"{suspect} AND {_converted(source, target)} IS NULL"
+
+
 def _sources(
     rows: DataFrame, schema: StructType, renames: Mapping[str, str]
 ) -> Iterator[tuple[StructField, list[StructField]]]:
@@ -81,14 +91,14 @@ def conform(
 def misfit_columns(
     rows: DataFrame, schema: StructType, renames: Mapping[str, str] | None = None
 ) -> Column:
-    """An array naming the input columns of a row whose values ``conform`` cannot keep."""
+    """An array naming the input columns whose values ``conform`` cannot keep; null if none."""
     names = [
-        f"CASE WHEN {identifier(source.name)} IS NOT NULL"
-        f" AND {_converted(source, target)} IS NULL THEN {text(source.name)} END"
+        f"CASE WHEN {_is_misfit(source, target)} THEN {text(source.name)} END"
         for target, sources in _sources(rows, schema, renames or {})
         for source in sources
     ]
-    return F.expr(f"array_compact(array({', '.join(names)}))")
+    # Joining and splitting drops the nulls in generated code, which ``array_compact`` would leave.
+    return F.expr(f"split(nullif(concat_ws(',', {', '.join(names)}), ''), ',')")
 
 
 def to_facts(trips: DataFrame, on_misfit: OnMisfit = "null") -> DataFrame:

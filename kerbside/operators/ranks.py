@@ -14,7 +14,7 @@ from kerbside.operators.joins import join_lookup, join_null_safe
 from kerbside.sources.workspace import Workspace
 
 _BANDS_PER_LOG_UNIT = 1024
-_TICKET_BAND_BITS = 16
+_TICKET_BANDS = 1024
 
 
 def _rows_before(keys: Sequence[str], order: str) -> Column:
@@ -94,9 +94,12 @@ def stratified_sample(
     """
     if one_in < 1:
         raise ValueError("one_in must be at least 1")
-    entered = rows.withColumn("_ticket", F.xxhash64(F.lit(seed), *rows.columns)).withColumn(
-        "_band", F.shiftright("_ticket", 64 - _TICKET_BAND_BITS)
-    )
+    # A large stratum's last drawn ticket lies close to the fraction 1 / one_in of all tickets. The
+    # bands cover twice that, and the rest share one band that only a small stratum ever reaches.
+    fraction = F.col("_ticket") / 2.0**64 + 0.5
+    band = F.least(F.floor(fraction * one_in / 2 * _TICKET_BANDS), F.lit(_TICKET_BANDS))
+    ticket = F.xxhash64(F.lit(seed), *rows.columns)
+    entered = rows.withColumn("_ticket", ticket).withColumn("_band", band)
     bands = entered.groupBy(stratum, "_band").agg(F.count("*").alias("_rows"))
     quota = F.ceil(F.col("_size") / one_in)
     still_open = quota - F.col("_before")

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from kerbside.functions.sql import identifier, text
 from kerbside.operators.joins import join_null_safe
+from kerbside.operators.layout import in_ranges
 from kerbside.sources import files
 from kerbside.sources.workspace import Workspace, cached
 
@@ -24,8 +25,8 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 class PartitionedTable:
     """Where a table lies and how its rows are arranged.
 
-    Partition columns hold numbers, dates or plain words. Inside a partition, rows that agree in
-    the first ``sort_by`` column are written together, and every file is in ``sort_by`` order.
+    Partition columns hold numbers, dates or plain words. With ``sort_by``, which tables of trips
+    should have, each write gives sorted files of even size over adjoining ranges of those columns.
     """
 
     spark: SparkSession
@@ -134,9 +135,11 @@ class PartitionedTable:
         )
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Group rows into files of a good size: Spark splits large groups and merges small ones."""
+        """Deal rows out so that a task writes to few partitions rather than a little to each."""
         rows = rows.selectExpr(*self._columns)
-        return self._sorted(rows.hint("rebalance", *self.partition_by, *self.sort_by[:1]))
+        if self.sort_by:
+            return self._sorted(in_ranges(rows, [*self.partition_by, *self.sort_by]))
+        return rows.hint("rebalance", *self.partition_by)
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(*self.partition_by, *self.sort_by)

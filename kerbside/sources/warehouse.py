@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kerbside.functions.sql import identifier, qualified_name
 from kerbside.operators.conform import OnMisfit, conform
+from kerbside.operators.layout import in_ranges
 from kerbside.operators.summaries import literal_rows
 from kerbside.schemas import FACT_NAMES, FACT_ORDER, FACT_TRIPS
 from kerbside.sources import catalog, files
@@ -41,12 +41,6 @@ def cluster_keys(spark: SparkSession, table: str) -> list[str]:
     return catalog.table_details(spark, table).get("clustering_columns", [])
 
 
-def _in_ranges(rows: DataFrame, keys: Sequence[str], parts: int | None = None) -> DataFrame:
-    """Split rows into even ranges of ``keys``; the row hash lets a range end inside a busy key."""
-    bounds = [*keys, F.xxhash64(*rows.columns)]
-    return rows.repartitionByRange(parts, *bounds) if parts else rows.repartitionByRange(*bounds)
-
-
 def _in_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.sortWithinPartitions(*keys) if keys else rows
 
@@ -63,7 +57,7 @@ def reload_table(
     spark = trips.sparkSession
     keys = cluster_keys(spark, table)
     if keys and not placed:
-        trips = _in_ranges(trips, keys)
+        trips = in_ranges(trips, keys)
     rows = conform(trips, catalog.declared_schema(spark, table), FACT_NAMES, on_misfit)
     _in_order(rows, keys).write.insertInto(qualified_name(table), overwrite=True)
     return read_table(spark, table)
@@ -129,7 +123,7 @@ def compact_table(spark: SparkSession, table: str, force: bool = False) -> Compa
     copy = _verified(spark, standby.path(), rows, row_count)
     catalog.set_location(spark, table, standby.path())
 
-    _in_order(_in_ranges(copy, keys, needed), keys).write.mode("overwrite").parquet(home)
+    _in_order(in_ranges(copy, keys, needed), keys).write.mode("overwrite").parquet(home)
     compacted = _verified(spark, home, rows, row_count)
     catalog.set_location(spark, table, home)
     standby.remove()

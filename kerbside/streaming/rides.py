@@ -39,7 +39,7 @@ class LiveTable:
 
     def _table(self) -> PartitionedTable:
         spark, schema = self.figures.sparkSession, self._with_month().schema
-        return PartitionedTable(spark, self.path, schema, ["month"], self.keys)
+        return PartitionedTable(spark, self.path, schema, ["month"])
 
 
 def live_dashboard(rides: DataFrame, path: str) -> LiveTable:

@@ -52,4 +52,4 @@ def test_columns_are_matched_by_name_across_layouts(spark):
     assert result.dtypes == [(field.name, field.dataType.simpleString()) for field in schema]
     assert [tuple(row) for row in result.collect()] == [(1, None, None), (2, None, None)]
     misfits = rows.select(misfit_columns(rows, schema, renames)).collect()
-    assert [row[0] for row in misfits] == [[], ["PULocationID"]]
+    assert [row[0] for row in misfits] == [None, ["PULocationID"]]

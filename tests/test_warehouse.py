@@ -19,6 +19,7 @@ from kerbside.plans import inputs
 from kerbside.plans.sandbox import TRIP_TABLE, new_database, new_trip_table
 from kerbside.schemas import FACT_ORDER, RIDES
 from kerbside.sources import catalog, warehouse
+from kerbside.sources.lake import write_lake
 from kerbside.sources.raw import query_lake
 from tests.compare import rows_of
 from tests.made_up import land, records, ride, trip
@@ -89,14 +90,22 @@ def test_files_are_sorted_and_most_can_be_skipped_for_one_date(spark, table, cit
         assert trips <= rows and files <= 2
 
 
-def test_a_date_with_all_the_trips_is_spread_over_many_files(spark, table):
+def test_a_date_with_all_the_trips_is_spread_over_many_files(spark, workspace, table):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     one_moment = process_trips(records(session, *[trip(vendor_id=n) for n in range(4000)]))
 
     loaded = warehouse.reload_table(one_moment, table)
+    lake = write_lake(one_moment, workspace.path("lake"))
 
-    assert max(pq.read_metadata(file).num_rows for file in data_files(loaded)) < 1000
+    for file in data_files(loaded) + data_files(lake):
+        assert pq.read_metadata(file).num_rows < 1000
+
+
+def test_lake_files_are_sorted_and_a_load_from_them_stays_sorted(spark, workspace, table, city_data):
+    lake = write_lake(inputs.trips(spark, city_data), workspace.path("lake"))
+    assert_files_in_order(lake)
+    assert_files_in_order(warehouse.reload_table(lake, table, placed=True))
 
 
 def test_views_store_nothing_and_follow_later_loads(spark, workspace, table):
