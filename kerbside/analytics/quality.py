@@ -9,6 +9,7 @@ from kerbside.functions.clock import HOUR, seconds_between
 from kerbside.functions.money import money, money_sum, money_sum_or_zero, percent
 from kerbside.functions.predicates import holds, present
 from kerbside.operators.cleaning import Rule, is_valid_trip, passes_all, without_envelope
+from kerbside.operators.joins import possible_matches
 from kerbside.operators.summaries import stack_rows, union_all
 from kerbside.operators.timeline import silences
 from kerbside.schemas import CHARGES, DROPOFF, MONEY_SUM, PICKUP, TRIP_KEY
@@ -135,9 +136,9 @@ def reversal_matches(records: DataFrame) -> DataFrame:
     Cleaning drops a refund for its negative fare but keeps the charge, so the reports overstate
     revenue by what was refunded.
     """
+    timed = without_envelope(records).where(present(PICKUP, DROPOFF))
     entries = (
-        without_envelope(records)
-        .where(present(PICKUP, DROPOFF))
+        possible_matches(timed, timed.where(F.col("fare_amount") < 0), TRIP_KEY, PICKUP)
         .distinct()
         .select(*TRIP_KEY, money("fare_amount").alias("fare"), money("total_amount").alias("total"))
     )

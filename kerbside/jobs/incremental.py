@@ -4,6 +4,7 @@ The lake itself is the memory of which trips were seen, so these jobs keep no ot
 trips of any age, and add nothing when they are given the same records again.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,9 +14,9 @@ from pyspark.sql.types import StructType
 from kerbside.analytics.revenue import total_revenue
 from kerbside.functions.clock import midnight, month_start
 from kerbside.functions.money import money, money_sum, rounded_mean
-from kerbside.operators.cleaning import is_valid_trip
+from kerbside.operators.cleaning import is_valid_trip, without_envelope
 from kerbside.operators.enrichment import enrich_trips, process_trips
-from kerbside.operators.joins import join_null_safe
+from kerbside.operators.joins import join_null_safe, possible_matches
 from kerbside.operators.summaries import total_trips
 from kerbside.schemas import PICKUP, PROCESSED_TRIPS, TRIP_COLUMNS
 from kerbside.sources import files
@@ -36,26 +37,29 @@ def landing_batches(deliveries: DataFrame, count: int) -> list[DataFrame]:
     return [deliveries.where(days_in.between(n, n + length - 1)) for n in range(0, span, length)]
 
 
-def _append_unseen(lake: PartitionedTable, trips: DataFrame) -> Column | None:
-    """Append the distinct ``trips`` that the lake lacks, and return the filter for their days."""
-    with cached(trips) as trips:
+def _append_unseen(lake: PartitionedTable, trips: DataFrame, identity: Sequence[str]) -> Column | None:
+    """Append the distinct ``trips`` that the lake lacks, and return the filter for their days.
+
+    A few late trips can touch every day of the lake. Those days are scanned, but only the stored
+    trips that resemble one of the batch go on to the exact comparison of ``identity``.
+    """
+    with cached(trips.to(lake.schema)) as trips:
         same_days = on_days_of(lake, trips)
         if same_days is None:
             return None
         unseen = trips
         if lake.exists():
-            # Narrowing the lake to the batch first lets Spark broadcast a small batch, so that
-            # the lake is only scanned. A large batch is joined by shuffle, on whole distinct rows.
-            held = join_null_safe(lake.read().where(same_days), trips, TRIP_COLUMNS, "semi")
-            unseen = join_null_safe(trips, held, TRIP_COLUMNS, "anti")
+            held = possible_matches(lake.read().where(same_days), trips, identity, PICKUP)
+            unseen = join_null_safe(trips, held.select(*identity), identity, "anti")
         lake.append(unseen)
         return same_days
 
 
 def append_new_trips(records: DataFrame, lake_path: str) -> None:
     """Add the clean trips among ``records`` that the processed zone does not hold yet."""
-    trips = process_trips(records.select(*TRIP_COLUMNS))
-    _append_unseen(open_lake(records.sparkSession, lake_path), trips)
+    trips = process_trips(records)
+    lake = open_lake(records.sparkSession, lake_path, trips.schema)
+    _append_unseen(lake, trips, without_envelope(records).columns)
 
 
 def backfill_month(records: DataFrame, lake_path: str, year: int, month: int) -> None:
@@ -100,7 +104,7 @@ class DailyRevenueTable:
             .groupBy(*TRIP_COLUMNS)
             .agg(F.to_date(F.min("landed_at")).alias("entered_on"))
         )
-        same_days = _append_unseen(self._trips, enrich_trips(first_landings))
+        same_days = _append_unseen(self._trips, enrich_trips(first_landings), TRIP_COLUMNS)
         if same_days is not None:
             days = self._summarize(self._trips.read().where(same_days))
             self._days.upsert(days.subtract(self._days.read()), ["pickup_date"])

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -10,9 +10,11 @@ from kerbside.functions.labels import UNKNOWN
 from kerbside.functions.sql import identifier
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+MAX_BROADCAST_HASHES = MAX_BROADCAST_BYTES // 16
 SALTS = 64
 
 _SALT = "_salt"
+_HASH = "_hash"
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -54,6 +56,36 @@ def join_lookup(
     return join_null_safe(spread, copies, [*keys, _SALT], how).drop(_SALT)
 
 
+def possible_matches(
+    rows: DataFrame,
+    wanted: DataFrame,
+    keys: Sequence[str],
+    moment: str,
+    max_hashes: int = MAX_BROADCAST_HASHES,
+) -> DataFrame:
+    """Drop at the scan most ``rows`` whose key is not in ``wanted``, and none whose key is.
+
+    That leaves an exact join or aggregation little to shuffle. Hashes of the wanted keys are
+    broadcast for as many of their quietest days as ``max_hashes`` allows, and all rows of the
+    busier days pass. ``moment`` is the key that tells the day. The keys must have the same types on
+    both sides, and ``wanted`` is read twice.
+    """
+    day = F.hash(F.to_date(moment))
+    busy_days = (
+        wanted.groupBy(day.alias("day"))
+        .count()
+        .withColumn("hashes", F.sum("count").over(Window.orderBy("count", "day")))
+        .where(F.col("hashes") > max_hashes)
+    )
+    busy = day.isin([row.day for row in busy_days.collect()])
+    # One more hash, 0, stands for every row of a busy day.
+    hashes = wanted.where(~busy).select(F.xxhash64(*keys).alias(_HASH))
+    hashes = hashes.union(rows.sparkSession.range(1, numPartitions=1))
+    # Not added as a column: Spark would restate its definition for every mix of renamed keys.
+    row_hash = F.when(busy, 0).otherwise(F.xxhash64(*keys))
+    return rows.join(F.broadcast(hashes), row_hash == F.col(_HASH), "semi")
+
+
 def with_district(
     rows: DataFrame, zones: DataFrame, zone: str = "pulocationid", name: str = "district"
 ) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Arranging rows for a write."""
+"""Arranging rows for a write, and checking how stored ones are arranged."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.sql import identifier
@@ -16,3 +16,13 @@ def in_ranges(rows: DataFrame, keys: Sequence[str], parts: int | None = None) ->
     """
     bounds = [*keys, F.expr(f"xxhash64({', '.join(map(identifier, rows.columns))})")]
     return rows.repartitionByRange(parts, *bounds) if parts else rows.repartitionByRange(*bounds)
+
+
+def files_are_sorted(stored: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether every file of ``stored`` is in order of ``keys``. Only those columns are read."""
+    position = F.col("_metadata.row_index")
+    runs = stored.groupBy(F.col("_metadata.file_path").alias("_file"), *keys).agg(
+        F.min(position).alias("_first"), F.max(position).alias("_last")
+    )
+    previous = F.lag("_last").over(Window.partitionBy("_file").orderBy(*keys))
+    return runs.withColumn("_previous", previous).where("_previous > _first").isEmpty()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.functions.sql import identifier, qualified_name
 from kerbside.operators.conform import OnMisfit, conform
-from kerbside.operators.layout import in_ranges
+from kerbside.operators.layout import files_are_sorted, in_ranges
 from kerbside.operators.summaries import literal_rows
 from kerbside.schemas import FACT_NAMES, FACT_ORDER, FACT_TRIPS
 from kerbside.sources import catalog, files
@@ -102,10 +102,10 @@ def _verified(spark: SparkSession, path: str, like: DataFrame, expected: int) ->
 def compact_table(spark: SparkSession, table: str, force: bool = False) -> Compaction:
     """Rewrite a table as few files in its clustering order, with its rows unchanged.
 
-    A table that would not end up with fewer files is left alone, unless ``force`` asks for its
-    order to be restored anyway. While its folder is rewritten the table is served from a counted
-    copy next to it, so it is complete at every moment, even if the job stops half-way. Nothing
-    else may write to the table meanwhile.
+    A table whose files are sorted and would not become fewer is left alone, unless ``force`` is
+    set. While its folder is rewritten the table is served from a counted copy next to it, so it is
+    complete at every moment, even if the job stops half-way. Nothing else may write to the table
+    meanwhile.
     """
     details = catalog.table_details(spark, table)
     if details.get("partition_columns") or details.get("bucket_columns"):
@@ -115,7 +115,7 @@ def compact_table(spark: SparkSession, table: str, force: bool = False) -> Compa
     rows = read_table(spark, table)
     files_before, row_count = len(rows.inputFiles()), rows.count()
     needed = _files_needed(spark, files.stored_bytes(spark, home))
-    if needed >= files_before and not force:
+    if not force and needed >= files_before and (not keys or files_are_sorted(rows, keys)):
         return Compaction(files_before, files_before, row_count, row_count)
 
     standby = Workspace(spark, home.rpartition("/")[0])

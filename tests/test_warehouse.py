@@ -15,6 +15,7 @@ from kerbside.analytics import load_checks, reports
 from kerbside.jobs import upkeep
 from kerbside.operators.conform import to_facts
 from kerbside.operators.enrichment import process_trips
+from kerbside.operators.layout import files_are_sorted
 from kerbside.plans import inputs
 from kerbside.plans.sandbox import TRIP_TABLE, new_database, new_trip_table
 from kerbside.schemas import FACT_ORDER, RIDES
@@ -158,6 +159,15 @@ class TestCompaction:
         assert catalog.table_details(spark, table) == details
         assert [path.name for path in Path(workspace.path("tables")).iterdir()] == [TRIP_TABLE]
 
+    def test_a_single_unsorted_file_is_put_in_order(self, spark, table, awkward_data):
+        inputs.facts(spark, awkward_data).repartition(1).write.insertInto(table)
+        assert not files_are_sorted(spark.table(table), FACT_ORDER)
+
+        upkeep.maintain_table(spark, table)
+
+        assert_files_in_order(spark.table(table))
+        assert files_are_sorted(spark.table(table), FACT_ORDER)
+
     def test_a_compact_table_is_left_alone(self, spark, table, rows):
         warehouse.compact_table(spark, table)
         files = data_files(spark.table(table))
