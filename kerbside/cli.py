@@ -34,9 +34,8 @@ _RIDE_STREAMS = ("dashboard", "district-demand", "zone-activity")
 def _etl(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load SOURCE/raw into TARGET/processed and into the warehouse table."""
     connection = Connection(**json.loads(args.connection.read_text())) if args.connection else None
-    job = etl.EtlJob(
-        args.job_name, args.source, args.target, args.database, args.table, connection, args.on_misfit
-    )
+    places = (args.source, args.target, args.database, args.table)
+    job = etl.EtlJob(args.job_name, *places, connection, args.on_misfit, args.archive)
     print(json.dumps(job.run(spark)._asdict()))
 
 
@@ -167,6 +166,7 @@ def build_parser() -> argparse.ArgumentParser:
     options = add("etl", _etl, "job-name", "source", "target", "database", "table")
     options.add_argument("--connection", type=Path, help="JSON file with a JDBC url and options")
     options.add_argument("--on-misfit", choices=["null", "fail"], default="null")
+    options.add_argument("--archive", help="a folder of files in the older layout to load as well")
     add("load-rides", _load_rides, "raw", "processed")
     add("refresh-lake", _refresh_lake, "raw", "processed", "curated")
     add("append", _append, "raw", "processed")

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators.conform import OnMisfit, to_facts
-from kerbside.operators.enrichment import process_rides, process_trips
+from kerbside.operators.enrichment import process_layouts, process_rides, process_trips
 from kerbside.sources import catalog, files, warehouse
 from kerbside.sources.jdbc import Connection, ExternalTable
 from kerbside.sources.lake import write_lake
@@ -32,24 +32,32 @@ class EtlCounts(NamedTuple):
     table_records: int
 
 
-def _load(raw: DataFrame, process: Callable[[DataFrame], DataFrame], processed: str) -> LakeLoad:
-    # Counting Parquet rows reads no columns, so the data itself is scanned only for the write.
-    raw_records = raw.count()
-    log.info("Read %d raw records with schema %s", raw_records, raw.schema.simpleString())
-    trips = write_lake(process(raw), processed)
+def _load(process: Callable[..., DataFrame], processed: str, *sources: DataFrame) -> LakeLoad:
+    raw_records = 0
+    for raw in sources:
+        # Counting Parquet rows reads no columns, so the data itself is scanned only for the write.
+        records = raw.count()
+        log.info("Read %d raw records with schema %s", records, raw.schema.simpleString())
+        raw_records += records
+    trips = write_lake(process(*sources), processed)
     clean_records = trips.count()
     log.info("Wrote %d clean records to %s", clean_records, processed)
     return LakeLoad(trips, raw_records, clean_records)
 
 
-def load_trip_lake(spark: SparkSession, raw: str, processed: str) -> LakeLoad:
-    """Replace the processed zone of metered trips with what the raw folder holds now."""
-    return _load(read_raw(spark, raw), process_trips, processed)
+def load_trip_lake(spark: SparkSession, raw: str, processed: str, archive: str | None = None) -> LakeLoad:
+    """Replace the processed zone of metered trips with what the raw folder holds now.
+
+    ``archive`` is a folder of files in the older layout, to be loaded along with the current ones.
+    """
+    if archive:
+        return _load(process_layouts, processed, read_raw(spark, raw), read_raw(spark, archive))
+    return _load(process_trips, processed, read_raw(spark, raw))
 
 
 def load_ride_lake(spark: SparkSession, raw: str, processed: str) -> LakeLoad:
     """Replace the processed zone of ride-hail trips with what the raw folder holds now."""
-    return _load(read_raw(spark, raw), process_rides, processed)
+    return _load(process_rides, processed, read_raw(spark, raw))
 
 
 @contextmanager
@@ -71,6 +79,7 @@ class EtlJob:
     The table is in Spark's catalog and is created if absent, unless ``connection`` names an
     external database that has it. Both targets are replaced as a whole, so the way to recover from
     a stop at any point is to run the job again; that also takes in files that landed meanwhile.
+    ``archive`` names a folder of files in the older layout to load as well.
     """
 
     job_name: str
@@ -80,6 +89,7 @@ class EtlJob:
     table: str
     connection: Connection | None = None
     on_misfit: OnMisfit = "null"
+    archive: str | None = None
 
     @property
     def raw(self) -> str:
@@ -91,7 +101,7 @@ class EtlJob:
 
     def run(self, spark: SparkSession) -> EtlCounts:
         with _described(spark, f"{self.job_name}: lake"):
-            lake = load_trip_lake(spark, self.raw, self.processed)
+            lake = load_trip_lake(spark, self.raw, self.processed, self.archive)
         with _described(spark, f"{self.job_name}: table"):
             table_records = self.load_table(lake.trips)
         if table_records != lake.clean_records:

@@ -9,7 +9,9 @@ from kerbside.functions.clock import MINUTE
 from kerbside.functions.labels import PAYMENT_LABELS, decode
 from kerbside.functions.money import revenue_per_mile
 from kerbside.operators.cleaning import clean_rides, clean_trips, trip_seconds
-from kerbside.schemas import PICKUP
+from kerbside.operators.conform import conform
+from kerbside.operators.summaries import union_all
+from kerbside.schemas import OLDER_NAMES, PICKUP, RAW_TRIPS
 
 # ``pickup_day`` is the day of the week, from Sunday 1 to Saturday 7.
 _CALENDAR = {
@@ -53,6 +55,15 @@ def process_trips(records: DataFrame) -> DataFrame:
     return enrich_trips(clean_trips(records))
 
 
+def process_layouts(*layouts: DataFrame) -> DataFrame:
+    """Like ``process_trips``, for records in several file layouts; all end up in the current one.
+
+    Each layout is cleaned as it was sent, so trips that only become equal by conversion all stay.
+    """
+    converted = (conform(clean_trips(records), RAW_TRIPS, OLDER_NAMES) for records in layouts)
+    return enrich_trips(union_all(converted))
+
+
 def process_rides(records: DataFrame) -> DataFrame:
     """Raw ride-hail records as the processed zone holds them: clean and enriched."""
     return enrich_rides(clean_rides(records))

@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.analytics.revenue import monthly_totals
+from kerbside.analytics.revenue import monthly_totals, total_revenue
 from kerbside.jobs import etl, incremental, publishing
 from kerbside.jobs.corrections import CorrectedTrips
-from kerbside.operators.summaries import union_all
+from kerbside.operators.summaries import total_trips, union_all
 from kerbside.plans import inputs
 from kerbside.plans.sandbox import new_database
 from kerbside.sources.lake import MONTH_PARTITIONS, open_lake, write_lake
@@ -45,6 +45,13 @@ def ride_hail_lake_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.load_ride_lake(spark, raw, Workspace(spark).path("processed")).trips
 
 
+def archive_lake_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the older files into one lake with the current ones, and sum up every month."""
+    raw, archive = inputs.path(data_dir, inputs.RECORDS), inputs.path(data_dir, inputs.ARCHIVE)
+    trips = etl.load_trip_lake(spark, raw, Workspace(spark).path("processed"), archive).trips
+    return trips.groupBy(*MONTH_PARTITIONS, "payment_type_desc").agg(total_trips(), total_revenue())
+
+
 def lake_three_zone_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the processed and the curated zone from the raw one, and count what each holds."""
     workspace, raw = Workspace(spark), inputs.path(data_dir, inputs.RECORDS)
@@ -57,7 +64,9 @@ def lake_three_zone_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         **{("curated", name): report for name, report in reports.items()},
     }
     return union_all(
-        rows.agg(F.lit(zone).alias("lake_zone"), F.lit(name).alias("dataset"), F.count("*").alias("row_count"))
+        rows.agg(
+            F.lit(zone).alias("lake_zone"), F.lit(name).alias("dataset"), F.count("*").alias("row_count")
+        )
         for (zone, name), rows in stored.items()
     )
 

@@ -89,13 +89,11 @@ FACT_TRIPS = StructType(
 )
 FACT_ORDER = ("pickup_date", "pickup_hour")
 
+# Column names of older trip files, and what the current files call them.
+OLDER_NAMES = {"vendorid": "vendor_id", "ratecodeid": "rate_code_id"}
+
 # Column names of current and older trip files, and what the warehouse calls them.
-FACT_NAMES = {
-    "vendorid": "vendor_id",
-    "ratecodeid": "rate_code_id",
-    "pulocationid": "pu_location_id",
-    "dolocationid": "do_location_id",
-}
+FACT_NAMES = OLDER_NAMES | {"pulocationid": "pu_location_id", "dolocationid": "do_location_id"}
 
 # The warehouse columns that come from the meter rather than from enrichment.
 FACT_RAW_COLUMNS = StructType(

@@ -41,9 +41,12 @@ def ensure_table(
     The folder is named explicitly, so a catalog that has forgotten the table, as Spark's in-memory
     one does with every session, takes its files up again instead of refusing to create it.
     """
+    if spark.catalog.tableExists(qualified_name(table)):
+        return
     namespace, _, name = table.rpartition(".")
     home = spark.catalog.getDatabase(qualified_name(namespace or spark.catalog.currentDatabase()))
     folder = files.join(unquote(home.locationUri), name.lower())
+    files.make_folder(spark, folder)
     layout = f" CLUSTER BY ({', '.join(map(identifier, cluster_by))})" if cluster_by else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {qualified_name(table)} ({_column_list(schema.fields)})"

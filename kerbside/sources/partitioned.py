@@ -83,14 +83,14 @@ class PartitionedTable:
         Swapping folders is not atomic, and the old rows exist nowhere else. So the new ones are
         staged and noted down first, and a rewrite that finds such a note completes it.
         """
-        self._publish_staged()
+        self.finish_rewrite()
         if not folders:
             return
         staging = Workspace(self.spark, files.join(self.path, "_staging"))
         self._writer(self._arranged(change(self.read(folders)))).parquet(staging.path())
         note = {"staged": files.qualified(self.spark, staging.path()), "folders": list(folders)}
         files.write_note(self.spark, self._note_path, json.dumps(note))
-        self._publish_staged()
+        self.finish_rewrite()
         staging.remove()
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -105,7 +105,7 @@ class PartitionedTable:
 
             self.rewrite(self.folders_of(rows), merged)
 
-    def _publish_staged(self) -> None:
+    def finish_rewrite(self) -> None:
         """Move the table on to the rows that a rewrite has staged, if there are any."""
         pending = files.read_note(self.spark, self._note_path)
         if not pending:

@@ -12,7 +12,6 @@ from kerbside.operators.cleaning import is_valid_trip
 from kerbside.schemas import DROPOFF
 from kerbside.sources import files
 from kerbside.sources.partitioned import PartitionedTable
-from kerbside.sources.workspace import cached
 from kerbside.streaming.runner import StreamRunner
 
 LATE_AFTER_HOURS = 48
@@ -38,7 +37,7 @@ class DeliveryMonitor:
 
     A record can be delivered again in any later batch, so each batch first logs its record ids in
     a folder of its own, which a replay overwrites. The files it names are then recounted from the
-    log.
+    log, going back only as far as the batch in which one of them first appeared.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -46,7 +45,7 @@ class DeliveryMonitor:
         self._log = files.join(path, "records")
         columns = StructType.fromDDL(
             "file_name string, records bigint, redelivered_rows bigint, invalid_records bigint,"
-            " late_records bigint, alert boolean, file_group int"
+            " late_records bigint, alert boolean, first_batch bigint, file_group int"
         )
         self._figures = PartitionedTable(spark, files.join(path, "files"), columns, ["file_group"])
 
@@ -54,31 +53,42 @@ class DeliveryMonitor:
         return runner.each_batch(deliveries, self.take_in)
 
     def read(self) -> DataFrame:
-        return self._figures.read().drop("file_group")
+        return self._figures.read().drop("first_batch", "file_group")
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
-        late = F.col("landed_at") > plus_seconds(DROPOFF, LATE_AFTER_HOURS * HOUR)
+        """Log and count one batch. Batches are numbered without gaps, as a stream's are."""
         entries = batch.select(
-            "file_name", "record_id", (~holds(is_valid_trip())).alias("invalid"), holds(late).alias("late")
+            "file_name",
+            "record_id",
+            (~holds(is_valid_trip())).alias("invalid"),
+            holds(F.col("landed_at") > plus_seconds(DROPOFF, LATE_AFTER_HOURS * HOUR)).alias("late"),
+            F.lit(batch_id).cast("long").alias("batch_id"),
         )
-        folder = files.join(self._log, f"batch_id={batch_id}")
-        entries.write.mode("overwrite").parquet(folder)
+        entries.write.mode("overwrite").parquet(self._folder(batch_id))
 
         reader = self._spark.read.schema(entries.schema)
-        with cached(reader.parquet(folder).select("file_name").distinct()) as named:
-            # File names begin with their date, so this range skips nearly all earlier batches.
-            first, last = named.agg(F.min("file_name"), F.max("file_name")).first()
-            if first is not None:
-                logged = reader.parquet(self._log).where(F.col("file_name").between(first, last))
-                figures = self._per_file(logged).join(named, "file_name", "semi")
-                self._figures.upsert(figures, ["file_name"])
+        named = reader.parquet(self._folder(batch_id)).select("file_name").distinct()
+        folders = map(self._folder, range(self._first_batch(named, batch_id), batch_id + 1))
+        figures = self._per_file(reader.parquet(*folders)).join(named, "file_name", "semi")
+        self._figures.upsert(figures, ["file_name"])
+
+    def _folder(self, batch_id: int) -> str:
+        return files.join(self._log, f"batch_{batch_id}")
+
+    def _first_batch(self, named: DataFrame, batch_id: int) -> int:
+        """The earliest batch with records of the ``named`` files."""
+        if not self._figures.exists():
+            return batch_id
+        self._figures.finish_rewrite()
+        known = self._figures.read().join(named, "file_name", "semi")
+        return known.agg(F.least(F.min("first_batch"), F.lit(batch_id))).first()[0]
 
     @staticmethod
     def _per_file(entries: DataFrame) -> DataFrame:
         records, invalid = F.count("*"), F.count_if("invalid")
         return (
             entries.groupBy("file_name", "record_id", "invalid", "late")
-            .agg(F.count("*").alias("copies"))
+            .agg(F.count("*").alias("copies"), F.min("batch_id").alias("batch_id"))
             .groupBy("file_name")
             .agg(
                 records.alias("records"),
@@ -86,6 +96,7 @@ class DeliveryMonitor:
                 invalid.alias("invalid_records"),
                 F.count_if("late").alias("late_records"),
                 (invalid > records * ALERT_ABOVE_SHARE).alias("alert"),
+                F.min("batch_id").alias("first_batch"),
             )
             .withColumn("file_group", F.pmod(F.hash("file_name"), F.lit(_FILE_GROUPS)))
         )

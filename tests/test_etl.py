@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql.types import StructType
 
 from kerbside.analytics.panels import PANELS
 from kerbside.analytics.reports import DATASETS
@@ -48,6 +49,21 @@ def test_a_run_replaces_all_that_an_earlier_run_loaded(spark, job, tmp_path):
     assert Counter(rows_of(table)) == Counter(rows_of(to_facts(open_lake(spark, job.processed).read())))
 
 
+def test_files_in_the_older_layout_are_loaded_with_the_current_ones(spark, job, tmp_path):
+    older = StructType.fromDDL(
+        "VendorID long, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz,"
+        " passenger_count double, trip_distance double, payment_type string, fare_amount double"
+    )
+    codes = ("2", "2", " 02", "cash")
+    land(tmp_path / "old/a.parquet", [trip(JANUARY, payment_type=c, VendorID=7) for c in codes], older)
+    land(f"{job.raw}/a.parquet", [trip(FEBRUARY)], RAW_TRIPS)
+
+    assert replace(job, archive=str(tmp_path / "old")).run(spark) == (5, 4, 4)
+
+    loaded = rows_of(spark.table(f"{job.database}.trips").select("vendor_id", "payment_type_desc"))
+    assert sorted(loaded) == [(1, "Credit Card"), (7, "Cash"), (7, "Cash"), (7, "Unknown")]
+
+
 def test_the_lake_is_replaced_whole_even_if_the_session_overwrites_dynamically(spark, job, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")

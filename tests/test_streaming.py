@@ -20,7 +20,7 @@ from kerbside.sources.lake import open_lake
 from kerbside.streaming import rides, trips
 from kerbside.streaming.runner import StreamRunner, read_landing
 from tests.compare import assert_matches_sql, connect, rows_of
-from tests.made_up import SUNDAY_EVENING, land, ride
+from tests.made_up import SUNDAY_EVENING, delivery, frame, land, ride, trip
 
 
 class Job(NamedTuple):
@@ -73,7 +73,9 @@ class StoppingRunner(StreamRunner):
         ("stream_zone_busy_spells", inputs.RIDES, RIDES),
     ],
 )
-def test_a_stopped_stream_resumes_without_losing_or_doubling(spark, tmp_path, awkward_data, plan, table, schema):
+def test_a_stopped_stream_resumes_without_losing_or_doubling(
+    spark, tmp_path, awkward_data, plan, table, schema
+):
     everything = pq.read_table(inputs.path(awkward_data, table)).to_pylist()
     landing, checkpoint = tmp_path / "landing", str(tmp_path / "checkpoint")
     land(landing / "monday/0.parquet", everything[0::3], schema)
@@ -91,6 +93,24 @@ def test_a_stopped_stream_resumes_without_losing_or_doubling(spark, tmp_path, aw
     assert_matches_sql(job.read(), connect(awkward_data), crosscheck_sql()[plan])
 
 
+def test_the_monitor_looks_back_only_for_files_that_it_has_seen_before(spark, tmp_path):
+    def batch(*records):
+        rows = [delivery(number, SUNDAY_EVENING, trip()) | {"file_name": name} for name, number in records]
+        return frame(spark, rows, DELIVERIES)
+
+    monitor = trips.DeliveryMonitor(spark, str(tmp_path))
+    monitor.take_in(batch(("z", 1)), 0)
+    for file in tmp_path.glob("records/batch_0/*.parquet"):
+        # Damaged on purpose, so that reading this batch again would fail.
+        file.write_bytes(b"not Parquet")
+    monitor.take_in(batch(("b", 2), ("b", 3)), 1)
+    monitor.take_in(batch(), 2)
+    monitor.take_in(batch(("a", 4), ("b", 2)), 3)
+
+    counts = rows_of(monitor.read().select("file_name", "records", "redelivered_rows"))
+    assert sorted(counts) == [("a", 1, 0), ("b", 2, 1), ("z", 1, 0)]
+
+
 def test_a_running_stream_unites_two_spells_when_the_ride_between_them_arrives(spark, tmp_path):
     first, between, last = (SUNDAY_EVENING + timedelta(minutes=minutes) for minutes in (0, 10, 20))
     land(tmp_path / "landing/a.parquet", [ride(first), ride(last)], RIDES)
