@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators.conform import OnMisfit, to_facts
 from kerbside.operators.enrichment import process_layouts, process_rides, process_trips
+from kerbside.session import shuffles_sized_for
 from kerbside.sources import catalog, files, warehouse
 from kerbside.sources.jdbc import Connection, ExternalTable
 from kerbside.sources.lake import write_lake
@@ -39,7 +40,8 @@ def _load(process: Callable[..., DataFrame], processed: str, *sources: DataFrame
         records = raw.count()
         log.info("Read %d raw records with schema %s", records, raw.schema.simpleString())
         raw_records += records
-    trips = write_lake(process(*sources), processed)
+    with shuffles_sized_for(sources[0].sparkSession, raw_records):
+        trips = write_lake(process(*sources), processed)
     clean_records = trips.count()
     log.info("Wrote %d clean records to %s", clean_records, processed)
     return LakeLoad(trips, raw_records, clean_records)

@@ -1,17 +1,45 @@
-"""A Spark session for the command line. Library functions work with any session."""
+"""A Spark session for the command line, and sizing for single jobs. The library works with any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import SparkSession
 
-# Sizing (executors, memory, shuffle partitions) and the catalog are left to the cluster's own
-# configuration. Recording the Python line behind every expression doubles the time spent on
-# building a plan, so it is off.
+# Executors, memory and the catalog are left to the cluster's own configuration. Recording the Python
+# line behind every expression doubles the time spent on building a plan, so it is off.
 DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Three million trips take about 700 MB in a task and 60 MB as a file. Past the limit on partitions,
+# keeping track of shuffle blocks costs more than letting tasks spill.
+ROWS_PER_PARTITION = 3_000_000
+MAX_SHUFFLE_PARTITIONS = 200_000
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName(name).config(map=DEFAULTS | dict(settings or {})).getOrCreate()
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give the jobs and streams that start inside the block ``count`` shuffle partitions."""
+    earlier = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, earlier)
+
+
+def shuffles_sized_for(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """Raise the session's shuffle partitions for a block if they are too few for ``rows`` trips.
+
+    Spark merges partitions that turn out too small, but never splits those of an aggregation.
+    """
+    needed = min(-(-rows // ROWS_PER_PARTITION), MAX_SHUFFLE_PARTITIONS)
+    too_few = needed > int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    return shuffle_partitions(spark, needed) if too_few else nullcontext()

@@ -1,20 +1,18 @@
 """Reading a landing folder as a stream, and starting a job on it."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from kerbside.session import shuffle_partitions
 from kerbside.sources import files
 from kerbside.sources.partitioned import PartitionedTable
 
 MAX_BATCH_BYTES = 256 * 1024**3
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 def read_landing(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
@@ -34,16 +32,6 @@ def read_landing(
     return reader.parquet(path)
 
 
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    earlier = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, earlier)
-
-
 @dataclass(frozen=True)
 class StreamRunner:
     """How a stream job runs. Starting it again with the same ``checkpoint`` resumes it.
@@ -73,5 +61,5 @@ class StreamRunner:
         self, figures: DataFrame, table: PartitionedTable, keys: Sequence[str]
     ) -> StreamingQuery:
         """Upsert a streaming aggregation. A batch holds whole new values, so replays are safe."""
-        with _shuffle_partitions(figures.sparkSession, self.state_partitions):
+        with shuffle_partitions(figures.sparkSession, self.state_partitions):
             return self.each_batch(figures, lambda rows, _: table.upsert(rows, keys), "update")

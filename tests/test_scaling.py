@@ -5,15 +5,18 @@ from datetime import date
 
 import pytest
 
+from kerbside import session
 from kerbside.analytics import reports, revenue
+from kerbside.jobs.etl import load_trip_lake
 from kerbside.operators.enrichment import process_trips
 from kerbside.plans import inputs, metered, quality, ride_hail, steps
 from kerbside.plans.registry import PLANS
 from kerbside.plans.sandbox import new_trip_table
+from kerbside.schemas import RAW_TRIPS
 from kerbside.sources.lake import on_days_of, open_lake, write_lake
 from kerbside.sources.warehouse import reload_table
 from kerbside.sources.workspace import CHECKPOINT_SETTING, Workspace, shared_folder
-from tests.made_up import records, trip
+from tests.made_up import land, records, trip
 
 ANALYSES = [
     name
@@ -47,6 +50,18 @@ def test_cleaning_filters_at_the_scan_and_drops_repeats_before_its_one_shuffle(s
     assert operators.count("Exchange") == 1
 
 
+def test_a_load_gives_itself_enough_partitions_and_restores_the_setting(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_PARTITION", 100)
+    own = spark.newSession()
+    own.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    land(tmp_path / "raw/a.parquet", [trip(vendor_id=number) for number in range(2000)], RAW_TRIPS)
+
+    load = load_trip_lake(own, str(tmp_path / "raw"), str(tmp_path / "lake"))
+
+    assert (load.clean_records, len(load.trips.inputFiles())) == (2000, 20)
+    assert own.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_a_panel_reads_only_its_own_columns(spark, city_data):
     plan = physical_plan(ride_hail.panel_hourly_demand(spark, city_data))
     assert line(plan, "ReadSchema") == "struct<pickup_datetime:timestamp_ntz>"
