@@ -9,7 +9,7 @@ from kerbside.operators.cleaning import clean_trips, is_valid_trip
 from kerbside.operators.joins import join_null_safe
 from kerbside.schemas import DROPOFF, PICKUP, RAW_TRIPS, TRIP_COLUMNS, TRIP_KEY
 from kerbside.sources.partitioned import PartitionedTable
-from kerbside.sources.workspace import cached
+from kerbside.sources.workspace import set_aside
 
 _VERSION = ("landed_at", "record_id")
 _STATES = ("live", "voided")
@@ -64,7 +64,7 @@ class CorrectedTrips:
     def merge(self, deliveries: DataFrame) -> None:
         """Update, insert and delete by ``deliveries``, rewriting only the months they are about."""
         # No stored trip lacks a time, so a delivery without one has nothing to correct.
-        with cached(_latest_versions(deliveries.where(present(PICKUP, DROPOFF)))) as incoming:
+        with set_aside(_latest_versions(deliveries.where(present(PICKUP, DROPOFF)))) as incoming:
 
             def merged(stored: DataFrame) -> DataFrame:
                 stored = stored.select(*incoming.columns)

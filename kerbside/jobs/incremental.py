@@ -22,7 +22,7 @@ from kerbside.schemas import PICKUP, PROCESSED_TRIPS, TRIP_COLUMNS
 from kerbside.sources import files
 from kerbside.sources.lake import month_folder, on_days_of, open_lake
 from kerbside.sources.partitioned import PartitionedTable
-from kerbside.sources.workspace import cached
+from kerbside.sources.workspace import set_aside
 
 
 def landing_batches(deliveries: DataFrame, count: int) -> list[DataFrame]:
@@ -43,7 +43,7 @@ def _append_unseen(lake: PartitionedTable, trips: DataFrame, identity: Sequence[
     A few late trips can touch every day of the lake. Those days are scanned, but only the stored
     trips that resemble one of the batch go on to the exact comparison of ``identity``.
     """
-    with cached(trips.to(lake.schema)) as trips:
+    with set_aside(trips.to(lake.schema)) as trips:
         same_days = on_days_of(lake, trips)
         if same_days is None:
             return None

@@ -16,7 +16,7 @@ from kerbside.functions.sql import identifier, text
 from kerbside.operators.joins import join_null_safe
 from kerbside.operators.layout import in_ranges
 from kerbside.sources import files
-from kerbside.sources.workspace import Workspace, cached
+from kerbside.sources.workspace import Workspace, set_aside
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -98,7 +98,7 @@ class PartitionedTable:
         if not self.exists():
             self.append(rows)
             return
-        with cached(rows.selectExpr(*self._columns)) as rows:
+        with set_aside(rows.selectExpr(*self._columns)) as rows:
 
             def merged(stored: DataFrame) -> DataFrame:
                 return join_null_safe(stored, rows.select(*keys), keys, "anti").unionByName(rows)

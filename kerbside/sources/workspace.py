@@ -53,6 +53,16 @@ class Workspace:
         file_system.delete(location, True)
 
 
+@contextmanager
+def set_aside(rows: DataFrame) -> Iterator[DataFrame]:
+    """Store ``rows`` in a workspace of their own for the length of a block."""
+    workspace = Workspace(rows.sparkSession)
+    try:
+        yield workspace.store(rows)
+    finally:
+        workspace.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several actions. The lineage stays, so lost blocks are recomputed."""
