@@ -35,13 +35,7 @@ def _row_bytes(rows: DataFrame) -> Column:
     return size
 
 
-def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-) -> DataFrame:
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Attach per-key values to many rows without gathering a busy key in one task.
 
     The lookup is measured first, so it should be stored rather than costly to compute. If it is
@@ -49,25 +43,19 @@ def join_lookup(
     spread over ``SALTS`` tasks, each of which gets a copy of the key's lookup row.
     """
     size = lookup.agg(F.sum(_row_bytes(lookup))).first()[0] or 0
-    if size <= max_broadcast_bytes:
+    if size <= MAX_BROADCAST_BYTES:
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
     spread = rows.withColumn(_SALT, F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)))
     copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return join_null_safe(spread, copies, [*keys, _SALT], how).drop(_SALT)
 
 
-def possible_matches(
-    rows: DataFrame,
-    wanted: DataFrame,
-    keys: Sequence[str],
-    moment: str,
-    max_hashes: int = MAX_BROADCAST_HASHES,
-) -> DataFrame:
+def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], moment: str) -> DataFrame:
     """Drop at the scan most ``rows`` whose key is not in ``wanted``, and none whose key is.
 
     That leaves an exact join or aggregation little to shuffle. Hashes of the wanted keys are
-    broadcast for as many of their quietest days as ``max_hashes`` allows, and all rows of the
-    busier days pass. ``moment`` is the key that tells the day. The keys must have the same types on
+    broadcast for as many of their quietest days as ``MAX_BROADCAST_HASHES`` allows, and all rows of
+    the busier days pass. ``moment`` is the key that tells the day. The keys must have the same types on
     both sides, and ``wanted`` is read twice.
     """
     day = F.hash(F.to_date(moment))
@@ -75,7 +63,7 @@ def possible_matches(
         wanted.groupBy(day.alias("day"))
         .count()
         .withColumn("hashes", F.sum("count").over(Window.orderBy("count", "day")))
-        .where(F.col("hashes") > max_hashes)
+        .where(F.col("hashes") > MAX_BROADCAST_HASHES)
     )
     busy = day.isin([row.day for row in busy_days.collect()])
     # One more hash, 0, stands for every row of a busy day.

@@ -8,6 +8,7 @@ import pytest
 from kerbside import session
 from kerbside.analytics import reports, revenue
 from kerbside.jobs.etl import load_trip_lake
+from kerbside.operators import joins
 from kerbside.operators.enrichment import process_trips
 from kerbside.plans import inputs, metered, quality, ride_hail, steps
 from kerbside.plans.registry import PLANS
@@ -16,6 +17,7 @@ from kerbside.schemas import RAW_TRIPS
 from kerbside.sources.lake import on_days_of, open_lake, write_lake
 from kerbside.sources.warehouse import reload_table
 from kerbside.sources.workspace import CHECKPOINT_SETTING, Workspace, shared_folder
+from tests.compare import assert_same_rows, rows_of
 from tests.made_up import land, records, trip
 
 ANALYSES = [
@@ -98,6 +100,29 @@ def test_banded_percentiles_scan_their_input_once(spark, city_data, plan):
     assert len(re.findall(r"FileScan parquet \[(vendor_id|request_datetime)", executed)) == 1
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "late_trips_append",
+        "fare_reversal_matching",
+        "route_fare_outliers",
+        "district_flow_matrix",
+        "stream_district_demand",
+        "trip_stratified_sample",
+        "trip_anomaly_scores",
+    ],
+)
+def test_results_stay_the_same_when_nothing_fits_a_broadcast(spark, awkward_data, monkeypatch, name):
+    expected = rows_of(PLANS[name](spark, awkward_data))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 0)
+    without_broadcasts = spark.newSession()
+    without_broadcasts.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    assert expected
+    assert_same_rows(rows_of(PLANS[name](without_broadcasts, awkward_data)), expected)
+
+
 def test_intermediate_results_go_to_the_folder_that_the_cluster_names(spark, workspace):
     assert workspace.path().startswith(spark.conf.get(CHECKPOINT_SETTING))
     assert Workspace(spark).path() != workspace.path()
