@@ -32,7 +32,8 @@ class Workspace:
         self.spark = spark
         self.name = f"kerbside_{uuid4().hex}"
         self._root = files.join(parent or shared_folder(spark), self.name)
-        self._stored = count()
+        self._numbers = count()
+        self._stored: list[tuple[DataFrame, str]] = []
 
     def path(self, *names: str) -> str:
         return files.join(self._root, *names)
@@ -43,9 +44,18 @@ class Workspace:
         This cuts the lineage, lets later steps read single columns, and tells the optimizer the
         real size.
         """
-        path = self.path(f"stored_{next(self._stored)}")
+        path = self.path(f"stored_{next(self._numbers)}")
         rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        stored = self.spark.read.schema(rows.schema).parquet(path)
+        self._stored.append((stored, path))
+        return stored
+
+    def free(self, *spent: DataFrame) -> None:
+        """Delete results of ``store`` that nothing reads any more. Other DataFrames are left alone."""
+        for stored, path in self._stored:
+            if any(stored is rows for rows in spent):
+                file_system, location = files.locate(self.spark, path)
+                file_system.delete(location, True)
 
     def remove(self) -> None:
         """Delete this workspace. DataFrames that read from it stop working."""
