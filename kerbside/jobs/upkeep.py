@@ -40,7 +40,8 @@ def confirm_layout(spark: SparkSession, table: str) -> None:
 def maintain_table(spark: SparkSession, table: str) -> DataFrame:
     """Compact a loaded table, renew its statistics, and return its ``sanity_checks``.
 
-    Compaction comes first because it outdates the statistics.
+    Compaction also mends files that are out of order or overlap. It comes first because it outdates
+    the statistics.
     """
     log.info("%s: %s", table, warehouse.compact_table(spark, table))
     warehouse.analyze_table(spark, table)

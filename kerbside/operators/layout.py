@@ -18,11 +18,23 @@ def in_ranges(rows: DataFrame, keys: Sequence[str], parts: int | None = None) ->
     return rows.repartitionByRange(parts, *bounds) if parts else rows.repartitionByRange(*bounds)
 
 
-def files_are_sorted(stored: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether every file of ``stored`` is in order of ``keys``. Only those columns are read."""
+def _runs(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first and last position of each key in each file. Only the key columns are read."""
     position = F.col("_metadata.row_index")
-    runs = stored.groupBy(F.col("_metadata.file_path").alias("_file"), *keys).agg(
+    return stored.groupBy(F.col("_metadata.file_path").alias("_file"), *keys).agg(
         F.min(position).alias("_first"), F.max(position).alias("_last")
     )
+
+
+def files_are_sorted(stored: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether every file of ``stored`` is in order of ``keys``."""
     previous = F.lag("_last").over(Window.partitionBy("_file").orderBy(*keys))
-    return runs.withColumn("_previous", previous).where("_previous > _first").isEmpty()
+    return _runs(stored, keys).withColumn("_previous", previous).where("_previous > _first").isEmpty()
+
+
+def files_overlap(stored: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a file begins inside another's range of ``keys``. Neighbours may share their boundary."""
+    key = F.struct(*keys)
+    spans = _runs(stored, keys).groupBy("_file").agg(F.min(key).alias("low"), F.max(key).alias("high"))
+    earlier = Window.orderBy("low", "high").rowsBetween(Window.unboundedPreceding, -1)
+    return not spans.withColumn("reach", F.max("high").over(earlier)).where("reach > low").isEmpty()

@@ -25,14 +25,24 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 
 
 @contextmanager
-def shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Give the jobs and streams that start inside the block ``count`` shuffle partitions."""
-    earlier = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, count)
+def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a session setting for the jobs and streams that start inside the block."""
+    earlier = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, earlier)
+        spark.conf.set(name, earlier)
+
+
+def shuffle_partitions(spark: SparkSession, count: int) -> AbstractContextManager[None]:
+    return setting(spark, _SHUFFLE_PARTITIONS, count)
+
+
+def one_file_per_task(spark: SparkSession) -> AbstractContextManager[None]:
+    """Stop Spark from packing files into tasks by their size, which would mix distant ranges of rows."""
+    split_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    return setting(spark, "spark.sql.files.openCostInBytes", split_bytes)
 
 
 def shuffles_sized_for(spark: SparkSession, rows: int) -> AbstractContextManager[None]:

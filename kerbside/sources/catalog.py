@@ -16,6 +16,7 @@ from pyspark.sql.types import NullType, StructField, StructType
 
 from kerbside.functions.sql import identifier, qualified_name, text
 from kerbside.operators.summaries import literal_rows
+from kerbside.session import setting
 from kerbside.sources import files
 
 
@@ -60,7 +61,9 @@ def table_details(spark: SparkSession, table: str) -> dict[str, Any]:
 
 
 def set_location(spark: SparkSession, table: str, path: str) -> None:
-    spark.sql(f"ALTER TABLE {qualified_name(table)} SET LOCATION {text(path)}")
+    # Without this setting, Spark stores the table's varchar columns back as plain strings.
+    with setting(spark, "spark.sql.preserveCharVarcharTypeInfo", "true"):
+        spark.sql(f"ALTER TABLE {qualified_name(table)} SET LOCATION {text(path)}")
     spark.catalog.refreshTable(qualified_name(table))
 
 
@@ -129,7 +132,7 @@ def discover_table(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 def _partition_columns(found: DataFrame, location: str) -> list[str]:
     """The columns that Spark took from folder names; it lists them last."""
-    folders = found.inputFiles()[0].split("/")[:-1]
+    folders = found._jdf.inputFiles()[0].split("/")[:-1]
     depth = sum("=" in folder for folder in folders) - sum("=" in part for part in location.split("/"))
     return found.columns[-depth:] if depth > 0 else []
 

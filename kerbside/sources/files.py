@@ -39,6 +39,13 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def count_data_files(spark: SparkSession, folder: str) -> int:
+    """The entries of a folder that Spark reads as data. Their names stay in the JVM."""
+    file_system, location = locate(spark, folder)
+    visible = spark._jvm.org.apache.hadoop.fs.GlobFilter("[!_.]*")
+    return len(file_system.listStatus(location, visible))
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small text file."""
     file_system, location = locate(spark, path)

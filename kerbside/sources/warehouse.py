@@ -6,20 +6,23 @@ tasks instead of filling one bucket.
 """
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.functions.sql import identifier, qualified_name
 from kerbside.operators.conform import OnMisfit, conform
-from kerbside.operators.layout import files_are_sorted, in_ranges
+from kerbside.operators.layout import files_are_sorted, files_overlap, in_ranges
 from kerbside.operators.summaries import literal_rows
 from kerbside.schemas import FACT_NAMES, FACT_ORDER, FACT_TRIPS
-from kerbside.sources import catalog, files
-from kerbside.sources.workspace import Workspace
+from kerbside.session import one_file_per_task
+from kerbside.sources import catalog, files, versions
+from kerbside.sources.workspace import set_aside
 
-MIN_FILE_BYTES = 4 * 1024 * 1024
-MAX_FILE_BYTES = 128 * 1024 * 1024
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+# A table in good order is not rewritten to save less than this share of its files.
+MIN_SAVING = 0.1
 
 
 class Compaction(NamedTuple):
@@ -31,6 +34,7 @@ class Compaction(NamedTuple):
 
 def ensure_trip_table(spark: SparkSession, table: str) -> None:
     catalog.ensure_table(spark, table, FACT_TRIPS, cluster_by=FACT_ORDER)
+    versions.follow_note(spark, table)
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
@@ -45,21 +49,42 @@ def _in_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.sortWithinPartitions(*keys) if keys else rows
 
 
+def _is_one_folder(details: dict) -> bool:
+    return not details.get("partition_columns") and not details.get("bucket_columns")
+
+
 def reload_table(
-    trips: DataFrame, table: str, *, placed: bool = False, on_misfit: OnMisfit = "null"
+    trips: DataFrame,
+    table: str,
+    *,
+    placed: bool = False,
+    on_misfit: OnMisfit = "null",
+    check: versions.Check | None = None,
 ) -> DataFrame:
     """Replace all rows of a table, keep its definition, and return the table.
 
     Columns are matched by name and converted to the declared types, and the files follow the
-    clustering that the catalog has on record. Pass ``placed`` for trips read from the lake, where
-    a date's rows lie together already; the load then needs no shuffle.
+    clustering that the catalog has on record. Pass ``placed`` for trips read from a freshly loaded
+    lake, where a date's rows lie together already; each file is then converted without a shuffle.
+
+    The old rows stay in force until the new ones are stored and counted, and ``check`` has seen them
+    without raising. So a misfit with ``on_misfit="fail"``, or a stop, leaves the last good load. A
+    partitioned or bucketed table is staged and checked too, but is incomplete while it is overwritten.
     """
     spark = trips.sparkSession
-    keys = cluster_keys(spark, table)
+    details = catalog.table_details(spark, table)
+    keys = details.get("clustering_columns", [])
     if keys and not placed:
         trips = in_ranges(trips, keys)
-    rows = conform(trips, catalog.declared_schema(spark, table), FACT_NAMES, on_misfit)
-    _in_order(rows, keys).write.insertInto(qualified_name(table), overwrite=True)
+    rows = _in_order(conform(trips, catalog.declared_schema(spark, table), FACT_NAMES, on_misfit), keys)
+    if _is_one_folder(details):
+        with one_file_per_task(spark) if placed else nullcontext():
+            versions.publish(rows, table, check)
+    else:
+        with set_aside(rows) as staged:
+            if check:
+                check(staged)
+            staged.write.insertInto(qualified_name(table), overwrite=True)
     return read_table(spark, table)
 
 
@@ -86,45 +111,31 @@ def stored_statistics(spark: SparkSession, table: str, columns: Sequence[str]) -
     )
 
 
-def _files_needed(spark: SparkSession, size: int) -> int:
-    """Enough files to keep the cluster busy, as long as they are neither tiny nor huge."""
-    file_bytes = size / spark.sparkContext.defaultParallelism
-    return max(1, round(size / min(max(file_bytes, MIN_FILE_BYTES), MAX_FILE_BYTES)))
+def is_clustered(spark: SparkSession, table: str) -> bool:
+    """Whether the files keep to the clustering on record, which plain Parquet does not enforce."""
+    rows, keys = read_table(spark, table), cluster_keys(spark, table)
+    return not keys or (files_are_sorted(rows, keys) and not files_overlap(rows, keys))
 
 
-def _verified(spark: SparkSession, path: str, like: DataFrame, expected: int) -> DataFrame:
-    rows = spark.read.schema(like.schema).parquet(path)
-    if (found := rows.count()) != expected:
-        raise RuntimeError(f"{path} holds {found} rows instead of {expected}")
-    return rows
+def compact_table(
+    spark: SparkSession, table: str, target_bytes: int = TARGET_FILE_BYTES, force: bool = False
+) -> Compaction:
+    """Rewrite a table once, as files of up to about ``target_bytes`` in its clustering order.
 
-
-def compact_table(spark: SparkSession, table: str, force: bool = False) -> Compaction:
-    """Rewrite a table as few files in its clustering order, with its rows unchanged.
-
-    A table whose files are sorted and would not become fewer is left alone, unless ``force`` is
-    set. While its folder is rewritten the table is served from a counted copy next to it, so it is
-    complete at every moment, even if the job stops half-way. Nothing else may write to the table
-    meanwhile.
+    A table that ``is_clustered`` and would not lose a tenth of its files is left alone, unless ``force``
+    is set. The old files stay in force until the new ones hold as many rows, so the table is complete
+    at every moment. Nothing else may write to it meanwhile.
     """
-    details = catalog.table_details(spark, table)
-    if details.get("partition_columns") or details.get("bucket_columns"):
+    if not _is_one_folder(catalog.table_details(spark, table)):
         raise ValueError(f"{table} is partitioned or bucketed, which compaction does not support")
-    home, keys = details["location"], cluster_keys(spark, table)
+    _, folder = versions.follow_note(spark, table)
     spark.catalog.refreshTable(qualified_name(table))
-    rows = read_table(spark, table)
-    files_before, row_count = len(rows.inputFiles()), rows.count()
-    needed = _files_needed(spark, files.stored_bytes(spark, home))
-    if not force and needed >= files_before and (not keys or files_are_sorted(rows, keys)):
+    rows, keys = read_table(spark, table), cluster_keys(spark, table)
+    files_before, row_count = files.count_data_files(spark, folder), rows.count()
+    needed = max(1, -(-files.stored_bytes(spark, folder) // target_bytes))
+    if not force and needed > files_before * (1 - MIN_SAVING) and is_clustered(spark, table):
         return Compaction(files_before, files_before, row_count, row_count)
 
-    standby = Workspace(spark, home.rpartition("/")[0])
-    rows.write.parquet(standby.path())
-    copy = _verified(spark, standby.path(), rows, row_count)
-    catalog.set_location(spark, table, standby.path())
-
-    _in_order(in_ranges(copy, keys, needed), keys).write.mode("overwrite").parquet(home)
-    compacted = _verified(spark, home, rows, row_count)
-    catalog.set_location(spark, table, home)
-    standby.remove()
-    return Compaction(files_before, len(compacted.inputFiles()), row_count, row_count)
+    versions.publish(_in_order(in_ranges(rows, keys, needed), keys), table, versions.expect_rows(row_count))
+    _, folder = versions.follow_note(spark, table)
+    return Compaction(files_before, files.count_data_files(spark, folder), row_count, row_count)

@@ -15,11 +15,11 @@ from kerbside.analytics import load_checks, reports
 from kerbside.jobs import upkeep
 from kerbside.operators.conform import to_facts
 from kerbside.operators.enrichment import process_trips
-from kerbside.operators.layout import files_are_sorted
+from kerbside.operators.layout import files_are_sorted, files_overlap
 from kerbside.plans import inputs
 from kerbside.plans.sandbox import TRIP_TABLE, new_database, new_trip_table
 from kerbside.schemas import FACT_ORDER, RIDES
-from kerbside.sources import catalog, warehouse
+from kerbside.sources import catalog, files, versions, warehouse
 from kerbside.sources.lake import write_lake
 from kerbside.sources.raw import query_lake
 from tests.compare import rows_of
@@ -109,6 +109,77 @@ def test_lake_files_are_sorted_and_a_load_from_them_stays_sorted(spark, workspac
     assert_files_in_order(warehouse.reload_table(lake, table, placed=True))
 
 
+def test_a_load_from_many_lake_files_keeps_each_date_in_two_files_at_most(spark, workspace, table, city_data):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    lake = write_lake(inputs.trips(session, city_data), workspace.path("lake"))
+    assert len(lake.inputFiles()) >= max(32, 2 * lake.rdd.getNumPartitions())
+
+    loaded = warehouse.reload_table(lake, table, placed=True)
+
+    assert load_checks.scan_costs(loaded).agg(F.max("files_to_scan")).first()[0] <= 2
+    assert warehouse.is_clustered(session, table)
+
+
+def stopping_at(step, monkeypatch):
+    """Make a new version of a table stop at one of its steps."""
+
+    def stop(*_):
+        raise InterruptedError
+
+    def cut_short(spark, path, text):
+        write_note(spark, path, text[:3])
+        stop()
+
+    write_note = files.write_note
+    monkeypatch.setattr(
+        *{
+            "count": (versions, "expect_rows", lambda _: stop),
+            "note": (files, "write_note", stop),
+            "half a note": (files, "write_note", cut_short),
+            "catalog": (catalog, "set_location", stop),
+        }[step]
+    )
+
+
+def forget_and_set_up_again(spark, table):
+    spark.sql(f"DROP TABLE {table}")
+    warehouse.ensure_trip_table(spark, table)
+
+
+@pytest.mark.parametrize("earlier_loads", [1, 2])
+def test_a_refused_or_stopped_load_leaves_the_last_good_one(spark, table, monkeypatch, earlier_loads):
+    def vendors():
+        return sorted(row.vendor_id for row in spark.newSession().table(table).collect())
+
+    for vendor in range(earlier_loads, 0, -1):
+        warehouse.reload_table(process_trips(records(spark, trip(vendor_id=vendor))), table)
+    offered = process_trips(records(spark, trip(vendor_id=7), trip(vendor_id=8, total_amount=1e9)))
+
+    with pytest.raises(Exception, match="does not fit"):
+        warehouse.reload_table(offered, table, on_misfit="fail")
+    assert vendors() == [1]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stopping_at("note", patch)
+        warehouse.reload_table(offered, table)
+    forget_and_set_up_again(spark, table)
+    assert vendors() == [1]
+
+    warehouse.reload_table(offered, table)
+    forget_and_set_up_again(spark, table)
+    assert vendors() == [7, 8]
+
+
+def test_a_partitioned_table_keeps_its_rows_when_a_load_is_refused(spark, workspace):
+    table = f"{new_database(workspace)}.by_year"
+    spark.sql(f"CREATE TABLE {table} (vendor_id INT, pickup_year INT) USING parquet PARTITIONED BY (pickup_year)")
+    warehouse.reload_table(process_trips(records(spark, trip(vendor_id=3))), table)
+    with pytest.raises(Exception, match="does not fit"):
+        warehouse.reload_table(process_trips(records(spark, trip(vendor_id=2**31))), table, on_misfit="fail")
+    assert [row.vendor_id for row in spark.table(table).collect()] == [3]
+
+
 def test_views_store_nothing_and_follow_later_loads(spark, workspace, table):
     reports.publish_views(spark, workspace.name, TRIP_TABLE)
     views = reports.publish_views(spark, workspace.name, TRIP_TABLE)
@@ -156,8 +227,23 @@ class TestCompaction:
         assert Counter(rows_of(spark.table(table))) == rows
         assert_files_in_order(spark.table(table))
         assert rows_of(spark.table(view)) == report
-        assert catalog.table_details(spark, table) == details
-        assert [path.name for path in Path(workspace.path("tables")).iterdir()] == [TRIP_TABLE]
+        assert catalog.table_details(spark, table) | {"location": details["location"]} == details
+
+    @pytest.mark.parametrize("pieces", [2, 3])
+    def test_small_files_become_one_and_a_smaller_target_gives_more(self, spark, table, city_data, pieces):
+        inputs.facts(spark, city_data).repartition(pieces).write.insertInto(table)
+        assert warehouse.compact_table(spark, table)[:2] == (pieces, 1)
+        size = sum(file.stat().st_size for file in data_files(spark.table(table)))
+        assert warehouse.compact_table(spark, table, target_bytes=size * 2 // 7, force=True)[:2] == (1, 4)
+
+    def test_sorted_files_that_overlap_are_mended(self, spark, table, city_data):
+        inputs.facts(spark, city_data).repartition(3).sortWithinPartitions(*FACT_ORDER).write.insertInto(table)
+        assert files_are_sorted(spark.table(table), FACT_ORDER) and files_overlap(spark.table(table), FACT_ORDER)
+        size = sum(file.stat().st_size for file in data_files(spark.table(table)))
+
+        assert warehouse.compact_table(spark, table, target_bytes=size * 2 // 5)[:2] == (3, 3)
+
+        assert warehouse.is_clustered(spark, table)
 
     def test_a_single_unsorted_file_is_put_in_order(self, spark, table, awkward_data):
         inputs.facts(spark, awkward_data).repartition(1).write.insertInto(table)
@@ -174,22 +260,29 @@ class TestCompaction:
         warehouse.compact_table(spark, table)
         assert data_files(spark.table(table)) == files
 
-    @pytest.mark.parametrize("failing_count", [1, 2])
-    def test_a_failed_count_leaves_the_table_whole(self, spark, table, rows, monkeypatch, failing_count):
-        verified, calls = warehouse._verified, []
-
-        def miscounted(spark, path, like, expected):
-            calls.append(path)
-            return verified(spark, path, like, expected + (len(calls) == failing_count))
-
-        monkeypatch.setattr(warehouse, "_verified", miscounted)
-        with pytest.raises(RuntimeError, match="rows instead of"):
+    def test_a_failed_count_leaves_the_table_whole(self, spark, table, rows, monkeypatch):
+        expect_rows = versions.expect_rows
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="rows instead of"):
+            patch.setattr(versions, "expect_rows", lambda expected: expect_rows(expected + 1))
             warehouse.compact_table(spark, table)
 
         assert Counter(rows_of(spark.table(table))) == rows
         assert warehouse.compact_table(spark, table).files_after == 1
         assert Counter(rows_of(spark.table(table))) == rows
 
+    @pytest.mark.parametrize("step", ["count", "note", "half a note", "catalog"])
+    def test_a_stop_at_any_step_loses_no_row(self, spark, table, rows, monkeypatch, step):
+        for _ in ("from one folder", "from the other"):
+            with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+                stopping_at(step, patch)
+                warehouse.compact_table(spark, table, force=True)
+            assert Counter(rows_of(spark.table(table))) == rows
+            forget_and_set_up_again(spark, table)
+            assert Counter(rows_of(spark.table(table))) == rows
+
+            assert warehouse.compact_table(spark, table).files_after == 1
+            assert Counter(rows_of(spark.table(table))) == rows
+
 
 def test_discovery_picks_up_new_folders_and_columns_without_doubling(spark, workspace, tmp_path):
     folder, table = tmp_path / "zone=raw" / "rides", f"{new_database(workspace)}.rides"
