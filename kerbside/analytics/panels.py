@@ -1,8 +1,11 @@
 """The datasets behind the ride-hail dashboard. Every reported ride counts, repeats too."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.clock import midnight
 from kerbside.functions.labels import RIDE_BAND_ORDER, label_rank, ride_duration_band
 from kerbside.functions.money import MONEY_DIFFERENCE, money, percent, rounded_mean
 from kerbside.functions.predicates import flag_set, present
@@ -15,6 +18,22 @@ def platform_cut() -> Column:
     return money("passenger_fare") - money("driver_pay")
 
 
+def in_period(rides: DataFrame, first: date, last: date) -> DataFrame:
+    """The rides picked up on or between two dates.
+
+    The bounds reach the scan. Where the rides also have a pickup date, or a year and month as the
+    lake's folders do, those are bounded too, so that the files of other periods are not read at all.
+    """
+    pickup = F.col("pickup_datetime")
+    rides = rides.where((pickup >= midnight(F.lit(first))) & (pickup < midnight(F.date_add(F.lit(last), 1))))
+    if "pickup_date" in rides.columns:
+        rides = rides.where(F.col("pickup_date").between(first, last))
+    if {"pickup_year", "pickup_month"} <= set(rides.columns):
+        month = F.col("pickup_year") * 100 + F.col("pickup_month")
+        rides = rides.where(month.between(first.year * 100 + first.month, last.year * 100 + last.month))
+    return rides
+
+
 def hourly_demand(rides: DataFrame) -> DataFrame:
     """Rides per hour of the day, over all dates."""
     timed = rides.where(present("pickup_datetime"))

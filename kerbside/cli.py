@@ -4,7 +4,7 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +35,7 @@ def _etl(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load SOURCE/raw into TARGET/processed and into the warehouse table."""
     connection = Connection(**json.loads(args.connection.read_text())) if args.connection else None
     places = (args.source, args.target, args.database, args.table)
-    job = etl.EtlJob(args.job_name, *places, connection, args.on_misfit, args.archive)
+    job = etl.EtlJob(args.job_name, *places, connection, args.on_misfit, args.archive, args.curated)
     print(json.dumps(job.run(spark)._asdict()))
 
 
@@ -100,7 +100,7 @@ def _discover(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Register raw ride-hail files as a table and replace the five panel datasets."""
-    publishing.refresh_dashboard(spark, args.raw, args.table, args.panels)
+    publishing.refresh_dashboard(spark, args.raw, args.table, args.panels, args.period)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -167,6 +167,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--connection", type=Path, help="JSON file with a JDBC url and options")
     options.add_argument("--on-misfit", choices=["null", "fail"], default="null")
     options.add_argument("--archive", help="a folder of files in the older layout to load as well")
+    options.add_argument("--curated", help="store the six reports in this folder as well")
     add("load-rides", _load_rides, "raw", "processed")
     add("refresh-lake", _refresh_lake, "raw", "processed", "curated")
     add("append", _append, "raw", "processed")
@@ -179,7 +180,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("maintain", _maintain, "database", "table", result=True)
     add("reconcile", _reconcile, "processed", "database", "table", result=True)
     add("discover", _discover, "folder", "table", result=True)
-    add("dashboard", _dashboard, "raw", "table", "panels")
+    options = add("dashboard", _dashboard, "raw", "table", "panels")
+    options.add_argument("--period", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
     options = add("sql", _sql, result=True)
     options.add_argument("query")
     _add_pairs(options, "--location", "a table name and its files")

@@ -8,10 +8,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.analytics.reports import DATASETS
 from kerbside.operators.conform import OnMisfit, to_facts
 from kerbside.operators.enrichment import process_layouts, process_rides, process_trips
 from kerbside.session import shuffles_sized_for
 from kerbside.sources import catalog, files, warehouse
+from kerbside.sources.datasets import store_datasets
 from kerbside.sources.jdbc import Connection, ExternalTable
 from kerbside.sources.lake import write_lake
 from kerbside.sources.raw import read_raw
@@ -78,10 +80,11 @@ def _described(spark: SparkSession, description: str) -> Iterator[None]:
 class EtlJob:
     """Load ``source``/raw into ``target``/processed and into ``database``.``table``.
 
-    The table is in Spark's catalog and is created if absent, unless ``connection`` names an
-    external database that has it. Both targets are replaced as a whole, so the way to recover from
-    a stop at any point is to run the job again; that also takes in files that landed meanwhile.
-    ``archive`` names a folder of files in the older layout to load as well.
+    The table is in Spark's catalog, unless ``connection`` names an external database, and is created
+    if absent. With ``curated``, the six reports are stored in that folder as well. Raw trips are
+    cleaned once for all targets. Each is replaced as a whole, so the way to recover from a stop at
+    any point is to run the job again; that also takes in files that landed meanwhile. ``archive``
+    names a folder of files in the older layout to load as well.
     """
 
     job_name: str
@@ -92,6 +95,7 @@ class EtlJob:
     connection: Connection | None = None
     on_misfit: OnMisfit = "null"
     archive: str | None = None
+    curated: str | None = None
 
     @property
     def raw(self) -> str:
@@ -108,6 +112,9 @@ class EtlJob:
             table_records = self.load_table(lake.trips)
         if table_records != lake.clean_records:
             raise RuntimeError(f"the table has {table_records} of {lake.clean_records} clean trips")
+        if self.curated:
+            with _described(spark, f"{self.job_name}: reports"):
+                store_datasets(to_facts(lake.trips), DATASETS, self.curated)
         log.info("%s loaded %d records into %s", self.job_name, table_records, self.table)
         return EtlCounts(lake.raw_records, lake.clean_records, table_records)
 
@@ -115,6 +122,7 @@ class EtlJob:
         """Reload the table from the lake's files, so that cleaning is not paid for twice."""
         if self.connection:
             external = ExternalTable(self.connection, self.database, self.table)
+            external.set_up(trips.sparkSession)
             return external.reload(to_facts(trips, self.on_misfit))
         spark, table = trips.sparkSession, f"{self.database}.{self.table}"
         catalog.ensure_namespace(spark, self.database, use=False)

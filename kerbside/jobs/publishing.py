@@ -1,36 +1,15 @@
 """Storing the small datasets that people and dashboards read."""
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.analytics.panels import PANELS
+from kerbside.analytics.panels import PANELS, in_period
 from kerbside.analytics.reports import DATASETS
 from kerbside.jobs.etl import LakeLoad, load_trip_lake
 from kerbside.operators.conform import to_facts
 from kerbside.sources import catalog, files
-
-
-def store_datasets(
-    rows: DataFrame, datasets: Mapping[str, Callable[[DataFrame], DataFrame]], folder: str
-) -> dict[str, DataFrame]:
-    """Replace each dataset under ``folder``, and return them as read back.
-
-    Each reads only its own few columns of ``rows``. They run side by side, so that the cluster is
-    not idle while one of them finishes its last small stages.
-    """
-    spark = rows.sparkSession
-
-    @inheritable_thread_target(spark)
-    def store(name: str) -> DataFrame:
-        dataset, path = datasets[name](rows), files.join(folder, name)
-        dataset.write.mode("overwrite").parquet(path)
-        return spark.read.schema(dataset.schema).parquet(path)
-
-    with ThreadPoolExecutor(len(datasets)) as pool:
-        return dict(zip(datasets, pool.map(store, datasets), strict=True))
+from kerbside.sources.datasets import store_datasets
 
 
 def refresh_lake(
@@ -41,6 +20,15 @@ def refresh_lake(
     return load, store_datasets(to_facts(load.trips), DATASETS, curated)
 
 
-def refresh_dashboard(spark: SparkSession, raw: str, table: str, folder: str) -> dict[str, DataFrame]:
-    """Register raw ride-hail files as ``table``, and replace the five panel datasets."""
-    return store_datasets(catalog.discover_table(spark, raw, table), PANELS, folder)
+def refresh_dashboard(
+    spark: SparkSession, raw: str, table: str, folder: str, period: tuple[date, date] | None = None
+) -> dict[str, DataFrame]:
+    """Register raw ride-hail files as ``table``, and replace the five panel datasets.
+
+    With the first and last date of a ``period`` they cover only its rides, and lie in a folder of
+    their own such as ``2025-01-01_2025-01-31``.
+    """
+    rides = catalog.discover_table(spark, raw, table)
+    if period:
+        rides, folder = in_period(rides, *period), files.join(folder, "_".join(map(str, period)))
+    return store_datasets(rides, PANELS, folder)

@@ -86,6 +86,23 @@ def ride_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ride_dashboard_period(
+    spark: SparkSession, data_dir: str, from_date: date = date(2025, 1, 1), to_date: date = date(2025, 1, 31)
+) -> DataFrame:
+    """Store the five panel datasets for one period, and list their groups."""
+    workspace, raw = Workspace(spark), inputs.path(data_dir, inputs.RIDES)
+    table = f"{new_database(workspace)}.rides"
+    panels = publishing.refresh_dashboard(spark, raw, table, workspace.path("panels"), (from_date, to_date))
+
+    def groups(name: str, rows: DataFrame) -> DataFrame:
+        key = rows.columns[0]
+        label = F.format_string("%02d", key) if key == "pickup_hour" else F.col(key).cast("string")
+        means = [mean for mean in ("avg_driver_pay", "avg_platform_cut") if mean in rows.columns]
+        return rows.select(F.lit(name).alias("panel"), label.alias("label"), "total_trips", *means)
+
+    return union_all(groups(name, rows) for name, rows in panels.items())
+
+
 def lake_sql_query(
     spark: SparkSession,
     data_dir: str,

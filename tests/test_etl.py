@@ -2,14 +2,14 @@
 
 from collections import Counter
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.types import StructType
 
-from kerbside.analytics.panels import PANELS
+from kerbside.analytics.panels import PANELS, in_period
 from kerbside.analytics.reports import DATASETS
 from kerbside.jobs import publishing
 from kerbside.jobs.etl import EtlJob
@@ -91,14 +91,12 @@ def test_a_run_that_fails_in_its_table_load_is_mended_by_the_next(spark, job):
 def external(spark, workspace):
     """A trip table in a database that lives inside the test's own process."""
     connection = Connection(f"jdbc:derby:memory:{workspace.name};create=true")
-    types = {"varchar(3)": "clob", "varchar(20)": "clob", "timestamp_ntz": "timestamp"}
-    declared = {field.name: field.dataType.simpleString() for field in FACT_TRIPS}
-    columns = ", ".join(f"{name} {types.get(kind, kind)}" for name, kind in declared.items())
-    connection.execute(spark, f"CREATE TABLE fleet.trips ({columns})")
+    table = ExternalTable(connection, "fleet", "trips")
+    table.set_up(spark)
     # A table with a view on it cannot be dropped, so the load has to empty it.
     connection.execute(spark, "CREATE VIEW fleet.vendors AS SELECT vendor_id FROM fleet.trips")
     connection.execute(spark, "INSERT INTO fleet.trips (vendor_id) VALUES (99)")
-    return ExternalTable(connection, "fleet", "trips")
+    return table
 
 
 def test_an_external_table_is_emptied_and_reloaded(spark, job, external):
@@ -115,6 +113,27 @@ def test_an_external_table_is_emptied_and_reloaded(spark, job, external):
     ]
 
 
+def test_a_refused_external_load_and_another_set_up_keep_the_rows(spark, external):
+    with pytest.raises(Exception, match="does not fit"):
+        external.reload(to_facts(records(spark, trip(), trip(total_amount=1e9)), "fail"))
+    external.set_up(spark)
+
+    assert rows_of(external.connection.query(spark, "SELECT vendor_id FROM fleet.trips")) == [(99,)]
+    listed = {row.column_name: tuple(row)[1:] for row in external.columns(spark).collect()}
+    assert len(listed) == 27 and listed["store_and_fwd_flag"] == (14, "varchar(3)", True)
+
+
+def test_the_job_creates_its_external_table_and_stores_the_reports(spark, job, workspace, tmp_path):
+    land(f"{job.raw}/a.parquet", [trip(JANUARY), trip(FEBRUARY, store_and_fwd_flag=None)], RAW_TRIPS)
+    connection = Connection(f"jdbc:derby:memory:{workspace.name};create=true")
+
+    assert replace(job, connection=connection, curated=str(tmp_path / "curated")).run(spark) == (2, 2, 2)
+
+    for name, report in DATASETS.items():
+        stored = spark.read.parquet(str(tmp_path / "curated" / name))
+        assert sorted(rows_of(stored)) == sorted(rows_of(report(to_facts(open_lake(spark, job.processed).read()))))
+
+
 def test_an_external_load_is_repeated_if_a_task_inserted_twice(spark, external, monkeypatch):
     save, doubled = DataFrameWriter.save, []
 
@@ -166,6 +185,23 @@ def test_a_dashboard_refresh_takes_in_new_files_and_replaces_the_panels(spark, t
             assert sum(row.total_trips for row in panel.collect()) == number
 
 
+def test_a_period_reads_only_its_own_folders_and_is_replaced(spark, tmp_path, workspace):
+    raw, table = tmp_path / "raw", f"{new_database(workspace)}.rides"
+    edges = [datetime(2025, 1, 4, 23, 59, 59), datetime(2025, 1, 5), datetime(2025, 1, 9, 23, 59, 59), datetime(2025, 1, 10)]
+    land(raw / "pickup_year=2025/pickup_month=1/a.parquet", list(map(ride, edges)), RIDES)
+    land(raw / "pickup_year=2025/pickup_month=2/b.parquet", [ride(FEBRUARY)], RIDES)
+    period = (date(2025, 1, 5), date(2025, 1, 9))
+
+    for _ in range(2):
+        publishing.refresh_dashboard(spark, str(raw), table, str(tmp_path / "out"), period)
+
+    stored = spark.read.parquet(str(tmp_path / "out/2025-01-05_2025-01-09/daily_volume"))
+    assert sorted(rows_of(stored)) == [(day, 1) for day in period]
+    # Damaged on purpose, so that reading the other month would fail.
+    (raw / "pickup_year=2025/pickup_month=2/b.parquet").write_bytes(b"not Parquet")
+    assert in_period(spark.table(table), *period).count() == 2
+
+
 def test_kept_and_quarantined_rows_add_up_to_the_input(spark, workspace):
     rows = [trip()] * 25_001 + [trip(seconds=0)] * 3 + [trip(trip_distance=None, fare_amount=0.0)] * 2
     raw, paths = records(spark, *rows), (workspace.path("kept"), workspace.path("dropped"))
