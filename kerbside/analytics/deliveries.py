@@ -7,6 +7,7 @@ from kerbside.functions.clock import month_start
 from kerbside.functions.money import percent
 from kerbside.functions.predicates import holds, present
 from kerbside.operators.cleaning import is_valid_trip
+from kerbside.operators.joins import possible_matches
 from kerbside.operators.summaries import union_all
 from kerbside.schemas import DROPOFF, PICKUP, TRIP_COLUMNS, TRIP_KEY
 
@@ -31,32 +32,39 @@ def lateness(deliveries: DataFrame) -> DataFrame:
 
 
 def delivery_kinds(deliveries: DataFrame, records: DataFrame) -> DataFrame:
-    """Per pickup month: what the delivered records are to the ``records`` held before them.
+    """Per pickup month: what the delivered records are to the ``records`` held and to each other.
 
-    A ``resent`` record equals one of those. Any other with the key of one is a ``correction``, or
-    ``voided`` if it fails validation. The rest are ``new_trips`` or ``invalid``.
+    Deliveries count in the order of ``landed_at`` and ``record_id``. A ``resent`` record equals a held
+    or an earlier one. Any other with the trip key of such a record is a ``correction``, or ``voided``
+    if it fails validation. The first of an unknown key is one of the ``new_trips``, or ``invalid``.
+    Held records with other keys are dropped at the scan.
     """
-    delivered = deliveries.select("record_id", *TRIP_COLUMNS).distinct()
+    delivered = deliveries.select("landed_at", "record_id", *TRIP_COLUMNS)
     versions = (
-        union_all([delivered, records])
+        union_all([delivered.distinct(), possible_matches(records, delivered, TRIP_KEY, PICKUP)])
         .groupBy(*TRIP_COLUMNS)
-        .agg(F.count("record_id").alias("sent"), F.bool_or(F.isnull("record_id")).alias("held"))
+        .agg(
+            F.count("record_id").alias("sent"),
+            F.bool_or(F.isnull("record_id")).alias("held"),
+            F.min(F.struct("landed_at", "record_id")).alias("arrival"),
+        )
         .withColumn("valid", holds(is_valid_trip()))
     )
     trips = versions.groupBy(*TRIP_KEY).agg(
-        F.expr("bool_or(held) AS known"),
-        F.expr("sum(if(held, sent, 0)) AS resent"),
-        F.expr("sum(if(NOT held AND valid, sent, 0)) AS valid"),
-        F.expr("sum(if(NOT held AND NOT valid, sent, 0)) AS invalid"),
+        F.expr("int(NOT bool_or(held) AND min_by(valid, arrival)) AS opens_valid"),
+        F.expr("int(NOT bool_or(held) AND NOT min_by(valid, arrival)) AS opens_invalid"),
+        F.expr("sum(if(held, sent, sent - 1)) AS resent"),
+        F.expr("count_if(NOT held AND valid) AS valid"),
+        F.expr("count_if(NOT held AND NOT valid) AS invalid"),
     )
     return (
         trips.where("resent + valid + invalid > 0")
         .groupBy(month_start(PICKUP).alias("month_start"))
         .agg(
-            F.expr("sum(if(known, 0, valid)) AS new_trips"),
+            F.expr("sum(opens_valid) AS new_trips"),
             F.expr("sum(resent) AS resent"),
-            F.expr("sum(if(known, valid, 0)) AS corrections"),
-            F.expr("sum(if(known, invalid, 0)) AS voided"),
-            F.expr("sum(if(known, 0, invalid)) AS invalid"),
+            F.expr("sum(valid - opens_valid) AS corrections"),
+            F.expr("sum(invalid - opens_invalid) AS voided"),
+            F.expr("sum(opens_invalid) AS invalid"),
         )
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.clock import HOUR, seconds_between
 from kerbside.functions.money import money, money_sum, money_sum_or_zero, percent
 from kerbside.functions.predicates import holds, present
-from kerbside.operators.cleaning import Rule, is_valid_trip, passes_all, without_envelope
+from kerbside.operators.cleaning import Rule, clean_trips, is_valid_trip, passes_all, without_envelope
 from kerbside.operators.joins import possible_matches
 from kerbside.operators.summaries import stack_rows, union_all
 from kerbside.operators.timeline import silences
@@ -159,27 +159,28 @@ def reversal_matches(records: DataFrame) -> DataFrame:
 def daily_net_revenue(records: DataFrame) -> DataFrame:
     """Per date: the revenue that the reports show, the refunds of those trips, and what is left.
 
-    Refunds that match no clean trip undo nothing in the reports, so they are listed apart.
+    Refunds that match no clean trip undo nothing in the reports, so they are listed apart. Only the
+    records that may share a trip key with a refund are shuffled by that key.
     """
-    total, clean = money("total_amount"), F.col("clean")
-    trips = (
-        without_envelope(records)
-        .where(present(PICKUP, DROPOFF))
+    total, day = money("total_amount"), F.to_date(PICKUP).alias("pickup_date")
+    timed = without_envelope(records).where(present(PICKUP, DROPOFF))
+    refunded = (
+        possible_matches(timed, timed.where(F.col("fare_amount") < 0), TRIP_KEY, PICKUP)
         .distinct()
-        .withColumn("clean", holds(is_valid_trip()))
         .groupBy(*TRIP_KEY)
         .agg(
-            F.bool_or(clean).alias("reported"),
-            F.sum(F.when(clean, total)).alias("charged"),
+            F.bool_or(holds(is_valid_trip())).alias("reported"),
             F.sum(F.when(money("fare_amount") < 0, total)).alias("refunded"),
         )
+        .where(present("refunded"))
     )
+    entries = [clean_trips(records).select(day, total.alias("charged")), refunded.select(day, "reported", "refunded")]
     gross = money_sum_or_zero("charged")
     refunds = money_sum_or_zero(F.when(F.col("reported"), F.col("refunded")))
     unmatched = money_sum_or_zero(F.when(~F.col("reported"), F.col("refunded")))
     return (
-        trips.where(F.col("reported") | present("refunded"))
-        .groupBy(F.to_date(PICKUP).alias("pickup_date"))
+        union_all(entries)
+        .groupBy("pickup_date")
         .agg(
             gross.alias("gross_revenue"),
             refunds.alias("refunds"),

@@ -73,14 +73,18 @@ def without_envelope(records: DataFrame) -> DataFrame:
     return records.drop(*ENVELOPE.names)
 
 
-def clean_trips(records: DataFrame) -> DataFrame:
-    """The valid metered trips, each once.
+def drop_repeats(records: DataFrame) -> DataFrame:
+    """Each record once. Records are the same trip only if equal in every raw column.
 
-    Records are the same trip only if equal in every raw column. Invalid ones are dropped at the
-    scan, and each task drops its own repeats before the shuffle, so even a record that was sent a
-    billion times costs one row per task.
+    Each task drops its own repeats before the shuffle, so even a record that was sent a billion times
+    costs one row per task.
     """
-    return without_envelope(records).where(is_valid_trip()).distinct()
+    return without_envelope(records).distinct()
+
+
+def clean_trips(records: DataFrame) -> DataFrame:
+    """The valid metered trips, each once. Invalid ones are dropped at the scan."""
+    return drop_repeats(records.where(is_valid_trip()))
 
 
 def clean_rides(records: DataFrame) -> DataFrame:

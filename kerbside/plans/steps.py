@@ -12,7 +12,7 @@ from kerbside.functions.clock import week_start
 from kerbside.functions.labels import TRIP_BUCKET_ORDER, duration_bucket, label_rank
 from kerbside.functions.money import money
 from kerbside.functions.predicates import present
-from kerbside.operators.cleaning import trip_rules
+from kerbside.operators.cleaning import drop_repeats, trip_rules
 from kerbside.operators.enrichment import enrich_trips
 from kerbside.plans import inputs
 from kerbside.schemas import DROPOFF, PICKUP, ROUTE
@@ -61,7 +61,7 @@ def filter_zones_present(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records, valid or not, with exact repeats removed."""
-    return inputs.records(spark, data_dir).distinct()
+    return drop_repeats(inputs.records(spark, data_dir))
 
 
 def project_rename(spark: SparkSession, data_dir: str) -> DataFrame:
