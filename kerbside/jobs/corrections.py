@@ -12,7 +12,6 @@ from kerbside.sources.partitioned import PartitionedTable
 from kerbside.sources.workspace import set_aside
 
 _VERSION = ("landed_at", "record_id")
-_STATES = ("live", "voided")
 
 _STORED = (
     StructType(RAW_TRIPS.fields[:])
@@ -20,8 +19,6 @@ _STORED = (
     .add("record_id", "long")
     .add("pickup_date", "date")
     .add("state", "string")
-    .add("pickup_year", "integer")
-    .add("pickup_month", "integer")
 )
 
 
@@ -34,27 +31,20 @@ def _latest_versions(versions: DataFrame) -> DataFrame:
 
 def _placed(rows: DataFrame) -> DataFrame:
     """Add the columns that say where a row is stored."""
-    return rows.withColumns(
-        {
-            "pickup_date": F.to_date(PICKUP),
-            "state": F.when(holds(is_valid_trip()), "live").otherwise("voided"),
-            "pickup_year": F.year(PICKUP),
-            "pickup_month": F.month(PICKUP),
-        }
-    )
+    state = F.when(holds(is_valid_trip()), "live").otherwise("voided")
+    return rows.withColumns({"pickup_date": F.to_date(PICKUP), "state": state})
 
 
 class CorrectedTrips:
     """Trips stored under ``path``, in which the latest delivered version of a trip wins.
 
     A delivery replaces all stored rows with its trip key; one that fails validation, such as a trip
-    voided by zero amounts, removes them. That delivery is kept in a folder apart, so that an older
+    voided by zero amounts, removes them. That delivery is kept out of sight, so that an older
     one merged later cannot bring the trip back. Merges may thus come in any order, and repeat.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        partitions = ["pickup_year", "pickup_month", "state"]
-        self._table = PartitionedTable(spark, path, _STORED, partitions, ["pickup_date"])
+        self._table = PartitionedTable(spark, path, _STORED, ["pickup_date"], [PICKUP])
 
     def start_from(self, records: DataFrame) -> None:
         """Replace everything with the clean trips among ``records``."""
@@ -62,7 +52,7 @@ class CorrectedTrips:
         self._table.overwrite(_placed(clean_trips(records).withColumns(undelivered)))
 
     def merge(self, deliveries: DataFrame) -> None:
-        """Update, insert and delete by ``deliveries``, rewriting only the months they are about."""
+        """Update, insert and delete by ``deliveries``, rewriting only the days they are about."""
         # No stored trip lacks a time, so a delivery without one has nothing to correct.
         with set_aside(_latest_versions(deliveries.where(present(PICKUP, DROPOFF)))) as incoming:
 
@@ -75,9 +65,7 @@ class CorrectedTrips:
                 winners = _latest_versions(stored.where(delivered).unionByName(incoming))
                 return _placed(untouched.unionByName(winners))
 
-            either_state = F.explode(F.array(*map(F.lit, _STATES)))
-            months = _placed(incoming).withColumn("state", either_state)
-            self._table.rewrite(self._table.folders_of(months), merged)
+            self._table.rewrite(self._table.folders_of(_placed(incoming)), merged)
 
     def read(self) -> DataFrame:
         """The current trips, with the ``record_id`` of their delivery or else null."""

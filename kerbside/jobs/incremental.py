@@ -7,20 +7,18 @@ trips of any age, and add nothing when they are given the same records again.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbside.analytics.revenue import total_revenue
 from kerbside.functions.clock import midnight, month_start
-from kerbside.functions.money import money, money_sum, rounded_mean
+from kerbside.functions.money import money, money_sum
 from kerbside.operators.cleaning import is_valid_trip, without_envelope
 from kerbside.operators.enrichment import enrich_trips, process_trips
 from kerbside.operators.joins import join_null_safe, possible_matches
-from kerbside.operators.summaries import total_trips
-from kerbside.schemas import PICKUP, PROCESSED_TRIPS, TRIP_COLUMNS
+from kerbside.schemas import DROPOFF, MONEY, PICKUP, PROCESSED_TRIPS, TRIP_COLUMNS
 from kerbside.sources import files
-from kerbside.sources.lake import month_folder, on_days_of, open_lake
+from kerbside.sources.lake import in_hours_of, month_folder, open_lake
 from kerbside.sources.partitioned import PartitionedTable
 from kerbside.sources.workspace import set_aside
 
@@ -37,22 +35,26 @@ def landing_batches(deliveries: DataFrame, count: int) -> list[DataFrame]:
     return [deliveries.where(days_in.between(n, n + length - 1)) for n in range(0, span, length)]
 
 
-def _append_unseen(lake: PartitionedTable, trips: DataFrame, identity: Sequence[str]) -> Column | None:
-    """Append the distinct ``trips`` that the lake lacks, and return the filter for their days.
+def _possibly_held(lake: PartitionedTable, trips: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """The stored trips that may equal one of ``trips``.
 
-    A few late trips can touch every day of the lake. Those days are scanned, but only the stored
-    trips that resemble one of the batch go on to the exact comparison of ``identity``.
+    A few late trips can touch every day of the lake. So only their hours are looked at, and there only
+    the two times. Whole rows are read from just the files in which those match.
     """
+    stored, times = lake.read_with_file().where(in_hours_of(trips)), (PICKUP, DROPOFF)
+    hits = possible_matches(stored.select("file", *times), trips, times, PICKUP).select("file").distinct()
+    stored = stored.where(F.col("file").isin([row.file for row in hits.collect()]))
+    return possible_matches(stored, trips, identity, PICKUP).select(*identity)
+
+
+def _append_unseen(lake: PartitionedTable, trips: DataFrame, identity: Sequence[str]) -> None:
+    """Append the distinct ``trips`` that no stored trip equals in ``identity``."""
     with set_aside(trips.to(lake.schema)) as trips:
-        same_days = on_days_of(lake, trips)
-        if same_days is None:
-            return None
-        unseen = trips
+        if trips.isEmpty():
+            return
         if lake.exists():
-            held = possible_matches(lake.read().where(same_days), trips, identity, PICKUP)
-            unseen = join_null_safe(trips, held.select(*identity), identity, "anti")
-        lake.append(unseen)
-        return same_days
+            trips = join_null_safe(trips, _possibly_held(lake, trips, identity), identity, "anti")
+        lake.append(trips)
 
 
 def append_new_trips(records: DataFrame, lake_path: str) -> None:
@@ -78,14 +80,19 @@ def backfill_month(records: DataFrame, lake_path: str, year: int, month: int) ->
 class DailyRevenueTable:
     """Revenue per pickup date, stored under ``path`` and kept current as records land.
 
-    Next to the summary lie the trips that it counts, each with the date on which it entered. The
-    days that a delivery touches are summed up again from those, so applying a delivery twice, or
-    again after a stop between the two writes, does no harm.
+    Next to the summary lie the trips that it counts, each with the date on which it entered, and the
+    sums of each of their files by date. A delivery adds files of unseen trips, and only files without
+    sums are read for the summary. Applying a delivery twice, or again after a stop, does no harm.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         entered = StructType(PROCESSED_TRIPS.fields[:]).add("entered_on", "date")
         self._trips = open_lake(spark, files.join(path, "trips"), entered)
+        sums = StructType.fromDDL(
+            "file string, pickup_date date, trips bigint, priced bigint, revenue decimal(20,2),"
+            " tips decimal(20,2), entered_on date, year int"
+        )
+        self._sums = PartitionedTable(spark, files.join(path, "sums"), sums, ["year"])
         columns = StructType.fromDDL(
             "pickup_date date, total_trips bigint, total_revenue decimal(20,2), avg_fare_per_trip"
             " decimal(10,2), total_tips decimal(20,2), last_changed_on date, month date"
@@ -95,7 +102,8 @@ class DailyRevenueTable:
     def start_from(self, records: DataFrame) -> None:
         """Replace everything with the clean trips among ``records``, which have no entry date."""
         self._trips.overwrite(process_trips(records).withColumn("entered_on", F.lit(None).cast("date")))
-        self._days.overwrite(self._summarize(self._trips.read()))
+        self._sums.overwrite(self._sum_files(self._trips.read_with_file()))
+        self._days.overwrite(self._summarize())
 
     def apply(self, deliveries: DataFrame) -> None:
         """Take in deliveries of one or many landing dates, and update the days that gain trips."""
@@ -104,24 +112,42 @@ class DailyRevenueTable:
             .groupBy(*TRIP_COLUMNS)
             .agg(F.to_date(F.min("landed_at")).alias("entered_on"))
         )
-        same_days = _append_unseen(self._trips, enrich_trips(first_landings), TRIP_COLUMNS)
-        if same_days is not None:
-            days = self._summarize(self._trips.read().where(same_days))
-            self._days.upsert(days.subtract(self._days.read()), ["pickup_date"])
+        _append_unseen(self._trips, enrich_trips(first_landings), TRIP_COLUMNS)
+        if not self._trips.exists():
+            return
+        # Counting rows by file and year reads no column, and shows the sums that are missing or partial.
+        trips, place = self._trips.read_with_file(), ("file", F.year("pickup_date"))
+        stored = trips.groupBy("file", "pickup_year").agg(F.count("*"))
+        summed = self._sums.read().distinct().groupBy(*place).agg(F.sum("trips"))
+        if unsummed := [row.file for row in stored.subtract(summed).collect()]:
+            self._sums.append(self._sum_files(trips.where(F.col("file").isin(unsummed))))
+        self._days.upsert(self._summarize().subtract(self._days.read()), ["pickup_date"])
 
     def read(self) -> DataFrame:
         """The summary. ``last_changed_on`` is null for days that never gained a trip."""
         return self._days.read().drop("month")
 
     @staticmethod
-    def _summarize(trips: DataFrame) -> DataFrame:
+    def _sum_files(trips: DataFrame) -> DataFrame:
+        return trips.groupBy("file", "pickup_date", F.col("pickup_year").alias("year")).agg(
+            F.count("*").alias("trips"),
+            F.count(money("total_amount")).alias("priced"),
+            money_sum(money("total_amount")).alias("revenue"),
+            money_sum(money("tip_amount")).alias("tips"),
+            F.max("entered_on").alias("entered_on"),
+        )
+
+    def _summarize(self) -> DataFrame:
+        """The days from the stored sums, of which a repeated write may have left copies."""
         return (
-            trips.groupBy("pickup_date")
+            self._sums.read()
+            .distinct()
+            .groupBy("pickup_date")
             .agg(
-                total_trips(),
-                total_revenue(),
-                rounded_mean(money("total_amount")).alias("avg_fare_per_trip"),
-                money_sum(money("tip_amount")).alias("total_tips"),
+                F.sum("trips").alias("total_trips"),
+                money_sum("revenue").alias("total_revenue"),
+                F.try_divide(F.sum("revenue"), F.sum("priced")).cast(MONEY).alias("avg_fare_per_trip"),
+                money_sum("tips").alias("total_tips"),
                 F.max("entered_on").alias("last_changed_on"),
             )
             .withColumn("month", month_start("pickup_date"))

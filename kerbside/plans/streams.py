@@ -24,7 +24,7 @@ def _new_output(spark: SparkSession) -> tuple[str, StreamRunner]:
     return workspace.path("output"), StreamRunner(workspace.path("checkpoint"))
 
 
-def _caught_up(table: rides.LiveTable, runner: StreamRunner) -> DataFrame:
+def _caught_up(table: rides.LiveTable | rides.ZoneActivity, runner: StreamRunner) -> DataFrame:
     table.start(runner).awaitTermination()
     return table.read()
 

@@ -1,14 +1,17 @@
 """The lake's processed zone: enriched trips in folders by pickup year and month."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbside.functions.sql import text
 from kerbside.schemas import FACT_ORDER, PROCESSED_TRIPS
 from kerbside.sources.partitioned import PartitionedTable
 
 MONTH_PARTITIONS = ("pickup_year", "pickup_month")
+MAX_LISTED_DATES = 1000
 
 
 def open_lake(
@@ -29,13 +32,26 @@ def month_folder(year: int, month: int) -> str:
     return f"pickup_year={year}/pickup_month={month}"
 
 
-def on_days_of(lake: PartitionedTable, trips: DataFrame) -> Column | None:
-    """A filter for the lake's rows on the pickup dates of ``trips``; None without any trips.
+def in_hours_of(trips: DataFrame) -> Column | None:
+    """A filter for the lake's rows in the pickup hours of ``trips``; None without any trips.
 
-    It skips other months by their folders, and other dates by the files' statistics.
+    It skips other months by their folders, and other dates and hours by the statistics of files and
+    pages. Dates are listed per hour of the day. Where there are over ``MAX_LISTED_DATES``, as wrong
+    clocks can cause, the range from the first to the last stands in for the list.
     """
-    days = trips.select(lake.folder(), F.col("pickup_date").cast("string")).distinct().collect()
-    if not days:
+    month = F.col("pickup_year") * 100 + F.col("pickup_month")
+    dates = F.sort_array(F.collect_set("pickup_date"))
+    hours = trips.groupBy("pickup_hour").agg(dates.alias("dates"), F.collect_set(month).alias("months"))
+    listed = F.when(F.size("dates") <= MAX_LISTED_DATES, F.col("dates"))
+    hours = hours.select("pickup_hour", listed, F.array_min("dates"), F.array_max("dates"), "months").collect()
+    if not hours:
         return None
-    dates = ", ".join(f"DATE {text(day)}" for _, day in days)
-    return lake.folder().isin(*{folder for folder, _ in days}) & F.expr(f"pickup_date IN ({dates})")
+
+    def in_hour(hour: int, dates: list | None, first, last) -> Column:
+        if dates is None:
+            return (F.col("pickup_hour") == hour) & F.col("pickup_date").between(first, last)
+        literals = ", ".join(f"DATE '{day}'" for day in dates)
+        return F.expr(f"pickup_hour = {hour} AND pickup_date IN ({literals})")
+
+    months = {number for row in hours for number in row.months}
+    return month.isin(*months) & reduce(or_, (in_hour(*row[:4]) for row in hours))

@@ -6,6 +6,7 @@ One job at a time may write to a table.
 import json
 import secrets
 from collections.abc import Callable, Collection, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 from kerbside.functions.sql import identifier, text
 from kerbside.operators.joins import join_null_safe
 from kerbside.operators.layout import in_ranges
+from kerbside.session import one_file_per_task
 from kerbside.sources import files
 from kerbside.sources.workspace import Workspace, set_aside
 
@@ -45,6 +47,11 @@ class PartitionedTable:
         rows = self._read(self.path)
         return rows if folders is None else rows.where(self.folder().isin(*folders))
 
+    def read_with_file(self) -> DataFrame:
+        """All rows with the ``file`` they lie in. A filter on that column opens no other file."""
+        rows = self.spark.read.schema(self.schema).parquet(self.path)
+        return rows.selectExpr(*self._columns, "_metadata.file_name AS file")
+
     def folder(self) -> Column:
         """The partition of a row, such as ``pickup_year=2024/pickup_month=12``."""
         parts = [
@@ -112,10 +119,10 @@ class PartitionedTable:
             return
         note = json.loads(pending)
         staged = self._sorted(self._read(note["staged"]))
-        self._writer(staged, "dynamic").mode("overwrite").parquet(self.path)
-        for folder in note["folders"]:
-            if not files.exists(self.spark, files.join(note["staged"], folder)):
-                self.clear_partition(folder)
+        with one_file_per_task(self.spark) if self.sort_by else nullcontext():
+            self._writer(staged, "dynamic").mode("overwrite").parquet(self.path)
+        for folder in set(note["folders"]) - set(self.folders_of(staged)):
+            self.clear_partition(folder)
         files.write_note(self.spark, self._note_path, "")
 
     @property

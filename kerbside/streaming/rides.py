@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from kerbside.analytics.panels import platform_cut
 from kerbside.functions.clock import hour_start, month_start
@@ -14,6 +15,7 @@ from kerbside.operators.joins import with_district
 from kerbside.operators.summaries import total_trips
 from kerbside.operators.timeline import spells, time_slots
 from kerbside.sources.partitioned import PartitionedTable
+from kerbside.sources.workspace import set_aside
 from kerbside.streaming.runner import StreamRunner
 
 MAX_PAUSE_SECONDS = 600
@@ -77,15 +79,58 @@ def live_district_demand(rides: DataFrame, zones: DataFrame, path: str) -> LiveT
     return LiveTable(figures, ("district", "window_start"), "window_start", path)
 
 
-def live_zone_activity(rides: DataFrame, path: str) -> LiveTable:
+@dataclass(frozen=True)
+class ZoneActivity:
     """Each zone's first and last pickup and number of pickups per ten minutes, for ``busy_spells``.
 
     A late ride changes one slot, where a session window would have to reopen and merge sessions,
-    and would send all rides of a busy zone to one task.
+    and would send all rides of a busy zone to one task. Each batch is merged into the stored slots of
+    its days, so the stream holds no state. A slot notes its last batch, which makes a replay harmless.
     """
-    pickups = rides.select(F.col("pulocationid").alias("location_id"), "pickup_datetime")
-    slots = time_slots(pickups, ["location_id"], "pickup_datetime", MAX_PAUSE_SECONDS)
-    return LiveTable(slots, ("slot", "location_id"), "first_at", path)
+
+    rides: DataFrame
+    path: str
+
+    def start(self, runner: StreamRunner) -> StreamingQuery:
+        return runner.each_batch(self.rides, self.take_in)
+
+    def read(self) -> DataFrame:
+        return self._table(self.rides).read().drop("batch_id", "day")
+
+    def take_in(self, batch: DataFrame, batch_id: int) -> None:
+        pickups = batch.select(F.col("pulocationid").alias("location_id"), "pickup_datetime")
+        slots = time_slots(pickups, ["location_id"], "pickup_datetime", MAX_PAUSE_SECONDS)
+        slots = slots.withColumns({"batch_id": F.lit(batch_id).cast("long"), "day": F.to_date("first_at")})
+        table, replayed = self._table(batch), F.col("batch_id") == batch_id
+        with set_aside(slots) as slots:
+
+            def merged(stored: DataFrame) -> DataFrame:
+                return (
+                    stored.unionByName(slots)
+                    .groupBy("location_id", "slot", "day")
+                    .agg(
+                        F.min("first_at").alias("first_at"),
+                        F.max("last_at").alias("last_at"),
+                        F.when(F.count_if(replayed) > 1, F.max("events")).otherwise(F.sum("events")).alias("events"),
+                        F.max("batch_id").alias("batch_id"),
+                    )
+                )
+
+            if table.exists():
+                table.rewrite(table.folders_of(slots), merged)
+            else:
+                table.append(slots)
+
+    def _table(self, rows: DataFrame) -> PartitionedTable:
+        schema = StructType.fromDDL(
+            "location_id bigint, slot bigint, first_at timestamp_ntz, last_at timestamp_ntz,"
+            " events bigint, batch_id bigint, day date"
+        )
+        return PartitionedTable(rows.sparkSession, self.path, schema, ["day"])
+
+
+def live_zone_activity(rides: DataFrame, path: str) -> ZoneActivity:
+    return ZoneActivity(rides, path)
 
 
 def busy_spells(activity: DataFrame) -> DataFrame:

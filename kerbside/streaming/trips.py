@@ -17,8 +17,6 @@ from kerbside.streaming.runner import StreamRunner
 LATE_AFTER_HOURS = 48
 ALERT_ABOVE_SHARE = 0.5
 
-_FILE_GROUPS = 8
-
 
 def stream_to_lake(deliveries: DataFrame, lake_path: str, runner: StreamRunner) -> StreamingQuery:
     """Clean and enrich records as they land, and append each trip to the processed zone once."""
@@ -37,7 +35,7 @@ class DeliveryMonitor:
 
     A record can be delivered again in any later batch, so each batch first logs its record ids in
     a folder of its own, which a replay overwrites. The files it names are then recounted from the
-    log, going back only as far as the batch in which one of them first appeared.
+    logs of just those batches that hold them. A file's figures lie under the date of its first landing.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -45,50 +43,55 @@ class DeliveryMonitor:
         self._log = files.join(path, "records")
         columns = StructType.fromDDL(
             "file_name string, records bigint, redelivered_rows bigint, invalid_records bigint,"
-            " late_records bigint, alert boolean, first_batch bigint, file_group int"
+            " late_records bigint, alert boolean, batches array<bigint>, landed_on date"
         )
-        self._figures = PartitionedTable(spark, files.join(path, "files"), columns, ["file_group"])
+        self._figures = PartitionedTable(spark, files.join(path, "files"), columns, ["landed_on"])
 
     def start(self, deliveries: DataFrame, runner: StreamRunner) -> StreamingQuery:
         return runner.each_batch(deliveries, self.take_in)
 
     def read(self) -> DataFrame:
-        return self._figures.read().drop("first_batch", "file_group")
+        return self._figures.read().drop("batches", "landed_on")
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
-        """Log and count one batch. Batches are numbered without gaps, as a stream's are."""
+        """Log and count one batch. Taking it in again under the same id changes nothing."""
         entries = batch.select(
             "file_name",
             "record_id",
             (~holds(is_valid_trip())).alias("invalid"),
             holds(F.col("landed_at") > plus_seconds(DROPOFF, LATE_AFTER_HOURS * HOUR)).alias("late"),
+            F.to_date("landed_at").alias("landed_on"),
             F.lit(batch_id).cast("long").alias("batch_id"),
         )
         entries.write.mode("overwrite").parquet(self._folder(batch_id))
 
         reader = self._spark.read.schema(entries.schema)
         named = reader.parquet(self._folder(batch_id)).select("file_name").distinct()
-        folders = map(self._folder, range(self._first_batch(named, batch_id), batch_id + 1))
+        folders = map(self._folder, self._batches_with(named) | {batch_id})
         figures = self._per_file(reader.parquet(*folders)).join(named, "file_name", "semi")
         self._figures.upsert(figures, ["file_name"])
 
     def _folder(self, batch_id: int) -> str:
         return files.join(self._log, f"batch_{batch_id}")
 
-    def _first_batch(self, named: DataFrame, batch_id: int) -> int:
-        """The earliest batch with records of the ``named`` files."""
+    def _batches_with(self, named: DataFrame) -> set[int]:
+        """The earlier batches with records of the ``named`` files."""
         if not self._figures.exists():
-            return batch_id
+            return set()
         self._figures.finish_rewrite()
         known = self._figures.read().join(named, "file_name", "semi")
-        return known.agg(F.least(F.min("first_batch"), F.lit(batch_id))).first()[0]
+        return {row[0] for row in known.select(F.explode("batches")).distinct().collect()}
 
     @staticmethod
     def _per_file(entries: DataFrame) -> DataFrame:
         records, invalid = F.count("*"), F.count_if("invalid")
         return (
             entries.groupBy("file_name", "record_id", "invalid", "late")
-            .agg(F.count("*").alias("copies"), F.min("batch_id").alias("batch_id"))
+            .agg(
+                F.count("*").alias("copies"),
+                F.collect_set("batch_id").alias("batches"),
+                F.min(F.struct("batch_id", "landed_on")).alias("arrival"),
+            )
             .groupBy("file_name")
             .agg(
                 records.alias("records"),
@@ -96,7 +99,7 @@ class DeliveryMonitor:
                 invalid.alias("invalid_records"),
                 F.count_if("late").alias("late_records"),
                 (invalid > records * ALERT_ABOVE_SHARE).alias("alert"),
-                F.min("batch_id").alias("first_batch"),
+                F.array_distinct(F.flatten(F.collect_set("batches"))).alias("batches"),
+                F.min("arrival")["landed_on"].alias("landed_on"),
             )
-            .withColumn("file_group", F.pmod(F.hash("file_name"), F.lit(_FILE_GROUPS)))
         )

@@ -14,7 +14,7 @@ from kerbside.plans import inputs, metered, quality, ride_hail, steps
 from kerbside.plans.registry import PLANS
 from kerbside.plans.sandbox import new_trip_table
 from kerbside.schemas import RAW_TRIPS
-from kerbside.sources.lake import on_days_of, open_lake, write_lake
+from kerbside.sources.lake import in_hours_of, open_lake, write_lake
 from kerbside.sources.warehouse import reload_table
 from kerbside.sources.workspace import CHECKPOINT_SETTING, Workspace, shared_folder
 from tests.compare import assert_same_rows, rows_of
@@ -86,10 +86,11 @@ def test_an_append_looks_only_at_the_days_of_its_batch(spark, workspace):
     write_lake(trips, workspace.path("lake"))
     lake = open_lake(spark, workspace.path("lake"))
 
-    plan = physical_plan(lake.read().where(on_days_of(lake, trips)))
+    plan = physical_plan(lake.read().where(in_hours_of(trips)))
 
-    assert "pickup_year=2025/pickup_month=7" in line(plan, "PartitionFilters")
+    assert "202507" in line(plan, "PartitionFilters")
     assert "EqualTo(pickup_date,2025-07-06)" in line(plan, "PushedFilters")
+    assert "EqualTo(pickup_hour," in line(plan, "PushedFilters")
 
 
 @pytest.mark.parametrize("plan", [metered.zone_revenue_per_mile, ride_hail.ride_wait_times])

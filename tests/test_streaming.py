@@ -93,22 +93,21 @@ def test_a_stopped_stream_resumes_without_losing_or_doubling(
     assert_matches_sql(job.read(), connect(awkward_data), crosscheck_sql()[plan])
 
 
-def test_the_monitor_looks_back_only_for_files_that_it_has_seen_before(spark, tmp_path):
+def test_the_monitor_rereads_only_the_logs_that_hold_a_redelivered_file(spark, tmp_path):
     def batch(*records):
         rows = [delivery(number, SUNDAY_EVENING, trip()) | {"file_name": name} for name, number in records]
         return frame(spark, rows, DELIVERIES)
 
     monitor = trips.DeliveryMonitor(spark, str(tmp_path))
-    monitor.take_in(batch(("z", 1)), 0)
-    for file in tmp_path.glob("records/batch_0/*.parquet"):
-        # Damaged on purpose, so that reading this batch again would fail.
+    for batch_id, records in enumerate([[("z", 1)], [("b", 2), ("b", 3)], [("y", 5)], []]):
+        monitor.take_in(batch(*records), batch_id)
+    for file in tmp_path.glob("records/batch_[02]/*.parquet"):
+        # Damaged on purpose, so that reading these batches again would fail.
         file.write_bytes(b"not Parquet")
-    monitor.take_in(batch(("b", 2), ("b", 3)), 1)
-    monitor.take_in(batch(), 2)
-    monitor.take_in(batch(("a", 4), ("b", 2)), 3)
+    monitor.take_in(batch(("a", 4), ("b", 2)), 4)
 
     counts = rows_of(monitor.read().select("file_name", "records", "redelivered_rows"))
-    assert sorted(counts) == [("a", 1, 0), ("b", 2, 1), ("z", 1, 0)]
+    assert sorted(counts) == [("a", 1, 0), ("b", 2, 1), ("y", 1, 0), ("z", 1, 0)]
 
 
 def test_a_running_stream_unites_two_spells_when_the_ride_between_them_arrives(spark, tmp_path):
