@@ -29,8 +29,8 @@ from kerbside.sources.workspace import Workspace
 
 MIN_PEERS = 12
 
-# The largest deviation of one signal, also given to a value that is NaN or infinite.
-MAX_DEVIATION = 100.0
+# The deviation of a value that is NaN or infinite.
+NON_FINITE_DEVIATION = 100.0
 
 _IQR_PER_DEVIATION = 1.349
 _STEPS_PER_UNIT = 100
@@ -112,8 +112,7 @@ def _baselines(measured: DataFrame, names: list[str], workspace: Workspace) -> D
 def _deviation(value: Column, min_spread: float) -> Column:
     """Robust standard deviations from the peers' median; 0 where there is nothing to compare."""
     deviations = (value - F.col("median")) / F.greatest("spread", F.lit(min_spread))
-    capped = F.greatest(F.least(deviations, F.lit(MAX_DEVIATION)), F.lit(-MAX_DEVIATION))
-    return F.when(~finite(value), MAX_DEVIATION).when(present(deviations), capped).otherwise(0.0)
+    return F.when(~finite(value), NON_FINITE_DEVIATION).when(present(deviations), deviations).otherwise(0.0)
 
 
 def score_anomalies(trips: DataFrame, workspace: Workspace) -> DataFrame:

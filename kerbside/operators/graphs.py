@@ -99,8 +99,10 @@ def page_rank(
         return nodes.join(scores, "node")
 
     moves = workspace.store(_moves(links, nodes))
+    walked = None
     for _ in range(_MAX_PASSES):
-        walked = workspace.store(_walk(moves, scores, damping, (1 - damping) / size))
+        spent, walked = walked, workspace.store(_walk(moves, scores, damping, (1 - damping) / size))
+        workspace.free(spent)
         scores, change = _extrapolate(walked)
         if change <= tolerance * (1 - damping):
             # What leaked away at dead ends would be spread like the jumps, so scaling restores it.
@@ -125,14 +127,14 @@ def shortest_paths(links: DataFrame, workspace: Workspace) -> DataFrame:
         longer = (
             heads.toDF("source", "via", "head")
             # The join multiplies its input, so it gets more tasks than its size would suggest.
-            .repartition(workspace.spark.sparkContext.defaultParallelism, "source")
+            .repartition(workspace.spark.sparkContext.defaultParallelism, "via")
             .join(tails, "via")
             .where(F.col("source") != F.col("target"))
             .select("source", "target", (F.col("head") + F.col("tail")).alias("length"))
         )
-        paths = workspace.store(
-            paths.union(longer).groupBy("source", "target").agg(F.min("length").alias("length"))
-        )
+        shortest = paths.union(longer).groupBy("source", "target").agg(F.min("length").alias("length"))
+        spent, paths = paths, workspace.store(shortest)
+        workspace.free(spent)
         reach *= 2
     return paths.select(
         "source",
@@ -155,6 +157,7 @@ def successor_components(successors: DataFrame, workspace: Workspace) -> DataFra
     )
     for _ in range(math.ceil(math.log2(successors.count() + 1))):
         there = state.select("node", "ahead", "lowest").toDF("ahead", "further", "lowest_there")
+        spent = state
         state = workspace.store(
             state.join(there, "ahead").select(
                 "node",
@@ -164,6 +167,7 @@ def successor_components(successors: DataFrame, workspace: Workspace) -> DataFra
                 F.col("lowest_there").alias("component"),
             )
         )
+        workspace.free(spent)
         of_next = state.select("node", "component").toDF("next", "next_component")
         if state.join(of_next, "next").where("component != next_component").isEmpty():
             return state.select("node", "component")

@@ -38,7 +38,9 @@ def trip_stratified_sample(spark: SparkSession, data_dir: str, seed: int = 0) ->
     """A stored, weighted 1% sample of the clean trips that covers every pickup zone."""
     workspace = Workspace(spark)
     trips = workspace.store(clean_trips(inputs.records(spark, data_dir)))
-    return workspace.store(stratified_sample(trips, "pulocationid", 100, seed, workspace))
+    sample = workspace.store(stratified_sample(trips, "pulocationid", 100, seed, workspace))
+    workspace.free(trips)
+    return sample
 
 
 def _earlier_and_later(spark: SparkSession, data_dir: str, day: date) -> tuple[DataFrame, DataFrame]:

@@ -195,8 +195,8 @@ def test_every_clean_trip_gets_a_finite_anomaly_score(spark, awkward_data):
     scores = table(estimates.trip_anomaly_scores(spark, awkward_data))
 
     assert len(scores) == inputs.trips(spark, awkward_data).count()
-    assert scores.anomaly_score.between(0, 2 * anomalies.MAX_DEVIATION).all()
-    assert (scores[scores.trip_distance.isin([NAN])].anomaly_score >= anomalies.MAX_DEVIATION).all()
+    assert scores.anomaly_score.between(0, float("inf"), inclusive="left").all()
+    assert (scores[scores.trip_distance.isin([NAN])].anomaly_score >= anomalies.NON_FINITE_DEVIATION).all()
 
 
 @pytest.mark.parametrize(
