@@ -4,10 +4,13 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before
 last return the columns that they were given, with unchanged values. An empty table passes through.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.llm import exact, language, mixing, packing, plans, simhash
 from kerbside.llm.steps import lasting, scratch
+from kerbside.session import build_session
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +69,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier, docs = docs, workspace.store(stage(spark, docs, sf_dir))
             workspace.free(earlier)
         return lasting(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
