@@ -3,7 +3,8 @@
 The prefix, positional and length filters are those of Xiao and others, "Efficient Similarity Joins
 for Near Duplicate Detection". The steps are:
 
-1. Count the lines that each word is in, to order every line's words from the rarest on.
+1. Count all words in a table of fixed size, to order every line's words from the rarest on. Words
+   that share a counter seem more common than they are, which costs time but changes no result.
 2. Keep the first of the lines that have the same set of words.
 3. Group those by each word of their prefix and apply the filters. No pair leaves the task: it names
    the lines that have a candidate in the group.
@@ -21,20 +22,33 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.llm.arrays import bounds_of, column, neighbours, owners, ranges, run_bounds, slices, whole_groups
+from kerbside.llm.arrays import (
+    bounds_of,
+    column,
+    neighbours,
+    owners,
+    ranges,
+    run_bounds,
+    scramble,
+    slices,
+    whole_groups,
+)
 from kerbside.llm.skew import into_tiles
 from kerbside.llm.steps import Batches, lasting, map_batches, scratch, texts_by_id
-from kerbside.llm.texts import Bytes, Words, binary_array
+from kerbside.llm.texts import SPACE, Bytes, Words, binary_array, is_blank
 from kerbside.sources.workspace import Workspace
 
 GROUP_ROWS = 2048
-# Words are ranked only if they make up one part in this many of all words, so at most this many are.
-RANKED_WORDS = 1 << 21
+COUNTERS = 1 << 21
 
-_BATCH_BYTES = 1 << 21
-_HELD_WORDS = 1 << 21
+_BATCH_BYTES = 1 << 20
+_COUNTERS_PER_BLOCK = 1024
+# A word's sort key is its count, up to a limit, above some bits of its hash.
+_HASH_BITS = 40
+_HIGHEST_COUNT = (1 << 63 - _HASH_BITS) - 1
 _LINE_FEED = 0x0A
 _LINES = "doc_id long, line int, digest binary, size int, low_bits long, high_bits long, prefix array<long>"
+_SUSPECTS = "party binary, doc_id long, line int"
 _RESULT = "doc_id long, n_lines long, n_removed long, removed_lines array<int>, text string"
 
 
@@ -69,13 +83,6 @@ class Lines:
         cuts = np.union1d(texts.bounds, np.flatnonzero(texts.data == _LINE_FEED) + 1)
         return cls(Bytes(texts.data, cuts), np.searchsorted(cuts, texts.bounds))
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The line of each word, its number among the distinct words, and their 128-bit hashes."""
-        words = Words.split(self.content)
-        coded = words.each().dictionary_encode()
-        digests = b"".join(map(xxhash.xxh3_128_digest, coded.dictionary.to_numpy(zero_copy_only=False)))
-        return owners(words.bounds), coded.indices.to_numpy(), np.frombuffer(digests, np.int64).reshape(-1, 2)
-
 
 def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, group_rows: int = GROUP_ROWS) -> DataFrame:
     """Remove each line whose set of words has a Jaccard similarity of ``threshold`` or more with an earlier line's.
@@ -93,15 +100,15 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, group_rows: i
     jaccard = Jaccard(*Fraction(threshold).limit_denominator(10**6).as_integer_ratio())
     texts = texts_by_id(docs)
     with scratch(docs.sparkSession) as workspace:
-        ranking, first_busy = _rank_words(texts, group_rows, workspace)
-        lines = map_batches(texts, partial(_describe_lines, ranking=ranking, jaccard=jaccard), _LINES)
+        counts = docs.sparkSession.sparkContext.broadcast(_count_words(texts))
+        lines = map_batches(texts, partial(_describe_lines, counts=counts, jaccard=jaccard), _LINES)
         place = F.row_number().over(Window.partitionBy("digest").orderBy("doc_id", "line"))
         firsts = workspace.store(lines.withColumn("place", place).where("place = 1").drop("digest", "place"))
-        ranking.destroy()
+        counts.destroy()
 
-        suspects = workspace.store(_suspects(firsts, jaccard, first_busy, group_rows, workspace))
+        suspects = workspace.store(_suspects(firsts, jaccard, group_rows, workspace))
         wanted = suspects.groupBy("doc_id").agg(F.collect_list(F.struct("line", "party")).alias("wanted"))
-        quoted = map_batches(texts.join(wanted, "doc_id"), _quote, "party binary, doc_id long, line int, content binary")
+        quoted = map_batches(texts.join(wanted, "doc_id"), _quote, f"{_SUSPECTS}, content binary")
         quoted = quoted.repartition("party").sortWithinPartitions("party", "doc_id", "line")
         matched = map_batches(quoted, partial(_verify, jaccard=jaccard), "doc_id long, line int")
         kept = firsts.select("doc_id", "line").join(matched, ["doc_id", "line"], "anti")
@@ -109,22 +116,45 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, group_rows: i
     return map_batches(texts.join(kept, "doc_id", "left"), _cut_out, _RESULT)
 
 
-def _count_words(batches: Batches) -> Batches:
-    def totals(held: list[np.ndarray]) -> pa.RecordBatch:
-        words, counts = np.hstack(held)
-        words, same = np.unique(words, return_inverse=True)
-        return pa.record_batch({"word": words, "count": np.bincount(same, counts).astype(np.int64)})
+def _counters(texts: Bytes, count: int) -> np.ndarray:
+    """The counter of each word, from its first and last eight bytes. That takes no pass over the others."""
+    data = np.pad(np.insert(texts.data, texts.bounds[1:], SPACE), 8, constant_values=SPACE)
+    blank = is_blank(data)
+    edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
+    begin, end = edges[0::2], edges[1::2]
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    beyond = (8 * np.maximum(8 - (end - begin), 0)).astype(np.uint64)
+    hashes = scramble(scramble(eights[begin] << beyond) + (eights[end - 8] >> beyond))
+    return (hashes % np.uint64(count)).astype(np.int64)
 
-    held = []
-    for batch in slices(batches, "text", _BATCH_BYTES):
-        line, word, hashes = Lines.of(batch["text"]).words()
-        counts = np.bincount(_distinct(line, word)[1], minlength=len(hashes))
-        held.append(np.stack([hashes[:, 0], counts]))
-        if sum(part.shape[1] for part in held) > _HELD_WORDS:
-            yield totals(held)
-            held = []
-    if held:
-        yield totals(held)
+
+def _count_words(texts: DataFrame) -> np.ndarray:
+    """``COUNTERS`` counts over all texts. Each task fills a table, and the tables are added up block by block."""
+    size, block_size = COUNTERS, min(COUNTERS, _COUNTERS_PER_BLOCK)
+
+    def blocks(counts: np.ndarray) -> pa.RecordBatch:
+        rows = np.minimum(counts, _HIGHEST_COUNT).astype(np.uint32).reshape(-1, block_size)
+        used = np.flatnonzero(rows.any(axis=1))
+        values = pa.array([rows[block].tobytes() for block in used], pa.binary())
+        return pa.record_batch({"block": used, "counts": values})
+
+    def total(batches: Batches) -> np.ndarray:
+        counts = np.zeros((size // block_size, block_size), np.int64)
+        for batch in batches:
+            for block, values in zip(column(batch, "block"), column(batch, "counts")):
+                counts[block] += np.frombuffer(values, np.uint32)
+        return counts.ravel()
+
+    def count(batches: Batches) -> Batches:
+        counts = np.zeros(size, np.int64)
+        for batch in slices(batches, "text", _BATCH_BYTES):
+            np.add.at(counts, _counters(Bytes.of(batch["text"]), size), 1)
+        yield blocks(counts)
+
+    schema = "block long, counts binary"
+    tables = map_batches(texts.select("text"), count, schema).repartition("block")
+    added = map_batches(tables, lambda batches: iter([blocks(total(batches))]), schema)
+    return total(added.toArrow().to_batches()).astype(np.uint32)
 
 
 def _distinct(line: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -134,46 +164,33 @@ def _distinct(line: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _rank_words(texts: DataFrame, group_rows: int, workspace: Workspace) -> tuple[Broadcast, int]:
-    """The common words' hashes in order with their ranks; and the first rank in over ``group_rows`` lines."""
-    counts = map_batches(texts, _count_words, "word long, count long")
-    counts = workspace.store(counts.groupBy("word").agg(F.sum("count").alias("count")))
-    least = -(-(counts.agg(F.sum("count")).first()[0] or 0) // RANKED_WORDS)
-    common = counts.where(F.col("count") >= least).toArrow().sort_by([("count", "ascending"), ("word", "ascending")])
-    workspace.free(counts)
-    words = common["word"].to_numpy()
-    ranks = np.argsort(words)
-    first_busy = np.searchsorted(common["count"].to_numpy(), group_rows, "right") if least <= group_rows else -(2**63)
-    return texts.sparkSession.sparkContext.broadcast((words[ranks], ranks)), int(first_busy)
-
-
-def _order_keys(words: np.ndarray, common: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """A common word's rank. The others are rarer and come first, in the order of their hashes."""
-    keys = words | np.int64(-(2**63))
-    if len(common):
-        places = np.minimum(np.searchsorted(common, words), len(common) - 1)
-        keys = np.where(common[places] == words, ranks[places], keys)
-    return keys
-
-
-def _describe_lines(batches: Batches, ranking: Broadcast, jaccard: Jaccard) -> Batches:
+def _describe_lines(batches: Batches, counts: Broadcast, jaccard: Jaccard) -> Batches:
     for batch in slices(batches, "text", _BATCH_BYTES):
         lines = Lines.of(batch["text"])
-        line, word, hashes = lines.words()
-        if not len(word):
+        words = Words.split(lines.content)
+        if not words.bounds[-1]:
             continue
-        keys = _order_keys(hashes[:, 0], *ranking.value)
+        coded = words.each().dictionary_encode()
+        line, word = owners(words.bounds), coded.indices.to_numpy()
+        digests = b"".join(map(xxhash.xxh3_128_digest, coded.dictionary.to_numpy(zero_copy_only=False)))
+        hashes = np.frombuffer(digests, np.int64).reshape(-1, 2)
+        spaced = Bytes.of(coded.dictionary)
+        seen = counts.value[_counters(Bytes(spaced.data, spaced.bounds[[0, -1]]), len(counts.value))]
+        keys = seen.astype(np.int64) << _HASH_BITS | hashes[:, 0] & (1 << _HASH_BITS) - 1
         by_rarity = np.argsort(keys)
-        line, word = _distinct(line, np.argsort(by_rarity)[word])
+        rank = np.empty_like(by_rarity)
+        rank[by_rarity] = np.arange(len(rank))
+        line, word = _distinct(line, rank[word])
         keys, hashes = keys[by_rarity], hashes[by_rarity]
         bounds = run_bounds(line)
         begin, size, line = bounds[:-1], np.diff(bounds), line[bounds[:-1]]
         text = np.searchsorted(lines.bounds, line, "right") - 1
-        digests = np.add.reduceat(hashes[word], begin)
+        digests = np.column_stack([np.add.reduceat(half[word], begin) for half in hashes.T.copy()])
         # Each word flips one of 128 bits, so two lines differ in at least as many words as bits.
         bit, high = np.int64(1) << (hashes[:, 1] & 63), hashes[:, 1] < 0
         low_bits, high_bits = (np.bitwise_xor.reduceat((bit * half)[word], begin) for half in (~high, high))
         prefix = jaccard.prefix_length(size)
+        rarest = keys[word[ranges(begin, prefix)]]
         yield pa.record_batch(
             {
                 "doc_id": column(batch, "doc_id")[text],
@@ -182,24 +199,28 @@ def _describe_lines(batches: Batches, ranking: Broadcast, jaccard: Jaccard) -> B
                 "size": size.astype(np.int32),
                 "low_bits": low_bits,
                 "high_bits": high_bits,
-                "prefix": pa.ListArray.from_arrays(bounds_of(prefix).astype(np.int32), keys[word[ranges(begin, prefix)]]),
+                "prefix": pa.ListArray.from_arrays(bounds_of(prefix).astype(np.int32), rarest),
             }
         )
 
 
-def _suspects(lines: DataFrame, jaccard: Jaccard, first_busy: int, group_rows: int, workspace: Workspace) -> DataFrame:
+def _suspects(lines: DataFrame, jaccard: Jaccard, group_rows: int, workspace: Workspace) -> DataFrame:
     """``party``, ``doc_id`` and ``line``, such that any two similar lines are in a party together."""
     entries = lines.select("*", F.posexplode("prefix").alias("position", "word")).drop("prefix")
-    sizes = entries.where(F.col("word") >= first_busy).groupBy("word").agg(F.count("*").alias("size"))
-    tiles = into_tiles(entries, workspace.store(sizes.where(F.col("size") > group_rows)), ["word"], ["doc_id", "line"], group_rows)
-    tiles = tiles.repartition("word", "tile").sortWithinPartitions("word", "tile", "size")
-    parties = map_batches(tiles, partial(_filter, jaccard=jaccard), "party binary, doc_id long, line int")
+    common = entries.where(F.col("word") >= min(group_rows, _HIGHEST_COUNT) << _HASH_BITS)
+    sizes = common.groupBy("word").agg(F.count("*").alias("size")).where(F.col("size") > group_rows)
+    tiles = into_tiles(entries, workspace.store(sizes), ["word"], ["doc_id", "line"], group_rows)
+    # One integer as the key lets Spark sort by radix. Should two groups share it, they are only filtered together.
+    tiles = tiles.withColumn("group", F.xxhash64("word", "tile")).drop("word", "tile")
+    tiles = tiles.repartition("group").sortWithinPartitions("group")
+    parties = map_batches(tiles, partial(_filter, jaccard=jaccard), _SUSPECTS)
     return parties.distinct()
 
 
 def _filter(batches: Batches, jaccard: Jaccard) -> Batches:
-    for batch in whole_groups(batches, ["word", "tile"], 1 << 16):
-        group = owners(run_bounds(column(batch, "word"), column(batch, "tile")))
+    for batch in whole_groups(batches, ["group"], 1 << 16):
+        group = owners(run_bounds(column(batch, "group")))
+        batch = batch.take(np.argsort(group << 32 | column(batch, "size")))
         size = column(batch, "size").astype(np.int64)
         rest = size - column(batch, "position")
         low, high = (column(batch, name).view(np.uint64) for name in ("low_bits", "high_bits"))
@@ -264,8 +285,7 @@ def _cut_out(batches: Batches) -> Batches:
     for batch in slices(batches, "text", _BATCH_BYTES):
         lines = Lines.of(batch["text"])
         data, cuts = lines.content.data, lines.content.bounds
-        visible = (data != 0x20) & (data - np.uint8(0x09) > 0x0D - 0x09)
-        goes = np.logical_or.reduceat(visible, cuts[:-1])
+        goes = np.logical_or.reduceat(~is_blank(data), cuts[:-1])
         text = owners(bounds_of(batch["kept"].value_lengths().fill_null(0).to_numpy()))
         goes[lines.bounds[text] + batch["kept"].flatten().to_numpy()] = False
         removed = np.flatnonzero(goes)

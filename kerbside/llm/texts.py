@@ -11,6 +11,11 @@ WORD = r"[^\x20\x09-\x0D]+"
 SPACE = 0x20
 
 
+def is_blank(data: np.ndarray) -> np.ndarray:
+    """Which bytes part words."""
+    return (data == SPACE) | (data - np.uint8(0x09) <= 0x0D - 0x09)
+
+
 def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The adjoining ranges of some bytes as an Arrow array, without copying them."""
     buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))]
@@ -69,7 +74,7 @@ class Words:
     @classmethod
     def split(cls, texts: Bytes) -> "Words":
         data = np.insert(texts.data, texts.bounds[1:], SPACE)
-        blank = (data == SPACE) | (data - np.uint8(0x09) <= 0x0D - 0x09)
+        blank = is_blank(data)
         closes = np.zeros_like(blank)
         closes[1:] = blank[1:] & ~blank[:-1]
         ends = np.flatnonzero(closes)

@@ -14,7 +14,8 @@ def by_definition(texts: dict, threshold: str) -> dict:
         kept, removed = [], []
         for number, line in enumerate(re.findall(r"[^\n]*\n|[^\n]+", texts[doc_id] or "")):
             words = set(words_of(line))
-            if words and any(Fraction(len(words & other), len(words | other)) >= Fraction(threshold) for other in earlier):
+            similarities = (Fraction(len(words & other), len(words | other)) for other in earlier)
+            if words and any(similarity >= Fraction(threshold) for similarity in similarities):
                 removed.append(number)
             else:
                 kept.append(line)
@@ -41,16 +42,19 @@ def edited_lines(seed: int) -> dict:
     return dict(zip(chance.sample(range(1000), len(texts)), texts))
 
 
-@pytest.mark.parametrize("threshold, group_rows, ranked", [("0.8", 2048, 2**21), ("0.5", 4, 2**21), ("0.9", 8, 20), ("1", 2048, 1)])
-def test_equals_all_pairs_however_words_are_ranked_and_groups_split(spark, monkeypatch, threshold, group_rows, ranked):
-    monkeypatch.setattr(lines, "RANKED_WORDS", ranked)
+@pytest.mark.parametrize(
+    "threshold, group_rows, counters", [("0.8", 2048, 2**21), ("0.5", 4, 2**21), ("0.9", 8, 16), ("1", 2048, 1)]
+)
+def test_equals_all_pairs_with_any_counters_and_groups(spark, monkeypatch, threshold, group_rows, counters):
+    monkeypatch.setattr(lines, "COUNTERS", counters)
     texts = edited_lines(group_rows)
     assert cleaned(frame(spark, texts), float(threshold), group_rows) == by_definition(texts, threshold)
 
 
 def test_the_threshold_counts_and_a_removed_line_still_removes(spark):
     texts = {1: "a b c d\n\n", 2: "a b c d e\r\n\nkeep", 3: "e d c b a f\na b c x"}
-    assert {doc_id: row[3] for doc_id, row in cleaned(frame(spark, texts)).items()} == {1: "a b c d\n\n", 2: "\nkeep", 3: "a b c x"}
+    left = {doc_id: row[3] for doc_id, row in cleaned(frame(spark, texts)).items()}
+    assert left == {1: "a b c d\n\n", 2: "\nkeep", 3: "a b c x"}
 
 
 def test_a_very_long_line_and_a_template_that_most_lines_follow(spark):
