@@ -17,6 +17,8 @@ VERSION_BLOCK = "filedesc:"
 
 _GZIP = b"\x1f\x8b"
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
+_DATE = re.compile(r"[0-9]{12}(?:[0-9]{2})?")
+_LENGTH = re.compile(r"[0-9]{1,18}")
 _READ_AT_ONCE = 1 << 24
 
 
@@ -87,7 +89,7 @@ def _parse_header(line: str, version: int) -> dict | None:
     names = HEADER_FIELDS[version]
     values = line.rsplit(" ", len(names) - 1)
     header = dict(zip(names, values))
-    if len(values) < len(names) or not re.fullmatch(r"[0-9]{12}(?:[0-9]{2})? [0-9]{1,18}", f"{header['date']} {header['length']}"):
+    if len(values) < len(names) or not _DATE.fullmatch(header["date"]) or not _LENGTH.fullmatch(header["length"]):
         return None
     digits = header["date"].ljust(14, "0")
     try:

@@ -34,10 +34,10 @@ def write_archives(members: DataFrame, folder: str, suffix: str) -> None:
     spark = members.sparkSession
     all_but_last = F.expr("substring(member, 1, length(member) - 1)").cast("string")
     members.select(all_but_last).write.options(lineSep="\0", compression="none").text(folder)
-    file_system, pattern = files.locate(spark, files.join(folder, "part-*.txt"))
-    for written in file_system.globStatus(pattern):
+    file_system, location = files.locate(spark, folder)
+    for written in file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter("part-*.txt")):
         source = written.getPath()
-        _, target = files.locate(spark, source.toString().removesuffix(".txt") + suffix)
+        _, target = files.locate(spark, files.join(folder, source.getName().removesuffix(".txt") + suffix))
         if not file_system.rename(source, target):
             raise OSError(f"could not name {target.toString()}")
 

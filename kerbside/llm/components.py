@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.llm.skew import join_split
 from kerbside.sources.workspace import Workspace
 
 
@@ -27,13 +28,11 @@ def connected_components(links: DataFrame, workspace: Workspace) -> DataFrame:
     if not moves:
         return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
-    # A target that has no links left ended its component. The pass tells it from namesakes that went on.
-    roots = moves[-1].select("node", F.col("target").alias("root"), F.lit(len(moves) - 1).alias("ended"))
-    for number in reversed(range(len(moves) - 1)):
+    # Follow the moves back. A target that made no further move is the root of its component.
+    roots = moves[-1].toDF("node", "root")
+    for move in reversed(moves[:-1]):
         later = roots.withColumnRenamed("node", "target")
-        roots = moves[number].join(later, "target", "left").select(
-            "node", F.coalesce("root", "target").alias("root"), F.coalesce("ended", F.lit(number)).alias("ended")
-        )
+        roots = move.join(later, "target", "left").select("node", F.coalesce("root", "target").alias("root"))
     roots = workspace.store(roots)
-    smallest = roots.groupBy("root", "ended").agg(F.min("node").alias("component"))
-    return roots.join(smallest, ["root", "ended"]).select("node", "component")
+    smallest = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return join_split(roots, workspace.store(smallest), "root", ["node"]).select("node", "component")

@@ -105,7 +105,7 @@ class LanguageModel:
 def train_language_model(
     labelled: DataFrame, max_documents: int = 8000, steps: int = 400, batch_size: int = 96, seed: int = 0
 ) -> LanguageModel:
-    """Fit a model to the ``text`` and ``lang`` of a bounded sample, with Adam on the driver.
+    """Fit a model to the ``text`` and ``lang`` of a bounded sample, with Adam in the calling process.
 
     The sample is one excerpt of ``EXCERPT_BYTES`` from each of at most ``max_documents`` distinct texts,
     spread evenly over the languages. It does not depend on the partitioning. Rows without a language

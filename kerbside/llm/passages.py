@@ -84,7 +84,8 @@ def remove_repeats(docs: DataFrame, method: Method, group_rows: int = GROUP_ROWS
         verdicts = workspace.store(map_batches(contexts, partial(_compare, method=method), _VERDICTS))
 
         equals = Window.partitionBy("content")
-        place = F.row_number().over(equals.orderBy("doc_id", "start")) if method.keeps_first else F.count("*").over(equals)
+        in_order = equals.orderBy("doc_id", "start")
+        place = F.row_number().over(in_order) if method.keeps_first else F.count("*").over(equals)
         across_parts = verdicts.where(F.col("content").isNotNull()).withColumn("place", place).where("place > 1")
         repeats = verdicts.where(F.col("content").isNull()).unionByName(across_parts.drop("place"))
         repeats = lasting(repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("repeats")))
@@ -180,7 +181,8 @@ def _compare(batches: Batches, method: Method) -> Batches:
 
         unsettled = np.flatnonzero(first & split[rows][context])
         begin = contexts.bounds[context[unsettled]] + offset[unsettled]
-        yield _verdicts(batch, rows[context[unsettled]], offset[unsettled], 1, contexts.cut(begin, begin + method.window))
+        content = contexts.cut(begin, begin + method.window)
+        yield _verdicts(batch, rows[context[unsettled]], offset[unsettled], 1, content)
 
 
 def _cut_out(batches: Batches, method: Method) -> Batches:

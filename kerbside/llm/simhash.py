@@ -158,7 +158,8 @@ def _links(classes: DataFrame, ring: Ring, keyed: int, bucket_rows: int, workspa
     """Links that connect the same nodes as all close pairs would: a spanning forest of each bucket."""
     probes = ring.probes(keyed)
     masks = np.array([mask for _, mask in probes], np.uint64).view(np.int64).tolist()
-    entries = classes.select("node", "fingerprint", F.posexplode(F.lit(masks).cast("array<long>")).alias("probe", "mask"))
+    each_mask = F.posexplode(F.lit(masks).cast("array<long>")).alias("probe", "mask")
+    entries = classes.select("node", "fingerprint", each_mask)
     entries = entries.select("node", "fingerprint", "probe", F.expr("fingerprint & mask").alias("key"))
     keys = ["probe", "key"]
     sizes = entries.groupBy(*keys).agg(F.count("*").alias("size")).where(F.col("size") > bucket_rows)

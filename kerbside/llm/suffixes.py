@@ -57,7 +57,8 @@ class SuffixSorter:
     def _plain_extension(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         common = np.minimum(self.length[left], self.length[right])
         bounds = bounds_of(common)
-        differ = np.flatnonzero(self.data[ranges(self.begin[left], common)] != self.data[ranges(self.begin[right], common)])
+        left, right = (self.data[ranges(self.begin[rows], common)] for rows in (left, right))
+        differ = np.flatnonzero(left != right)
         first = np.append(differ, bounds[-1])[np.searchsorted(differ, bounds[:-1])]
         return np.minimum(first - bounds[:-1], common)
 

@@ -17,6 +17,7 @@ from kerbside.llm.skew import join_split
 from kerbside.llm.steps import Batches, map_batches, scratch
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisits/identical-payload-digest"
+HTTP_RESPONSE = "application/http;msgtype=response"
 MIN_REVISIT_BYTES = 1000
 
 _URI_CHARACTERS = "%:/?#[]@!$&'()*+,;="
@@ -148,7 +149,7 @@ def _record(capture: Capture, record_id: str, info_id: str | None, original: dic
         "WARC-Type": "response" if capture.http_head else "resource",
         "WARC-Record-ID": record_id,
         "WARC-Date": _date(capture),
-        "Content-Type": "application/http;msgtype=response" if capture.http_head else capture.content_type.replace("\r", ""),
+        "Content-Type": HTTP_RESPONSE if capture.http_head else capture.content_type.replace("\r", ""),
         "WARC-Block-Digest": _digest(block),
         "WARC-Truncated": "unspecified" if capture.truncated else None,
     }
@@ -198,7 +199,8 @@ def _records(path: str | None, content: bytes | None) -> Iterator[tuple]:
             fields[name.lower()] = value.strip()
         block = stream.read(length := int(fields["content-length"]))
         declared = fields.get("warc-block-digest", "")
-        if len(block) < length or declared.startswith("sha1:") and _hexadecimal(declared) != hashlib.sha1(block).hexdigest():
+        changed = declared.startswith("sha1:") and _hexadecimal(declared) != hashlib.sha1(block).hexdigest()
+        if changed or len(block) < length:
             raise ValueError(f"{path}: record {fields.get('warc-record-id')} is damaged")
         fields["warc-payload-digest"] = _hexadecimal(fields.get("warc-payload-digest"))
         is_http = fields.get("content-type", "").startswith("application/http")

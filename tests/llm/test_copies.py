@@ -50,7 +50,10 @@ def near_groups(prints: dict, distance: int) -> dict:
 
 @pytest.fixture
 def many_small_ranges(spark):
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield
@@ -62,7 +65,8 @@ def test_copies_are_grouped_across_ranges_and_batches(spark, many_small_ranges):
     opening = "the same long opening " * 5
     texts = patchwork(1) | {1000 + number: f"{opening}{' ' * (number % 3)} end" for number in range(200)}
     texts |= {2000 + number: f"{opening}{number % 20}" for number in range(60)}
-    texts |= {3000: "a b", 3001: " a b", 3002: "a\t\r\n b", 3003: "A b", 3004: "a b", 3005: "x" * 10**6, 3006: "x" * 10**6}
+    texts |= {3000: "a b", 3001: " a b", 3002: "a\t\r\n b", 3003: "A b", 3004: "a b"}
+    texts |= dict.fromkeys([3005, 3006], "x" * 10**6)
     assert by_id(exact.find_copies(frame(spark, texts)), "keep_id", "group_size", "kept") == copy_groups(texts)
 
 
@@ -73,10 +77,8 @@ def test_texts_with_one_hash_are_told_apart(spark, many_small_ranges, monkeypatc
 
 
 def test_runs_go_on_over_empty_batches():
-    batches = [
-        pa.record_batch({"doc_id": pa.array(ids, pa.int64()), "tie": pa.array([0] * len(ids), pa.int64()), "content": pa.array([b""] * len(ids), pa.binary())})
-        for ids in ([4, 5], [], [6])
-    ]
+    schema = pa.schema({"doc_id": pa.int64(), "tie": pa.int64(), "content": pa.binary()})
+    batches = [pa.record_batch([ids, [0] * len(ids), [b""] * len(ids)], schema=schema) for ids in ([4, 5], [], [6])]
     assert pa.Table.from_batches(exact._find_runs(batches))["run_id"].to_pylist() == [4, 4, 4, 4]
 
 
@@ -137,6 +139,7 @@ def test_keys_grow_with_the_corpus():
 
 
 def test_components_of_a_long_chain_a_star_and_pairs(spark, workspace):
-    links = [(n, n + 1) for n in range(150)] + [(900, n) for n in range(500, 600)] + [(n, -n) for n in range(1000, 1020)]
+    links = [(n, n + 1) for n in range(150)] + [(900, n) for n in range(500, 600)]
+    links += [(n, -n) for n in range(1000, 1020)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"), workspace)
     assert dict(found.collect()) == smallest_reachable({node for link in links for node in link}, links)

@@ -17,7 +17,8 @@ def prose(lang: str, words: int, seed: int = 0) -> str:
 
 
 def labelled(first: int, count: int) -> list[tuple]:
-    return [(n, prose(lang, 10 + n % 50, n), lang) for n, lang in zip(range(first, first + count), [*SYLLABLES] * count)]
+    in_turn = zip(range(first, first + count), [*SYLLABLES] * count)
+    return [(n, prose(lang, 10 + n % 50, n), lang) for n, lang in in_turn]
 
 
 @pytest.fixture(scope="module")

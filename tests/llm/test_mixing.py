@@ -29,7 +29,8 @@ def test_excess_is_reshared_until_no_source_is_above_its_cap(spark):
 def test_sources_miss_their_targets_by_half_a_document_at_most(spark, monkeypatch, band_shift):
     monkeypatch.setattr(mixing, "_BAND_SHIFT", band_shift)
     chance = random.Random(1)
-    rows = sized({name: [chance.randint(0, 40) for _ in range(count)] for name, count in zip([*"abcde", None], [900, 30, 200, 5, 90, 70])})
+    counts = {"a": 900, "b": 30, "c": 200, "d": 5, "e": 90, None: 70}
+    rows = sized({name: [chance.randint(0, 40) for _ in range(count)] for name, count in counts.items()})
     plans = [plan_mix(frame(spark, rows, partitions), weights_in_turn(5, 2, 1)) for partitions in (1, 6)]
     copies = defaultdict(list)
     for row in plans[0].collect():

@@ -87,7 +87,8 @@ def test_pieces_give_back_the_documents_with_little_padding(spark, length):
         filled[row.sequence_id] += unpack(row.ids)
     assert max(map(len, filled.values())) == length
     assert sum(len(ids) < length for ids in filled.values()) <= 3
-    padded = {row.sequence_id: unpack(row.ids) for row in sequences(spark.createDataFrame(rows, pieces.schema), length).collect()}
+    assembled = sequences(spark.createDataFrame(rows, pieces.schema), length)
+    padded = {row.sequence_id: unpack(row.ids) for row in assembled.collect()}
     assert padded == {number: ids + [0] * (length - len(ids)) for number, ids in filled.items()}
 
 

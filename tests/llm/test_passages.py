@@ -63,7 +63,7 @@ METHODS = [(passages, without_passages, 35), (later_bytes, without_later_bytes,
 
 @pytest.mark.parametrize("operator, definition, usual", METHODS)
 @pytest.mark.parametrize("seed, size, group_rows", [(1, None, 4096), (2, None, 2), (3, 7, 5), (4, 1, 50)])
-def test_equals_the_definition_whether_or_not_groups_are_split(spark, operator, definition, usual, seed, size, group_rows):
+def test_equals_the_definition_with_any_group_size(spark, operator, definition, usual, seed, size, group_rows):
     texts = patchwork(seed)
     assert operator(frame(spark, texts), size or usual, group_rows) == definition(texts, size or usual)
 

@@ -74,8 +74,10 @@ def test_repeated_bytes_equal_the_definition(spark, small_data, texts):
 
 def test_exact_copies_lose_all_their_lines(spark, small_data, texts):
     lines = by_id(plans.repeated_lines(spark, small_data), "n_removed")
-    copies = [doc_id for doc_id, text in texts.items() if any(text == texts[other] for other in texts if other < doc_id)]
-    assert copies and all(lines[doc_id] == sum(map(bool, map(str.split, texts[doc_id].split("\n")))) for doc_id in copies)
+    copies = [doc_id for doc_id in texts if any(texts[doc_id] == texts[other] for other in texts if other < doc_id)]
+    assert copies
+    for doc_id in copies:
+        assert lines[doc_id] == sum(bool(line.split()) for line in texts[doc_id].split("\n"))
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, workspace):

@@ -1,4 +1,5 @@
 import random
+from operator import mul
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,13 +12,11 @@ def vectors(spark, rows):
 
 
 def by_definition(queries, candidates, k: int) -> list[tuple]:
-    return sorted(
-        (query_id, rank, vec_id, -loss)
-        for query_id, query in queries
-        for rank, (loss, vec_id) in enumerate(
-            sorted((-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in candidates if vec_id != query_id)[:k], 1
-        )
-    )
+    expected = []
+    for query_id, query in queries:
+        losses = sorted((-sum(map(mul, query, vector)), vec_id) for vec_id, vector in candidates if vec_id != query_id)
+        expected += [(query_id, rank, vec_id, -loss) for rank, (loss, vec_id) in enumerate(losses[:k], 1)]
+    return sorted(expected)
 
 
 def found(*arguments, **settings) -> list[tuple]:
@@ -28,7 +27,8 @@ def found(*arguments, **settings) -> list[tuple]:
 @pytest.mark.parametrize("tiles", [{}, {"shard_rows": 6, "block_rows": 7, "fan_in": 4}], ids=["one tile", "merge tree"])
 def test_equals_brute_force(spark, largest, tiles):
     chance = random.Random(largest)
-    rows = [(vec_id, [chance.randint(-largest, largest) for _ in range(6)]) for vec_id in chance.sample(range(-99, 999), 150)]
+    ids = chance.sample(range(-99, 999), 150)
+    rows = [(vec_id, [chance.randint(-largest, largest) for _ in range(6)]) for vec_id in ids]
     rows += [(1000 + number, rows[0][1]) for number in range(50)]
     queries = rows[::10]
     assert found(vectors(spark, queries), vectors(spark, rows), 10, **tiles) == by_definition(queries, rows, 10)
@@ -42,7 +42,8 @@ def test_odd_vectors_repeated_ids_and_fewer_candidates_than_k(spark):
 
 def test_scores_stop_at_the_range_of_a_long(spark):
     rows = vectors(spark, [(1, [2**62]), (2, [2**62]), (3, [-(2**63)])])
-    assert found(rows.where("vec_id = 1"), rows, skip_own_id=False) == [(1, 1, 1, 2**63 - 1), (1, 2, 2, 2**63 - 1), (1, 3, 3, 1 - 2**63)]
+    matches = found(rows.where("vec_id = 1"), rows, skip_own_id=False)
+    assert matches == [(1, 1, 1, 2**63 - 1), (1, 2, 2, 2**63 - 1), (1, 3, 3, 1 - 2**63)]
 
 
 def test_empty_sides_and_a_query_with_no_other_row(spark):

@@ -37,7 +37,8 @@ def converted(spark, folder, archives: list[tuple], **settings) -> list:
 def test_declared_lengths_and_versions_rule_the_parsing(pack):
     lookalike = record(1, "http://inner.example/", b"not a record")
     content = arc(1, ("http://a.example/a b", HEAD + lookalike), ("dns:a.example", b"HTTP/ is no head", "200102030405"))
-    content += b"no header here\n" + record(1, "http://bad.example/", b"", "19991399000000") + arc(2, ("http://b.example/", b""))
+    content += b"no header here\n" + record(1, "http://bad.example/", b"", "19991399000000")
+    content += arc(2, ("http://b.example/", b""))
     captures = list(read_captures(pack(content)))
     assert [(each.url, each.http_head, each.payload) for each in captures if not each.url.startswith("filedesc")] == [
         ("http://a.example/a b", HEAD, lookalike),
@@ -55,7 +56,8 @@ def test_a_damaged_file_gives_what_it_has():
 
 
 def test_round_trip_with_types_times_digests_and_revisits(spark, tmp_path):
-    first = arc(1, ("http://a/late", HEAD + LARGE, "20010101000000"), ("http://a/1 x", HEAD + LARGE[1:]), ("ftp://a/", LARGE))
+    late = ("http://a/late", HEAD + LARGE, "20010101000000")
+    first = arc(1, late, ("http://a/1 x", HEAD + LARGE[1:]), ("ftp://a/", LARGE))
     second = arc(2, ("http://b/early", HEAD + LARGE), ("http://b/1", HEAD + LARGE[1:]), ("http://b/empty", HEAD))
     archives = [("one.arc", first), ("two.arc.gz", gzip.compress(second))]
     records = converted(spark, tmp_path / "warc", archives)
@@ -78,7 +80,8 @@ def test_round_trip_with_types_times_digests_and_revisits(spark, tmp_path):
 
 
 def test_each_record_is_a_gzip_member_of_its_own(spark, tmp_path):
-    converted(spark, tmp_path / "warc", [("one.arc", arc(1, ("http://a/", HEAD + LARGE * 17_000), ("http://b/", HEAD)))])
+    old = arc(1, ("http://a/", HEAD + LARGE * 17_000), ("http://b/", HEAD))
+    converted(spark, tmp_path / "warc", [("one.arc", old)])
     content, records = b"".join(path.read_bytes() for path in (tmp_path / "warc").glob("*.warc.gz")), []
     while content:
         unpacker = zlib.decompressobj(31)
@@ -103,6 +106,7 @@ def test_nulls_repeated_files_and_no_files(spark, tmp_path):
 
 
 def test_a_changed_block_is_noticed(spark):
-    record = b"WARC/1.1\r\nWARC-Block-Digest: sha1:%s\r\nContent-Length: 1\r\n\r\nb\r\n\r\n" % hashlib.sha1(b"a").hexdigest().encode()
+    digest = hashlib.sha1(b"a").hexdigest().encode()
+    record = b"WARC/1.1\r\nWARC-Block-Digest: sha1:%s\r\nContent-Length: 1\r\n\r\nb\r\n\r\n" % digest
     with pytest.raises(PythonException, match="damaged"):
         read_warc(spark.createDataFrame([("x", gzip_member(record))], "path string, content binary")).collect()
