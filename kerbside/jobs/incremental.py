@@ -89,8 +89,8 @@ class DailyRevenueTable:
         entered = StructType(PROCESSED_TRIPS.fields[:]).add("entered_on", "date")
         self._trips = open_lake(spark, files.join(path, "trips"), entered)
         sums = StructType.fromDDL(
-            "file string, pickup_date date, trips bigint, priced bigint, revenue decimal(20,2),"
-            " tips decimal(20,2), entered_on date, year int"
+            "file string, days array<struct<pickup_date: date, trips: bigint, priced: bigint,"
+            " revenue: decimal(20,2), tips: decimal(20,2), entered_on: date>>, year int"
         )
         self._sums = PartitionedTable(spark, files.join(path, "sums"), sums, ["year"])
         columns = StructType.fromDDL(
@@ -113,14 +113,9 @@ class DailyRevenueTable:
             .agg(F.to_date(F.min("landed_at")).alias("entered_on"))
         )
         _append_unseen(self._trips, enrich_trips(first_landings), TRIP_COLUMNS)
-        if not self._trips.exists():
-            return
-        # Counting rows by file and year reads no column, and shows the sums that are missing or partial.
-        trips, place = self._trips.read_with_file(), ("file", F.year("pickup_date"))
-        stored = trips.groupBy("file", "pickup_year").agg(F.count("*"))
-        summed = self._sums.read().distinct().groupBy(*place).agg(F.sum("trips"))
-        if unsummed := [row.file for row in stored.subtract(summed).collect()]:
-            self._sums.append(self._sum_files(trips.where(F.col("file").isin(unsummed))))
+        summed = {row.file for row in self._sums.read().select("file").collect()}
+        if unsummed := self._trips.list_files() - summed:
+            self._sums.append(self._sum_files(self._trips.read_with_file().where(F.col("file").isin(*unsummed))))
         self._days.upsert(self._summarize().subtract(self._days.read()), ["pickup_date"])
 
     def read(self) -> DataFrame:
@@ -129,19 +124,21 @@ class DailyRevenueTable:
 
     @staticmethod
     def _sum_files(trips: DataFrame) -> DataFrame:
-        return trips.groupBy("file", "pickup_date", F.col("pickup_year").alias("year")).agg(
+        """One row per file, so that a stopped write leaves a file's sums whole or absent."""
+        days = trips.groupBy("file", "pickup_date", F.col("pickup_year").alias("year")).agg(
             F.count("*").alias("trips"),
             F.count(money("total_amount")).alias("priced"),
             money_sum(money("total_amount")).alias("revenue"),
             money_sum(money("tip_amount")).alias("tips"),
             F.max("entered_on").alias("entered_on"),
         )
+        day = F.struct("pickup_date", "trips", "priced", "revenue", "tips", "entered_on")
+        return days.groupBy("file", "year").agg(F.collect_list(day).alias("days"))
 
     def _summarize(self) -> DataFrame:
-        """The days from the stored sums, of which a repeated write may have left copies."""
         return (
             self._sums.read()
-            .distinct()
+            .select(F.inline("days"))
             .groupBy("pickup_date")
             .agg(
                 F.sum("trips").alias("total_trips"),

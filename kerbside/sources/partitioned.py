@@ -50,7 +50,12 @@ class PartitionedTable:
     def read_with_file(self) -> DataFrame:
         """All rows with the ``file`` they lie in. A filter on that column opens no other file."""
         rows = self.spark.read.schema(self.schema).parquet(self.path)
-        return rows.selectExpr(*self._columns, "_metadata.file_name AS file")
+        file = f"substring_index(_metadata.file_path, '/', -{len(self.partition_by) + 1}) AS file"
+        return rows.selectExpr(*self._columns, file)
+
+    def list_files(self) -> set[str]:
+        """The data files, each with its partition folders, as ``read_with_file`` names them."""
+        return {"/".join(uri.split("/")[-len(self.partition_by) - 1 :]) for uri in self.read().inputFiles()}
 
     def folder(self) -> Column:
         """The partition of a row, such as ``pickup_year=2024/pickup_month=12``."""
