@@ -1,23 +1,30 @@
-"""Every plan that has a plain SQL statement gives the same rows as that statement in DuckDB."""
+"""Every plan keeps its columns, and one with a plain SQL statement gives the same rows as that in DuckDB."""
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import cache
+from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.plans.crosscheck import crosscheck_sql
 from kerbside.plans.registry import PLANS
 from tests.compare import assert_matches_sql, connect
 
 STATEMENTS = crosscheck_sql()
+COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("plan_columns.txt").read_text().splitlines())
 
 _database = cache(connect)
 
 
+def _columns(result: DataFrame) -> str:
+    return ", ".join(map(" ".join, result.dtypes))
+
+
 def _compare(spark: SparkSession, plan: str, data_dir: str) -> None:
     result = PLANS[plan](spark.newSession(), data_dir)
+    assert _columns(result) == COLUMNS[plan]
     assert_matches_sql(result, _database(data_dir).cursor(), STATEMENTS[plan])
 
 
@@ -43,5 +50,10 @@ def test_plan_matches_its_sql(comparisons, plan, data):
     comparisons[plan, data].result()
 
 
-def test_every_statement_belongs_to_a_plan():
-    assert set(STATEMENTS) <= set(PLANS)
+@pytest.mark.parametrize("plan", sorted(set(PLANS) - set(STATEMENTS)))
+def test_plan_without_sql_keeps_its_columns(spark, empty_data, plan):
+    assert _columns(PLANS[plan](spark, empty_data)) == COLUMNS[plan]
+
+
+def test_every_statement_and_list_of_columns_belongs_to_a_plan():
+    assert set(STATEMENTS) <= set(PLANS) == set(COLUMNS)

@@ -50,7 +50,9 @@ def test_full_half_and_unmatched_refunds(spark):
     rows = [charged(1, 10.0), charged(1, -10.0), charged(1, -10.0), charged(2, 20.0), charged(2, -10.0)]
     rows += [charged(3, 5.5), charged(4, -7.0)]
 
-    assert rows_of(daily_net_revenue(records(spark, *rows))) == [(START.date(), *map(Decimal, ("35.5", -20, "15.5", -7)))]
+    [day] = rows_of(daily_net_revenue(records(spark, *rows)))
+
+    assert day == (START.date(), Decimal("35.5"), -20, Decimal("15.5"), -7)
 
 
 @pytest.mark.parametrize("plan", [quality.delivery_kinds, quality.daily_net_revenue])

@@ -187,7 +187,7 @@ def test_a_dashboard_refresh_takes_in_new_files_and_replaces_the_panels(spark, t
 
 def test_a_period_reads_only_its_own_folders_and_is_replaced(spark, tmp_path, workspace):
     raw, table = tmp_path / "raw", f"{new_database(workspace)}.rides"
-    edges = [datetime(2025, 1, 4, 23, 59, 59), datetime(2025, 1, 5), datetime(2025, 1, 9, 23, 59, 59), datetime(2025, 1, 10)]
+    edges = [datetime(2025, 1, day, 23, 59, 59) for day in (4, 9)] + [datetime(2025, 1, day) for day in (5, 10)]
     land(raw / "pickup_year=2025/pickup_month=1/a.parquet", list(map(ride, edges)), RIDES)
     land(raw / "pickup_year=2025/pickup_month=2/b.parquet", [ride(FEBRUARY)], RIDES)
     period = (date(2025, 1, 5), date(2025, 1, 9))
