@@ -122,9 +122,9 @@ def pack_documents(
     integers. Each task packs its own documents in one pass, so nothing is shuffled and a lost task is
     simply run again. All sequences of a task but its last are full. Sequence ids are unique, not dense.
 
-    A null or empty text is the end id alone. Every row is packed, also a repeated one or one without
-    an id. Other columns are ignored, and no rows give no rows. The tokenizer is a ``tokenizers`` file
-    that only the driver must be able to read.
+    A null or empty text is the end id alone, and bytes that are no UTF-8 become U+FFFD. Every row is
+    packed, also a repeated one or one without an id. Other columns are ignored, and no rows give no
+    rows. The tokenizer is a ``tokenizers`` file that only the calling process must be able to read.
     """
     if sequence_length < 1:
         raise ValueError("a sequence must hold at least one token")
@@ -133,7 +133,8 @@ def pack_documents(
         _pack, tokenizer=docs.sparkSession.sparkContext.broadcast(definition), capacity=sequence_length, end_id=end_id
     )
     schema = ", ".join(f"{field.name} {'binary' if field.name == 'ids' else 'long'}" for field in _PIECES)
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), pack, schema)
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    return map_batches(texts, pack, schema)
 
 
 def sequences(pieces: DataFrame, sequence_length: int = 2048) -> DataFrame:

@@ -1,22 +1,23 @@
 """Token ids from a ``tokenizers`` file, with the ids of recurring words remembered."""
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from kerbside.llm.arrays import bounds_of
-from kerbside.llm.texts import SPACE, Bytes, binary_array
+from kerbside.llm.texts import SPACE, Bytes, binary_array, cut_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 1_000_000
 _REMEMBERED_BYTES = 64
-_ENCODED_AT_ONCE = 4096
+_PIECES_PER_CALL = 256
 
 
 def default_tokenizer() -> str:
@@ -35,44 +36,47 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        splitter = self._tokenizer.pre_tokenizer
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        self._by_word = (
-            self._tokenizer.normalizer is None
-            and isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and not any(" " in token.content or token.rstrip for token in added)
-        )
+        self._token_bytes = _token_bytes(self._tokenizer)
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for a null."""
         texts = Bytes.of(texts)
-        cuts = np.union1d(texts.bounds, _word_ends(texts.data)) if self._by_word else np.unique(texts.bounds)
+        if self._token_bytes is None:
+            return [np.array(ids, ID_TYPE).tobytes() for ids in self._tokenize(texts, texts.bounds)]
+        is_cut = _word_ends(texts.data)
+        is_cut[texts.bounds] = True
+        cuts = np.flatnonzero(is_cut)
         pieces = binary_array(texts.data, cuts).dictionary_encode()
         distinct = self._ids_of(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
         ids = Bytes.of(pa.array(distinct, pa.binary()).take(pieces.indices))
         bounds = ids.bounds[np.searchsorted(cuts, texts.bounds)]
         return ids.cut(bounds[:-1], bounds[1:])
 
+    def _tokenize(self, texts: Bytes, bounds: np.ndarray) -> Iterator[list[int]]:
+        for text in texts.cut(bounds[:-1], bounds[1:]):
+            yield self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
+
     def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
         found = list(map(self._known.get, pieces))
         missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _ENCODED_AT_ONCE):
-            places = missing[first : first + _ENCODED_AT_ONCE]
-            words = [pieces[place].decode(errors="replace") for place in places]
-            lists = [each.ids for each in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-            data = np.fromiter(chain.from_iterable(lists), ID_TYPE).tobytes()
-            bounds = (bounds_of(list(map(len, lists))) * ID_TYPE.itemsize).tolist()
-            for place, begin, end in zip(places, bounds, bounds[1:]):
-                found[place] = data[begin:end]
-                if len(pieces[place]) <= _REMEMBERED_BYTES:
-                    self._known[pieces[place]] = found[place]
+        unknown = [pieces[place] for place in missing]
+        for place, piece, ids in zip(missing, unknown, self._encode_pieces(Bytes.of(pa.array(unknown, pa.binary())))):
+            found[place] = ids
+            if len(piece) <= _REMEMBERED_BYTES:
+                self._known[piece] = ids
         return found
 
+    def _encode_pieces(self, pieces: Bytes) -> list[bytes]:
+        """Pieces are encoded many to a string wherever they cannot merge, and told apart by their length."""
+        apart = ~_word_ends(pieces.data)[pieces.bounds]
+        apart[::_PIECES_PER_CALL] = True
+        ids = np.fromiter(chain.from_iterable(self._tokenize(pieces, pieces.bounds[apart])), ID_TYPE)
+        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), pieces.bounds) * ID_TYPE.itemsize
+        return cut_bytes(ids, bounds[:-1], bounds[1:])
+
 
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:
@@ -81,8 +85,30 @@ def encoder_for(definition: str) -> Encoder:
     return Encoder(definition)
 
 
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """How many bytes of text each id stands for; None unless this is a plain byte-level tokenizer."""
+    splitter, model, vocabulary = tokenizer.pre_tokenizer, tokenizer.model, tokenizer.get_vocab()
+    added = tokenizer.get_added_tokens_decoder().values()
+    plain = (
+        tokenizer.normalizer is None
+        and isinstance(splitter, pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and isinstance(model, models.BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and vocabulary.keys() >= set(pre_tokenizers.ByteLevel.alphabet())
+        and all(token.content.isascii() and " " not in token.content for token in added)
+        and not any(token.lstrip or token.rstrip for token in added)
+    )
+    if not plain:
+        return None
+    lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+    return lengths
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """The spaces after a visible ASCII character or a two-byte one from U+00C0 on: none is white space."""
-    spaces = np.flatnonzero(data[2:] == SPACE) + 2
-    last, lead = data[spaces - 1], data[spaces - 2]
-    return spaces[((last > SPACE) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))]
+    """Marks the spaces after a visible ASCII character or a two-byte one from U+00C0 on: none is white space."""
+    last, lead, marks = data[1:-1], data[:-2], np.zeros(len(data) + 1, bool)
+    marks[2:-1] = (data[2:] == SPACE) & (((last > SPACE) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF)))
+    return marks
