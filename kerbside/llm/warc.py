@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from kerbside.llm.arc import VERSION_BLOCK, Capture, read_captures, split_http, unpacked
 from kerbside.llm.archives import gzip_member, in_batches, write_archives
 from kerbside.llm.skew import join_split
-from kerbside.llm.steps import Batches, map_batches, scratch
+from kerbside.llm.steps import Batches, lasting, map_batches, scratch
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisits/identical-payload-digest"
 HTTP_RESPONSE = "application/http;msgtype=response"
@@ -88,6 +88,41 @@ def read_warc(archives: DataFrame) -> DataFrame:
     return map_batches(archives.select("path", "content"), _read, from_arrow_schema(_RECORDS))
 
 
+def list_captures(records: DataFrame, label: Column) -> DataFrame:
+    """What each capture among the rows of ``read_warc`` stands for, with revisits followed to their payload.
+
+    Returns ``label``, an expression that names a record, such as its ``url``; ``payload_bytes`` and
+    ``payload_digest`` of the full payload; ``record_type``; and for a revisit the label that it
+    ``refers_to``. If that record is absent, the size and the label are null. No payload is shuffled.
+    """
+    holds = F.col("record_type") != "revisit"
+    with scratch(records.sparkSession) as workspace:
+        captures = workspace.store(
+            records.where(F.col("record_type").isin("response", "resource", "revisit")).select(
+                label.alias("label"),
+                "record_id",
+                "record_type",
+                "payload_digest",
+                F.coalesce(F.when(~holds, F.col("refers_to")), "record_id", F.lit("")).alias("holder"),
+                F.length("payload").cast("long").alias("stored_bytes"),
+            )
+        )
+        holders = captures.groupBy("holder").agg(
+            F.count("*").alias("size"),
+            F.max(F.when(holds, F.col("label"))).alias("holder_label"),
+            F.max(F.when(holds, F.col("stored_bytes"))).alias("holder_bytes"),
+        )
+        return lasting(
+            join_split(captures, workspace.store(holders), "holder", ["record_id"]).select(
+                "label",
+                F.when(holds, F.col("stored_bytes")).otherwise(F.col("holder_bytes")).alias("payload_bytes"),
+                "payload_digest",
+                "record_type",
+                F.when(~holds, F.col("holder_label")).alias("refers_to"),
+            )
+        )
+
+
 def _files(batches: Batches) -> Iterator[dict]:
     for batch in batches:
         for row in range(len(batch)):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.arc import read_captures
 from kerbside.llm.archives import gzip_member, read_archives
-from kerbside.llm.warc import convert_arc, read_warc
+from kerbside.llm.warc import convert_arc, list_captures, read_warc
 
 HEAD = b"HTTP/1.0 200 OK\r\nContent-Type: text/html\r\n\r\n"
 LARGE = bytes(range(250)) * 4
@@ -98,6 +98,18 @@ def test_precedence_picks_the_response_and_ties_pick_one(spark, tmp_path):
     assert [row.refers_to for row in records if row.record_type == "revisit"] == [response.record_id] * 29
 
 
+def test_revisits_are_followed_to_their_payload_where_it_is_there(spark, tmp_path):
+    old = arc(1, ("http://a/", HEAD + LARGE), ("http://b/", HEAD + LARGE, "20200101000000"), ("dns:a", b"x"))
+    converted(spark, tmp_path / "warc", [("one.arc", old)])
+    records = read_warc(read_archives(spark, str(tmp_path / "warc")))
+
+    def listed(rows) -> list[tuple]:
+        return sorted(list_captures(rows, F.col("url")).select("label", "payload_bytes", "refers_to").collect())
+
+    assert listed(records) == [("dns:a", 1, None), ("http://a/", 1000, None), ("http://b/", 1000, "http://a/")]
+    assert listed(records.where("url = 'http://b/'")) == [("http://b/", None, None)]
+
+
 def test_nulls_repeated_files_and_no_files(spark, tmp_path):
     content = arc(1, ("http://a/", HEAD + LARGE))
     records = converted(spark, tmp_path / "odd", [(None, content), (None, content), ("null", None), ("empty", b"")])
