@@ -1,22 +1,23 @@
 """Token ids from a ``tokenizers`` file, with the ids of recurring words remembered."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from kerbside.llm.arrays import bounds_of
-from kerbside.llm.texts import SPACE, Bytes, binary_array, cut_bytes
+from kerbside.llm.hashing import PrefixHashes
+from kerbside.llm.texts import SPACE, Bytes, binary_array
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 1_000_000
-_REMEMBERED_BYTES = 64
+_REMEMBERED_BYTES = 48 << 20
 _PIECES_PER_CALL = 256
 
 
@@ -25,6 +26,36 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
 
 
+class Memory:
+    """The ids of pieces in flat arrays, a quarter the size of a dictionary. A hash finds, the bytes decide."""
+
+    def __init__(self):
+        # The empty piece is always there, so that every search ends at some entry.
+        self._pieces = self.ids = pa.array([b""])
+        self._hashes, self._rows = np.zeros(1, np.uint64), np.zeros(1, np.int32)
+
+    @property
+    def size(self) -> int:
+        return self._pieces.nbytes + self.ids.nbytes + self._hashes.nbytes + self._rows.nbytes
+
+    def rows(self, pieces: pa.Array, encode: Callable[[Bytes], pa.Array]) -> np.ndarray:
+        """Where the ids of some distinct pieces lie in ``ids``, once the unknown ones are encoded and added."""
+        content = Bytes.of(pieces)
+        hashes = PrefixHashes(content.data).of(content.bounds[:-1], content.bounds[1:])
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[order])
+        rows = np.empty(len(pieces), np.int32)
+        rows[order] = self._rows.take(places, mode="clip")
+        unknown = pc.not_equal(self._pieces.take(rows), pieces).to_numpy(zero_copy_only=False)[order]
+        added, places = order[unknown], places[unknown]
+        rows[added] = len(self._pieces) + np.arange(len(added))
+        self._hashes = np.insert(self._hashes, places, hashes[added])
+        self._rows = np.insert(self._rows, places, rows[added])
+        self._pieces = pa.concat_arrays([self._pieces, pieces.take(added)])
+        self.ids = pa.concat_arrays([self.ids, encode(Bytes.of(pieces.take(added)))])
+        return rows
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without added special tokens.
 
@@ -37,7 +68,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(self._tokenizer)
-        self._known: dict[bytes, bytes] = {}
+        self._memory = Memory()
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for a null."""
@@ -48,8 +79,10 @@ class Encoder:
         is_cut[texts.bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = binary_array(texts.data, cuts).dictionary_encode()
-        distinct = self._ids_of(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids = Bytes.of(pa.array(distinct, pa.binary()).take(pieces.indices))
+        if self._memory.size > _REMEMBERED_BYTES:
+            self._memory = Memory()
+        rows = self._memory.rows(pieces.dictionary, self._encode_pieces)
+        ids = Bytes.of(self._memory.ids.take(rows).take(pieces.indices))
         bounds = ids.bounds[np.searchsorted(cuts, texts.bounds)]
         return ids.cut(bounds[:-1], bounds[1:])
 
@@ -57,25 +90,13 @@ class Encoder:
         for text in texts.cut(bounds[:-1], bounds[1:]):
             yield self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
 
-    def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        found = list(map(self._known.get, pieces))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        unknown = [pieces[place] for place in missing]
-        for place, piece, ids in zip(missing, unknown, self._encode_pieces(Bytes.of(pa.array(unknown, pa.binary())))):
-            found[place] = ids
-            if len(piece) <= _REMEMBERED_BYTES:
-                self._known[piece] = ids
-        return found
-
-    def _encode_pieces(self, pieces: Bytes) -> list[bytes]:
+    def _encode_pieces(self, pieces: Bytes) -> pa.Array:
         """Pieces are encoded many to a string wherever they cannot merge, and told apart by their length."""
         apart = ~_word_ends(pieces.data)[pieces.bounds]
         apart[::_PIECES_PER_CALL] = True
         ids = np.fromiter(chain.from_iterable(self._tokenize(pieces, pieces.bounds[apart])), ID_TYPE)
         bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), pieces.bounds) * ID_TYPE.itemsize
-        return cut_bytes(ids, bounds[:-1], bounds[1:])
+        return binary_array(ids.view(np.uint8), bounds)
 
 
 @lru_cache(maxsize=1)

@@ -1,7 +1,7 @@
 import os
 import random
 from collections import Counter, defaultdict
-from functools import cache
+from functools import cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from kerbside.llm import tokens
 from kerbside.llm.packing import Packer, Piece, pack_documents, sequences
 from kerbside.llm.tokens import Encoder
 from tests.llm.made_up import ODD_TEXTS, frame, patchwork
@@ -44,6 +45,15 @@ def test_encoding_by_word_equals_encoding_whole_texts(name, texts):
     assert list(map(unpack, found)) == [ids_of(text, name) for text in texts]
 
 
+def test_words_with_one_hash_keep_their_own_ids_and_a_full_memory_starts_anew(monkeypatch):
+    monkeypatch.setattr(tokens, "PrefixHashes", partial(tokens.PrefixHashes, base=1))
+    texts = ["post stop spot tops", "opts spot pots post", "tops stop"]
+    for limit in (10**6, 50):
+        monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", limit)
+        for text in texts * 2:
+            assert unpack(tokenizers()[1].encode(pa.array([text]))[0]) == ids_of(text)
+
+
 def test_each_piece_goes_where_the_sum_of_squares_is_least():
     chance, packer = random.Random(0), Packer(20)
     for doc_id in range(400):
