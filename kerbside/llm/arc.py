@@ -1,13 +1,12 @@
 """Reading the records of ARC files, the format in which crawls were kept before WARC."""
 
-import gzip
-import io
 import re
-import zlib
 from collections.abc import Iterator
 from datetime import datetime
 from typing import BinaryIO, NamedTuple
 
+from kerbside.llm.members import DAMAGE, unpacked
+
 # The fields of a record's header line, by version of the format.
 HEADER_FIELDS = {
     1: ("url", "address", "date", "content_type", "length"),
@@ -15,7 +14,6 @@ HEADER_FIELDS = {
 }
 VERSION_BLOCK = "filedesc:"
 
-_GZIP = b"\x1f\x8b"
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 _DATE = re.compile(r"[0-9]{12}(?:[0-9]{2})?")
 _LENGTH = re.compile(r"[0-9]{1,18}")
@@ -35,12 +33,6 @@ class Capture(NamedTuple):
     truncated: bool
 
 
-def unpacked(content: bytes | None) -> BinaryIO:
-    """A file's bytes as a stream, through gzip if they are packed."""
-    stream = io.BytesIO(content or b"")
-    return gzip.GzipFile(fileobj=stream) if (content or b"").startswith(_GZIP) else stream
-
-
 def split_http(block: bytes) -> tuple[bytes, bytes]:
     """The head of an HTTP response with its blank line, and the payload. Anything else is all payload."""
     if not block.startswith(b"HTTP/"):
@@ -55,30 +47,33 @@ def read_captures(content: bytes | None) -> Iterator[Capture]:
     A record is as long as its header declares, whatever it contains. One that the file cuts short is
     marked as truncated. Lines that are no header are skipped, and damaged packing ends the file.
     """
-    stream, version = unpacked(content), 1
+    stream, version, position = unpacked(content), 1, 0
     try:
         while line := stream.readline():
-            offset, text = stream.tell() - len(line), line.decode(errors="replace").rstrip("\r\n")
+            offset, position = position, position + len(line)
+            if not (text := line.decode(errors="replace").rstrip("\r\n")):
+                continue
             opens_file = text.startswith(VERSION_BLOCK)
             for tried in sorted(HEADER_FIELDS, reverse=True) if opens_file else [version]:
                 if header := _parse_header(text, tried):
                     break
             else:
                 continue
-            block = _read(stream, header["length"])
+            block = read_block(stream, header["length"])
+            position += len(block)
             if opens_file:
                 version = next((number for number in HEADER_FIELDS if block.startswith(b"%d " % number)), tried)
             head, payload = split_http(block) if header["url"].lower().startswith("http") else (b"", block)
             fields = (header[name] for name in ("url", "address", "date", "content_type"))
             yield Capture(offset, *fields, head, payload, len(block) < header["length"])
-    except (EOFError, gzip.BadGzipFile, zlib.error):
+    except DAMAGE:
         return
 
 
-def _read(stream: BinaryIO, length: int) -> bytes:
+def read_block(stream: BinaryIO, length: int) -> bytes:
     """Read in steps, so that an absurd declared length reserves no memory."""
     parts = []
-    while length and (part := stream.read(min(length, _READ_AT_ONCE))):
+    while length > 0 and (part := stream.read(min(length, _READ_AT_ONCE))):
         parts.append(part)
         length -= len(part)
     return b"".join(parts)

@@ -1,9 +1,10 @@
 """Converting ARC files to WARC 1.1 files, in which repeated payloads are stored once; and reading those."""
 
-import base64
 import hashlib
+import string
 import uuid
 from collections.abc import Iterator
+from itertools import product
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -11,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from kerbside.llm.arc import VERSION_BLOCK, Capture, read_captures, split_http, unpacked
+from kerbside.llm.arc import VERSION_BLOCK, Capture, read_block, read_captures, split_http
 from kerbside.llm.archives import gzip_member, in_batches, write_archives
+from kerbside.llm.members import unpacked
 from kerbside.llm.skew import join_split
 from kerbside.llm.steps import Batches, lasting, map_batches, scratch
 
@@ -21,6 +23,10 @@ HTTP_RESPONSE = "application/http;msgtype=response"
 MIN_REVISIT_BYTES = 1000
 
 _URI_CHARACTERS = "%:/?#[]@!$&'()*+,;="
+# The alphabet of RFC 4648. The standard library's base 32 takes longer than hashing a page does.
+_BASE32 = string.ascii_uppercase + "234567"
+_BASE32_PAIRS = ["".join(pair) for pair in product(_BASE32, repeat=2)]
+_BASE32_AS_DIGITS = str.maketrans(_BASE32, (string.digits + string.ascii_uppercase)[:32])
 _MEMBERS = pa.schema({"member": pa.binary()})
 _INDEX = pa.schema(
     {
@@ -142,7 +148,8 @@ def _date(capture: Capture) -> str:
 
 
 def _digest(data: bytes) -> str:
-    return f"sha1:{base64.b32encode(hashlib.sha1(data).digest()).decode()}"
+    bits = int.from_bytes(hashlib.sha1(data).digest(), "big")
+    return "sha1:" + "".join([_BASE32_PAIRS[bits >> shift & 1023] for shift in range(150, -1, -10)])
 
 
 def _index(batches: Batches) -> Batches:
@@ -214,7 +221,9 @@ def _hexadecimal(digest: str | None) -> str | None:
     if digest is None:
         return None
     label, _, value = digest.rpartition(":")
-    return base64.b32decode(value, casefold=True).hex() if label == "sha1" and len(value) == 32 else value.lower()
+    if label == "sha1" and len(value) == 32:
+        return f"{int(value.upper().translate(_BASE32_AS_DIGITS), 32):040x}"
+    return value.lower()
 
 
 def _read(batches: Batches) -> Batches:
@@ -227,12 +236,12 @@ def _records(path: str | None, content: bytes | None) -> Iterator[tuple]:
         if not line.strip():
             continue
         if not line.startswith(b"WARC/"):
-            raise ValueError(f"{path}: no WARC record begins at byte {stream.tell() - len(line)}")
+            raise ValueError(f"{path}: no WARC record begins with {line[:40]!r}")
         fields = {}
         while text := stream.readline().decode(errors="replace").strip():
             name, _, value = text.partition(":")
             fields[name.lower()] = value.strip()
-        block = stream.read(length := int(fields["content-length"]))
+        block = read_block(stream, length := int(fields["content-length"]))
         declared = fields.get("warc-block-digest", "")
         changed = declared.startswith("sha1:") and _hexadecimal(declared) != hashlib.sha1(block).hexdigest()
         if changed or len(block) < length:

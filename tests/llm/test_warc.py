@@ -1,7 +1,10 @@
 """All archives here are made up for the tests, the damaged ones too."""
 
+import base64
 import gzip
 import hashlib
+import random
+import re
 import zlib
 from datetime import datetime
 
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.arc import read_captures
 from kerbside.llm.archives import gzip_member, read_archives
+from kerbside.llm.members import DAMAGE, unpacked
 from kerbside.llm.warc import convert_arc, list_captures, read_warc
 
 HEAD = b"HTTP/1.0 200 OK\r\nContent-Type: text/html\r\n\r\n"
@@ -55,6 +59,29 @@ def test_a_damaged_file_gives_what_it_has():
     assert len(list(read_captures(gzip.compress(content) + b"\x1f\x8bbroken"))) == 2
 
 
+def test_members_of_any_size_are_read_as_one_stream():
+    parts = [random.Random(size).randbytes(size) for size in (0, 1, 8169, 8192, 300_000)] + [b"\n" * 20_000_000]
+    assert unpacked(b"\0\0".join(map(gzip.compress, parts)) + b"\0").read() == b"".join(parts)
+
+
+@pytest.mark.parametrize("spoil", [lambda member: member[:-3], lambda member: member[:-8] + bytes(8)])
+def test_a_cut_or_changed_member_is_noticed_after_the_good_ones(spoil):
+    stream = unpacked(gzip.compress(b"good\n") + spoil(gzip.compress(LARGE)))
+    assert stream.readline() == b"good\n"
+    with pytest.raises(DAMAGE):
+        stream.read()
+
+
+def test_digests_are_written_and_read_in_standard_base_32(spark, tmp_path):
+    payloads = [b"%d" % number for number in range(300)]
+    old = arc(1, *(("http://a/", HEAD + payload) for payload in payloads))
+    records = converted(spark, tmp_path / "warc", [("one.arc", old)])
+    stored = b"".join(gzip.decompress(path.read_bytes()) for path in (tmp_path / "warc").glob("*.warc.gz"))
+    digests = [hashlib.sha1(payload).digest() for payload in payloads]
+    assert re.findall(rb"WARC-Payload-Digest: sha1:(\w+)", stored) == list(map(base64.b32encode, digests))
+    assert [row.payload_digest for row in records if row.url] == [digest.hex() for digest in digests]
+
+
 def test_round_trip_with_types_times_digests_and_revisits(spark, tmp_path):
     late = ("http://a/late", HEAD + LARGE, "20010101000000")
     first = arc(1, late, ("http://a/1 x", HEAD + LARGE[1:]), ("ftp://a/", LARGE))
