@@ -3,13 +3,15 @@
 A method picks for each window an anchor that depends on the window's content alone, so equal windows
 have equal anchors, and neighbouring windows mostly share theirs. The steps are:
 
-1. Each stretch of windows with one anchor becomes a narrow row, and the anchors are counted.
+1. Each stretch of windows with one anchor becomes a narrow row, and the anchors are counted. Periodic
+   text has a stretch per period; those that equal the one before are settled at once, without an anchor.
 2. Only stretches whose anchor occurs again fetch their text, and meet the others of that anchor.
 3. The method tells exactly which of their windows are equal. A busy anchor is split into parts, and
    the first window of each kind in each part is then compared with those of the other parts.
 4. The repeated windows go back to their documents and are cut out.
 """
 
+import operator
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from functools import partial
@@ -28,6 +30,7 @@ from kerbside.llm.texts import Bytes, Words
 GROUP_ROWS = 4096
 
 _BATCH_BYTES = 1 << 18
+_COMPARED_AT_ONCE = 1 << 14
 _PLACE = np.uint64(2**32 - 1)
 _STRETCHES = "anchor long, doc_id long, start int, windows int, lead int"
 _CONTEXTS = "anchor long, part int, split boolean, doc_id long, start int, windows int, lead int, content binary"
@@ -72,9 +75,11 @@ def remove_repeats(docs: DataFrame, method: Method, group_rows: int = GROUP_ROWS
     """``doc_id``, ``length``, the units ``removed``, their maximal ``spans``, and the bytes ``kept``."""
     texts = texts_by_id(docs)
     with scratch(docs.sparkSession) as workspace:
-        stretches = workspace.store(map_batches(texts, partial(_stretches, method=method), _STRETCHES))
-        shared = workspace.store(stretches.groupBy("anchor").agg(F.count("*").alias("size")).where("size > 1"))
-        wanted = join_split(stretches, shared, "anchor", ["doc_id", "start"], group_rows)
+        stretches = workspace.store(map_batches(texts, partial(find_stretches, method=method), _STRETCHES))
+        periodic = workspace.store(stretches.where(F.col("anchor").isNull()).select("doc_id", "start", "windows"))
+        anchored = stretches.where(F.col("anchor").isNotNull())
+        shared = workspace.store(anchored.groupBy("anchor").agg(F.count("*").alias("size")).where("size > 1"))
+        wanted = join_split(anchored, shared, "anchor", ["doc_id", "start"], group_rows)
         stretch = F.struct("anchor", "part", (F.col("parts") > 1).alias("split"), "start", "windows", "lead")
         wanted = workspace.store(wanted.groupBy("doc_id").agg(F.collect_list(stretch).alias("stretches")))
         workspace.free(stretches, shared)
@@ -88,6 +93,7 @@ def remove_repeats(docs: DataFrame, method: Method, group_rows: int = GROUP_ROWS
         place = F.row_number().over(in_order) if method.keeps_first else F.count("*").over(equals)
         across_parts = verdicts.where(F.col("content").isNotNull()).withColumn("place", place).where("place > 1")
         repeats = verdicts.where(F.col("content").isNull()).unionByName(across_parts.drop("place"))
+        repeats = repeats.drop("content").unionByName(periodic)
         repeats = lasting(repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("repeats")))
     return map_batches(texts.join(repeats, "doc_id", "left"), partial(_cut_out, method=method), _RESULT)
 
@@ -101,7 +107,8 @@ def _sliding_minimum(values: np.ndarray, length: int) -> np.ndarray:
     return values
 
 
-def _stretches(batches: Batches, method: Method) -> Batches:
+def find_stretches(batches: Batches, method: Method) -> Batches:
+    """The stretches of each ``text``. A row without an ``anchor`` is known to be repeated."""
     for batch in slices(batches, "text", _BATCH_BYTES):
         texts = method.units.of(batch["text"])
         if texts.bounds[-1] < method.window:
@@ -116,7 +123,7 @@ def _stretches(batches: Batches, method: Method) -> Batches:
         inside = cuts[:-1] < limits[text]
         text, begin, end = text[inside], cuts[:-1][inside], cuts[1:][inside]
         anchor = (best[begin] & _PLACE).astype(np.int64)
-        yield pa.record_batch(
+        stretches = pa.record_batch(
             {
                 "anchor": names[anchor].view(np.int64),
                 "doc_id": column(batch, "doc_id")[text],
@@ -125,6 +132,38 @@ def _stretches(batches: Batches, method: Method) -> Batches:
                 "lead": (anchor - begin).astype(np.int32),
             }
         )
+        echoes = _echoes(texts, stretches, begin, end + method.window - 1)
+        yield stretches.filter(~echoes)
+        if echoes.any():
+            yield _periodic(stretches, echoes, method.keeps_first)
+
+
+def _echoes(texts: Bytes | Words, stretches: pa.RecordBatch, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Which stretches have the very content of the one before them in their document."""
+    echoes = np.ones(len(stretches), bool)
+    echoes[run_bounds(*(column(stretches, name) for name in ("doc_id", "anchor", "windows")))[:-1]] = False
+    alike = np.flatnonzero(echoes)
+    for first in range(0, len(alike), _COMPARED_AT_ONCE):
+        rows = alike[first : first + _COMPARED_AT_ONCE]
+        earlier = texts.cut(begin[rows - 1], end[rows - 1])
+        echoes[rows] = list(map(operator.eq, texts.cut(begin[rows], end[rows]), earlier))
+    return echoes
+
+
+def _periodic(stretches: pa.RecordBatch, echoes: np.ndarray, keeps_first: bool) -> pa.RecordBatch:
+    """One row for the repeated windows of each run of echoes. The stretch before it meets the corpus for them."""
+    edges = np.flatnonzero(np.diff(echoes, append=False))
+    first, last = edges[0::2] + keeps_first, edges[1::2]
+    start, windows = column(stretches, "start"), column(stretches, "windows")
+    return pa.record_batch(
+        {
+            "anchor": pa.nulls(len(first), pa.int64()),
+            "doc_id": column(stretches, "doc_id")[first],
+            "start": start[first],
+            "windows": start[last] + windows[last] - start[first],
+            "lead": pa.nulls(len(first), pa.int32()),
+        }
+    )
 
 
 def _listed(lists: pa.ListArray) -> tuple[np.ndarray, pa.RecordBatch]:

@@ -11,8 +11,9 @@ from hypothesis import strategies as st
 
 from kerbside.llm.arrays import bounds_of
 from kerbside.llm.hashing import BASE
+from kerbside.llm.passages import find_stretches
 from kerbside.llm.recompression import Recompression, Symbols, remove_repeated_passages
-from kerbside.llm.suffixes import SuffixSorter, remove_repeated_bytes
+from kerbside.llm.suffixes import SuffixArrays, SuffixSorter, remove_repeated_bytes
 from kerbside.llm.texts import Words
 from tests.llm.made_up import by_id, frame, patchwork, words_of
 
@@ -84,6 +85,23 @@ def test_repeated_and_null_ids_and_an_empty_table(spark, operator, definition, s
     assert operator(frame(spark, [])) == {}
 
 
+@pytest.mark.parametrize("operator, definition, size", METHODS)
+def test_periodic_texts_with_any_period_and_surroundings(spark, operator, definition, size):
+    periods = ["".join(f"p{length}x{number} " for number in range(length)) for length in (1, 2, 3, 7, 12, 30)]
+    periods += ["=", "-+", "a ", "\u00e9 a ", "a " * 20 + "b "]
+    texts = [f"{period[:3]}{period * times}{tail}" for period in periods for times, tail in ((150, "!"), (40, " ?"))]
+    texts += ["a " * count for count in (34, 35, 36, 50, 51)] + [f"{'z ' * 80}y {'z ' * 80}", "w " * 36, "v " * 35]
+    for ordered in (texts, texts[::-1]):
+        assert operator(frame(spark, dict(enumerate(ordered)))) == definition(dict(enumerate(ordered)), size)
+
+
+@pytest.mark.parametrize("method", [Recompression(35), SuffixArrays(100)])
+@pytest.mark.parametrize("period", ["a ", "to and fro "])
+def test_a_periodic_text_sends_only_a_few_rows_to_the_shuffle(method, period):
+    batch = pa.record_batch({"doc_id": [1], "text": [period * 100_000]})
+    assert sum(map(len, find_stretches([batch], method))) <= 4
+
+
 def test_a_repeat_one_short_of_the_window_stays(spark):
     words = [f"w{number}" for number in range(80)]
     texts = {1: " ".join(words), 2: " ".join(words[:34]), 3: " ".join(words[45:])}
