@@ -9,11 +9,16 @@ for Near Duplicate Detection". The steps are:
 3. Group those by each word of their prefix and apply the filters. No pair leaves the task: it names
    the lines that have a candidate in the group.
 4. Fetch the text of those lines only, and verify the Jaccard similarity on the words themselves.
+
+A template that a great many lines follow makes a crowd: a group whose pairs are too many to filter.
+But one earlier match settles a line, and nearly any part of such a crowd holds one. So crowds are
+first searched part by part, and only the few lines that stay open then meet the whole group.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,12 +38,15 @@ from kerbside.llm.arrays import (
     slices,
     whole_groups,
 )
-from kerbside.llm.skew import into_tiles
+from kerbside.llm.skew import into_parts, into_tiles
 from kerbside.llm.steps import Batches, lasting, map_batches, scratch, texts_by_id
 from kerbside.llm.texts import SPACE, Bytes, Words, binary_array, is_blank
+from kerbside.operators.joins import join_lookup
 from kerbside.sources.workspace import Workspace
 
 GROUP_ROWS = 2048
+# A group of more parts than this is a crowd. Up to here its tiles cost less than another search does.
+CROWD_PARTS = 8
 COUNTERS = 1 << 21
 
 _BATCH_BYTES = 1 << 20
@@ -48,6 +56,7 @@ _HASH_BITS = 40
 _HIGHEST_COUNT = (1 << 63 - _HASH_BITS) - 1
 _LINE_FEED = 0x0A
 _LINES = "doc_id long, line int, digest binary, size int, low_bits long, high_bits long, prefix array<long>"
+_LINE_KEY = ["doc_id", "line"]
 _SUSPECTS = "party binary, doc_id long, line int"
 _RESULT = "doc_id long, n_lines long, n_removed long, removed_lines array<int>, text string"
 
@@ -106,12 +115,8 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, group_rows: i
         firsts = workspace.store(lines.withColumn("place", place).where("place = 1").drop("digest", "place"))
         counts.destroy()
 
-        suspects = workspace.store(_suspects(firsts, jaccard, group_rows, workspace))
-        wanted = suspects.groupBy("doc_id").agg(F.collect_list(F.struct("line", "party")).alias("wanted"))
-        quoted = map_batches(texts.join(wanted, "doc_id"), _quote, f"{_SUSPECTS}, content binary")
-        quoted = quoted.repartition("party").sortWithinPartitions("party", "doc_id", "line")
-        matched = map_batches(quoted, partial(_verify, jaccard=jaccard), "doc_id long, line int")
-        kept = firsts.select("doc_id", "line").join(matched, ["doc_id", "line"], "anti")
+        matched = _SelfJoin(texts, jaccard, group_rows, workspace).matched(firsts)
+        kept = firsts.select(_LINE_KEY).join(matched, _LINE_KEY, "anti")
         kept = lasting(kept.groupBy("doc_id").agg(F.collect_list("line").alias("kept")))
     return map_batches(texts.join(kept, "doc_id", "left"), _cut_out, _RESULT)
 
@@ -204,26 +209,72 @@ def _describe_lines(batches: Batches, counts: Broadcast, jaccard: Jaccard) -> Ba
         )
 
 
-def _suspects(lines: DataFrame, jaccard: Jaccard, group_rows: int, workspace: Workspace) -> DataFrame:
-    """``party``, ``doc_id`` and ``line``, such that any two similar lines are in a party together."""
-    entries = lines.select("*", F.posexplode("prefix").alias("position", "word")).drop("prefix")
-    common = entries.where(F.col("word") >= min(group_rows, _HIGHEST_COUNT) << _HASH_BITS)
-    sizes = common.groupBy("word").agg(F.count("*").alias("size")).where(F.col("size") > group_rows)
-    tiles = into_tiles(entries, workspace.store(sizes), ["word"], ["doc_id", "line"], group_rows)
-    # One integer as the key lets Spark sort by radix. Should two groups share it, they are only filtered together.
-    tiles = tiles.withColumn("group", F.xxhash64("word", "tile")).drop("word", "tile")
-    tiles = tiles.repartition("group").sortWithinPartitions("group")
-    parties = map_batches(tiles, partial(_filter, jaccard=jaccard), _SUSPECTS)
-    return parties.distinct()
+def _entries(lines: DataFrame) -> DataFrame:
+    """A row for each ``word`` of each line's prefix, with its ``position`` there."""
+    return lines.select("*", F.posexplode("prefix").alias("position", "word")).drop("prefix")
+
+
+@dataclass(frozen=True)
+class _SelfJoin:
+    """Finds the described lines of ``texts`` that are similar to an earlier one."""
+
+    texts: DataFrame
+    jaccard: Jaccard
+    group_rows: int
+    workspace: Workspace
+
+    def matched(self, lines: DataFrame) -> DataFrame:
+        """``doc_id`` and ``line`` of each such line, at least once."""
+        entries = _entries(lines.withColumn("settled", F.lit(False)))
+        sizes = self._busy_words(entries)
+        if found := list(self._thin_crowds(entries, sizes)):
+            settled = reduce(DataFrame.union, found).withColumn("settled", F.lit(True))
+            entries = _entries(lines.join(settled, _LINE_KEY, "left").fillna({"settled": False}))
+            sizes = self._busy_words(entries)
+        tiles = into_tiles(entries, sizes, ["word"], _LINE_KEY, self.group_rows, settled="settled")
+        return reduce(DataFrame.union, found, self._search(tiles, "tile"))
+
+    def _busy_words(self, entries: DataFrame) -> DataFrame:
+        common = entries.where(F.col("word") >= min(self.group_rows, _HIGHEST_COUNT) << _HASH_BITS)
+        sizes = common.groupBy("word").agg(F.count("*").alias("size"), F.count_if("settled").alias("settled"))
+        return self.workspace.store(sizes.where(F.col("size") > self.group_rows))
+
+    def _thin_crowds(self, entries: DataFrame, sizes: DataFrame) -> Iterator[DataFrame]:
+        """The lines that match within a part of a crowd. What stays open is dealt anew while that halves it."""
+        crowds = sizes.where(F.col("size") > CROWD_PARTS * self.group_rows)
+        while not crowds.isEmpty():
+            entries = self.workspace.store(join_lookup(entries, crowds.select("word"), ["word"], "semi"))
+            parts = into_parts(entries, crowds, ["word"], _LINE_KEY, self.group_rows).drop("parts")
+            found = self.workspace.store(self._search(parts, "part").distinct())
+            if found.isEmpty():
+                return
+            yield found
+            entries = entries.join(found, _LINE_KEY, "anti")
+            before = crowds.select("word", F.col("size").alias("before"))
+            crowds = self._busy_words(entries).join(before, "word").where("2 * size <= before")
+
+    def _search(self, entries: DataFrame, within: str) -> DataFrame:
+        """The lines that match an earlier one with the same ``word`` and the same value of ``within``."""
+        # One integer as the key lets Spark sort by radix. Should two groups share it, they are only filtered together.
+        groups = entries.withColumn("group", F.xxhash64("word", within)).drop("word", within)
+        groups = groups.repartition("group").sortWithinPartitions("group")
+        suspects = map_batches(groups, partial(_filter, jaccard=self.jaccard), _SUSPECTS)
+        suspects = self.workspace.store(suspects.distinct())
+        wanted = suspects.groupBy("doc_id").agg(F.collect_list(F.struct("line", "party")).alias("wanted"))
+        quoted = map_batches(self.texts.join(wanted, "doc_id"), _quote, f"{_SUSPECTS}, content binary")
+        quoted = quoted.repartition("party").sortWithinPartitions("party", *_LINE_KEY)
+        return map_batches(quoted, partial(_verify, jaccard=self.jaccard), "doc_id long, line int")
 
 
 def _filter(batches: Batches, jaccard: Jaccard) -> Batches:
+    """Per group a ``party``: the open lines that have an earlier candidate, and those candidates."""
     for batch in whole_groups(batches, ["group"], 1 << 16):
         group = owners(run_bounds(column(batch, "group")))
         batch = batch.take(np.argsort(group << 32 | column(batch, "size")))
         size = column(batch, "size").astype(np.int64)
         rest = size - column(batch, "position")
         low, high = (column(batch, name).view(np.uint64) for name in ("low_bits", "high_bits"))
+        doc_id, line, settled = (column(batch, name) for name in (*_LINE_KEY, "settled"))
         # Length filter: the rows are in order of size, so each has a last possible partner.
         largest = np.minimum(jaccard.largest_partner(size), 2**32 - 1)
         reach = np.searchsorted(group << 32 | size, group << 32 | largest, "right")
@@ -236,7 +287,10 @@ def _filter(batches: Batches, jaccard: Jaccard) -> Batches:
             left, right, sizes = left[viable], right[viable], sizes[viable]
             apart = np.bitwise_count(low[left] ^ low[right]) + np.bitwise_count(high[left] ^ high[right])
             viable = jaccard.reached((sizes - apart) // 2, sizes)
-            suspect[left[viable]] = suspect[right[viable]] = True
+            left, right = left[viable], right[viable]
+            left_first = np.where(doc_id[left] == doc_id[right], line[left] < line[right], doc_id[left] < doc_id[right])
+            needed = ~settled[np.where(left_first, right, left)]
+            suspect[left[needed]] = suspect[right[needed]] = True
         if suspect.any():
             yield _parties(batch.filter(suspect), group[suspect])
 

@@ -10,16 +10,25 @@ from kerbside.operators.joins import join_lookup
 ROWS_PER_PART = 100_000
 
 
-def _parts(limit: int) -> Column:
-    return F.ceil(F.col("size") / limit).cast("int")
+def _parts(size: Column, limit: int) -> Column:
+    return F.ceil(size / limit).cast("int")
 
 
-def _with_part(
+def _draw(identity: Sequence[str], choices: Column) -> Column:
+    return F.pmod(F.xxhash64(*identity), choices).cast("int")
+
+
+def into_parts(
     rows: DataFrame, sizes: DataFrame, keys: Sequence[str], identity: Sequence[str], limit: int
 ) -> DataFrame:
-    busy = sizes.where(F.col("size") > limit).select(*keys, _parts(limit).alias("parts"))
+    """Add each row's ``part`` and the ``parts`` of its group, which have about ``limit`` rows or fewer.
+
+    ``sizes`` is a stored table with the ``size`` of at least every group of over ``limit`` rows. Such
+    a group is dealt by the ``identity`` columns. Any other group is one part.
+    """
+    busy = sizes.where(F.col("size") > limit).select(*keys, _parts(F.col("size"), limit).alias("parts"))
     rows = join_lookup(rows, busy, keys).fillna({"parts": 1})
-    return rows.withColumn("part", F.pmod(F.xxhash64(*identity), F.col("parts")).cast("int"))
+    return rows.withColumn("part", _draw(identity, F.col("parts")))
 
 
 def join_split(
@@ -27,24 +36,39 @@ def join_split(
 ) -> DataFrame:
     """An inner join with a stored table that has one row per ``key``, and the ``size`` of its group.
 
-    A group of over ``limit`` rows is dealt by the ``identity`` columns into ``parts`` of about that
-    size, and only such a group's row is copied. The result tells each row's ``part``.
+    A group of over ``limit`` rows is dealt ``into_parts``, and only such a group's row is copied.
     """
-    copies = groups.withColumn("part", F.explode(F.sequence(F.lit(0), _parts(limit) - 1)))
-    return _with_part(rows, groups, [key], identity, limit).join(copies, [key, "part"])
+    copies = groups.withColumn("part", F.explode(F.sequence(F.lit(0), _parts(F.col("size"), limit) - 1)))
+    return into_parts(rows, groups, [key], identity, limit).join(copies, [key, "part"])
 
 
 def into_tiles(
-    rows: DataFrame, sizes: DataFrame, keys: Sequence[str], identity: Sequence[str], limit: int
+    rows: DataFrame,
+    sizes: DataFrame,
+    keys: Sequence[str],
+    identity: Sequence[str],
+    limit: int,
+    settled: str | None = None,
 ) -> DataFrame:
     """Add a ``tile`` such that any two rows of a group meet in one, and none has far over ``2 * limit`` rows.
 
-    ``sizes`` is a stored table with the ``size`` of at least every group of over ``limit`` rows. Such
-    a group is dealt into parts, and each pair of parts is a tile. Any other group is one tile.
+    A busy group is dealt as by ``into_parts``, and each pair of parts is a tile. ``settled`` names a
+    flag of ``rows``, and its count in ``sizes``, for rows that need not meet each other. Those get parts
+    of their own, so a group whose open rows fit one part has as many tiles as parts, not their square.
     """
-    part, parts = F.col("part"), F.col("parts")
-    step = F.explode(F.sequence(F.lit(1), F.greatest(parts - 1, F.lit(1))))
-    other = (part + F.col("step")) % parts
-    tile = F.least(part, other).cast("long") * parts + F.greatest(part, other)
-    dealt = _with_part(rows, sizes, keys, identity, limit).withColumn("step", step)
+    is_settled, settled_rows = (F.col(settled), F.col(settled)) if settled else (F.lit(False), F.lit(0))
+    busy = sizes.where(F.col("size") > limit).select(
+        *keys,
+        F.greatest(_parts(F.col("size") - settled_rows, limit), F.lit(1)).alias("open_parts"),
+        _parts(settled_rows, limit).alias("settled_parts"),
+    )
+    dealt = join_lookup(rows, busy, keys).fillna({"open_parts": 1, "settled_parts": 0})
+    open_parts, settled_parts, step = F.col("open_parts"), F.col("settled_parts"), F.col("step")
+    apart, parts = is_settled & (settled_parts > 0), open_parts + settled_parts
+    part = F.when(apart, open_parts + _draw(identity, settled_parts)).otherwise(_draw(identity, open_parts))
+    # An open row visits every other part, and a settled one every open part.
+    visits = F.when(apart, open_parts).otherwise(F.greatest(parts - 1, F.lit(1)))
+    dealt = dealt.withColumn("part", part).withColumn("step", F.explode(F.sequence(F.lit(1), visits)))
+    other = F.when(apart, step - 1).otherwise((F.col("part") + step) % parts)
+    tile = F.least("part", other).cast("long") * parts + F.greatest("part", other)
     return dealt.select(*rows.columns, tile.alias("tile"))

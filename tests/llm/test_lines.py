@@ -64,6 +64,31 @@ def test_a_very_long_line_and_a_template_that_most_lines_follow(spark):
     assert cleaned(frame(spark, texts), 0.8, 16) == by_definition(texts, "0.8")
 
 
+def test_a_line_whose_only_match_is_settled_in_a_crowd_still_goes(spark):
+    template = "all rights are reserved by the author of page"
+    texts = {number: f"{template} {number}" for number in range(120)}
+    texts |= {500 + number: f"{template} {number} see also" for number in range(0, 120, 7)}
+    texts |= {700 + number: f"{template} x{number} y{number} z{number}" for number in range(5)}
+    expected = by_definition(texts, "0.8")
+    assert expected[507][1] == 1 and expected[700][1] == 0
+    assert cleaned(frame(spark, texts), 0.8, 4) == expected
+
+
+def test_the_rows_shuffled_for_a_template_grow_with_its_lines_and_not_their_square(spark, monkeypatch):
+    searched, search = [], lines._SelfJoin._search
+
+    def counting(join, entries, within):
+        searched.append(entries.count())
+        return search(join, entries, within)
+
+    monkeypatch.setattr(lines._SelfJoin, "_search", counting)
+    texts = {number: f"all rights are reserved by the author of page {number}" for number in range(3000)}
+    removed = by_id(lines.remove_repeated_lines(frame(spark, texts), 0.8, 32), "n_removed")
+    assert removed == {number: int(number > 0) for number in texts}
+    # Pairing all 94 parts of the two shared prefix words would take 186 rows a line.
+    assert sum(searched) < 6 * len(texts)
+
+
 def test_repeated_and_null_ids_and_an_empty_table(spark):
     rows = [(None, "a b"), (1, "a b"), (1, "a b"), (2, None)]
     assert cleaned(frame(spark, rows)) == {1: (1, 0, [], "a b"), 2: (0, 0, [], "")}

@@ -35,6 +35,18 @@ def test_any_two_rows_of_a_group_meet_in_a_bounded_tile(skewed):
     assert len(met) == 100 * 99 // 2 + 50 * 6 and max(map(len, tiles.values())) <= 35
 
 
+@pytest.mark.parametrize("open_rows, most_copies", [(0, 100), (4, 140), (25, 560)])
+def test_settled_rows_meet_the_open_ones_in_few_tiles(skewed, open_rows, most_copies):
+    rows = skewed[0].withColumn("done", F.col("id") >= open_rows)
+    sizes = rows.groupBy("key").agg(F.count("*").alias("size"), F.count_if("done").alias("done"))
+    tiles = defaultdict(list)
+    for row in into_tiles(rows, sizes, ["key"], ["id"], limit=10, settled="done").where("key = -1").collect():
+        tiles[row.tile].append(row.id)
+    met = {pair for members in tiles.values() for pair in combinations(sorted(members), 2)}
+    assert {pair for pair in combinations(range(100), 2) if pair[0] < open_rows} <= met
+    assert 100 <= sum(map(len, tiles.values())) <= most_copies
+
+
 def test_language_id_mixing_and_packing_shuffle_no_text(spark, corpus_data):
     docs = plans.documents(spark, corpus_data)
     model = language.LanguageModel.untrained(("aa", "bb"), np.random.default_rng(0))
