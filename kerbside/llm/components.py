@@ -3,36 +3,50 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.skew import join_split
+from kerbside.llm.skew import ROWS_PER_PART, join_split
 from kerbside.sources.workspace import Workspace
 
 
-def connected_components(links: DataFrame, workspace: Workspace) -> DataFrame:
+def connected_components(links: DataFrame, workspace: Workspace, part_rows: int = ROWS_PER_PART) -> DataFrame:
     """``node`` and ``component``, the smallest node it can reach, for every node of the links ``(a, b)``.
 
     In each pass every node moves to the one with the lowest hash among itself and its neighbours,
     and the links move along. The hash changes with the pass, so even a long chain shrinks by a
-    constant share each time. Passes are stored in ``workspace``, from which the result reads.
+    constant share each time. Contraction makes hubs, so every join deals the rows of one node into parts
+    of about ``part_rows``. Passes are stored in ``workspace``, from which the result reads.
     """
     moves = []
     while not links.isEmpty():
-        both_ways = links.select("a", "b").union(links.select("b", "a"))
-        a_first = F.xxhash64("a", F.lit(len(moves))) < F.xxhash64("b", F.lit(len(moves)))
-        choices = both_ways.select("a", F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("choice"))
-        target = F.min_by("choice", F.xxhash64("choice", F.lit(len(moves))))
-        move = workspace.store(choices.groupBy(F.col("a").alias("node")).agg(target.alias("target")))
-        moves.append(move)
-        moved = links.join(move.toDF("a", "x"), "a").join(move.toDF("b", "y"), "b").where("x != y")
-        ends = F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")
-        links = workspace.store(moved.select(*ends).distinct())
+        moves.append(workspace.store(_choose_targets(links, seed=len(moves))))
+        links = workspace.store(_contract(links, moves[-1], part_rows))
     if not moves:
         return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
     # Follow the moves back. A target that made no further move is the root of its component.
-    roots = moves[-1].toDF("node", "root")
+    roots = moves[-1].select("node", F.col("target").alias("root"))
     for move in reversed(moves[:-1]):
-        later = roots.withColumnRenamed("node", "target")
-        roots = move.join(later, "target", "left").select("node", F.coalesce("root", "target").alias("root"))
+        targets = move.groupBy("target").agg(F.count("*").alias("size"))
+        targets = workspace.store(targets.join(roots.toDF("target", "root"), "target", "left"))
+        roots = join_split(move.drop("size"), targets, "target", ["node"], part_rows)
+        roots = roots.select("node", F.coalesce("root", "target").alias("root"))
     roots = workspace.store(roots)
     smallest = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return join_split(roots, workspace.store(smallest), "root", ["node"]).select("node", "component")
+    return join_split(roots, workspace.store(smallest), "root", ["node"], part_rows).select("node", "component")
+
+
+def _choose_targets(links: DataFrame, seed: int) -> DataFrame:
+    """Each ``node``, the ``target`` that it moves to, and its number of links as ``size``."""
+    both_ways = links.select("a", "b").union(links.select("b", "a"))
+    a_first = F.xxhash64("a", F.lit(seed)) < F.xxhash64("b", F.lit(seed))
+    choices = both_ways.select(F.col("a").alias("node"), F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("to"))
+    target = F.min_by("to", F.xxhash64("to", F.lit(seed)))
+    return choices.groupBy("node").agg(target.alias("target"), F.count("*").alias("size"))
+
+
+def _contract(links: DataFrame, move: DataFrame, part_rows: int) -> DataFrame:
+    """The distinct links between different targets."""
+    ends = links.select(F.col("a").alias("node"), "b")
+    ends = join_split(ends, move, "node", ["b"], part_rows).select(F.col("target").alias("x"), F.col("b").alias("node"))
+    # Many links to a hub may now be equal, and those would all be dealt to one part.
+    ends = join_split(ends.distinct(), move, "node", ["x"], part_rows).where("x != target")
+    return ends.select(F.least("x", "target").alias("a"), F.greatest("x", "target").alias("b")).distinct()

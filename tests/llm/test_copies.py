@@ -138,6 +138,12 @@ def test_keys_grow_with_the_corpus():
     assert [simhash.Ring(4).cheapest_key(count) for count in (10**5, 10**9, 10**11)] == [2, 3, 4]
 
 
+def test_components_are_whole_when_hubs_are_split(spark, workspace):
+    links = [(hub, hub + n) for hub in (0, 100, 200) for n in range(1, 60)] + [(59, 159), (-1, -2)]
+    found = connected_components(spark.createDataFrame(links, "a long, b long"), workspace, part_rows=5)
+    assert sorted(found.collect()) == sorted(smallest_reachable({n for link in links for n in link}, links).items())
+
+
 def test_components_of_a_long_chain_a_star_and_pairs(spark, workspace):
     links = [(n, n + 1) for n in range(150)] + [(900, n) for n in range(500, 600)]
     links += [(n, -n) for n in range(1000, 1020)]
