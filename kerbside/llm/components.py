@@ -12,22 +12,29 @@ def connected_components(links: DataFrame, workspace: Workspace, part_rows: int
 
     In each pass every node moves to the one with the lowest hash among itself and its neighbours,
     and the links move along. The hash changes with the pass, so even a long chain shrinks by a
-    constant share each time. Contraction makes hubs, so every join deals the rows of one node into parts
-    of about ``part_rows``. Passes are stored in ``workspace``, from which the result reads.
+    constant share each time. Contraction makes hubs: a pass in which a node has over ``part_rows`` links
+    deals them into parts for its joins. Passes are stored in ``workspace``, from which the result reads.
     """
     moves = []
     while not links.isEmpty():
-        moves.append(workspace.store(_choose_targets(links, seed=len(moves))))
-        links = workspace.store(_contract(links, moves[-1], part_rows))
+        move = workspace.store(_choose_targets(links, seed=len(moves)))
+        has_hub = not move.where(F.col("size") > part_rows).isEmpty()
+        moves.append((move.drop("size"), has_hub))
+        ends = _move_split(links, move, part_rows) if has_hub else _move(links, move.drop("size"))
+        ends = ends.where("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+        links = workspace.store(ends.distinct())
     if not moves:
         return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
     # Follow the moves back. A target that made no further move is the root of its component.
-    roots = moves[-1].select("node", F.col("target").alias("root"))
-    for move in reversed(moves[:-1]):
-        targets = move.groupBy("target").agg(F.count("*").alias("size"))
-        targets = workspace.store(targets.join(roots.toDF("target", "root"), "target", "left"))
-        roots = join_split(move.drop("size"), targets, "target", ["node"], part_rows)
+    roots = moves[-1][0].toDF("node", "root")
+    for move, has_hub in reversed(moves[:-1]):
+        later = roots.toDF("target", "root")
+        if has_hub:
+            targets = move.groupBy("target").agg(F.count("*").alias("size")).join(later, "target", "left")
+            roots = join_split(move, workspace.store(targets), "target", ["node"], part_rows)
+        else:
+            roots = move.join(later, "target", "left")
         roots = roots.select("node", F.coalesce("root", "target").alias("root"))
     roots = workspace.store(roots)
     smallest = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
@@ -43,10 +50,14 @@ def _choose_targets(links: DataFrame, seed: int) -> DataFrame:
     return choices.groupBy("node").agg(target.alias("target"), F.count("*").alias("size"))
 
 
-def _contract(links: DataFrame, move: DataFrame, part_rows: int) -> DataFrame:
-    """The distinct links between different targets."""
+def _move(links: DataFrame, move: DataFrame) -> DataFrame:
+    """The targets ``x`` and ``y`` of the two ends of each link."""
+    return links.join(move.toDF("a", "x"), "a").join(move.toDF("b", "y"), "b").select("x", "y")
+
+
+def _move_split(links: DataFrame, move: DataFrame, part_rows: int) -> DataFrame:
+    """As ``_move``, with the links of a hub spread over several tasks."""
     ends = links.select(F.col("a").alias("node"), "b")
     ends = join_split(ends, move, "node", ["b"], part_rows).select(F.col("target").alias("x"), F.col("b").alias("node"))
     # Many links to a hub may now be equal, and those would all be dealt to one part.
-    ends = join_split(ends.distinct(), move, "node", ["x"], part_rows).where("x != target")
-    return ends.select(F.least("x", "target").alias("a"), F.greatest("x", "target").alias("b")).distinct()
+    return join_split(ends.distinct(), move, "node", ["x"], part_rows).select("x", F.col("target").alias("y"))
