@@ -6,18 +6,25 @@ import numpy as np
 
 BASE = 0xD6E8FEB86659FD93
 
+_BLOCK = 1 << 19
+
 
-@lru_cache(maxsize=2)
 def _powers(base: int, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The first powers of an odd base and of its inverse, modulo 2 ** 64."""
     return tuple(np.cumprod(np.full(count, factor, np.uint64)) for factor in (base, pow(base, -1, 2**64)))
 
 
+@lru_cache(maxsize=2)
+def _block_powers(base: int) -> tuple[np.ndarray, np.ndarray]:
+    """Only this many powers are remembered, so that a long text leaves nothing large behind in a worker."""
+    return _powers(base, _BLOCK + 1)
+
+
 class PrefixHashes:
     """Equal ranges have equal hashes wherever they lie. Unequal ones may too, so callers verify."""
 
     def __init__(self, values: np.ndarray, base: int = BASE):
-        powers, self._inverses = _powers(base, 1 << max(len(values).bit_length(), 19))
+        powers, self._inverses = _block_powers(base) if len(values) <= _BLOCK else _powers(base, len(values) + 1)
         self._sums = np.zeros(len(values) + 1, np.uint64)
         np.cumsum(values * powers[: len(values)], out=self._sums[1:])
 
@@ -28,3 +35,17 @@ class PrefixHashes:
         """The hash of every range of ``length`` values."""
         differences = self._sums[length:] - self._sums[:-length]
         return differences * self._inverses[: len(differences)]
+
+
+def hash_ranges(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """What ``PrefixHashes`` gives for adjoining ranges, with memory for the bounds and one block of values."""
+    powers, inverse_powers = _block_powers(BASE)
+    sums, inverses = np.empty((2, len(bounds)), np.uint64)
+    running = np.zeros(1, np.uint64)
+    for offset in range(0, len(values) + 1, _BLOCK):
+        block, scale = values[offset : offset + _BLOCK], pow(BASE, offset, 2**64)
+        running = np.cumsum(np.concatenate([running[-1:], block * powers[: len(block)] * np.uint64(scale)]))
+        inside = slice(*np.searchsorted(bounds, [offset, offset + _BLOCK]))
+        sums[inside] = running[bounds[inside] - offset]
+        inverses[inside] = inverse_powers[bounds[inside] - offset] * np.uint64(pow(scale, -1, 2**64))
+    return np.diff(sums) * inverses[:-1]
