@@ -1,13 +1,26 @@
-"""Ready-made queries of ``(spark, data_dir)`` on the tables ``documents`` and ``embeddings``.
+"""Ready-made queries of ``(spark, data_dir)`` on the tables ``documents``, ``labels`` and ``embeddings``.
 
 Each applies one operator with its usual parameters to a whole table. Where the operator returns
 texts or token ids, the query reports their digest, which is enough to compare two runs.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm import exact, language, lines, mixing, packing, recompression, search, simhash, suffixes
+from kerbside.llm import (
+    audit,
+    exact,
+    infilling,
+    language,
+    lines,
+    mixing,
+    packing,
+    quality,
+    recompression,
+    search,
+    simhash,
+    suffixes,
+)
 from kerbside.llm.steps import texts_by_id
 from kerbside.plans import inputs
 
@@ -18,10 +31,18 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(inputs.path(data_dir, "documents"))
 
 
+def labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(inputs.path(data_dir, "labels"))
+
+
+def _fold(count: int) -> Column:
+    """Which of ``count`` parts a document is in, for holding one of them out of training."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % count
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by a model that has not seen the quarter marked ``held_out``."""
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    docs = documents(spark, data_dir).select("doc_id", "text", "lang", held_out.alias("held_out"))
+    docs = documents(spark, data_dir).select("doc_id", "text", "lang", (_fold(4) == 2).alias("held_out"))
     model = language.train_language_model(docs.where(~F.col("held_out")))
     judged = language.identify_languages(docs.drop("lang"), model)
     return judged.select("doc_id", "held_out", "lang_pred", "score")
@@ -80,3 +101,31 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir)
     digests = texts_by_id(docs).select("doc_id", F.sha2(exact.normalise(F.col("text")), 256).alias("text_sha256"))
     return exact.find_copies(docs).join(digests, "doc_id")
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut and arranged for infilling, and the text that comes back from that."""
+    examples = infilling.fill_in_middle(documents(spark, data_dir), percent=90, spm_percent=20, seed=1)
+    return examples.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        F.col("prefix_units").alias("prefix_chars"),
+        F.col("middle_units").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, by a model that has not seen the labels of the fifth marked ``held_out``."""
+    docs, held_out = documents(spark, data_dir).select("doc_id", "text"), _fold(5) == 0
+    known = labels(spark, data_dir).where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scored = quality.score_quality(docs, quality.train_quality_model(docs, known))
+    predicted = (F.col("score") >= 0.3).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five common filters removes from each source, at every step of each of their 120 orders."""
+    return audit.audit_documents(documents(spark, data_dir), labels(spark, data_dir))

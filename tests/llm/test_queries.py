@@ -32,12 +32,14 @@ def texts(spark, small_data) -> dict:
         (plans.nearest_embeddings, crosscheck.NEAREST_EMBEDDINGS),
         (plans.repeated_passages, crosscheck.REPEATED_PASSAGES),
         (plans.exact_copy_groups, crosscheck.EXACT_COPY_GROUPS),
+        (plans.infilling_examples, crosscheck.INFILLING_EXAMPLES),
+        (plans.filter_interactions, crosscheck.FILTER_INTERACTIONS),
     ],
-    ids=["search", "passages", "copies"],
+    ids=["search", "passages", "copies", "infilling", "audit"],
 )
 def test_query_matches_its_sql(spark, corpus_data, query, sql):
     database = duckdb.connect()
-    for table in ("documents", "embeddings"):
+    for table in ("documents", "embeddings", "labels"):
         database.read_parquet(f"{corpus_data}/{table}.parquet").create_view(table)
     assert_matches_sql(query(spark, corpus_data), database, sql)
 
@@ -50,6 +52,25 @@ def test_held_out_documents_are_identified(spark, corpus_data):
     assert sum(found[doc_id][1] == labels[doc_id] for doc_id in held_out) >= 0.98 * len(held_out)
 
 
+def test_held_out_documents_get_their_quality(spark, corpus_data):
+    labels = by_id(plans.labels(spark, corpus_data), "quality")
+    found = by_id(plans.quality_scores(spark, corpus_data), "held_out", "score", "predicted")
+    assert len(found) == plans.documents(spark, corpus_data).count()
+    for doc_id, (held_out, score, predicted) in found.items():
+        assert held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0) and predicted == (score >= 0.3)
+    for label in (0, 1):
+        hits = [found[doc_id][2] == label for doc_id in labels if labels[doc_id] == label and found[doc_id][0]]
+        assert sum(hits) >= 0.9 * len(hits) > 0
+
+
+def test_held_out_labels_have_no_part_in_the_scores(spark, small_data, tmp_path):
+    flipped = "if(crc32(binary(string(doc_id))) % 5 = 0, 1 - quality, quality) AS quality"
+    plans.labels(spark, small_data).selectExpr("doc_id", flipped).write.parquet(str(tmp_path / "labels.parquet"))
+    plans.documents(spark, small_data).select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    changed, original = (by_id(plans.quality_scores(spark, folder), "score") for folder in (str(tmp_path), small_data))
+    assert changed == original
+
+
 def test_piece_checksums_are_those_of_the_token_ids(spark, small_data, texts):
     for row in plans.packed_pieces(spark, small_data).collect():
         ids = [*ids_of(texts[row.doc_id]), 1][row.start : row.start + row.length]
