@@ -12,11 +12,12 @@ from kerbside.analytics.reports import DATASETS
 from kerbside.operators.conform import OnMisfit, to_facts
 from kerbside.operators.enrichment import process_layouts, process_rides, process_trips
 from kerbside.session import shuffles_sized_for
-from kerbside.sources import catalog, files, warehouse
-from kerbside.sources.datasets import store_datasets
+from kerbside.sources import catalog, files, releases, warehouse
+from kerbside.sources.datasets import read_datasets, stage_datasets
 from kerbside.sources.jdbc import Connection, ExternalTable
-from kerbside.sources.lake import write_lake
+from kerbside.sources.lake import open_lake
 from kerbside.sources.raw import read_raw
+from kerbside.sources.releases import Release
 
 log = logging.getLogger(__name__)
 
@@ -35,33 +36,43 @@ class EtlCounts(NamedTuple):
     table_records: int
 
 
-def _load(process: Callable[..., DataFrame], processed: str, *sources: DataFrame) -> LakeLoad:
-    raw_records = 0
+def _stage(process: Callable[..., DataFrame], processed: str, release: Release, *folders: str) -> LakeLoad:
+    spark, raw_records = release.spark, 0
+    sources = [read_raw(spark, folder) for folder in folders]
     for raw in sources:
         # Counting Parquet rows reads no columns, so the data itself is scanned only for the write.
         records = raw.count()
         log.info("Read %d raw records with schema %s", records, raw.schema.simpleString())
         raw_records += records
-    with shuffles_sized_for(sources[0].sparkSession, raw_records):
-        trips = write_lake(process(*sources), processed)
-    clean_records = trips.count()
-    log.info("Wrote %d clean records to %s", clean_records, processed)
-    return LakeLoad(trips, raw_records, clean_records)
+    trips = process(*sources)
+    with shuffles_sized_for(spark, raw_records):
+        draft = open_lake(spark, processed, trips.schema).stage(trips, release)
+    log.info("Wrote %d clean records for %s", draft.records, processed)
+    return LakeLoad(draft.rows, raw_records, draft.records)
 
 
-def load_trip_lake(spark: SparkSession, raw: str, processed: str, archive: str | None = None) -> LakeLoad:
-    """Replace the processed zone of metered trips with what the raw folder holds now.
+def stage_trip_lake(raw: str, processed: str, release: Release, archive: str | None = None) -> LakeLoad:
+    """Write the metered trips that are to replace a processed zone once ``release`` is published.
 
     ``archive`` is a folder of files in the older layout, to be loaded along with the current ones.
     """
     if archive:
-        return _load(process_layouts, processed, read_raw(spark, raw), read_raw(spark, archive))
-    return _load(process_trips, processed, read_raw(spark, raw))
+        return _stage(process_layouts, processed, release, raw, archive)
+    return _stage(process_trips, processed, release, raw)
+
+
+def load_trip_lake(spark: SparkSession, raw: str, processed: str, archive: str | None = None) -> LakeLoad:
+    """Replace the processed zone of metered trips with what the raw folder, and any ``archive``, hold now."""
+    with Release(spark) as release:
+        load = stage_trip_lake(raw, processed, release, archive)
+    return load._replace(trips=open_lake(spark, processed).read())
 
 
 def load_ride_lake(spark: SparkSession, raw: str, processed: str) -> LakeLoad:
     """Replace the processed zone of ride-hail trips with what the raw folder holds now."""
-    return _load(process_rides, processed, read_raw(spark, raw))
+    with Release(spark) as release:
+        load = _stage(process_rides, processed, release, raw)
+    return load._replace(trips=open_lake(spark, processed).read())
 
 
 @contextmanager
@@ -81,10 +92,12 @@ class EtlJob:
     """Load ``source``/raw into ``target``/processed and into ``database``.``table``.
 
     The table is in Spark's catalog, unless ``connection`` names an external database, and is created
-    if absent. With ``curated``, the six reports are stored in that folder as well. Raw trips are
-    cleaned once for all targets. Each is replaced as a whole, so the way to recover from a stop at
-    any point is to run the job again; that also takes in files that landed meanwhile. ``archive``
-    names a folder of files in the older layout to load as well.
+    if absent. With ``curated``, the six reports are stored in that folder as well. ``archive`` names a
+    folder of files in the older layout to load too. Raw trips are cleaned once for all targets.
+
+    A run is one ``Release``: until all its targets are written and counted, readers get those of the run
+    before. To recover from a stop, run the job again, which also takes in files that landed meanwhile. An
+    external table is switched by a transaction of its own, immediately before the others.
     """
 
     job_name: str
@@ -106,25 +119,64 @@ class EtlJob:
         return files.join(self.target, "processed")
 
     def run(self, spark: SparkSession) -> EtlCounts:
-        with _described(spark, f"{self.job_name}: lake"):
-            lake = load_trip_lake(spark, self.raw, self.processed, self.archive)
-        with _described(spark, f"{self.job_name}: table"):
-            table_records = self.load_table(lake.trips)
-        if table_records != lake.clean_records:
-            raise RuntimeError(f"the table has {table_records} of {lake.clean_records} clean trips")
-        if self.curated:
+        with Release(spark) as release:
+            with _described(spark, f"{self.job_name}: lake"):
+                lake = self.write_lake(release)
+            with _described(spark, f"{self.job_name}: table"):
+                table_records = releases.expect_rows(self.write_table(lake.trips, release), lake.clean_records)
             with _described(spark, f"{self.job_name}: reports"):
-                store_datasets(to_facts(lake.trips), DATASETS, self.curated)
+                self.write_reports(lake.trips, release)
+        if self.connection:
+            self._tend_external(spark)
         log.info("%s loaded %d records into %s", self.job_name, table_records, self.table)
         return EtlCounts(lake.raw_records, lake.clean_records, table_records)
 
-    def load_table(self, trips: DataFrame) -> int:
-        """Reload the table from the lake's files, so that cleaning is not paid for twice."""
+    def roll_back(self, spark: SparkSession) -> None:
+        """Put the lake, the table and the reports back to the release before. No raw file is read.
+
+        A database keeps no earlier version, so an external table is reloaded from the restored lake.
+        """
+        if not self.connection:
+            self._catalog_table(spark)
+        releases.roll_back(open_lake(spark, self.processed).dataset)
+        if self.connection:
+            self._external.reload(to_facts(open_lake(spark, self.processed).read()))
+            self._tend_external(spark)
+
+    def read(self, spark: SparkSession) -> dict[str, DataFrame]:
+        """The ``lake``, the ``table`` and any reports of the release in force, in any session and after any stop."""
         if self.connection:
-            external = ExternalTable(self.connection, self.database, self.table)
-            external.set_up(trips.sparkSession)
-            return external.reload(to_facts(trips, self.on_misfit))
-        spark, table = trips.sparkSession, f"{self.database}.{self.table}"
+            table = self.connection.query(spark, f"SELECT * FROM {self._external.name}")
+        else:
+            table = warehouse.read_table(spark, self._catalog_table(spark))
+        reports = read_datasets(spark, DATASETS, self.curated) if self.curated else {}
+        return {"lake": open_lake(spark, self.processed).read(), "table": table, **reports}
+
+    def write_lake(self, release: Release) -> LakeLoad:
+        return stage_trip_lake(self.raw, self.processed, release, self.archive)
+
+    def write_table(self, trips: DataFrame, release: Release) -> int:
+        """Fill the table from the lake's new files, so that cleaning is not paid for twice."""
+        if self.connection:
+            self._external.set_up(release.spark)
+            return release.enter_context(self._external.reloading(to_facts(trips, self.on_misfit)))
+        table = self._catalog_table(release.spark)
+        return warehouse.stage_table(trips, table, release, placed=True, on_misfit=self.on_misfit).records
+
+    def write_reports(self, trips: DataFrame, release: Release) -> None:
+        if self.curated:
+            stage_datasets(to_facts(trips), DATASETS, self.curated, release)
+
+    @property
+    def _external(self) -> ExternalTable:
+        return ExternalTable(self.connection, self.database, self.table)
+
+    def _tend_external(self, spark: SparkSession) -> None:
+        self._external.declare_order(spark)
+        self._external.refresh_statistics(spark)
+
+    def _catalog_table(self, spark: SparkSession) -> str:
+        table = f"{self.database}.{self.table}"
         catalog.ensure_namespace(spark, self.database, use=False)
         warehouse.ensure_trip_table(spark, table)
-        return warehouse.reload_table(trips, table, placed=True, on_misfit=self.on_misfit).count()
+        return table

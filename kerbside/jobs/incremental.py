@@ -7,7 +7,7 @@ trips of any age, and add nothing when they are given the same records again.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,11 +15,16 @@ from kerbside.functions.clock import midnight, month_start
 from kerbside.functions.money import money, money_sum
 from kerbside.operators.cleaning import is_valid_trip, without_envelope
 from kerbside.operators.enrichment import enrich_trips, process_trips
-from kerbside.operators.joins import join_null_safe, possible_matches
-from kerbside.schemas import DROPOFF, MONEY, PICKUP, PROCESSED_TRIPS, TRIP_COLUMNS
+from kerbside.operators.joins import join_null_safe, sieve_for
+from kerbside.operators.summaries import union_all
+from kerbside.operators.widening import differences, widened
+from kerbside.schemas import DROPOFF, FACT_ORDER, MONEY, PICKUP, PROCESSED_TRIPS, TRIP_COLUMNS
 from kerbside.sources import files
-from kerbside.sources.lake import in_hours_of, month_folder, open_lake
+from kerbside.sources.lake import MONTH_PARTITIONS, in_hours_of, month_folder, open_lake
+from kerbside.sources.listing import read_listed
 from kerbside.sources.partitioned import PartitionedTable
+from kerbside.sources.releases import Release
+from kerbside.sources.versions import Dataset
 from kerbside.sources.workspace import set_aside
 
 
@@ -35,117 +40,113 @@ def landing_batches(deliveries: DataFrame, count: int) -> list[DataFrame]:
     return [deliveries.where(days_in.between(n, n + length - 1)) for n in range(0, span, length)]
 
 
-def _possibly_held(lake: PartitionedTable, trips: DataFrame, identity: Sequence[str]) -> DataFrame:
+def _lake_for(trips: DataFrame, path: str) -> PartitionedTable:
+    """The processed zone in the types of its last full load, which must be able to hold ``trips``."""
+    stored = Dataset(trips.sparkSession, path).schema() or trips.schema
+    if misfits := [str(each) for each in differences(stored, trips.schema) if each.known and each.common != each.known]:
+        raise ValueError(f"{', '.join(misfits)}, so {path} needs a full load")
+    return open_lake(trips.sparkSession, path, widened(stored, trips.schema))
+
+
+def _possibly_held(lake: PartitionedTable, hours: Column, trips: DataFrame) -> DataFrame:
     """The stored trips that may equal one of ``trips``.
 
-    A few late trips can touch every day of the lake. So only their hours are looked at, and there only
+    A few late trips can touch every day of the lake. So only their ``hours`` are looked at, and there only
     the two times. Whole rows are read from just the files in which those match.
     """
-    stored, times = lake.read_with_file().where(in_hours_of(trips)), (PICKUP, DROPOFF)
-    hits = possible_matches(stored.select("file", *times), trips, times, PICKUP).select("file").distinct()
-    stored = stored.where(F.col("file").isin([row.file for row in hits.collect()]))
-    return possible_matches(stored, trips, identity, PICKUP).select(*identity)
+    sieve = sieve_for(trips, (PICKUP, DROPOFF), PICKUP)
+    hits = sieve(lake.read_with_file().where(hours)).select("file").distinct()
+    return sieve(read_listed(hits, lake.schema))
 
 
 def _append_unseen(lake: PartitionedTable, trips: DataFrame, identity: Sequence[str]) -> None:
     """Append the distinct ``trips`` that no stored trip equals in ``identity``."""
     with set_aside(trips.to(lake.schema)) as trips:
-        if trips.isEmpty():
+        if (hours := in_hours_of(trips)) is None:
             return
         if lake.exists():
-            trips = join_null_safe(trips, _possibly_held(lake, trips, identity), identity, "anti")
+            trips = join_null_safe(trips, _possibly_held(lake, hours, trips).select(*identity), identity, "anti")
         lake.append(trips)
 
 
 def append_new_trips(records: DataFrame, lake_path: str) -> None:
     """Add the clean trips among ``records`` that the processed zone does not hold yet."""
     trips = process_trips(records)
-    lake = open_lake(records.sparkSession, lake_path, trips.schema)
-    _append_unseen(lake, trips, without_envelope(records).columns)
+    _append_unseen(_lake_for(trips, lake_path), trips, without_envelope(records).columns)
 
 
 def backfill_month(records: DataFrame, lake_path: str, year: int, month: int) -> None:
     """Rebuild one month of the processed zone from all raw ``records``; leave the others alone."""
     start = midnight(F.lit(date(year, month, 1)))
     end = F.timestamp_add("MONTH", F.lit(1), start)
-    records = records.where((F.col(PICKUP) >= start) & (F.col(PICKUP) < end))
-    trips = process_trips(records)
-    lake = open_lake(records.sparkSession, lake_path, trips.schema)
-    if records.where(is_valid_trip()).isEmpty():
-        lake.clear_partition(month_folder(year, month))
-    else:
-        lake.overwrite_partitions(trips)
+    trips = process_trips(records.where((F.col(PICKUP) >= start) & (F.col(PICKUP) < end)))
+    lake = _lake_for(trips, lake_path)
+    lake.rewrite([month_folder(year, month)], lambda _: trips.to(lake.schema))
 
 
 class DailyRevenueTable:
     """Revenue per pickup date, stored under ``path`` and kept current as records land.
 
-    Next to the summary lie the trips that it counts, each with the date on which it entered, and the
-    sums of each of their files by date. A delivery adds files of unseen trips, and only files without
-    sums are read for the summary. Applying a delivery twice, or again after a stop, does no harm.
+    Next to the summary lie the trips that it counts, each with the date on which it entered, in a folder
+    for each batch. A delivery adds its unseen trips to the first batch that no day has counted yet. Only
+    that batch is summed, and its sums are added to its days in one step. So applying a delivery twice, or
+    again after a stop, does no harm.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        entered = StructType(PROCESSED_TRIPS.fields[:]).add("entered_on", "date")
-        self._trips = open_lake(spark, files.join(path, "trips"), entered)
-        sums = StructType.fromDDL(
-            "file string, days array<struct<pickup_date: date, trips: bigint, priced: bigint,"
-            " revenue: decimal(20,2), tips: decimal(20,2), entered_on: date>>, year int"
-        )
-        self._sums = PartitionedTable(spark, files.join(path, "sums"), sums, ["year"])
+        entered = StructType(PROCESSED_TRIPS.fields[:]).add("entered_on", "date").add("batch", "integer")
+        partitions = [*MONTH_PARTITIONS, "batch"]
+        self._trips = PartitionedTable(spark, files.join(path, "trips"), entered, partitions, FACT_ORDER)
         columns = StructType.fromDDL(
-            "pickup_date date, total_trips bigint, total_revenue decimal(20,2), avg_fare_per_trip"
-            " decimal(10,2), total_tips decimal(20,2), last_changed_on date, month date"
+            "pickup_date date, total_trips bigint, total_revenue decimal(20,2), avg_fare_per_trip decimal(10,2),"
+            " total_tips decimal(20,2), last_changed_on date, priced_trips bigint, batch int, month date"
         )
         self._days = PartitionedTable(spark, files.join(path, "days"), columns, ["month"])
 
     def start_from(self, records: DataFrame) -> None:
         """Replace everything with the clean trips among ``records``, which have no entry date."""
-        self._trips.overwrite(process_trips(records).withColumn("entered_on", F.lit(None).cast("date")))
-        self._sums.overwrite(self._sum_files(self._trips.read_with_file()))
-        self._days.overwrite(self._summarize())
+        trips = process_trips(records).withColumns({"entered_on": F.lit(None).cast("date"), "batch": F.lit(0)})
+        with Release(records.sparkSession) as release:
+            self._days.stage(_add_up(_as_days(self._trips.stage(trips, release).rows)), release)
 
     def apply(self, deliveries: DataFrame) -> None:
         """Take in deliveries of one or many landing dates, and update the days that gain trips."""
+        batch = (self._days.read().agg(F.max("batch")).first()[0] or 0) + 1
         first_landings = (
             deliveries.where(is_valid_trip())
             .groupBy(*TRIP_COLUMNS)
-            .agg(F.to_date(F.min("landed_at")).alias("entered_on"))
+            .agg(F.to_date(F.min("landed_at")).alias("entered_on"), F.lit(batch).alias("batch"))
         )
         _append_unseen(self._trips, enrich_trips(first_landings), TRIP_COLUMNS)
-        summed = {row.file for row in self._sums.read().select("file").collect()}
-        if unsummed := self._trips.list_files() - summed:
-            self._sums.append(self._sum_files(self._trips.read_with_file().where(F.col("file").isin(*unsummed))))
-        self._days.upsert(self._summarize().subtract(self._days.read()), ["pickup_date"])
+        gained = _as_days(self._trips.read().where(F.col("batch") == batch))
+        self._days.rewrite(self._days.folders_of(gained), lambda days: _add_up(union_all([days, gained])))
 
     def read(self) -> DataFrame:
         """The summary. ``last_changed_on`` is null for days that never gained a trip."""
-        return self._days.read().drop("month")
-
-    @staticmethod
-    def _sum_files(trips: DataFrame) -> DataFrame:
-        """One row per file, so that a stopped write leaves a file's sums whole or absent."""
-        days = trips.groupBy("file", "pickup_date", F.col("pickup_year").alias("year")).agg(
-            F.count("*").alias("trips"),
-            F.count(money("total_amount")).alias("priced"),
-            money_sum(money("total_amount")).alias("revenue"),
-            money_sum(money("tip_amount")).alias("tips"),
-            F.max("entered_on").alias("entered_on"),
-        )
-        day = F.struct("pickup_date", "trips", "priced", "revenue", "tips", "entered_on")
-        return days.groupBy("file", "year").agg(F.collect_list(day).alias("days"))
-
-    def _summarize(self) -> DataFrame:
-        return (
-            self._sums.read()
-            .select(F.inline("days"))
-            .groupBy("pickup_date")
-            .agg(
-                F.sum("trips").alias("total_trips"),
-                money_sum("revenue").alias("total_revenue"),
-                F.try_divide(F.sum("revenue"), F.sum("priced")).cast(MONEY).alias("avg_fare_per_trip"),
-                money_sum("tips").alias("total_tips"),
-                F.max("entered_on").alias("last_changed_on"),
-            )
-            .withColumn("month", month_start("pickup_date"))
-        )
+        return self._days.read().drop("priced_trips", "batch", "month")
+
+
+def _as_days(trips: DataFrame) -> DataFrame:
+    """Each trip as a summary of its own, to be added to those of its day."""
+    return trips.select(
+        "pickup_date",
+        F.lit(1).alias("total_trips"),
+        money("total_amount").alias("total_revenue"),
+        money("tip_amount").alias("total_tips"),
+        F.col("entered_on").alias("last_changed_on"),
+        money("total_amount").isNotNull().cast("int").alias("priced_trips"),
+        "batch",
+        month_start("pickup_date").alias("month"),
+    )
+
+
+def _add_up(days: DataFrame) -> DataFrame:
+    return days.groupBy("pickup_date", "month").agg(
+        F.sum("total_trips").alias("total_trips"),
+        money_sum("total_revenue").alias("total_revenue"),
+        F.try_divide(money_sum("total_revenue"), F.sum("priced_trips")).cast(MONEY).alias("avg_fare_per_trip"),
+        money_sum("total_tips").alias("total_tips"),
+        F.max("last_changed_on").alias("last_changed_on"),
+        F.sum("priced_trips").alias("priced_trips"),
+        F.max("batch").alias("batch"),
+    )

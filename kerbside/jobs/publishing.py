@@ -6,18 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.analytics.panels import PANELS, in_period
 from kerbside.analytics.reports import DATASETS
-from kerbside.jobs.etl import LakeLoad, load_trip_lake
+from kerbside.jobs.etl import LakeLoad, stage_trip_lake
 from kerbside.operators.conform import to_facts
-from kerbside.sources import catalog, files
-from kerbside.sources.datasets import store_datasets
+from kerbside.sources import files
+from kerbside.sources.datasets import read_datasets, stage_datasets, store_datasets
+from kerbside.sources.discovery import discover_table
+from kerbside.sources.inventory import FileInventory
+from kerbside.sources.lake import MONTH_PARTITIONS, open_lake
+from kerbside.sources.releases import Release
 
 
 def refresh_lake(
     spark: SparkSession, raw: str, processed: str, curated: str
 ) -> tuple[LakeLoad, dict[str, DataFrame]]:
-    """Rebuild the processed zone from the raw one, and the six curated reports from that."""
-    load = load_trip_lake(spark, raw, processed)
-    return load, store_datasets(to_facts(load.trips), DATASETS, curated)
+    """Rebuild the processed zone from the raw one, and the six curated reports from that, as one release."""
+    with Release(spark) as release:
+        load = stage_trip_lake(raw, processed, release)
+        stage_datasets(to_facts(load.trips), DATASETS, curated, release)
+    return load._replace(trips=open_lake(spark, processed).read()), read_datasets(spark, DATASETS, curated)
 
 
 def refresh_dashboard(
@@ -26,9 +32,15 @@ def refresh_dashboard(
     """Register raw ride-hail files as ``table``, and replace the five panel datasets.
 
     With the first and last date of a ``period`` they cover only its rides, and lie in a folder of
-    their own such as ``2025-01-01_2025-01-31``.
+    their own such as ``2025-01-01_2025-01-31``. Files of other periods are then skipped by their month
+    folders or, without those, by an inventory under ``folder``, for which each file's pickups are read once.
     """
-    rides = catalog.discover_table(spark, raw, table)
+    rides = discover_table(spark, raw, table).rows
     if period:
+        if not set(MONTH_PARTITIONS) <= set(rides.columns):
+            pickups = rides.select("pickup_datetime").schema
+            inventory = FileInventory(spark, raw, files.join(folder, "_inventory"), pickups)
+            inventory.update()
+            rides = inventory.rows_between("pickup_datetime", *period, rides.schema)
         rides, folder = in_period(rides, *period), files.join(folder, "_".join(map(str, period)))
     return store_datasets(rides, PANELS, folder)

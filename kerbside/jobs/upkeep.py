@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside.analytics.load_checks import misfit_trips, misfits_per_column, sanity_checks
 from kerbside.schemas import FACT_ORDER, FACT_TRIPS
 from kerbside.sources import catalog, warehouse
+from kerbside.sources.compaction import compact_table
+from kerbside.sources.statistics import analyze_table
 
 log = logging.getLogger(__name__)
 
@@ -41,10 +43,10 @@ def maintain_table(spark: SparkSession, table: str) -> DataFrame:
     """Compact a loaded table, renew its statistics, and return its ``sanity_checks``.
 
     Compaction also mends files that are out of order or overlap. It comes first because it outdates
-    the statistics.
+    the statistics. Both work only on the files that need it.
     """
-    log.info("%s: %s", table, warehouse.compact_table(spark, table))
-    warehouse.analyze_table(spark, table)
+    log.info("%s: %s", table, compact_table(spark, table))
+    log.info("%s: scanned %d files for statistics", table, analyze_table(spark, table))
     confirm_layout(spark, table)
     return sanity_checks(warehouse.read_table(spark, table))
 

@@ -1,6 +1,6 @@
 """Joins that treat null keys as equal and stay balanced when one key dominates."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,6 +58,11 @@ def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], mo
     the busier days pass. ``moment`` is the key that tells the day. The keys must have the same types on
     both sides, and ``wanted`` is read twice.
     """
+    return sieve_for(wanted, keys, moment)(rows)
+
+
+def sieve_for(wanted: DataFrame, keys: Sequence[str], moment: str) -> Callable[[DataFrame], DataFrame]:
+    """``possible_matches`` as a function of the rows, so that several scans share one count of the days."""
     day = F.hash(F.to_date(moment))
     busy_days = (
         wanted.groupBy(day.alias("day"))
@@ -68,10 +73,10 @@ def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], mo
     busy = day.isin([row.day for row in busy_days.collect()])
     # One more hash, 0, stands for every row of a busy day.
     hashes = wanted.where(~busy).select(F.xxhash64(*keys).alias(_HASH))
-    hashes = hashes.union(rows.sparkSession.range(1, numPartitions=1))
+    hashes = hashes.union(wanted.sparkSession.range(1, numPartitions=1))
     # Not added as a column: Spark would restate its definition for every mix of renamed keys.
     row_hash = F.when(busy, 0).otherwise(F.xxhash64(*keys))
-    return rows.join(F.broadcast(hashes), row_hash == F.col(_HASH), "semi")
+    return lambda rows: rows.join(F.broadcast(hashes), row_hash == F.col(_HASH), "semi")
 
 
 def with_district(

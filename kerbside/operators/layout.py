@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.sql import identifier
@@ -18,23 +18,62 @@ def in_ranges(rows: DataFrame, keys: Sequence[str], parts: int | None = None) ->
     return rows.repartitionByRange(parts, *bounds) if parts else rows.repartitionByRange(*bounds)
 
 
-def _runs(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first and last position of each key in each file. Only the key columns are read."""
-    position = F.col("_metadata.row_index")
-    return stored.groupBy(F.col("_metadata.file_path").alias("_file"), *keys).agg(
-        F.min(position).alias("_first"), F.max(position).alias("_last")
+def sort_key(keys: Sequence[str]) -> dict[str, Column]:
+    """The columns that order rows, under names of their own. Without any, all rows tie."""
+    return {f"_key_{number}": F.col(identifier(name)) for number, name in enumerate(keys)} or {"_key_0": F.lit(0)}
+
+
+def folder_id(file: str) -> Column:
+    """A number for the folder that a file lies in."""
+    return F.xxhash64(F.left(file, F.length(file) - F.length(F.substring_index(file, "/", -1))))
+
+
+def pieces_of(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for each ``file`` and ``key`` in it, with their number of ``rows``. Only the keys are read.
+
+    Each also describes its file: the ``folder``, ``bytes``, ``file_rows``, number of ``file_keys``, the
+    ``low`` and ``high`` key, and whether it is ``in_order``. Keys should be coarse, like date and hour.
+    """
+    position, in_file = F.col("_metadata.row_index"), Window.partitionBy("file")
+    pieces = stored.groupBy(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_size").alias("bytes"),
+        F.struct(*(value.alias(name) for name, value in sort_key(keys).items())).alias("key"),
+    ).agg(F.count("*").alias("rows"), F.min(position).alias("first"), F.max(position).alias("last"))
+    follows = F.lag("last", default=-1).over(in_file.orderBy("key")) < F.col("first")
+    return pieces.withColumn("follows", follows).select(
+        folder_id("file").alias("folder"),
+        "file",
+        "key",
+        "rows",
+        "bytes",
+        F.sum("rows").over(in_file).alias("file_rows"),
+        F.count("*").over(in_file).alias("file_keys"),
+        F.min("key").over(in_file).alias("low"),
+        F.max("key").over(in_file).alias("high"),
+        F.bool_and("follows").over(in_file).alias("in_order"),
     )
 
 
+def judge_files(pieces: DataFrame) -> DataFrame:
+    """One row for each file of ``pieces_of``, which ``overlaps`` if another in its folder has a key inside its range.
+
+    Neighbours may share the key at their boundary. No files are compared with each other: a running
+    count over the keys tells how many pieces lie between a file's ends, and so whether all are its own.
+    """
+    keys = pieces.groupBy("folder", "key").agg(F.count("*").alias("pieces"))
+    keys = keys.withColumn("so_far", F.sum("pieces").over(Window.partitionBy("folder").orderBy("key")))
+    between = F.expr("sum(if(key = high, so_far - pieces, 0) - if(key = low, so_far, 0))")
+    ends = pieces.where("key = low OR key = high").join(keys, ["folder", "key"])
+    files = ends.groupBy("folder", "file", "bytes", "file_rows", "low", "high", "in_order")
+    return files.agg((between > F.max("file_keys") - 2).alias("overlaps"))
+
+
 def files_are_sorted(stored: DataFrame, keys: Sequence[str]) -> bool:
     """Whether every file of ``stored`` is in order of ``keys``."""
-    previous = F.lag("_last").over(Window.partitionBy("_file").orderBy(*keys))
-    return _runs(stored, keys).withColumn("_previous", previous).where("_previous > _first").isEmpty()
+    return pieces_of(stored, keys).where("NOT in_order").isEmpty()
 
 
 def files_overlap(stored: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether a file begins inside another's range of ``keys``. Neighbours may share their boundary."""
-    key = F.struct(*keys)
-    spans = _runs(stored, keys).groupBy("_file").agg(F.min(key).alias("low"), F.max(key).alias("high"))
-    earlier = Window.orderBy("low", "high").rowsBetween(Window.unboundedPreceding, -1)
-    return not spans.withColumn("reach", F.max("high").over(earlier)).where("reach > low").isEmpty()
+    """Whether a file has rows inside another's range of ``keys``."""
+    return not judge_files(pieces_of(stored, keys)).where("overlaps").isEmpty()

@@ -42,3 +42,8 @@ def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) ->
         for row in rows
     ]
     return spark.range(1, numPartitions=1).select(stack_rows(*values))
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be so, made without starting Python workers."""
+    return spark.range(0).limit(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")

@@ -13,7 +13,8 @@ from kerbside.plans import inputs
 from kerbside.plans.sandbox import TRIP_TABLE, new_trip_table
 from kerbside.sources import catalog
 from kerbside.sources.lake import write_lake
-from kerbside.sources.warehouse import analyze_table, read_table, reload_table, stored_statistics
+from kerbside.sources.statistics import analyze_table, stored_statistics
+from kerbside.sources.warehouse import read_table, reload_table
 from kerbside.sources.workspace import Workspace
 
 REPORT_COLUMNS = (

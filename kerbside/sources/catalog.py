@@ -1,4 +1,4 @@
-"""Creating, discovering and describing what is in Spark's catalog.
+"""Creating and describing what is in Spark's catalog.
 
 Table names may be qualified with dots. Their parts are quoted before they reach any SQL.
 """
@@ -11,8 +11,7 @@ from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import NullType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from kerbside.functions.sql import identifier, qualified_name, text
 from kerbside.operators.summaries import literal_rows
@@ -20,7 +19,7 @@ from kerbside.session import setting
 from kerbside.sources import files
 
 
-def _column_list(fields: Sequence[StructField]) -> str:
+def column_list(fields: Sequence[StructField]) -> str:
     return ", ".join(f"{identifier(f.name)} {f.dataType.simpleString()}" for f in fields)
 
 
@@ -34,6 +33,13 @@ def ensure_namespace(
         spark.sql(f"USE {qualified_name(name)}")
 
 
+def default_folder(spark: SparkSession, table: str, *purpose: str) -> str:
+    """The folder that a table gets in its namespace; with a ``purpose``, one for records about the table."""
+    namespace, _, name = table.rpartition(".")
+    home = spark.catalog.getDatabase(qualified_name(namespace or spark.catalog.currentDatabase()))
+    return files.join(unquote(home.locationUri), *purpose, name.lower())
+
+
 def ensure_table(
     spark: SparkSession, table: str, schema: StructType, cluster_by: Sequence[str] = ()
 ) -> None:
@@ -44,14 +50,12 @@ def ensure_table(
     """
     if spark.catalog.tableExists(qualified_name(table)):
         return
-    namespace, _, name = table.rpartition(".")
-    home = spark.catalog.getDatabase(qualified_name(namespace or spark.catalog.currentDatabase()))
-    folder = files.join(unquote(home.locationUri), name.lower())
+    folder = default_folder(spark, table)
     files.make_folder(spark, folder)
     layout = f" CLUSTER BY ({', '.join(map(identifier, cluster_by))})" if cluster_by else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {qualified_name(table)} ({_column_list(schema.fields)})"
-        f" USING parquet{layout} LOCATION {text(folder)}"
+        f"CREATE TABLE IF NOT EXISTS {qualified_name(table)} ({column_list(schema.fields)})"
+        f" USING parquet OPTIONS (pathGlobFilter '*'){layout} LOCATION {text(folder)}"
     )
 
 
@@ -61,9 +65,21 @@ def table_details(spark: SparkSession, table: str) -> dict[str, Any]:
 
 
 def set_location(spark: SparkSession, table: str, path: str) -> None:
+    """Have a table read the files in another folder."""
+    if table_details(spark, table)["location"] != path:
+        _alter(spark, table, f"SET LOCATION {text(path)}")
+
+
+def set_file_filter(spark: SparkSession, table: str, pattern: str) -> None:
+    """Have a table read only the files whose name matches a glob. Spark ignores this if it is partitioned."""
+    if table_details(spark, table).get("storage_properties", {}).get("pathGlobFilter", "*") != pattern:
+        _alter(spark, table, f"SET SERDEPROPERTIES ('pathGlobFilter' = {text(pattern)})")
+
+
+def _alter(spark: SparkSession, table: str, change: str) -> None:
     # Without this setting, Spark stores the table's varchar columns back as plain strings.
     with setting(spark, "spark.sql.preserveCharVarcharTypeInfo", "true"):
-        spark.sql(f"ALTER TABLE {qualified_name(table)} SET LOCATION {text(path)}")
+        spark.sql(f"ALTER TABLE {qualified_name(table)} {change}")
     spark.catalog.refreshTable(qualified_name(table))
 
 
@@ -102,46 +118,3 @@ def describe_layout(spark: SparkSession, table: str) -> DataFrame:
         f"KEY({placed_by[0]})" if placed_by else "NONE",
     )
     return literal_rows(spark, [row], "tablename string, sortkey1 string, diststyle string")
-
-
-def discover_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Register the Parquet files under ``path`` as a table, where they lie, and return it.
-
-    Columns and types come from the files, and partitions from ``name=value`` folders. Running this
-    again picks up new folders and new columns, and forgets folders that are gone.
-    """
-    found = spark.read.option("mergeSchema", True).parquet(path)
-    # Folders that only ever hold nulls say nothing about their type.
-    untyped = [field.name for field in found.schema if isinstance(field.dataType, NullType)]
-    schema = found.withColumns({name: F.col(name).cast("string") for name in untyped}).schema
-    location = files.qualified(spark, path)
-    if spark.catalog.tableExists(qualified_name(table)):
-        _add_new_columns(spark, table, location, schema)
-    else:
-        partitions = _partition_columns(found, location)
-        layout = f" PARTITIONED BY ({', '.join(map(identifier, partitions))})" if partitions else ""
-        spark.sql(
-            f"CREATE TABLE {qualified_name(table)} ({_column_list(schema.fields)}) USING parquet{layout}"
-            f" LOCATION {text(location)}"
-        )
-    if table_details(spark, table).get("partition_columns"):
-        spark.sql(f"REPAIR TABLE {qualified_name(table)} SYNC PARTITIONS")
-    spark.catalog.refreshTable(qualified_name(table))
-    return spark.table(qualified_name(table))
-
-
-def _partition_columns(found: DataFrame, location: str) -> list[str]:
-    """The columns that Spark took from folder names; it lists them last."""
-    folders = found._jdf.inputFiles()[0].split("/")[:-1]
-    depth = sum("=" in folder for folder in folders) - sum("=" in part for part in location.split("/"))
-    return found.columns[-depth:] if depth > 0 else []
-
-
-def _add_new_columns(spark: SparkSession, table: str, location: str, schema: StructType) -> None:
-    registered = table_details(spark, table).get("location", "")
-    if not registered or files.qualified(spark, registered) != location:
-        raise ValueError(f"{table} exists already, and not over the files in {location}")
-    known = {name.lower() for name in declared_types(spark, table)}
-    new = [field for field in schema if field.name.lower() not in known]
-    if new:
-        spark.sql(f"ALTER TABLE {qualified_name(table)} ADD COLUMNS ({_column_list(new)})")

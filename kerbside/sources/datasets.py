@@ -1,18 +1,21 @@
 """Small named results, each stored in a folder of its own."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.sources import files
+from kerbside.sources.releases import Release
+from kerbside.sources.swaps import read_dataset
+from kerbside.sources.versions import Dataset
 
+Datasets = Mapping[str, Callable[[DataFrame], DataFrame]]
 
-def store_datasets(
-    rows: DataFrame, datasets: Mapping[str, Callable[[DataFrame], DataFrame]], folder: str
-) -> dict[str, DataFrame]:
-    """Replace each dataset under ``folder``, and return them as read back.
+
+def stage_datasets(rows: DataFrame, datasets: Datasets, folder: str, release: Release) -> None:
+    """Write what is to replace each dataset under ``folder`` once ``release`` is published.
 
     Each reads only its own few columns of ``rows``. They run side by side, so that the cluster is
     not idle while one of them finishes its last small stages.
@@ -20,10 +23,19 @@ def store_datasets(
     spark = rows.sparkSession
 
     @inheritable_thread_target(spark)
-    def store(name: str) -> DataFrame:
-        dataset, path = datasets[name](rows), files.join(folder, name)
-        dataset.write.mode("overwrite").parquet(path)
-        return spark.read.schema(dataset.schema).parquet(path)
+    def stage(name: str) -> None:
+        release.stage(Dataset(spark, files.join(folder, name)), datasets[name](rows))
 
     with ThreadPoolExecutor(len(datasets)) as pool:
-        return dict(zip(datasets, pool.map(store, datasets), strict=True))
+        list(pool.map(stage, datasets))
+
+
+def read_datasets(spark: SparkSession, names: Iterable[str], folder: str) -> dict[str, DataFrame]:
+    return {name: read_dataset(Dataset(spark, files.join(folder, name))) for name in names}
+
+
+def store_datasets(rows: DataFrame, datasets: Datasets, folder: str) -> dict[str, DataFrame]:
+    """Replace all the datasets under ``folder`` or none, and return them as read back."""
+    with Release(rows.sparkSession) as release:
+        stage_datasets(rows, datasets, folder, release)
+    return read_datasets(rows.sparkSession, datasets, folder)

@@ -1,15 +1,37 @@
 """File operations through Hadoop's file system API, so any path that Spark can read will do."""
 
+import json
+import re
+from collections.abc import Iterator
+from datetime import datetime, timezone
+from typing import Any
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
+GLOB_CHARACTER = r"[\\*?\[\]{}]"
+
+# The file systems that move a folder in one step. Object stores copy every file in it instead.
+_RENAMING_SCHEMES = {"file", "hdfs", "viewfs", "webhdfs", "swebhdfs", "abfs", "abfss"}
+
 
 def join(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
+def new_name() -> str:
+    """A name for a folder of this run alone. Names sort by the time at which they were made."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"
+
+
+def java_class(spark: SparkSession, name: str):
+    """A class in Spark's JVM. Asking for its full name at once saves a round trip per package."""
+    return getattr(spark._jvm, name)
+
+
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path as that file system knows it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -39,30 +61,48 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def count_data_files(spark: SparkSession, folder: str) -> int:
-    """The entries of a folder that Spark reads as data. Their names stay in the JVM."""
-    file_system, location = locate(spark, folder)
-    visible = spark._jvm.org.apache.hadoop.fs.GlobFilter("[!_.]*")
-    return len(file_system.listStatus(location, visible))
+def names_in(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The entries of a folder that match a glob, last name first. They leave the JVM one at a time."""
+    file_system, location = locate(spark, join(re.sub(GLOB_CHARACTER, r"\\\g<0>", folder), pattern))
+    entries = file_system.globStatus(location) or []
+    for number in reversed(range(len(entries))):
+        yield entries[number].getPath().getName()
+
+
+def moves_in_one_step(spark: SparkSession, path: str) -> bool:
+    return locate(spark, path)[0].getUri().getScheme() in _RENAMING_SCHEMES
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder another path on its file system. Nothing is ever overwritten."""
+    file_system, location = locate(spark, target)
+    if file_system.exists(location):
+        raise FileExistsError(target)
+    if not file_system.exists(parent := location.getParent()):
+        file_system.mkdirs(parent)
+    if not file_system.rename(java_class(spark, "org.apache.hadoop.fs.Path")(source), location):
+        raise OSError(f"could not move {source} to {target}")
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Create or replace a small text file."""
+def write_note(spark: SparkSession, path: str, note: Any = None) -> None:
+    """Create or replace a small JSON file."""
     file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(json.dumps(note).encode())
     finally:
         stream.close()
 
 
-def read_note(spark: SparkSession, path: str) -> str:
-    """The text of a small file; empty if there is no such file."""
+def read_note(spark: SparkSession, path: str) -> Any:
+    """What ``write_note`` wrote; None if there is no such file, or if a stop cut it short."""
     file_system, location = locate(spark, path)
     if not file_system.exists(location):
-        return ""
+        return None
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return json.loads(bytes(stream.readAllBytes()))
+    except json.JSONDecodeError:
+        return None
     finally:
         stream.close()

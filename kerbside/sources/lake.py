@@ -9,20 +9,23 @@ from pyspark.sql.types import StructType
 
 from kerbside.schemas import FACT_ORDER, PROCESSED_TRIPS
 from kerbside.sources.partitioned import PartitionedTable
+from kerbside.sources.versions import Dataset
 
 MONTH_PARTITIONS = ("pickup_year", "pickup_month")
 MAX_LISTED_DATES = 1000
 
 
-def open_lake(
-    spark: SparkSession, path: str, schema: StructType = PROCESSED_TRIPS
-) -> PartitionedTable:
-    """A processed zone. A date's trips lie together, so readers can skip the other dates."""
+def open_lake(spark: SparkSession, path: str, schema: StructType | None = None) -> PartitionedTable:
+    """A processed zone. A date's trips lie together, so readers can skip the other dates.
+
+    The default ``schema`` is that of its last full load, or else that of metered trips.
+    """
+    schema = schema or Dataset(spark, path).schema() or PROCESSED_TRIPS
     return PartitionedTable(spark, path, schema, MONTH_PARTITIONS, FACT_ORDER)
 
 
 def write_lake(trips: DataFrame, path: str) -> DataFrame:
-    """Replace a whole processed zone, and return the trips as read back from it."""
+    """Replace a whole processed zone, and return the trips as read back from it. A failure leaves it as it was."""
     lake = open_lake(trips.sparkSession, path, trips.schema)
     lake.overwrite(trips)
     return lake.read()

@@ -1,24 +1,23 @@
-"""A table of Parquet files in partition folders, with writes that are safe to run again.
+"""A table of Parquet files in partition folders, with writes that are safe to stop and to run again.
 
 One job at a time may write to a table.
 """
 
-import json
 import secrets
 from collections.abc import Callable, Collection, Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbside.functions.sql import identifier, text
 from kerbside.operators.joins import join_null_safe
 from kerbside.operators.layout import in_ranges
-from kerbside.session import one_file_per_task
-from kerbside.sources import files
-from kerbside.sources.workspace import Workspace, set_aside
+from kerbside.sources import files, swaps
+from kerbside.sources.releases import Draft, Release
+from kerbside.sources.versions import Dataset
+from kerbside.sources.workspace import set_aside
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -37,25 +36,22 @@ class PartitionedTable:
     partition_by: Sequence[str]
     sort_by: Sequence[str] = ()
 
+    @property
+    def dataset(self) -> Dataset:
+        return Dataset(self.spark, self.path)
+
     def exists(self) -> bool:
-        return files.exists(self.spark, self.path)
+        return files.exists(self.spark, self.dataset.folder())
 
     def read(self, folders: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions; none if nothing was written yet."""
-        if not self.exists():
-            return self._no_rows()
-        rows = self._read(self.path)
+        rows = swaps.read_dataset(self.dataset, self.schema)
         return rows if folders is None else rows.where(self.folder().isin(*folders))
 
     def read_with_file(self) -> DataFrame:
-        """All rows with the ``file`` they lie in. A filter on that column opens no other file."""
-        rows = self.spark.read.schema(self.schema).parquet(self.path)
-        file = f"substring_index(_metadata.file_path, '/', -{len(self.partition_by) + 1}) AS file"
-        return rows.selectExpr(*self._columns, file)
-
-    def list_files(self) -> set[str]:
-        """The data files, each with its partition folders, as ``read_with_file`` names them."""
-        return {"/".join(uri.split("/")[-len(self.partition_by) - 1 :]) for uri in self.read().inputFiles()}
+        """All rows with the ``file`` they lie in, for a job that is about to write."""
+        rows = self.spark.read.schema(self.schema).parquet(swaps.recover(self.dataset))
+        return rows.selectExpr(*self._columns, "_metadata.file_path AS file")
 
     def folder(self) -> Column:
         """The partition of a row, such as ``pickup_year=2024/pickup_month=12``."""
@@ -69,41 +65,29 @@ class PartitionedTable:
         """The partitions that rows belong to."""
         return sorted(row[0] for row in rows.select(self.folder()).distinct().collect())
 
+    def stage(self, rows: DataFrame, release: Release) -> Draft:
+        """Write what is to replace the whole table once ``release`` is published."""
+        return release.stage(self.dataset, self._dealt(rows), self.partition_by, self.sort_by)
+
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table, including partitions that get no new rows."""
-        self._writer(self._arranged(rows), "static").mode("overwrite").parquet(self.path)
+        """Replace the whole table, including partitions that get no new rows. A failure leaves it as it was."""
+        with Release(self.spark) as release:
+            self.stage(rows, release)
 
     def append(self, rows: DataFrame) -> None:
-        # Hadoop commits every finished task that it finds under the attempt number, which Spark
-        # leaves at 0. A number of its own keeps this write from adopting those of a killed one.
-        attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**31 - 1)}
-        self._writer(self._arranged(rows)).options(**attempt).mode("append").parquet(self.path)
-
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` belong to, once all of them are written."""
-        self._writer(self._arranged(rows), "dynamic").mode("overwrite").parquet(self.path)
-
-    def clear_partition(self, folder: str) -> None:
-        """Replace a partition's rows with none, which ``overwrite_partitions`` cannot do."""
-        path = files.join(self.path, folder)
-        if files.exists(self.spark, path):
-            self._no_rows().drop(*self.partition_by).write.mode("overwrite").parquet(path)
+        self._add(rows, swaps.recover(self.dataset))
 
     def rewrite(self, folders: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace some partitions with what ``change`` makes of their present rows.
+        """Replace some partitions with what ``change`` makes of their present rows, which must stay in them.
 
-        Swapping folders is not atomic, and the old rows exist nowhere else. So the new ones are
-        staged and noted down first, and a rewrite that finds such a note completes it.
+        The new rows are written once, and their folders are then swapped in. ``read`` gives either all
+        the old partitions or all the new ones, wherever this stops.
         """
-        self.finish_rewrite()
-        if not folders:
-            return
-        staging = Workspace(self.spark, files.join(self.path, "_staging"))
-        self._writer(self._arranged(change(self.read(folders)))).parquet(staging.path())
-        note = {"staged": files.qualified(self.spark, staging.path()), "folders": list(folders)}
-        files.write_note(self.spark, self._note_path, json.dumps(note))
-        self.finish_rewrite()
-        staging.remove()
+        swaps.recover(self.dataset)
+        if folders:
+            name = files.new_name()
+            self._add(change(self.read(folders)), swaps.staging_folder(self.dataset, name))
+            swaps.swap_partitions(self.dataset, name, folders)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert rows, replacing stored ones with the same key. The key decides the partition."""
@@ -117,44 +101,20 @@ class PartitionedTable:
 
             self.rewrite(self.folders_of(rows), merged)
 
-    def finish_rewrite(self) -> None:
-        """Move the table on to the rows that a rewrite has staged, if there are any."""
-        pending = files.read_note(self.spark, self._note_path)
-        if not pending:
-            return
-        note = json.loads(pending)
-        staged = self._sorted(self._read(note["staged"]))
-        with one_file_per_task(self.spark) if self.sort_by else nullcontext():
-            self._writer(staged, "dynamic").mode("overwrite").parquet(self.path)
-        for folder in set(note["folders"]) - set(self.folders_of(staged)):
-            self.clear_partition(folder)
-        files.write_note(self.spark, self._note_path, "")
-
-    @property
-    def _note_path(self) -> str:
-        return files.join(self.path, "_rewrite")
-
     @property
     def _columns(self) -> list[str]:
         return [identifier(name) for name in self.schema.names]
 
-    def _read(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(path).selectExpr(*self._columns)
-
-    def _no_rows(self) -> DataFrame:
-        return self.spark.range(0).selectExpr(
-            *[f"CAST(NULL AS {f.dataType.simpleString()}) {identifier(f.name)}" for f in self.schema]
-        )
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _dealt(self, rows: DataFrame) -> DataFrame:
         """Deal rows out so that a task writes to few partitions rather than a little to each."""
         rows = rows.selectExpr(*self._columns)
         if self.sort_by:
-            return self._sorted(in_ranges(rows, [*self.partition_by, *self.sort_by]))
+            return in_ranges(rows, [*self.partition_by, *self.sort_by])
         return rows.hint("rebalance", *self.partition_by)
 
-    def _sorted(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-
-    def _writer(self, rows: DataFrame, overwrite: str = "static") -> DataFrameWriter:
-        return rows.write.partitionBy(*self.partition_by).option("partitionOverwriteMode", overwrite)
+    def _add(self, rows: DataFrame, folder: str) -> None:
+        # Hadoop commits every finished task that it finds under the attempt number, which Spark
+        # leaves at 0. A number of its own keeps this write from adopting those of a killed one.
+        attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**31 - 1)}
+        rows = self._dealt(rows).sortWithinPartitions(*self.partition_by, *self.sort_by)
+        rows.write.partitionBy(*self.partition_by).options(**attempt).mode("append").parquet(folder)

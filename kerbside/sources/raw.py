@@ -1,22 +1,46 @@
 """Reading Parquet files as they are, and querying them in place."""
 
 from collections.abc import Mapping
-from typing import Any
+from datetime import date
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.functions.sql import identifier
+from kerbside.sources.inventory import FileInventory
+from kerbside.sources.layouts import MixedFiles, unless_types_differ
+from kerbside.sources.listing import list_files
+from kerbside.sources.versions import Dataset
+from kerbside.sources.workspace import temporary
+
+
+class Period(NamedTuple):
+    """The rows of an inventory's folder with ``column`` on or between two dates."""
+
+    inventory: FileInventory
+    column: str
+    first: date
+    last: date
 
 
 def read_raw(spark: SparkSession, *paths: str) -> DataFrame:
-    """Every Parquet file under the paths, at any depth, with the columns found in any of them."""
-    return spark.read.options(recursiveFileLookup=True, mergeSchema=True).parquet(*paths)
+    """Every Parquet file under the paths, at any depth, with the columns found in any of them.
+
+    A column whose type differs between files gets one that holds them all, such as double for bigint and
+    double. Where there is none, as for numbers and text, a ``FileConflict`` names the column and the files.
+    """
+    reader = spark.read.options(recursiveFileLookup=True, mergeSchema=True)
+    if rows := unless_types_differ(lambda: reader.parquet(*paths)):
+        return rows
+    with temporary(spark) as workspace:
+        mixed = MixedFiles.examine(workspace.store(list_files(spark, *paths)), workspace)
+        return mixed.read(mixed.common_schema())
 
 
 def query_lake(
     spark: SparkSession,
     statement: str,
-    locations: Mapping[str, str],
+    locations: Mapping[str, str | Period],
     parameters: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """Answer a SQL query over files without loading or registering them.
@@ -24,17 +48,26 @@ def query_lake(
     ``locations`` maps the table names used in the query to Parquet files or folders, and
     ``parameters`` gives the values of its ``:name`` markers. The names are bound for this query
     alone, and only a query fits in that position, so a statement that would write is refused.
+
+    For a ``Period``, only the files that its inventory cannot rule out are opened. The inventory is not
+    updated here: files that it does not know yet are simply read.
     """
     if not locations:
         raise ValueError("name at least one location to query")
     frames, bindings = {}, []
-    for number, (name, path) in enumerate(locations.items()):
-        frames[f"files_{number}"] = spark.read.option("mergeSchema", True).parquet(path)
+    for number, (name, location) in enumerate(locations.items()):
+        frames[f"files_{number}"] = _read_location(spark, location)
         bindings.append(f"{_escaped(identifier(name))} AS (SELECT * FROM {{files_{number}}})")
     query = _escaped(statement.strip().rstrip(";"))
     return spark.sql(f"WITH {', '.join(bindings)} (\n{query}\n)", dict(parameters or {}), **frames)
 
 
+def _read_location(spark: SparkSession, location: str | Period) -> DataFrame:
+    if isinstance(location, Period):
+        return location.inventory.rows_between(location.column, location.first, location.last)
+    return spark.read.option("mergeSchema", True).parquet(Dataset(spark, location).folder())
+
+
 def _escaped(sql: str) -> str:
     """Protect braces from the substitution of DataFrames in ``spark.sql``."""
     return sql.replace("{", "{{").replace("}", "}}")

@@ -1,57 +1,135 @@
-"""Replacing a catalog table's files in one step, by way of two folders that take turns.
+"""The versions of a Parquet dataset, and which of them is in force.
 
-A new version is written to the folder that is not in use, and checked there. A note beside the two
-then says which is current, and the catalog follows the note. So a stop at any moment leaves one whole
-version in force, even for a catalog that forgets its tables. The version before it stays readable
-until the next write, which lets queries that are under way finish. One job at a time may write.
+They are kept in the dataset's history, the hidden folder ``_versions/<name>`` beside it::
+
+    lake/processed/                      the version in force, as plain Parquet
+    lake/_versions/processed/
+        00000002.json                    a note about each version
+        <release>.released               a mark for each release that was published
+        <release>/                       the files of any other version
+
+The last note whose release has a mark is in force. Its folder is then moved to the dataset's own path,
+for tools that know nothing of versions. That is left out for a catalog table, whose location is changed
+instead, and on an object store, where it would copy every file. ``Dataset.folder`` finds the version in
+force in all these cases, and also after a stop in between. ``releases`` adds versions; none is deleted.
 """
 
-from collections.abc import Callable
+import posixpath
+import re
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from kerbside.sources import catalog, files
 
-Check = Callable[[DataFrame], None]
+# The folder of whatever lay at a dataset's path before its first release.
+ORIGINAL = "original"
+
+_IN_HISTORY = re.compile(r"/_versions(/[^/]+)/[^/]+$")
+
+
+class Version(NamedTuple):
+    """A note in a history.
+
+    ``lead`` is the history in which the ``release`` gets its first mark. ``undo`` lists, for every
+    dataset that was published along with these files, its path, its table and its version before.
+    """
+
+    number: int = 0
+    folder: str = ORIGINAL
+    schema: dict | None = None
+    undo: Sequence[tuple[str, str | None, int]] = ()
+    displaces: str = ""
+    release: str = ""
+    lead: str = ""
+
+
+def mark_of(history: str, release: str) -> str:
+    return files.join(history, f"{release}.released")
+
+
+@dataclass(frozen=True)
+class Dataset:
+    """A folder of Parquet files that is replaced as a whole. ``table`` names the catalog table that it is."""
+
+    spark: SparkSession
+    path: str
+    table: str | None = None
+
+    @classmethod
+    def of_table(cls, spark: SparkSession, table: str) -> "Dataset":
+        return cls(spark, _IN_HISTORY.sub(r"\1", catalog.table_details(spark, table)["location"]), table)
+
+    def history(self, *names: str) -> str:
+        parent, name = posixpath.split(self.path.rstrip("/"))
+        if parent.endswith(":"):
+            return files.join(self.path, "_versions", "root", *names)
+        return posixpath.join(parent, "_versions", name, *names)
+
+    def version(self, number: int) -> Version:
+        return Version(**files.read_note(self.spark, self._note(number))) if number else Version()
 
-_SECOND = ".second"
-_NOTE = ".current"
+    def current(self) -> Version:
+        return next(filter(self._is_published, map(self.version, self._numbers())), Version())
 
+    def folder(self) -> str:
+        """Where the files of the version in force lie now."""
+        stored = self.history(self.current().folder)
+        return stored if files.exists(self.spark, stored) else self.path
 
-def current_folder(spark: SparkSession, home: str) -> str:
-    """The folder in force. A note that is absent or was cut short means the first one, which is whole then."""
-    return home + _SECOND if files.read_note(spark, home + _NOTE) == _SECOND else home
+    def schema(self) -> StructType | None:
+        """The columns that the version in force was published with."""
+        noted = self.current().schema
+        return StructType.fromJson(noted) if noted else None
 
+    def propose(self, version: Version) -> None:
+        """Add a note, which counts only once its release has a mark."""
+        number = next(self._numbers(), 0) + 1
+        unnumbered = self.history(f"{version.release}.note")
+        files.write_note(self.spark, unnumbered, version._replace(number=number)._asdict())
+        files.move(self.spark, unnumbered, self._note(number))
 
-def follow_note(spark: SparkSession, table: str) -> tuple[str, str]:
-    """Point the catalog at the folder in force, and return the table's home and that folder."""
-    registered = catalog.table_details(spark, table)["location"]
-    home = registered.removesuffix(_SECOND)
-    current = current_folder(spark, home)
-    if current != registered:
-        catalog.set_location(spark, table, current)
-    return home, current
+    def settle(self) -> Version:
+        """Have the dataset's path or its table show the version in force. Every write begins with this."""
+        spark, version = self.spark, self.current()
+        if not version.number:
+            return version
+        # With a mark of its own, the dataset no longer depends on where the release's lead lies.
+        if not files.exists(spark, mark := mark_of(self.history(), version.release)):
+            files.write_note(spark, mark)
+        stored, displaced = self.history(version.folder), self.history(version.displaces)
+        if self.table:
+            catalog.set_location(spark, self.table, stored if files.exists(spark, stored) else self.path)
+        elif files.exists(spark, stored) and files.moves_in_one_step(spark, self.path):
+            if files.exists(spark, self.path):
+                files.move(spark, self.path, displaced)
+            else:
+                files.make_folder(spark, displaced)
+            files.move(spark, stored, self.path)
+        return version
 
+    def superseded(self, keep: int = 1) -> list[str]:
+        """The folders that neither readers nor ``keep`` rollbacks in a row need, so that they can be deleted.
 
-def publish(rows: DataFrame, table: str, check: Check | None = None) -> None:
-    """Make ``rows`` the table's content, once all are stored and ``check`` has not raised on them."""
-    spark = rows.sparkSession
-    home, current = follow_note(spark, table)
-    suffix = _SECOND if current == home else ""
-    offered = Observation()
-    rows.observe(offered, F.count("*").alias("rows")).write.mode("overwrite").parquet(home + suffix)
-    stored = spark.read.schema(rows.schema).parquet(home + suffix)
-    expect_rows(offered.get.get("rows", 0))(stored)
-    if check:
-        check(stored)
-    files.write_note(spark, home + _NOTE, suffix)
-    catalog.set_location(spark, table, home + suffix)
+        They hold earlier versions, replaced partitions and files, and what stopped runs left behind. So ask
+        only after a run has succeeded, and while no other is writing.
+        """
+        version, own = self.current(), files.qualified(self.spark, self.path)
+        needed = {version.folder}
+        for _ in range(keep):
+            version = self.version(next((number for path, _, number in version.undo if path == own), 0))
+            needed.add(version.folder)
+        names = files.names_in(self.spark, self.history(), f"{{[0-9]*,{ORIGINAL}}}")
+        return [self.history(name) for name in names if "." not in name and name not in needed]
 
+    def _note(self, number: int) -> str:
+        return self.history(f"{number:08d}.json")
 
-def expect_rows(expected: int) -> Check:
-    def check(stored: DataFrame) -> None:
-        if (found := stored.count()) != expected:
-            raise RuntimeError(f"the new version holds {found} rows instead of {expected}")
+    def _numbers(self) -> Iterator[int]:
+        return (int(name.removesuffix(".json")) for name in files.names_in(self.spark, self.history(), "*.json"))
 
-    return check
+    def _is_published(self, version: Version) -> bool:
+        return any(files.exists(self.spark, mark_of(each, version.release)) for each in (self.history(), version.lead))

@@ -5,36 +5,28 @@ of time that readers can skip by its statistics, and a busy date is spread over
 tasks instead of filling one bucket.
 """
 
-from collections.abc import Sequence
-from contextlib import nullcontext
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.functions.sql import identifier, qualified_name
+from kerbside.functions.sql import qualified_name
 from kerbside.operators.conform import OnMisfit, conform
 from kerbside.operators.layout import files_are_sorted, files_overlap, in_ranges
-from kerbside.operators.summaries import literal_rows
 from kerbside.schemas import FACT_NAMES, FACT_ORDER, FACT_TRIPS
 from kerbside.session import one_file_per_task
-from kerbside.sources import catalog, files, versions
+from kerbside.sources import catalog, swaps
+from kerbside.sources.releases import Draft, Release
+from kerbside.sources.versions import Dataset
 from kerbside.sources.workspace import set_aside
 
-TARGET_FILE_BYTES = 128 * 1024 * 1024
-# A table in good order is not rewritten to save less than this share of its files.
-MIN_SAVING = 0.1
-
-
-class Compaction(NamedTuple):
-    files_before: int
-    files_after: int
-    rows_before: int
-    rows_after: int
-
 
 def ensure_trip_table(spark: SparkSession, table: str) -> None:
+    """Create the table if the catalog lacks it, and have it show the files that are in force."""
     catalog.ensure_table(spark, table, FACT_TRIPS, cluster_by=FACT_ORDER)
-    versions.follow_note(spark, table)
+    dataset = Dataset.of_table(spark, table)
+    dataset.settle()
+    swaps.follow_swap(dataset)
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
@@ -45,12 +37,28 @@ def cluster_keys(spark: SparkSession, table: str) -> list[str]:
     return catalog.table_details(spark, table).get("clustering_columns", [])
 
 
-def _in_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.sortWithinPartitions(*keys) if keys else rows
+def stage_table(
+    trips: DataFrame, table: str, release: Release, *, placed: bool = False, on_misfit: OnMisfit = "null"
+) -> Draft:
+    """Write what is to replace all rows of a table once ``release`` is published.
 
+    Columns are matched by name and converted to the declared types, and the files follow the
+    clustering that the catalog has on record. Pass ``placed`` for trips read from a freshly loaded
+    lake, where a date's rows lie together already; each file is then converted without a shuffle.
 
-def _is_one_folder(details: dict) -> bool:
-    return not details.get("partition_columns") and not details.get("bucket_columns")
+    A partitioned or bucketed table has no single folder to switch. It is staged too, but then overwritten
+    in place, and a rollback does not include it.
+    """
+    spark = trips.sparkSession
+    details = catalog.table_details(spark, table)
+    keys = details.get("clustering_columns", [])
+    if keys and not placed:
+        trips = in_ranges(trips, keys)
+    rows = conform(trips, catalog.declared_schema(spark, table), FACT_NAMES, on_misfit)
+    if details.get("partition_columns") or details.get("bucket_columns"):
+        return release.enter_context(_overwriting(rows, table))
+    with one_file_per_task(spark) if placed else nullcontext():
+        return release.stage(Dataset.of_table(spark, table), rows, sort_by=keys)
 
 
 def reload_table(
@@ -59,56 +67,18 @@ def reload_table(
     *,
     placed: bool = False,
     on_misfit: OnMisfit = "null",
-    check: versions.Check | None = None,
+    check: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
-    """Replace all rows of a table, keep its definition, and return the table.
-
-    Columns are matched by name and converted to the declared types, and the files follow the
-    clustering that the catalog has on record. Pass ``placed`` for trips read from a freshly loaded
-    lake, where a date's rows lie together already; each file is then converted without a shuffle.
+    """Replace all rows of a table as ``stage_table`` describes, keep its definition, and return the table.
 
     The old rows stay in force until the new ones are stored and counted, and ``check`` has seen them
-    without raising. So a misfit with ``on_misfit="fail"``, or a stop, leaves the last good load. A
-    partitioned or bucketed table is staged and checked too, but is incomplete while it is overwritten.
+    without raising. So a misfit with ``on_misfit="fail"``, or a stop, leaves the last good load.
     """
-    spark = trips.sparkSession
-    details = catalog.table_details(spark, table)
-    keys = details.get("clustering_columns", [])
-    if keys and not placed:
-        trips = in_ranges(trips, keys)
-    rows = _in_order(conform(trips, catalog.declared_schema(spark, table), FACT_NAMES, on_misfit), keys)
-    if _is_one_folder(details):
-        with one_file_per_task(spark) if placed else nullcontext():
-            versions.publish(rows, table, check)
-    else:
-        with set_aside(rows) as staged:
-            if check:
-                check(staged)
-            staged.write.insertInto(qualified_name(table), overwrite=True)
-    return read_table(spark, table)
-
-
-def analyze_table(spark: SparkSession, table: str) -> None:
-    """Collect row and column statistics in one scan and store them with the table."""
-    spark.sql(f"ANALYZE TABLE {qualified_name(table)} COMPUTE STATISTICS FOR ALL COLUMNS")
-
-
-def stored_statistics(spark: SparkSession, table: str, columns: Sequence[str]) -> DataFrame:
-    """What ``analyze_table`` stored about some numeric columns. No data is read."""
-    row_count = catalog.table_details(spark, table).get("statistics", {}).get("num_rows")
-    if row_count is None:
-        raise ValueError(f"{table} has no statistics; analyze it after every load")
-    rows = []
-    for column in columns:
-        lines = spark.sql(f"DESCRIBE EXTENDED {qualified_name(table)} {identifier(column)}")
-        known = {name: value for name, value in lines.collect() if value != "NULL"}
-        rows.append((column, row_count, *map(known.get, ("num_nulls", "min", "max", "distinct_count"))))
-    return literal_rows(
-        spark,
-        rows,
-        "column_name string, row_count bigint, null_count bigint, min_value decimal(12,2),"
-        " max_value decimal(12,2), distinct_estimate bigint",
-    )
+    with Release(trips.sparkSession) as release:
+        draft = stage_table(trips, table, release, placed=placed, on_misfit=on_misfit)
+        if check:
+            check(draft.rows)
+    return read_table(trips.sparkSession, table)
 
 
 def is_clustered(spark: SparkSession, table: str) -> bool:
@@ -117,25 +87,8 @@ def is_clustered(spark: SparkSession, table: str) -> bool:
     return not keys or (files_are_sorted(rows, keys) and not files_overlap(rows, keys))
 
 
-def compact_table(
-    spark: SparkSession, table: str, target_bytes: int = TARGET_FILE_BYTES, force: bool = False
-) -> Compaction:
-    """Rewrite a table once, as files of up to about ``target_bytes`` in its clustering order.
-
-    A table that ``is_clustered`` and would not lose a tenth of its files is left alone, unless ``force``
-    is set. The old files stay in force until the new ones hold as many rows, so the table is complete
-    at every moment. Nothing else may write to it meanwhile.
-    """
-    if not _is_one_folder(catalog.table_details(spark, table)):
-        raise ValueError(f"{table} is partitioned or bucketed, which compaction does not support")
-    _, folder = versions.follow_note(spark, table)
-    spark.catalog.refreshTable(qualified_name(table))
-    rows, keys = read_table(spark, table), cluster_keys(spark, table)
-    files_before, row_count = files.count_data_files(spark, folder), rows.count()
-    needed = max(1, -(-files.stored_bytes(spark, folder) // target_bytes))
-    if not force and needed > files_before * (1 - MIN_SAVING) and is_clustered(spark, table):
-        return Compaction(files_before, files_before, row_count, row_count)
-
-    versions.publish(_in_order(in_ranges(rows, keys, needed), keys), table, versions.expect_rows(row_count))
-    _, folder = versions.follow_note(spark, table)
-    return Compaction(files_before, files.count_data_files(spark, folder), row_count, row_count)
+@contextmanager
+def _overwriting(rows: DataFrame, table: str) -> Iterator[Draft]:
+    with set_aside(rows) as staged:
+        yield Draft(staged, staged.count())
+        staged.write.insertInto(qualified_name(table), overwrite=True)

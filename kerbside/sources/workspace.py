@@ -19,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="kerbside-"))
     return context.getCheckpointDir()
@@ -64,15 +64,22 @@ class Workspace:
 
 
 @contextmanager
-def set_aside(rows: DataFrame) -> Iterator[DataFrame]:
-    """Store ``rows`` in a workspace of their own for the length of a block."""
-    workspace = Workspace(rows.sparkSession)
+def temporary(spark: SparkSession, parent: str | None = None) -> Iterator[Workspace]:
+    """A workspace for the length of a block."""
+    workspace = Workspace(spark, parent)
     try:
-        yield workspace.store(rows)
+        yield workspace
     finally:
         workspace.remove()
 
 
+@contextmanager
+def set_aside(rows: DataFrame) -> Iterator[DataFrame]:
+    """Store ``rows`` in a workspace of their own for the length of a block."""
+    with temporary(rows.sparkSession) as workspace:
+        yield workspace.store(rows)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several actions. The lineage stays, so lost blocks are recomputed."""

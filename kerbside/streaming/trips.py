@@ -78,7 +78,6 @@ class DeliveryMonitor:
         """The earlier batches with records of the ``named`` files."""
         if not self._figures.exists():
             return set()
-        self._figures.finish_rewrite()
         known = self._figures.read().join(named, "file_name", "semi")
         return {row[0] for row in known.select(F.explode("batches")).distinct().collect()}
 

@@ -5,6 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from kerbside.jobs.etl import EtlJob
+from kerbside.plans.sandbox import new_database, new_trip_table
 from kerbside.session import build_session
 from kerbside.sources.workspace import Workspace
 from tests.made_up import Awkward, write_tables
@@ -36,6 +38,17 @@ def workspace(spark: SparkSession) -> Workspace:
     return Workspace(spark)
 
 
+@pytest.fixture
+def table(workspace: Workspace) -> str:
+    """An empty warehouse table."""
+    return new_trip_table(workspace)
+
+
+@pytest.fixture
+def job(tmp_path: Path, workspace: Workspace) -> EtlJob:
+    return EtlJob("test", str(tmp_path), str(tmp_path / "lake"), new_database(workspace), "trips")
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the generated tables at each scale."""

@@ -6,7 +6,6 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql.types import StructType
 
 from kerbside.analytics.panels import PANELS, in_period
@@ -17,7 +16,6 @@ from kerbside.jobs.quarantine import quarantine_trips
 from kerbside.operators.conform import to_facts
 from kerbside.plans.sandbox import new_database
 from kerbside.schemas import DELIVERIES, FACT_TRIPS, RAW_TRIPS, RIDES
-from kerbside.sources.jdbc import Connection, ExternalTable
 from kerbside.sources.lake import open_lake
 from tests.compare import rows_of
 from tests.made_up import delivery, land, records, ride, trip
@@ -25,11 +23,6 @@ from tests.made_up import delivery, land, records, ride, trip
 JANUARY, FEBRUARY = datetime(2025, 1, 5, 8), datetime(2025, 2, 5, 8)
 
 
-@pytest.fixture
-def job(tmp_path, workspace):
-    return EtlJob("test", str(tmp_path), str(tmp_path / "lake"), new_database(workspace), "trips")
-
-
 def month_folders(job):
     return sorted(str(p.relative_to(job.processed)) for p in Path(job.processed).glob("*/pickup_m*"))
 
@@ -73,11 +66,11 @@ def test_the_lake_is_replaced_whole_even_if_the_session_overwrites_dynamically(s
     assert month_folders(job) == ["pickup_year=2025/pickup_month=2"]
 
 
-def test_a_run_that_fails_in_its_table_load_is_mended_by_the_next(spark, job):
+def test_a_run_that_fails_in_its_table_load_publishes_no_lake_and_hinders_no_other(spark, job):
     land(f"{job.raw}/a.parquet", [trip(JANUARY), trip(JANUARY, total_amount=1e9)], RAW_TRIPS)
     with pytest.raises(Exception, match="does not fit"):
         replace(job, on_misfit="fail").run(spark)
-    assert open_lake(spark, job.processed).read().count() == 2
+    assert open_lake(spark, job.processed).read().count() == 0
     # What a killed application would have left of its finished tasks.
     leftover = "_temporary/0/task_1_0001_m_000000/pickup_year=2020/pickup_month=1/part-0.parquet"
     land(f"{job.processed}/{leftover}", [trip()], RAW_TRIPS)
@@ -87,78 +80,6 @@ def test_a_run_that_fails_in_its_table_load_is_mended_by_the_next(spark, job):
     assert len(month_folders(job)) == 2
 
 
-@pytest.fixture
-def external(spark, workspace):
-    """A trip table in a database that lives inside the test's own process."""
-    connection = Connection(f"jdbc:derby:memory:{workspace.name};create=true")
-    table = ExternalTable(connection, "fleet", "trips")
-    table.set_up(spark)
-    # A table with a view on it cannot be dropped, so the load has to empty it.
-    connection.execute(spark, "CREATE VIEW fleet.vendors AS SELECT vendor_id FROM fleet.trips")
-    connection.execute(spark, "INSERT INTO fleet.trips (vendor_id) VALUES (99)")
-    return table
-
-
-def test_an_external_table_is_emptied_and_reloaded(spark, job, external):
-    skipped_hour = datetime(2025, 3, 9, 2, 30, 0, 123_000)
-    land(f"{job.raw}/a.parquet", [trip(skipped_hour, store_and_fwd_flag=None)], RAW_TRIPS)
-    job = replace(job, database="fleet", connection=external.connection)
-
-    assert job.run(spark) == job.run(spark) == (1, 1, 1)
-
-    stored = external.connection.query(spark, "SELECT * FROM fleet.trips")
-    assert rows_of(stored) == rows_of(to_facts(open_lake(spark, job.processed).read()))
-    assert rows_of(external.daily_totals(spark)) == [
-        (skipped_hour.date(), 1, skipped_hour, skipped_hour, 15)
-    ]
-
-
-def test_a_refused_external_load_and_another_set_up_keep_the_rows(spark, external):
-    with pytest.raises(Exception, match="does not fit"):
-        external.reload(to_facts(records(spark, trip(), trip(total_amount=1e9)), "fail"))
-    external.set_up(spark)
-
-    assert rows_of(external.connection.query(spark, "SELECT vendor_id FROM fleet.trips")) == [(99,)]
-    listed = {row.column_name: tuple(row)[1:] for row in external.columns(spark).collect()}
-    assert len(listed) == 27 and listed["store_and_fwd_flag"] == (14, "varchar(3)", True)
-
-
-def test_the_job_creates_its_external_table_and_stores_the_reports(spark, job, workspace, tmp_path):
-    land(f"{job.raw}/a.parquet", [trip(JANUARY), trip(FEBRUARY, store_and_fwd_flag=None)], RAW_TRIPS)
-    connection = Connection(f"jdbc:derby:memory:{workspace.name};create=true")
-
-    assert replace(job, connection=connection, curated=str(tmp_path / "curated")).run(spark) == (2, 2, 2)
-
-    for name, report in DATASETS.items():
-        stored = spark.read.parquet(str(tmp_path / "curated" / name))
-        assert sorted(rows_of(stored)) == sorted(rows_of(report(to_facts(open_lake(spark, job.processed).read()))))
-
-
-def test_an_external_load_is_repeated_if_a_task_inserted_twice(spark, external, monkeypatch):
-    save, doubled = DataFrameWriter.save, []
-
-    def save_twice_at_first(writer):
-        save(writer)
-        if not doubled:
-            doubled.append(save(writer))
-
-    monkeypatch.setattr(DataFrameWriter, "save", save_twice_at_first)
-    rows = to_facts(records(spark, trip()))
-
-    assert external.reload(rows) == 1
-    doubled.clear()
-    with pytest.raises(RuntimeError, match="did not end up with 1 rows"):
-        external.reload(rows, attempts=1)
-
-
-def test_external_names_cannot_smuggle_in_sql_and_secrets_are_not_printed():
-    # A made-up password.
-    connection = Connection("jdbc:test:password=hunter2", {"password": "hunter2"})
-    assert "hunter2" not in repr(ExternalTable(connection, "fleet", "trips"))
-    with pytest.raises(ValueError, match="not a plain SQL name"):
-        ExternalTable(connection, "fleet", "trips; DROP TABLE fares")
-
-
 def test_the_curated_zone_holds_the_six_reports_after_every_refresh(spark, tmp_path):
     land(tmp_path / "raw/a.parquet", [trip(JANUARY), trip(FEBRUARY, payment_type=2)], RAW_TRIPS)
     raw_bytes = (tmp_path / "raw/a.parquet").read_bytes()

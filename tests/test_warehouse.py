@@ -1,11 +1,7 @@
-"""The warehouse table and the catalog: set-up, layout, views, compaction and discovery."""
+"""The warehouse table and the catalog: set-up, loads, layout, views and statistics."""
 
-from collections import Counter
 from datetime import date, datetime
-from pathlib import Path
-from urllib.parse import unquote, urlparse
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import ParseException
@@ -15,30 +11,17 @@ from kerbside.analytics import load_checks, reports
 from kerbside.jobs import upkeep
 from kerbside.operators.conform import to_facts
 from kerbside.operators.enrichment import process_trips
-from kerbside.operators.layout import files_are_sorted, files_overlap
 from kerbside.plans import inputs
-from kerbside.plans.sandbox import TRIP_TABLE, new_database, new_trip_table
-from kerbside.schemas import FACT_ORDER, RIDES
-from kerbside.sources import catalog, files, versions, warehouse
+from kerbside.plans.sandbox import TRIP_TABLE, new_database
+from kerbside.schemas import FACT_TRIPS, RIDES
+from kerbside.sources import catalog, files, warehouse
 from kerbside.sources.lake import write_lake
 from kerbside.sources.raw import query_lake
+from kerbside.sources.statistics import analyze_table, stored_statistics
 from tests.compare import rows_of
 from tests.made_up import land, records, ride, trip
-
-
-@pytest.fixture
-def table(workspace):
-    return new_trip_table(workspace)
-
-
-def data_files(rows):
-    return [Path(unquote(urlparse(uri).path)) for uri in rows.inputFiles()]
-
-
-def assert_files_in_order(rows):
-    for file in data_files(rows):
-        keys = list(zip(*pq.read_table(file, columns=list(FACT_ORDER)).to_pydict().values()))
-        assert keys == sorted(keys)
+from tests.stops import Stopped, forget_and_set_up_again, stop
+from tests.stored import assert_files_in_order, data_files, unreadable
 
 
 def test_set_up_keeps_loaded_rows_even_if_the_catalog_forgot_the_table(spark, workspace, tmp_path):
@@ -122,32 +105,6 @@ def test_a_load_from_many_lake_files_keeps_each_date_in_two_files_at_most(spark,
     assert warehouse.is_clustered(session, table)
 
 
-def stopping_at(step, monkeypatch):
-    """Make a new version of a table stop at one of its steps."""
-
-    def stop(*_):
-        raise InterruptedError
-
-    def cut_short(spark, path, text):
-        write_note(spark, path, text[:3])
-        stop()
-
-    write_note = files.write_note
-    monkeypatch.setattr(
-        *{
-            "count": (versions, "expect_rows", lambda _: stop),
-            "note": (files, "write_note", stop),
-            "half a note": (files, "write_note", cut_short),
-            "catalog": (catalog, "set_location", stop),
-        }[step]
-    )
-
-
-def forget_and_set_up_again(spark, table):
-    spark.sql(f"DROP TABLE {table}")
-    warehouse.ensure_trip_table(spark, table)
-
-
 @pytest.mark.parametrize("earlier_loads", [1, 2])
 def test_a_refused_or_stopped_load_leaves_the_last_good_one(spark, table, monkeypatch, earlier_loads):
     def vendors():
@@ -160,8 +117,8 @@ def test_a_refused_or_stopped_load_leaves_the_last_good_one(spark, table, monkey
     with pytest.raises(Exception, match="does not fit"):
         warehouse.reload_table(offered, table, on_misfit="fail")
     assert vendors() == [1]
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        stopping_at("note", patch)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(files, "write_note", stop)
         warehouse.reload_table(offered, table)
     forget_and_set_up_again(spark, table)
     assert vendors() == [1]
@@ -194,10 +151,40 @@ def test_views_store_nothing_and_follow_later_loads(spark, workspace, table):
 
 
 def test_statistics_must_be_renewed_after_a_load(spark, table):
-    warehouse.analyze_table(spark, table)
+    analyze_table(spark, table)
     warehouse.reload_table(process_trips(records(spark, trip())), table)
     with pytest.raises(ValueError, match="no statistics"):
-        warehouse.stored_statistics(spark, table, ["pickup_hour"])
+        stored_statistics(spark, table, ["pickup_hour"])
+
+
+def column_statistics(spark, table):
+    """The exact figures and the distinct counts on record, as the optimizer is given them."""
+    stored = spark._jsparkSession.sharedState().externalCatalog().getTable(*table.split(".")).stats().get()
+    columns = spark.table(table)._jdf.queryExecution().analyzed().output()
+    parsed = stored.toPlanStats(columns, True).attributeStats()
+    figures = {name: parsed.apply(columns.apply(number)) for number, name in enumerate(FACT_TRIPS.names)}
+    exact = {name: list(map(str, (own.nullCount(), own.min(), own.max()))) for name, own in figures.items()}
+    distinct = {name: own.distinctCount().get() for name, own in figures.items()}
+    return (stored.sizeInBytes(), stored.rowCount().get(), exact), distinct
+
+
+def test_statistics_after_an_append_scan_only_its_files_and_equal_a_full_scan(spark, table, awkward_data, city_data):
+    session = spark.newSession()
+    session.conf.set("spark.sql.cbo.enabled", "true")
+    loaded = warehouse.reload_table(inputs.trips(session, city_data), table)
+    assert analyze_table(session, table) == len(data_files(loaded))
+    declared = catalog.declared_types(session, table)
+
+    with unreadable(*data_files(loaded)):
+        inputs.facts(session, awkward_data).repartition(2).write.insertInto(table)
+        assert [analyze_table(session, table) for _ in range(2)] == [2, 0]
+
+    assert catalog.declared_types(session, table) == declared
+    exact, distinct = column_statistics(session, table)
+    session.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR ALL COLUMNS")
+    assert exact == column_statistics(session, table)[0]
+    values = session.table(table).toArrow()
+    assert distinct == pytest.approx({name: len(values[name].drop_null().unique()) for name in distinct}, rel=0.1)
 
 
 def test_misfit_trips_are_set_aside_whole(spark, workspace):
@@ -210,103 +197,6 @@ def test_misfit_trips_are_set_aside_whole(spark, workspace):
     assert [row.vendor_id for row in spark.read.parquet(workspace.path("misfits")).collect()] == [2**31]
 
 
-class TestCompaction:
-    @pytest.fixture
-    def rows(self, spark, table, awkward_data):
-        """What the table holds, written as many unsorted files with every row in it twice."""
-        facts = inputs.facts(spark, awkward_data)
-        facts.union(facts).repartition(12).write.insertInto(table)
-        return Counter(rows_of(spark.table(table)))
-
-    def test_rows_definition_and_views_survive(self, spark, workspace, table, rows):
-        view = reports.publish_views(spark, workspace.name, TRIP_TABLE)[0]
-        report, details = rows_of(spark.table(view)), catalog.table_details(spark, table)
-
-        assert warehouse.compact_table(spark, table) == (12, 1, rows.total(), rows.total())
-
-        assert Counter(rows_of(spark.table(table))) == rows
-        assert_files_in_order(spark.table(table))
-        assert rows_of(spark.table(view)) == report
-        assert catalog.table_details(spark, table) | {"location": details["location"]} == details
-
-    @pytest.mark.parametrize("pieces", [2, 3])
-    def test_small_files_become_one_and_a_smaller_target_gives_more(self, spark, table, city_data, pieces):
-        inputs.facts(spark, city_data).repartition(pieces).write.insertInto(table)
-        assert warehouse.compact_table(spark, table)[:2] == (pieces, 1)
-        size = sum(file.stat().st_size for file in data_files(spark.table(table)))
-        assert warehouse.compact_table(spark, table, target_bytes=size * 2 // 7, force=True)[:2] == (1, 4)
-
-    def test_sorted_files_that_overlap_are_mended(self, spark, table, city_data):
-        inputs.facts(spark, city_data).repartition(3).sortWithinPartitions(*FACT_ORDER).write.insertInto(table)
-        assert files_are_sorted(spark.table(table), FACT_ORDER) and files_overlap(spark.table(table), FACT_ORDER)
-        size = sum(file.stat().st_size for file in data_files(spark.table(table)))
-
-        assert warehouse.compact_table(spark, table, target_bytes=size * 2 // 5)[:2] == (3, 3)
-
-        assert warehouse.is_clustered(spark, table)
-
-    def test_a_single_unsorted_file_is_put_in_order(self, spark, table, awkward_data):
-        inputs.facts(spark, awkward_data).repartition(1).write.insertInto(table)
-        assert not files_are_sorted(spark.table(table), FACT_ORDER)
-
-        upkeep.maintain_table(spark, table)
-
-        assert_files_in_order(spark.table(table))
-        assert files_are_sorted(spark.table(table), FACT_ORDER)
-
-    def test_a_compact_table_is_left_alone(self, spark, table, rows):
-        warehouse.compact_table(spark, table)
-        files = data_files(spark.table(table))
-        warehouse.compact_table(spark, table)
-        assert data_files(spark.table(table)) == files
-
-    def test_a_failed_count_leaves_the_table_whole(self, spark, table, rows, monkeypatch):
-        expect_rows = versions.expect_rows
-        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="rows instead of"):
-            patch.setattr(versions, "expect_rows", lambda expected: expect_rows(expected + 1))
-            warehouse.compact_table(spark, table)
-
-        assert Counter(rows_of(spark.table(table))) == rows
-        assert warehouse.compact_table(spark, table).files_after == 1
-        assert Counter(rows_of(spark.table(table))) == rows
-
-    @pytest.mark.parametrize("step", ["count", "note", "half a note", "catalog"])
-    def test_a_stop_at_any_step_loses_no_row(self, spark, table, rows, monkeypatch, step):
-        for _ in ("from one folder", "from the other"):
-            with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-                stopping_at(step, patch)
-                warehouse.compact_table(spark, table, force=True)
-            assert Counter(rows_of(spark.table(table))) == rows
-            forget_and_set_up_again(spark, table)
-            assert Counter(rows_of(spark.table(table))) == rows
-
-            assert warehouse.compact_table(spark, table).files_after == 1
-            assert Counter(rows_of(spark.table(table))) == rows
-
-
-def test_discovery_picks_up_new_folders_and_columns_without_doubling(spark, workspace, tmp_path):
-    folder, table = tmp_path / "zone=raw" / "rides", f"{new_database(workspace)}.rides"
-    land(folder / "year=2024/month=12/a.parquet", [ride()], RIDES)
-    assert catalog.discover_table(spark, str(folder), table).count() == 1
-
-    land(folder / "year=__HIVE_DEFAULT_PARTITION__/month=1/a.parquet", [ride()], RIDES)
-    land(folder / "year=2025/month=1/a.parquet", [{"surge": 1.5}], pa.schema([("surge", pa.float64())]))
-    catalog.discover_table(spark, str(folder), table)
-    rides = catalog.discover_table(spark, str(folder), table)
-
-    assert catalog.table_details(spark, table)["partition_columns"] == ["year", "month"]
-    assert Counter(rows_of(rides.select("year", "month", "platform", "surge"))) == Counter(
-        [(2024, 12, "PF-A", None), (None, 1, "PF-A", None), (2025, 1, None, 1.5)]
-    )
-    assert all(file.is_relative_to(folder) for file in data_files(rides))
-
-
-def test_discovery_never_takes_over_another_table(spark, table, tmp_path):
-    land(tmp_path / "a.parquet", [ride()], RIDES)
-    with pytest.raises(ValueError, match="exists already"):
-        catalog.discover_table(spark, str(tmp_path), table)
-
-
 def test_lake_queries_bind_parameters_and_leave_no_trace(spark, tmp_path):
     land(tmp_path / "a.parquet", [ride(datetime(2025, 1, day)) for day in (1, 2, 3)], RIDES)
     query = """
