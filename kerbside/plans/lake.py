@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.analytics.revenue import monthly_totals, total_revenue
-from kerbside.jobs import etl, incremental, publishing
+from kerbside.jobs import etl, incremental, publishing, services
 from kerbside.jobs.corrections import CorrectedTrips
 from kerbside.operators.summaries import total_trips, union_all
 from kerbside.plans import inputs
 from kerbside.plans.sandbox import new_database
+from kerbside.sources.inventory import FileInventory
 from kerbside.sources.lake import MONTH_PARTITIONS, open_lake, write_lake
-from kerbside.sources.raw import query_lake, read_raw
+from kerbside.sources.raw import Period, query_lake, read_raw
 from kerbside.sources.workspace import Workspace
 
 DELIVERY_BATCHES = 2
@@ -52,6 +53,12 @@ def archive_lake_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.groupBy(*MONTH_PARTITIONS, "payment_type_desc").agg(total_trips(), total_revenue())
 
 
+def all_services_trip_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load clean metered and ride-hail trips into one table with named zones, and read it back."""
+    sources = (read(spark, data_dir) for read in (inputs.records, inputs.rides, inputs.zones))
+    return services.load_all_services(*sources, Workspace(spark).path("services")).trips.drop(*MONTH_PARTITIONS)
+
+
 def lake_three_zone_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the processed and the curated zone from the raw one, and count what each holds."""
     workspace, raw = Workspace(spark), inputs.path(data_dir, inputs.RECORDS)
@@ -108,9 +115,14 @@ def lake_sql_query(
     data_dir: str,
     from_date: date = date(2024, 12, 20),
     to_date: date = date(2025, 1, 5),
+    inventory: FileInventory | None = None,
 ) -> DataFrame:
-    """Rides, fares and miles per date and platform, by ad hoc SQL on the files where they lie."""
-    locations = {"rides": inputs.path(data_dir, inputs.RIDES)}
+    """Rides, fares and miles per date and platform, by ad hoc SQL on the files where they lie.
+
+    Given an ``inventory`` of the ride files, only those that can hold the dates are opened.
+    """
+    rides = inputs.path(data_dir, inputs.RIDES)
+    locations = {"rides": Period(inventory, "pickup_datetime", from_date, to_date) if inventory else rides}
     return query_lake(spark, PLATFORM_TOTALS, locations, {"from_date": from_date, "to_date": to_date})
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.analytics import deliveries, quality
+from kerbside.analytics import deliveries, drift, quality
 from kerbside.jobs.quarantine import quarantine_trips
 from kerbside.operators.cleaning import ride_rules, trip_rules
 from kerbside.operators.conform import conform
@@ -104,3 +104,8 @@ def delivery_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before a merge: the new, resent, corrected and voided trips among the deliveries."""
     landed = inputs.deliveries(spark, data_dir)
     return deliveries.delivery_kinds(landed, inputs.records(spark, data_dir))
+
+
+def delivery_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vendor, how far the durations, distances, fares and tips of delivered trips are from the history."""
+    return drift.value_drift(inputs.records(spark, data_dir), inputs.deliveries(spark, data_dir))

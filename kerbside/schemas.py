@@ -113,3 +113,28 @@ RIDES = StructType(
 ZONES = StructType(
     _fields(LongType(), "location_id") + _fields(StringType(), "zone_name", "district")
 )
+
+# The columns that metered and ride-hail trips are given in the table of both services.
+SERVICE_TRIPS = StructType(
+    _fields(StringType(), "service")
+    + _fields(LongType(), "vendor_id")
+    + _fields(StringType(), "platform")
+    + _fields(TimestampNTZType(), "pickup_datetime", "dropoff_datetime")
+    + _fields(DateType(), "pickup_date")
+    + _fields(LongType(), "pulocationid")
+    + _fields(StringType(), "pickup_zone_name", "pickup_district")
+    + _fields(LongType(), "dolocationid")
+    + _fields(StringType(), "dropoff_zone_name", "dropoff_district")
+    + _fields(MONEY, "trip_miles")
+    + _fields(LongType(), "trip_seconds")
+    + _fields(MONEY, "passenger_fare", "tips", "driver_pay")
+)
+
+# Column names of meter records, and what the table of both services calls them.
+METERED_AS_SERVICE = {
+    PICKUP: "pickup_datetime",
+    DROPOFF: "dropoff_datetime",
+    "trip_distance": "trip_miles",
+    "fare_amount": "passenger_fare",
+    "tip_amount": "tips",
+}
