@@ -10,17 +10,24 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside import schemas
+from kerbside.analytics.drift import value_drift
 from kerbside.analytics.load_checks import reconcile
 from kerbside.analytics.reports import publish_views
 from kerbside.jobs import etl, incremental, publishing, upkeep
 from kerbside.jobs.corrections import CorrectedTrips
+from kerbside.jobs.intake import take_in
 from kerbside.jobs.quarantine import quarantine_trips
+from kerbside.jobs.services import load_all_services
 from kerbside.plans.registry import PLANS
 from kerbside.session import build_session
-from kerbside.sources import catalog
+from kerbside.sources import catalog, swaps
+from kerbside.sources.compaction import compact_folders
+from kerbside.sources.discovery import discover_table
+from kerbside.sources.inventory import FileInventory
 from kerbside.sources.jdbc import Connection
 from kerbside.sources.lake import open_lake
-from kerbside.sources.raw import query_lake, read_raw
+from kerbside.sources.raw import Period, query_lake, read_raw
+from kerbside.sources.versions import Dataset
 from kerbside.sources.warehouse import read_table
 from kerbside.streaming import rides, trips
 from kerbside.streaming.runner import StreamRunner, read_landing
@@ -29,16 +36,65 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 _TRIP_STREAMS = ("lake", "daily-revenue", "delivery-quality")
 _RIDE_STREAMS = ("dashboard", "district-demand", "zone-activity")
+# The columns of each kind of raw file, and the one with the pickup time.
+_RAW_FILES = {"metered": (schemas.RAW_TRIPS, schemas.PICKUP), "ride-hail": (schemas.RIDES, "pickup_datetime")}
 
 
-def _etl(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load SOURCE/raw into TARGET/processed and into the warehouse table."""
+def _etl_job(args: argparse.Namespace, **options: str | None) -> etl.EtlJob:
     connection = Connection(**json.loads(args.connection.read_text())) if args.connection else None
     places = (args.source, args.target, args.database, args.table)
-    job = etl.EtlJob(args.job_name, *places, connection, args.on_misfit, args.archive, args.curated)
+    return etl.EtlJob(args.job_name, *places, connection, **options)
+
+
+def _etl(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load SOURCE/raw into TARGET/processed and into the warehouse table."""
+    job = _etl_job(args, on_misfit=args.on_misfit, archive=args.archive, curated=args.curated)
     print(json.dumps(job.run(spark)._asdict()))
 
 
+def _roll_back(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Undo the last full load, for the lake, the table and the reports together."""
+    _etl_job(args).roll_back(spark)
+
+
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of a dataset's history that can be deleted. No job may be writing to it."""
+    dataset = Dataset.of_table(spark, args.table) if args.table else Dataset(spark, args.path)
+    swaps.recover(dataset)
+    for folder in dataset.superseded(args.keep):
+        print(folder)
+
+
+def _intake(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load raw files of mixed layouts, and show the damaged and conflicting ones that were set aside."""
+    return take_in(spark, args.raw, _RAW_FILES[args.kind][0], args.target).set_aside()
+
+
+def _inventory(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    """Record the new files of a raw folder. With a period, query its rows as "trips", skipping all other files."""
+    columns, pickup = _RAW_FILES[args.kind]
+    inventory = FileInventory(spark, args.raw, args.inventory, columns)
+    print(json.dumps({"new_files": inventory.update()}))
+    return query_lake(spark, args.query, {"trips": Period(inventory, pickup, *args.period)}) if args.period else None
+
+
+def _load_services(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the table that holds the clean trips of both services."""
+    sources = (read_raw(spark, path) for path in (args.metered, args.rides, args.zones))
+    load = load_all_services(*sources, args.target)
+    print(json.dumps({"raw_records": load.raw_records, "clean_records": load.clean_records}))
+
+
+def _compact_lake(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small and overlapping files that appends leave in a processed zone."""
+    print(json.dumps(compact_folders(open_lake(spark, args.processed))._asdict()))
+
+
+def _drift(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show per vendor how far delivered values have shifted from the history, the greatest shift first."""
+    return value_drift(read_raw(spark, args.history), read_raw(spark, args.deliveries)).orderBy("drift", ascending=False)
+
+
 def _load_rides(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the processed zone of ride-hail trips."""
     etl.load_ride_lake(spark, args.raw, args.processed)
@@ -93,8 +149,9 @@ def _reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _discover(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Register Parquet files as a table, or pick up its new folders and columns."""
-    catalog.discover_table(spark, args.folder, args.table)
+    """Register Parquet files as a table, or pick up its new folders, columns and types."""
+    for change in discover_table(spark, args.folder, args.table).changes:
+        print(json.dumps(change._asdict()))
     return catalog.describe_columns(spark, args.table)
 
 
@@ -168,10 +225,27 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--on-misfit", choices=["null", "fail"], default="null")
     options.add_argument("--archive", help="a folder of files in the older layout to load as well")
     options.add_argument("--curated", help="store the six reports in this folder as well")
+    options = add("roll-back", _roll_back, "target", "database", "table")
+    options.add_argument("--connection", type=Path, help="JSON file with a JDBC url and options")
+    options.set_defaults(source="")
+    options = add("superseded", _superseded)
+    dataset = options.add_mutually_exclusive_group(required=True)
+    dataset.add_argument("--path")
+    dataset.add_argument("--table")
+    options.add_argument("--keep", type=int, default=1, help="how many rollbacks must stay possible")
+    options = add("intake", _intake, "raw", "target", result=True)
+    options.add_argument("--kind", choices=_RAW_FILES, default="metered")
+    options = add("inventory", _inventory, "raw", "inventory", result=True)
+    options.add_argument("--kind", choices=_RAW_FILES, default="metered")
+    options.add_argument("--period", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
+    options.add_argument("--query", default="SELECT count(*) AS period_rows FROM trips")
+    add("load-services", _load_services, "metered", "rides", "zones", "target")
     add("load-rides", _load_rides, "raw", "processed")
     add("refresh-lake", _refresh_lake, "raw", "processed", "curated")
     add("append", _append, "raw", "processed")
     add("backfill", _backfill, "raw", "processed", "month")
+    add("compact-lake", _compact_lake, "processed")
+    add("drift", _drift, "history", "deliveries", result=True)
     add("quarantine", _quarantine, "raw", "kept", "rejected", result=True)
     options = add("correct", _correct, "deliveries", "trips")
     options.add_argument("--start-from", help="first replace the stored trips with these raw files")

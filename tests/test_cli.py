@@ -38,6 +38,7 @@ def test_a_day_in_the_life_of_the_warehouse(run, spark, tmp_path, workspace):
 
     land(tmp_path / "raw/late/b.parquet", [delivery(1, JANUARY, trip(JANUARY))], DELIVERIES)
     run("append --raw @/raw/late --processed @/processed")
+    assert json.loads(run("compact-lake --processed @/processed"))["rows_after"] == 2
     run("backfill --raw @/raw --processed @/processed --month 2025-01")
     apart = run(f"reconcile --processed @/processed {table}")
     assert "2025-01-05" in apart and "2025-07-06" not in apart
@@ -49,6 +50,35 @@ def test_a_day_in_the_life_of_the_warehouse(run, spark, tmp_path, workspace):
         assert spark.read.parquet(str(tmp_path / folder)).count() == 2
 
 
+def test_a_load_can_be_rolled_back_and_its_folders_listed(run, spark, tmp_path, workspace):
+    places = f"--target @ --database {workspace.name} --table trips"
+    for vendor in (1, 2):
+        land(tmp_path / f"raw/{vendor}.parquet", [trip(vendor_id=vendor)], RAW_TRIPS)
+        run(f"etl --job-name nightly --source @ {places}")
+
+    run(f"roll-back {places}")
+
+    assert spark.table(f"{workspace.name}.trips").count() == spark.read.parquet(f"{tmp_path}/processed").count() == 1
+    [undone] = run(f"superseded --table {workspace.name}.trips").split()
+    assert spark.read.parquet(undone).count() == 2
+
+
+def test_commands_on_raw_folders(run, spark, tmp_path, city_data):
+    land(tmp_path / "raw/a.parquet", [trip(), trip(JANUARY, fare_amount=30.0)], RAW_TRIPS)
+    land(tmp_path / "raw/b.parquet", [trip(JANUARY)], RAW_TRIPS)
+    land(tmp_path / "rides/a.parquet", [ride(), ride()], RIDES)
+
+    listed = run("inventory --raw @/raw --inventory @/inventory --period 2025-01-01 2025-01-31 --output @/january")
+    assert json.loads(listed) == {"new_files": 2} and spark.read.parquet(f"{tmp_path}/january").first()[0] == 2
+    assert "fare_amount" in run("drift --history @/raw/a.parquet --deliveries @/raw/b.parquet --rows 1")
+    counts = run(f"load-services --metered @/raw --rides @/rides --zones {city_data}/city_zones.parquet --target @/all")
+    assert json.loads(counts)["clean_records"] == {"metered": 3, "ride_hail": 1}
+    # Damaged on purpose.
+    (tmp_path / "raw/c.parquet").write_bytes(b"not Parquet")
+    aside = run("intake --raw @/raw --target @/intake")
+    assert "c.parquet" in aside and "a.parquet" not in aside
+
+
 def test_ride_hail_commands(run, spark, tmp_path, workspace):
     land(tmp_path / "raw/a.parquet", [ride(), ride(JANUARY)], RIDES)
 
