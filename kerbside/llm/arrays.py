@@ -31,6 +31,12 @@ def owners(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+def listed(lists: pa.ListArray) -> tuple[np.ndarray, pa.RecordBatch]:
+    """The row of each struct in a column of lists, and the structs."""
+    lengths = lists.value_lengths().fill_null(0).to_numpy()
+    return owners(bounds_of(lengths)), pa.RecordBatch.from_struct_array(lists.flatten())
+
+
 def run_bounds(*keys: np.ndarray) -> np.ndarray:
     """The bounds of the maximal runs of rows that agree in all keys."""
     opens = np.ones(len(keys[0]) + 1, bool)

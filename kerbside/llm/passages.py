@@ -22,18 +22,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.llm.arrays import bounds_of, column, merge_spans, owners, ranges, run_bounds, slices, whole_groups
+from kerbside.llm.arrays import bounds_of, column, listed, merge_spans, owners, ranges, run_bounds, slices, whole_groups
 from kerbside.llm.skew import join_split
 from kerbside.llm.steps import Batches, lasting, map_batches, scratch, texts_by_id
 from kerbside.llm.texts import Bytes, Words
+from kerbside.sources.workspace import Workspace
 
 GROUP_ROWS = 4096
+BATCH_BYTES = 1 << 18
+# Adjoining ``windows`` from ``start`` on with one anchor, which lies ``lead`` units after the start.
+STRETCHES = pa.schema(
+    {"anchor": pa.int64(), "doc_id": pa.int64(), "start": pa.int32(), "windows": pa.int32(), "lead": pa.int32()}
+)
 
-_BATCH_BYTES = 1 << 18
 _COMPARED_AT_ONCE = 1 << 14
-_PLACE = np.uint64(2**32 - 1)
-_STRETCHES = "anchor long, doc_id long, start int, windows int, lead int"
-_CONTEXTS = "anchor long, part int, split boolean, doc_id long, start int, windows int, lead int, content binary"
+_CONTEXTS = "anchor long, start int, windows int, lead int, part int, split boolean, doc_id long, content binary"
 _VERDICTS = "doc_id long, start int, windows int, content binary"
 _RESULT = "doc_id long, length long, removed long, spans array<struct<begin: long, end: long>>, kept binary"
 
@@ -51,17 +54,9 @@ class Method(ABC):
         if self.window < 1:
             raise ValueError("a window cannot be empty")
 
-    @property
     @abstractmethod
-    def frame(self) -> int:
-        """The units that an anchor rests on; at most a window."""
-
-    @abstractmethod
-    def frames(self, texts: Bytes | Words) -> tuple[np.ndarray, np.ndarray]:
-        """A rank and a name for the frame at each position, both unsigned 64-bit and fixed by its content.
-
-        A window's anchor is the name of its first frame with the lowest upper half of the rank.
-        """
+    def stretches(self, texts: DataFrame, workspace: Workspace, group_rows: int) -> DataFrame:
+        """Stored ``STRETCHES`` with every window that may be repeated. One without an anchor is known to be."""
 
     @abstractmethod
     def kinds(self, contexts: Bytes | Words, groups: np.ndarray, leads: np.ndarray) -> np.ndarray:
@@ -75,14 +70,10 @@ def remove_repeats(docs: DataFrame, method: Method, group_rows: int = GROUP_ROWS
     """``doc_id``, ``length``, the units ``removed``, their maximal ``spans``, and the bytes ``kept``."""
     texts = texts_by_id(docs)
     with scratch(docs.sparkSession) as workspace:
-        stretches = workspace.store(map_batches(texts, partial(find_stretches, method=method), _STRETCHES))
+        stretches = method.stretches(texts, workspace, group_rows)
         periodic = workspace.store(stretches.where(F.col("anchor").isNull()).select("doc_id", "start", "windows"))
-        anchored = stretches.where(F.col("anchor").isNotNull())
-        shared = workspace.store(anchored.groupBy("anchor").agg(F.count("*").alias("size")).where("size > 1"))
-        wanted = join_split(anchored, shared, "anchor", ["doc_id", "start"], group_rows)
-        stretch = F.struct("anchor", "part", (F.col("parts") > 1).alias("split"), "start", "windows", "lead")
-        wanted = workspace.store(wanted.groupBy("doc_id").agg(F.collect_list(stretch).alias("stretches")))
-        workspace.free(stretches, shared)
+        wanted = shared_stretches(stretches, workspace, group_rows)
+        workspace.free(stretches)
 
         contexts = map_batches(texts.join(wanted, "doc_id"), partial(_contexts, method=method), _CONTEXTS)
         contexts = contexts.repartition("anchor", "part").sortWithinPartitions("anchor", "part", "doc_id", "start")
@@ -98,44 +89,43 @@ def remove_repeats(docs: DataFrame, method: Method, group_rows: int = GROUP_ROWS
     return map_batches(texts.join(repeats, "doc_id", "left"), partial(_cut_out, method=method), _RESULT)
 
 
-def _sliding_minimum(values: np.ndarray, length: int) -> np.ndarray:
-    covered = 1
-    while covered < length:
-        step = min(covered, length - covered)
-        values = np.minimum(values[:-step], values[step:])
-        covered += step
-    return values
-
-
-def find_stretches(batches: Batches, method: Method) -> Batches:
-    """The stretches of each ``text``. A row without an ``anchor`` is known to be repeated."""
-    for batch in slices(batches, "text", _BATCH_BYTES):
-        texts = method.units.of(batch["text"])
-        if texts.bounds[-1] < method.window:
-            continue
-        ranks, names = method.frames(texts)
-        ranked = (ranks & ~_PLACE) | np.arange(len(ranks), dtype=np.uint64)
-        best = _sliding_minimum(ranked, method.window - method.frame + 1)
-        # Windows that reach from one text into the next are computed too, and dropped here.
-        limits = texts.bounds[1:] - method.window + 1
-        cuts = np.union1d(run_bounds(best), np.concatenate([texts.bounds, limits]).clip(0, len(best)))
-        text = np.searchsorted(texts.bounds, cuts[:-1], "right") - 1
-        inside = cuts[:-1] < limits[text]
-        text, begin, end = text[inside], cuts[:-1][inside], cuts[1:][inside]
-        anchor = (best[begin] & _PLACE).astype(np.int64)
-        stretches = pa.record_batch(
-            {
-                "anchor": names[anchor].view(np.int64),
-                "doc_id": column(batch, "doc_id")[text],
-                "start": (begin - texts.bounds[text]).astype(np.int32),
-                "windows": (end - begin).astype(np.int32),
-                "lead": (anchor - begin).astype(np.int32),
-            }
-        )
-        echoes = _echoes(texts, stretches, begin, end + method.window - 1)
-        yield stretches.filter(~echoes)
-        if echoes.any():
-            yield _periodic(stretches, echoes, method.keeps_first)
+def shared_stretches(stretches: DataFrame, workspace: Workspace, group_rows: int) -> DataFrame:
+    """Stored per ``doc_id``: its ``stretches`` whose anchor occurs again, each with its ``part`` of that anchor."""
+    anchored = stretches.where(F.col("anchor").isNotNull())
+    shared = workspace.store(anchored.groupBy("anchor").agg(F.count("*").alias("size")).where("size > 1"))
+    wanted = join_split(anchored, shared, "anchor", ["doc_id", "start"], group_rows)
+    stretch = F.struct(*anchored.drop("doc_id").columns, "part", (F.col("parts") > 1).alias("split"))
+    wanted = workspace.store(wanted.groupBy("doc_id").agg(F.collect_list(stretch).alias("stretches")))
+    workspace.free(shared)
+    return wanted
+
+
+def stretches_of(
+    batch: pa.RecordBatch, bounds: np.ndarray, window: int, choice: np.ndarray, names: np.ndarray, places: np.ndarray
+) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
+    """The ``STRETCHES`` of a batch whose texts have ``bounds``, and the text and the choice of each.
+
+    ``choice`` is each window's anchor as an index into ``names`` and ``places``, or -1 to leave it out.
+    Windows that reach from one text into the next are left out too.
+    """
+    limits = bounds[1:] - window + 1
+    cuts = np.union1d(run_bounds(choice), np.concatenate([bounds, limits]).clip(0, len(choice)))
+    text = np.searchsorted(bounds, cuts[:-1], "right") - 1
+    inside = (cuts[:-1] < limits[text]) & (choice[cuts[:-1]] >= 0)
+    text, begin, end = text[inside], cuts[:-1][inside], cuts[1:][inside]
+    chosen = choice[begin]
+    extent = (values.astype(np.int32) for values in (begin - bounds[text], end - begin, places[chosen] - begin))
+    columns = [names[chosen].view(np.int64), column(batch, "doc_id")[text], *extent]
+    return pa.record_batch(columns, schema=STRETCHES), text, chosen
+
+
+def settle_periodic(texts: Bytes | Words, stretches: pa.RecordBatch, text: np.ndarray, method: Method) -> Batches:
+    """The stretches, with each run of those that equal the one before as a single row without an anchor."""
+    begin = texts.bounds[text] + column(stretches, "start")
+    echoes = _echoes(texts, stretches, begin, begin + column(stretches, "windows") + method.window - 1)
+    yield stretches.filter(~echoes)
+    if echoes.any():
+        yield _periodic(stretches, echoes, method.keeps_first)
 
 
 def _echoes(texts: Bytes | Words, stretches: pa.RecordBatch, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -166,19 +156,13 @@ def _periodic(stretches: pa.RecordBatch, echoes: np.ndarray, keeps_first: bool)
     )
 
 
-def _listed(lists: pa.ListArray) -> tuple[np.ndarray, pa.RecordBatch]:
-    """The row of each struct in a column of lists, and the structs."""
-    lengths = lists.value_lengths().fill_null(0).to_numpy()
-    return owners(bounds_of(lengths)), pa.RecordBatch.from_struct_array(lists.flatten())
-
-
 def _contexts(batches: Batches, method: Method) -> Batches:
-    for batch in slices(batches, "text", _BATCH_BYTES):
+    for batch in slices(batches, "text", BATCH_BYTES):
         texts = method.units.of(batch["text"])
-        text, stretches = _listed(batch["stretches"])
+        text, stretches = listed(batch["stretches"])
         begin = texts.bounds[text] + column(stretches, "start")
         content = pa.array(texts.cut(begin, begin + column(stretches, "windows") + method.window - 1), pa.binary())
-        yield stretches.add_column(3, "doc_id", batch["doc_id"].take(text)).append_column("content", content)
+        yield stretches.append_column("doc_id", batch["doc_id"].take(text)).append_column("content", content)
 
 
 def _verdicts(batch: pa.RecordBatch, rows: np.ndarray, offsets, windows, content=None) -> pa.RecordBatch:
@@ -195,39 +179,27 @@ def _verdicts(batch: pa.RecordBatch, rows: np.ndarray, offsets, windows, content
 def _compare(batches: Batches, method: Method) -> Batches:
     """Ranges of repeated windows; and, with their content, the windows that other parts may repeat."""
     for batch in whole_groups(batches, ["anchor", "part"], GROUP_ROWS):
-        group = owners(run_bounds(column(batch, "anchor"), column(batch, "part")))
-        windows, split = column(batch, "windows"), column(batch, "split")
-
-        # Whole contexts that are equal need no closer look; the first stands for the others.
-        content = batch["content"].dictionary_encode().indices.to_numpy()
-        _, firsts, same = np.unique(group * len(group) + content, return_index=True, return_inverse=True)
-        copied = firsts[same] != np.arange(len(group)) if method.keeps_first else np.bincount(same)[same] > 1
-        yield _verdicts(batch, np.flatnonzero(copied), 0, windows[copied])
-
-        firsts.sort()
-        rows = firsts[(np.bincount(group[firsts])[group[firsts]] > 1) | split[firsts]]
-        if not len(rows):
-            continue
-        contexts = method.units.of(batch["content"].take(rows))
-        kinds = method.kinds(contexts, run_bounds(group[rows]), column(batch, "lead")[rows].astype(np.int64))
-        context, offset = owners(bounds_of(windows[rows])), ranges(np.zeros_like(rows), windows[rows])
-        _, earliest, kind = np.unique(kinds, return_index=True, return_inverse=True)
-        first = earliest[kind] == np.arange(len(kind))
+        groups, windows = run_bounds(column(batch, "anchor"), column(batch, "part")), column(batch, "windows")
+        contexts = method.units.of(batch["content"])
+        kinds = method.kinds(contexts, groups, column(batch, "lead").astype(np.int64))
+        kind = pa.array(kinds).dictionary_encode().indices.to_numpy()
+        # Kinds are numbered as they first appear.
+        first = np.diff(np.maximum.accumulate(kind), prepend=-1) > 0
         repeated = ~first if method.keeps_first else np.bincount(kind)[kind] > 1
+        context, offset = owners(bounds_of(windows)), ranges(np.zeros(len(batch), np.int64), windows)
         runs = run_bounds(context, repeated)
         begin, length = runs[:-1][repeated[runs[:-1]]], np.diff(runs)[repeated[runs[:-1]]]
-        yield _verdicts(batch, rows[context[begin]], offset[begin], length)
+        yield _verdicts(batch, context[begin], offset[begin], length)
 
-        unsettled = np.flatnonzero(first & split[rows][context])
+        unsettled = np.flatnonzero(first & column(batch, "split")[context])
         begin = contexts.bounds[context[unsettled]] + offset[unsettled]
-        content = contexts.cut(begin, begin + method.window)
-        yield _verdicts(batch, rows[context[unsettled]], offset[unsettled], 1, content)
+        yield _verdicts(batch, context[unsettled], offset[unsettled], 1, contexts.cut(begin, begin + method.window))
 
 
 def _cut_out(batches: Batches, method: Method) -> Batches:
-    for batch in slices(batches, "text", 4 * _BATCH_BYTES):
+    for batch in slices(batches, "text", 4 * BATCH_BYTES):
         texts = method.units.of(batch["text"])
-        text, repeats = _listed(batch["repeats"])
+        text, repeats = listed(batch["repeats"])
         begin = texts.bounds[text] + column(repeats, "start")
         text, begin, end = merge_spans(text, begin, begin + column(repeats, "windows") + method.window - 1)
         per_text = np.searchsorted(text, np.arange(len(batch) + 1))

@@ -1,108 +1,182 @@
-"""Removing repeated passages of words, found by recompression.
-
-Recompression (Jez, "Recompression: A Simple and Powerful Technique for Word Equations") shortens a
-text in rounds: each run of one symbol gets a name, then each pair of a left and a right symbol does.
-Equal passages thus get equal symbols, except near their ends. Here a name is a hash of what it stands
-for and a symbol's side is a hash of its name. Names are therefore the same on every executor without
-a dictionary, and all rounds run in one Spark stage.
+"""Removing repeated passages of words, found and verified by recompression.
+
+Each Spark round takes the stored symbols of the corpus to a higher level, by naming their runs and pairs.
+A window's anchor is the longest symbol that its own words are enough to fix, so equal windows have
+the same one. The anchors are then counted over the whole corpus. A window whose anchor occurs once is
+unique, and only documents with other windows go on to the next round, where their symbols are longer and
+are shared less by chance. Windows that still share an anchor after the last round are compared, exactly,
+by the symbols that they break down into.
 """
 
+import math
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from kerbside.llm.arrays import owners, ranges, run_bounds, scramble
-from kerbside.llm.hashing import PrefixHashes
-from kerbside.llm.passages import GROUP_ROWS, Method, remove_repeats
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from kerbside.llm.arrays import bounds_of, column, listed, owners, ranges, slices
+from kerbside.llm.passages import (
+    BATCH_BYTES,
+    GROUP_ROWS,
+    STRETCHES,
+    Method,
+    remove_repeats,
+    settle_periodic,
+    shared_stretches,
+    stretches_of,
+)
+from kerbside.llm.steps import Batches, map_batches
+from kerbside.llm.symbols import MAX_MARGIN, Symbols, name_ranges
 from kerbside.llm.texts import Words
+from kerbside.sources.workspace import Workspace
+
+# A level shortens a text by a quarter. Below the fifth, nearly every symbol is shared by chance.
+FIRST_ROUND_LEVELS = 5
 
-_FAR = 2**30
+# A round stores a row with the symbols of each document, and a row for each stretch with its anchor's words.
+_ROUND = STRETCHES.append(pa.field("words", pa.int32())).append(pa.field("symbols", pa.binary()))
+_LOW_HALF = np.uint64(2**32 - 1)
 
 
-class Symbols(NamedTuple):
-    """A text at one level. Each symbol arises wherever the words from ``low`` up to ``high`` recur."""
+class _Candidates(NamedTuple):
+    """Symbols of some ``words`` from ``begin`` on, each fixed by the windows from ``first`` up to ``after``."""
 
     name: np.ndarray
-    start: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
-
-    @classmethod
-    def of_words(cls, names: np.ndarray) -> "Symbols":
-        places = np.arange(len(names), dtype=np.int32)
-        return cls(names, places, places, places + 1)
-
-    def _reach(self) -> tuple[np.ndarray, np.ndarray]:
-        """``low`` and ``high`` with a neighbour at each end that nothing is known about."""
-        return np.insert(self.low, 0, -_FAR), np.append(self.high, np.int32(_FAR))
-
-    def name_runs(self) -> "Symbols":
-        """One symbol for each maximal run. That it is maximal rests on both neighbours."""
-        bounds = run_bounds(self.name)
-        first, lengths = bounds[:-1], np.diff(bounds)
-        name, runs = self.name[first], np.flatnonzero(lengths > 1)
-        name[runs] = scramble(scramble(name[runs]) + lengths[runs].astype(np.uint64))
-        low, high = self._reach()
-        return Symbols(name, self.start[first], low[first], high[bounds[1:]])
-
-    def name_pairs(self, level: int) -> "Symbols":
-        """One symbol for each left symbol with a right one after it. A lone one rests on the neighbour it lacks."""
-        right = (self.name >> np.uint64(32 + level % 32) & np.uint64(1)).astype(bool)
-        joins = np.zeros(len(right) + 1, bool)
-        joins[1:-1] = right[1:] & ~right[:-1]
-        first = np.flatnonzero(~joins[:-1])
-        name, pairs = self.name[first], np.flatnonzero(joins[first + 1])
-        name[pairs] = scramble(scramble(name[pairs]) ^ self.name[first[pairs] + 1])
-        low, high = self._reach()
-        on_left = ~right[first]
-        return Symbols(name, self.start[first], low[first + on_left], high[first + on_left])
+    begin: np.ndarray
+    words: np.ndarray
+    first: np.ndarray
+    after: np.ndarray
+
+    def best(self, windows: int) -> np.ndarray:
+        """For each window the index of its longest candidate. Names break ties, and then the lowest index."""
+        first, after = self.first.clip(0, windows), self.after.clip(0, windows)
+        index = np.flatnonzero(first < after)
+        rank = self.words[index].astype(np.uint64) << np.uint64(24) | self.name[index] >> np.uint64(40)
+        rank = rank << np.uint64(32) | _LOW_HALF - index.astype(np.uint64)
+        # Two blocks of a power of two cover each range of windows, and blocks hand their best down to their halves.
+        power = np.log2(after[index] - first[index]).astype(np.int64)
+        blocks = np.zeros((power.max(initial=0) + 1, windows), np.uint64)
+        for start in (first[index], after[index] - (1 << power)):
+            np.maximum.at(blocks.ravel(), power * windows + start, rank)
+        for size in reversed(range(len(blocks) - 1)):
+            halves, wholes, half = blocks[size], blocks[size + 1], 1 << size
+            np.maximum(halves, wholes, out=halves)
+            np.maximum(halves[half:], wholes[:-half], out=halves[half:])
+        return (~blocks[0] & _LOW_HALF).astype(np.int64)
 
 
 class Recompression(Method):
-    """Anchors a window at the longest symbol in it that one frame of its words is enough to fix."""
+    """Anchors a window at the longest symbol that it fixes, and compares windows by their symbols."""
 
     units = Words
     keeps_first = False
 
     @property
-    def frame(self) -> int:
-        return max(1, self.window * 2 // 5)
-
-    def frames(self, texts: Words) -> tuple[np.ndarray, np.ndarray]:
-        words = scramble(PrefixHashes(texts.data).of(texts.starts[:-1], texts.starts[1:]))
-        margin, count = self.frame // 3, len(words) - self.frame + 1
-        best, lengths = words.copy(), np.ones(len(words), np.uint64)
-        symbols = Symbols.of_words(words)
-        for level in range(self.frame.bit_length() - 1):
-            symbols = symbols.name_runs().name_pairs(level)
-            begin = symbols.start - margin
-            fixed = np.flatnonzero((symbols.low >= begin) & (symbols.high <= begin + self.frame))
-            best[symbols.start[fixed]] = symbols.name[fixed]
-            lengths[symbols.start[fixed]] = np.diff(symbols.start, append=len(words))[fixed]
-        best, lengths = best[margin : margin + count], lengths[margin : margin + count]
-        # A symbol is shared only together with the words that fix it, which chance rarely repeats.
-        names = scramble(best + PrefixHashes(words).sliding(self.frame))
-        return (15 - np.minimum(lengths, 15)) << np.uint64(60) | names >> np.uint64(4), names
+    def reach(self) -> int:
+        """The most words that an anchor may rest on. The rest of a window lets its neighbours share the anchor."""
+        return min(max(1, self.window * 3 // 5), MAX_MARGIN)
+
+    @property
+    def rounds(self) -> list[range]:
+        """The levels that each Spark round names. Symbols above the last are mostly beyond the ``reach``."""
+        later = range(FIRST_ROUND_LEVELS, math.ceil(math.log(self.reach / 3, 4 / 3)))
+        return [range(FIRST_ROUND_LEVELS), *(range(level, level + 1) for level in later)]
+
+    def stretches(self, texts: DataFrame, workspace: Workspace, group_rows: int) -> DataFrame:
+        def stretches_in(stored: DataFrame) -> DataFrame:
+            return stored.where(F.col("windows").isNotNull()).drop("symbols")
+
+        stored = workspace.store(map_batches(texts, self.first_round, from_arrow_schema(_ROUND)))
+        periodic = workspace.store(stretches_in(stored).where(F.col("anchor").isNull()))
+        for levels in self.rounds[1:]:
+            earlier, shared = stored, shared_stretches(stretches_in(stored), workspace, group_rows)
+            suspects = earlier.where(F.col("windows").isNull()).select("doc_id", "symbols").join(shared, "doc_id")
+            named = map_batches(suspects, partial(self.later_round, levels=levels), from_arrow_schema(_ROUND))
+            stored = workspace.store(named)
+            workspace.free(earlier, shared)
+        found = workspace.store(stretches_in(stored).union(periodic).drop("words"))
+        workspace.free(stored, periodic)
+        return found
+
+    def first_round(self, batches: Batches) -> Batches:
+        """From each ``text`` to its symbols and the stretches of all its windows."""
+        for batch in slices(batches, "text", BATCH_BYTES):
+            words = Words.of(batch["text"])
+            if words.bounds[-1] >= self.window:
+                symbols = Symbols.of_words(words)
+                symbols, found = self._name(symbols, self.rounds[0], self._candidates(symbols, slice(None)))
+                stretches, text = self._anchor(batch, words.bounds, found)
+                yield from map(_as_round_rows, settle_periodic(words, stretches, text, self))
+                yield _symbol_rows(batch, symbols)
+
+    def later_round(self, batches: Batches, levels: range) -> Batches:
+        """From stored ``symbols`` and the ``stretches`` whose anchor is shared, to higher ones of both."""
+        for batch in slices(batches, "symbols", BATCH_BYTES):
+            symbols, (text, shared) = Symbols.unpack(batch["symbols"]), listed(batch["stretches"])
+            bounds, windows = symbols.word_bounds(len(batch)), column(shared, "windows")
+            first, name = bounds[text] + column(shared, "start"), column(shared, "anchor").view(np.uint64)
+            known = _Candidates(name, first + column(shared, "lead"), column(shared, "words"), first, first + windows)
+            symbols, found = self._name(symbols, levels, known)
+            yield _as_round_rows(self._anchor(batch, bounds, found, only=ranges(first, windows))[0])
+            if levels != self.rounds[-1]:
+                yield _symbol_rows(batch, symbols)
 
     def kinds(self, contexts: Words, groups: np.ndarray, leads: np.ndarray) -> np.ndarray:
-        counts = np.diff(contexts.bounds) - self.window + 1
-        begin = ranges(contexts.bounds[:-1], counts)
-        windows = pa.array(contexts.cut(begin, begin + self.window), pa.large_binary()).dictionary_encode()
-        return np.repeat(owners(groups), counts) * len(begin) + windows.indices.to_numpy()
+        """Whole contexts are told apart first, so that the windows of equal ones are named only once."""
+        words, lengths = contexts.each().dictionary_encode().indices.to_numpy(), np.diff(contexts.bounds)
+        whole = name_ranges(words, contexts.bounds[:-1], contexts.bounds[1:])
+        _, distinct, same = np.unique(whole, return_index=True, return_inverse=True)
+        words, counts = words[ranges(contexts.bounds[distinct], lengths[distinct])], lengths - self.window + 1
+        begin = ranges(bounds_of(lengths[distinct])[:-1], counts[distinct])
+        kinds = name_ranges(words, begin, begin + self.window)[ranges(bounds_of(counts[distinct])[same], counts)]
+        return kinds * len(groups) + np.repeat(owners(groups), counts)
+
+    def _name(self, symbols: Symbols, levels: range, known: _Candidates) -> tuple[Symbols, _Candidates]:
+        """The symbols some levels higher, and the ``known`` candidates with those that arose on the way."""
+        found = [known]
+        for level in levels:
+            for step in (Symbols.name_runs, partial(Symbols.name_pairs, level=level)):
+                symbols, new = step(symbols)
+                found.append(self._candidates(symbols, new[symbols.high[new] - symbols.low[new] <= self.reach]))
+        return symbols, _Candidates(*map(np.concatenate, zip(*found)))
+
+    def _candidates(self, symbols: Symbols, some: np.ndarray | slice) -> _Candidates:
+        begin, first = symbols.begin[some], symbols.high[some] - self.window
+        return _Candidates(symbols.name[some], begin, symbols.end[some] - begin, first, symbols.low[some] + 1)
+
+    def _anchor(
+        self, batch: pa.RecordBatch, bounds: np.ndarray, found: _Candidates, only: np.ndarray | slice = slice(None)
+    ) -> tuple[pa.RecordBatch, np.ndarray]:
+        """The stretches of all windows or ``only`` some, and the text of each."""
+        choice = np.full(bounds[-1] - self.window + 1, -1)
+        choice[only] = found.best(len(choice))[only]
+        stretches, text, chosen = stretches_of(batch, bounds, self.window, choice, found.name, found.begin)
+        return stretches.append_column("words", pa.array(found.words[chosen], pa.int32())), text
+
+
+def _symbol_rows(batch: pa.RecordBatch, symbols: Symbols) -> pa.RecordBatch:
+    return _as_round_rows(pa.record_batch({"doc_id": batch["doc_id"], "symbols": symbols.pack(len(batch))}))
+
+
+def _as_round_rows(rows: pa.RecordBatch) -> pa.RecordBatch:
+    columns = [rows[f.name] if f.name in rows.column_names else pa.nulls(len(rows), f.type) for f in _ROUND]
+    return pa.record_batch(columns, schema=_ROUND)
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 35, group_rows: int = GROUP_ROWS) -> DataFrame:
     """Remove every word in a sequence of ``min_words`` words that also starts anywhere else.
 
     All occurrences go, the first too, and also those within one document. Sequences are judged on the
-    input and compared word for word, so the result is exact. Returns ``doc_id``, ``n_words``,
+    input, and no hash decides that two are equal, so the result is exact. Returns ``doc_id``, ``n_words``,
     ``n_removed``, the removed ``spans`` in words, and the remaining ``text`` joined by single spaces.
 
-    A null text has no words. Rows without an id take no part, rows that share an id are one document
-    (see ``texts_by_id``), other columns are ignored, and no rows give no rows.
+    A null text has no words, and a text of any length is searched whole, with some tens of bytes of memory
+    per byte. Rows without an id take no part, rows that share an id are one document (see
+    ``texts_by_id``), other columns are ignored, and no rows give no rows.
     """
     return remove_repeats(docs, Recompression(min_words), group_rows).select(
         "doc_id",

@@ -10,11 +10,24 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from kerbside.llm.arrays import bounds_of, owners, ranges
+from kerbside.llm.arrays import bounds_of, owners, ranges, slices
 from kerbside.llm.hashing import BASE, PrefixHashes
-from kerbside.llm.passages import GROUP_ROWS, Method, remove_repeats
+from kerbside.llm.passages import (
+    BATCH_BYTES,
+    GROUP_ROWS,
+    STRETCHES,
+    Method,
+    remove_repeats,
+    settle_periodic,
+    stretches_of,
+)
+from kerbside.llm.steps import Batches, map_batches
 from kerbside.llm.texts import Bytes
+from kerbside.sources.workspace import Workspace
+
+_PLACE = np.uint64(2**32 - 1)
 
 
 @dataclass
@@ -46,12 +59,16 @@ class SuffixSorter:
 
     def _hashed_extension(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The length of the common prefix, by binary search on the hashes of prefixes."""
-        most = np.minimum(self.length[left], self.length[right])
-        left, right, common = self.begin[left], self.begin[right], np.zeros_like(most)
+        common = np.minimum(self.length[left], self.length[right])
+        left, right = self.begin[left], self.begin[right]
+        # The search begins at the far end, where it ends for the many suffixes that are copies.
+        differ = np.flatnonzero(self._hashes.of(left, left + common) != self._hashes.of(right, right + common))
+        left, right, most, found = left[differ], right[differ], common[differ], np.zeros_like(differ)
         for bit in reversed(range(int(most.max(initial=0)).bit_length())):
-            tried = np.minimum(common + (1 << bit), most)
+            tried = np.minimum(found + (1 << bit), most)
             same = self._hashes.of(left, left + tried) == self._hashes.of(right, right + tried)
-            common = np.where(same, tried, common)
+            found = np.where(same, tried, found)
+        common[differ] = found
         return common
 
     def _plain_extension(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -99,11 +116,22 @@ class SuffixArrays(Method):
 
     @property
     def frame(self) -> int:
+        """The bytes that an anchor rests on."""
         return max(1, self.window * 3 // 10)
 
-    def frames(self, texts: Bytes) -> tuple[np.ndarray, np.ndarray]:
-        hashes = PrefixHashes(texts.data).sliding(self.frame)
-        return hashes * np.uint64(BASE), hashes
+    def stretches(self, texts: DataFrame, workspace: Workspace, group_rows: int) -> DataFrame:
+        return workspace.store(map_batches(texts, self.find_stretches, from_arrow_schema(STRETCHES)))
+
+    def find_stretches(self, batches: Batches) -> Batches:
+        for batch in slices(batches, "text", BATCH_BYTES):
+            texts = Bytes.of(batch["text"])
+            if texts.bounds[-1] >= self.window:
+                names = PrefixHashes(texts.data).sliding(self.frame)
+                places = np.arange(len(names))
+                ranked = (names * np.uint64(BASE) & ~_PLACE) | places.view(np.uint64)
+                choice = (_sliding_minimum(ranked, self.window - self.frame + 1) & _PLACE).view(np.int64)
+                stretches, text, _ = stretches_of(batch, texts.bounds, self.window, choice, names, places)
+                yield from settle_periodic(texts, stretches, text, self)
 
     def kinds(self, contexts: Bytes, groups: np.ndarray, leads: np.ndarray) -> np.ndarray:
         anchors, ends = contexts.bounds[:-1] + leads, contexts.bounds[1:]
@@ -123,6 +151,15 @@ class SuffixArrays(Method):
         return (forwards * (len(leads) + 1) + backwards) * len(depths) + before
 
 
+def _sliding_minimum(values: np.ndarray, length: int) -> np.ndarray:
+    covered = 1
+    while covered < length:
+        step = min(covered, length - covered)
+        values = np.minimum(values[:-step], values[step:])
+        covered += step
+    return values
+
+
 def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100, group_rows: int = GROUP_ROWS) -> DataFrame:
     """Remove every byte in a string of ``min_bytes`` UTF-8 bytes that also starts earlier.
 
@@ -131,8 +168,9 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100, group_rows: int
     ``n_bytes``, ``n_removed``, the maximal removed ``spans`` and the ``kept`` bytes. Those are binary,
     as a span may end inside a character.
 
-    A null text is empty. Rows without an id take no part, rows that share an id are one document (see
-    ``texts_by_id``), other columns are ignored, and no rows give no rows.
+    A null text is empty, and a text of any length is searched whole, with some tens of bytes of memory per
+    byte. Rows without an id take no part, rows that share an id are one document (see ``texts_by_id``),
+    other columns are ignored, and no rows give no rows.
     """
     return remove_repeats(docs, SuffixArrays(min_bytes), group_rows).select(
         "doc_id", F.col("length").alias("n_bytes"), F.col("removed").alias("n_removed"), "spans", "kept"

@@ -1,5 +1,6 @@
 """Substring and suffix-array dedup against their definitions."""
 
+import random
 from collections import Counter
 from itertools import groupby
 
@@ -9,11 +10,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from kerbside.llm import passages as steps
+from kerbside.llm import recompression
 from kerbside.llm.arrays import bounds_of
 from kerbside.llm.hashing import BASE
-from kerbside.llm.passages import find_stretches
-from kerbside.llm.recompression import Recompression, Symbols, remove_repeated_passages
+from kerbside.llm.recompression import Recompression, remove_repeated_passages
 from kerbside.llm.suffixes import SuffixArrays, SuffixSorter, remove_repeated_bytes
+from kerbside.llm.symbols import Symbols, name_ranges
 from kerbside.llm.texts import Words
 from tests.llm.made_up import by_id, frame, patchwork, words_of
 
@@ -95,11 +98,11 @@ def test_periodic_texts_with_any_period_and_surroundings(spark, operator, defini
         assert operator(frame(spark, dict(enumerate(ordered)))) == definition(dict(enumerate(ordered)), size)
 
 
-@pytest.mark.parametrize("method", [Recompression(35), SuffixArrays(100)])
+@pytest.mark.parametrize("find", [Recompression(35).first_round, SuffixArrays(100).find_stretches])
 @pytest.mark.parametrize("period", ["a ", "to and fro "])
-def test_a_periodic_text_sends_only_a_few_rows_to_the_shuffle(method, period):
+def test_a_periodic_text_sends_only_a_few_rows_to_the_shuffle(find, period):
     batch = pa.record_batch({"doc_id": [1], "text": [period * 100_000]})
-    assert sum(map(len, find_stretches([batch], method))) <= 4
+    assert sum(len(rows["windows"].drop_null()) for rows in find([batch])) <= 4
 
 
 def test_a_repeat_one_short_of_the_window_stays(spark):
@@ -114,22 +117,63 @@ def test_byte_strings_do_not_cross_documents(spark):
     assert {doc_id: row[3] for doc_id, row in found.items()} == {1: b"abc", 2: b"def", 3: b"bcde", 4: b""}
 
 
-def test_rounds_shorten_the_text_and_name_runs():
-    symbols = Symbols.of_words(np.array([5, 5, 5, 9, 5, 5, 5, 9, 5, 5], np.uint64)).name_runs()
-    assert symbols.start.tolist() == [0, 3, 4, 7, 8]
+def test_runs_are_named_by_their_symbol_and_length():
+    symbols, new = Symbols.of_words(Words.of(pa.array(["a a a b a a a b a a", "a"]))).name_runs()
+    assert (symbols.begin.tolist(), new.tolist()) == ([0, 3, 4, 7, 8, 10], [0, 2, 4])
     assert symbols.name[0] == symbols.name[2] != symbols.name[4]
 
 
+def anchors_by_round(method: Recompression, texts: list[str]) -> list[dict]:
+    """After each round, the anchor of every window that has one and its place there, as if all were shared."""
+    rows, found = method.first_round([pa.record_batch({"doc_id": range(len(texts)), "text": texts})]), []
+    for levels in [*method.rounds[1:], None]:
+        rows = pa.Table.from_batches(rows)
+        stretches = rows.filter(rows["anchor"].is_valid()).drop_columns("symbols").to_pylist()
+        windows = ((each, step) for each in stretches for step in range(each["windows"]))
+        found.append({(x["doc_id"], x["start"] + step): (x["anchor"], x["lead"] - step) for x, step in windows})
+        own = [[each for each in stretches if each["doc_id"] == doc_id] for doc_id in range(len(texts))]
+        if levels:
+            stored = {"doc_id": range(len(texts)), "symbols": rows["symbols"].drop_null().to_pylist(), "stretches": own}
+            rows = method.later_round([pa.record_batch(stored)], levels)
+    return found
+
+
 @settings(max_examples=150, deadline=None)
-@given(*(st.lists(st.sampled_from("abc"), min_size=least, max_size=40) for least in (14, 0, 0, 0, 0)))
-def test_a_frame_is_named_alike_in_any_surroundings(shared, left, right, other_left, other_right):
-    method = Recompression(35)
+@given(*(st.lists(st.sampled_from("aabcdef"), min_size=least, max_size=70) for least in (35, 0, 0, 0, 0)))
+def test_a_window_is_anchored_alike_in_any_surroundings(shared, left, right, other_left, other_right):
+    texts = [left + shared + right, other_left + shared + other_right]
+    for anchors in anchors_by_round(Recompression(35), list(map(" ".join, texts))):
+        by_content = {}
+        for (doc_id, start), anchor in anchors.items():
+            assert by_content.setdefault(tuple(texts[doc_id][start : start + 35]), anchor) == anchor
 
-    def frames(before: list[str], after: list[str]) -> list[list[int]]:
-        found = method.frames(Words.of(pa.array([" ".join(before + shared + after)])))
-        return [each[len(before) : len(before) + len(shared) - method.frame + 1].tolist() for each in found]
 
-    assert frames(left, right) == frames(other_left, other_right)
+@settings(max_examples=150, deadline=None)
+@given(st.lists(st.integers(0, 2), min_size=1, max_size=25), st.integers(1, 3))
+def test_ranges_get_the_same_name_exactly_if_they_are_equal(period, times):
+    text = period * times
+    spans = [(begin, end) for end in range(len(text) + 1) for begin in range(end)]
+    names = name_ranges(np.array(text, np.int32), *map(np.array, zip(*spans))).tolist()
+    contents = [tuple(text[begin:end]) for begin, end in spans]
+    assert len(set(names)) == len(set(contents)) == len(set(zip(names, contents)))
+
+
+def test_each_round_leaves_fewer_windows_that_share_a_symbol(spark, monkeypatch):
+    # With so few words, only long symbols can tell the one repeated passage from chance.
+    chance, suspects, count_shared = random.Random(0), [], steps.shared_stretches
+    texts = {doc_id: " ".join(chance.choices("abcdef", k=500)) for doc_id in range(100)}
+    texts[100] = texts[0][200:400]
+
+    def counting(*arguments):
+        shared = count_shared(*arguments)
+        suspects.append(sum(stretch.windows for row in shared.collect() for stretch in row.stretches))
+        return shared
+
+    for module in (steps, recompression):
+        monkeypatch.setattr(module, "shared_stretches", counting)
+
+    assert passages(frame(spark, texts)) == without_passages(texts, 35)
+    assert len(suspects) == 3 and suspects[0] > suspects[1] > suspects[2] and suspects[2] < 0.25 * 100 * 466
 
 
 @pytest.mark.parametrize("base", [BASE, 1], ids=["sound hash", "hash under which anagrams collide"])
