@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from datetime import datetime
 from typing import BinaryIO, NamedTuple
 
-from kerbside.llm.members import DAMAGE, unpacked
+from kerbside.llm.members import Damage, sound_parts
 
 # The fields of a record's header line, by version of the format.
 HEADER_FIELDS = {
@@ -18,6 +18,7 @@ _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 _DATE = re.compile(r"[0-9]{12}(?:[0-9]{2})?")
 _LENGTH = re.compile(r"[0-9]{1,18}")
 _READ_AT_ONCE = 1 << 24
+_NO_HEADER = "lines that are no record header"
 
 
 class Capture(NamedTuple):
@@ -41,33 +42,40 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
     return block[:end], block[end:]
 
 
-def read_captures(content: bytes | None) -> Iterator[Capture]:
-    """The records of a file, its version blocks included. Each such block sets the version from there on.
+def read_arc(content: bytes | None) -> Iterator[Capture | Damage]:
+    """The records of a file, its version blocks included, and every stretch of it that gave no whole record.
 
-    A record is as long as its header declares, whatever it contains. One that the file cuts short is
-    marked as truncated. Lines that are no header are skipped, and damaged packing ends the file.
+    Each version block sets the version from there on. A record is as long as its header declares, whatever
+    it contains, and is marked as truncated if it is cut short. After damage, reading goes on with the next
+    sound gzip member or the next header line. Offsets count unpacked bytes, but those of a bad member
+    count packed ones.
     """
-    stream, version, position = unpacked(content), 1, 0
-    try:
+    version, position = None, 0
+    for stream in sound_parts(content):
+        if isinstance(stream, Damage):
+            yield stream
+            continue
+        junk_from = None
         while line := stream.readline():
             offset, position = position, position + len(line)
-            if not (text := line.decode(errors="replace").rstrip("\r\n")):
-                continue
-            opens_file = text.startswith(VERSION_BLOCK)
-            for tried in sorted(HEADER_FIELDS, reverse=True) if opens_file else [version]:
-                if header := _parse_header(text, tried):
-                    break
-            else:
+            if not (header := _parse_any_header(line, version)):
+                junk_from = offset if junk_from is None and line.strip() else junk_from
                 continue
-            block = read_block(stream, header["length"])
+            if junk_from is not None:
+                yield Damage(junk_from, offset - junk_from, _NO_HEADER)
+            block, junk_from = read_block(stream, header["length"]), None
             position += len(block)
-            if opens_file:
-                version = next((number for number in HEADER_FIELDS if block.startswith(b"%d " % number)), tried)
-            head, payload = split_http(block) if header["url"].lower().startswith("http") else (b"", block)
-            fields = (header[name] for name in ("url", "address", "date", "content_type"))
-            yield Capture(offset, *fields, head, payload, len(block) < header["length"])
-    except DAMAGE:
-        return
+            if header["url"].startswith(VERSION_BLOCK):
+                version = next((number for number in HEADER_FIELDS if block.startswith(b"%d " % number)), None)
+            yield _capture(offset, header, block)
+            if len(block) < header["length"]:
+                yield Damage(offset, position - offset, "a record that is cut short")
+        if junk_from is not None:
+            yield Damage(junk_from, position - junk_from, _NO_HEADER)
+
+
+def read_captures(content: bytes | None) -> Iterator[Capture]:
+    return (found for found in read_arc(content) if isinstance(found, Capture))
 
 
 def read_block(stream: BinaryIO, length: int) -> bytes:
@@ -79,6 +87,19 @@ def read_block(stream: BinaryIO, length: int) -> bytes:
     return b"".join(parts)
 
 
+def _capture(offset: int, header: dict, block: bytes) -> Capture:
+    head, payload = split_http(block) if header["url"].lower().startswith("http") else (b"", block)
+    fields = (header[name] for name in ("url", "address", "date", "content_type"))
+    return Capture(offset, *fields, head, payload, len(block) < header["length"])
+
+
+def _parse_any_header(line: bytes, version: int | None) -> dict | None:
+    """All versions are tried, the longer first, for a version block and while there has been none."""
+    text = line.decode(errors="replace").rstrip("\r\n")
+    versions = [version] if version and not text.startswith(VERSION_BLOCK) else sorted(HEADER_FIELDS, reverse=True)
+    return next(filter(None, (_parse_header(text, tried) for tried in versions)), None) if text else None
+
+
 def _parse_header(line: str, version: int) -> dict | None:
     """Fields are counted from the right, since old crawlers left spaces in URLs."""
     names = HEADER_FIELDS[version]

@@ -1,47 +1,92 @@
-"""Reading a file of gzip members as one stream.
+"""Reading a file of gzip members, and going on after a damaged one.
 
 Archives pack every record on its own. On such files the standard ``gzip`` reader spends more time
-between the members than in them.
+between the members than in them, and it gives up at the first bad byte.
 """
 
 import io
 import zlib
-from collections.abc import Iterator
-from typing import BinaryIO
-
-DAMAGE = (EOFError, zlib.error)
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
+from itertools import groupby
+from typing import BinaryIO, NamedTuple
 
 _GZIP = b"\x1f\x8b"
+_DEFLATED = _GZIP + b"\x08"
 # Deflate expands about a thousandfold at most, so one step gives no more than 8 MB.
 _STEP_BYTES = 1 << 13
 _BUFFER_BYTES = 1 << 16
+# A member that unpacks to more than this is not held while it is verified, but unpacked a second time.
+_HELD_BYTES = 1 << 24
+
+
+class Damage(NamedTuple):
+    """A stretch of a file that gave no record, or no whole one."""
 
+    offset: int
+    length: int
+    problem: str
 
-def unpacked(content: bytes | None) -> BinaryIO:
-    """A file's bytes as a stream, through gzip if they are packed.
 
-    Every member's checksum is verified. Reading raises one of ``DAMAGE`` once it gets to a bad place.
+def sound_parts(content: bytes | None) -> Iterator[BinaryIO | Damage]:
+    """A file's bytes, through gzip if they are packed: a stream up to each damaged place, and that place.
+
+    Nothing is given of a member with a wrong checksum. One that the file's end cuts short gives what it has.
     """
-    if content and content.startswith(_GZIP):
-        return io.BufferedReader(_Pieces(_inflate(memoryview(content))), _BUFFER_BYTES)
-    return io.BytesIO(content or b"")
+    if not content or not content.startswith(_GZIP):
+        yield io.BytesIO(content or b"")
+        return
+    for kind, pieces in groupby(_inflate(content), type):
+        yield from pieces if kind is Damage else [io.BufferedReader(_Pieces(pieces), _BUFFER_BYTES)]
 
 
-def _inflate(content: memoryview) -> Iterator[bytes]:
+def _inflate(content: bytes) -> Iterator[bytes | Damage]:
     """The unpacked bytes in pieces that are not empty. Zeros between members are padding."""
     place = 0
     while place < len(content):
         if not content[place]:
             place += 1
             continue
-        member = zlib.decompressobj(wbits=31)
-        while not member.eof:
-            if not (packed := content[place : place + _STEP_BYTES]):
-                raise EOFError("the file ends inside a gzip member")
-            piece = member.decompress(packed)
-            place += len(packed) - len(member.unused_data)
-            if piece:
-                yield piece
+        try:
+            pieces, end = _verified(content, place)
+        except (EOFError, zlib.error) as error:
+            end = _next_sound_member(content, place)
+            if end == len(content) and isinstance(error, EOFError):
+                with suppress(EOFError):
+                    yield from (piece for piece, _ in _steps(content, place) if piece)
+            yield Damage(place, end - place, f"damaged gzip member: {error}")
+        else:
+            yield from filter(None, pieces)
+        place = end
+
+
+def _steps(content: bytes, place: int) -> Iterator[tuple[bytes, int]]:
+    """The pieces of the member at ``place``, each with how far the packed bytes have been used."""
+    member, view = zlib.decompressobj(wbits=31), memoryview(content)
+    while not member.eof:
+        if not (packed := view[place : place + _STEP_BYTES]):
+            raise EOFError("the file ends inside it")
+        piece = member.decompress(packed)
+        place += len(packed) - len(member.unused_data)
+        yield piece, place
+
+
+def _verified(content: bytes, place: int) -> tuple[Iterable[bytes], int]:
+    """The pieces of the member at ``place`` and its end, once its checksum has proved right."""
+    held, size = [], 0
+    for piece, end in _steps(content, place):
+        size += len(piece)
+        if size <= _HELD_BYTES:
+            held.append(piece)
+    return held if size <= _HELD_BYTES else (piece for piece, _ in _steps(content, place)), end
+
+
+def _next_sound_member(content: bytes, place: int) -> int:
+    while (place := content.find(_DEFLATED, place + 1)) >= 0:
+        with suppress(EOFError, zlib.error):
+            _verified(content, place)
+            return place
+    return len(content)
 
 
 class _Pieces(io.RawIOBase):

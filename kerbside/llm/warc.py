@@ -1,10 +1,12 @@
 """Converting ARC files to WARC 1.1 files, in which repeated payloads are stored once; and reading those."""
 
 import hashlib
+import logging
 import string
 import uuid
 from collections.abc import Iterator
 from itertools import product
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -12,12 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from kerbside.llm.arc import VERSION_BLOCK, Capture, read_block, read_captures, split_http
+from kerbside.llm.arc import VERSION_BLOCK, Capture, read_arc, read_block, read_captures, split_http
 from kerbside.llm.archives import gzip_member, in_batches, write_archives
-from kerbside.llm.members import unpacked
+from kerbside.llm.members import Damage, sound_parts
 from kerbside.llm.skew import join_split
 from kerbside.llm.steps import Batches, lasting, map_batches, scratch
 
+log = logging.getLogger(__name__)
+
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisits/identical-payload-digest"
 HTTP_RESPONSE = "application/http;msgtype=response"
 MIN_REVISIT_BYTES = 1000
@@ -33,6 +37,7 @@ _INDEX = pa.schema(
         **dict.fromkeys(("path", "record_id", "url", "date", "http_head"), pa.string()),
         "payload_bytes": pa.int64(),
         "payload_key": pa.binary(),
+        "damage": pa.struct({"offset": pa.int64(), "length": pa.int64(), "problem": pa.string()}),
     }
 )
 # The columns that read_warc takes from a record's header.
@@ -51,7 +56,7 @@ _RECORDS = pa.schema(
 
 def convert_arc(
     archives: DataFrame, folder: str, min_revisit_bytes: int = MIN_REVISIT_BYTES, precedence: Column | None = None
-) -> None:
+) -> DataFrame:
     """Convert ARC files of version 1 or 2, given as ``path`` and ``content``, to ``.warc.gz`` files in a new folder.
 
     A version block becomes a ``warcinfo`` record, an HTTP response a ``response``, anything else a
@@ -63,17 +68,22 @@ def convert_arc(
     capture; an expression may use ``url``, ``date`` and ``http_head``. Ties go to the greatest record id.
     Only digests are shuffled to decide this, and each file is then converted in one pass.
 
-    Null or empty content holds no records, and damage is treated as ``read_captures`` says. A null path
-    is the empty one. A file given twice is converted twice, to records with the same ids. Other columns
-    are ignored, and no files give a folder without records.
+    Damage costs only the records that it touches (see ``read_arc``). Returns a report with the ``path``,
+    ``offset``, ``length`` and ``problem`` of each such place, and logs a warning unless that is empty.
+
+    Null or empty content holds no records, and a record of any length is converted whole. A null path is
+    the empty one. A file given twice is converted twice, to records with the same ids. Other columns are
+    ignored, and no files give a folder without records.
     """
     archives = archives.select(F.coalesce("path", F.lit("")).alias("path"), "content")
     if precedence is None:
         precedence = -F.regexp_replace("date", r"\D", "").cast("long")
     with scratch(archives.sparkSession) as workspace:
         index = map_batches(archives, _index, from_arrow_schema(_INDEX))
-        index = index.where(F.col("payload_bytes") >= min_revisit_bytes).withColumn("precedence", precedence)
-        index = workspace.store(index.drop("http_head"))
+        index = index.where((F.col("payload_bytes") >= min_revisit_bytes) | F.col("damage").isNotNull())
+        sound = F.col("damage").isNull()
+        index = workspace.store(index.withColumn("precedence", F.when(sound, precedence)).drop("http_head"))
+        report, index = lasting(index.where(~sound).select("path", "damage.*")), index.where(sound).drop("damage")
         original = F.max(F.struct("precedence", "record_id", "url", "date")).alias("original")
         originals = index.groupBy("payload_key").agg(original, F.count("*").alias("size")).where("size > 1")
         copies = join_split(index, workspace.store(originals), "payload_key", ["record_id"])
@@ -82,6 +92,9 @@ def convert_arc(
         revisits = workspace.store(revisits.agg(F.collect_list(revisit).alias("revisits")))
         members = map_batches(archives.join(revisits, "path", "left"), _convert, from_arrow_schema(_MEMBERS))
         write_archives(members, folder, ".warc.gz")
+    if places := report.count():
+        log.warning("%d damaged places were passed over in the conversion to %s", places, folder)
+    return report
 
 
 def read_warc(archives: DataFrame) -> DataFrame:
@@ -153,22 +166,17 @@ def _digest(data: bytes) -> str:
 
 
 def _index(batches: Batches) -> Batches:
-    """The complete responses. SHA-256 tells equal payloads, as SHA-1 has known collisions."""
-    rows = (
-        (
-            file["path"],
-            _record_id(file["path"], capture),
-            _target(capture),
-            _date(capture),
-            capture.http_head.decode("latin-1"),
-            len(capture.payload),
-            hashlib.sha256(capture.payload).digest(),
-        )
-        for file in _files(batches)
-        for capture in read_captures(file["content"])
-        if capture.http_head and not capture.truncated
-    )
-    return in_batches(rows, _INDEX)
+    """The complete responses, and the damage. SHA-256 tells equal payloads, as SHA-1 has known collisions."""
+
+    def rows(path: str, content: bytes | None) -> Iterator[tuple]:
+        for found in read_arc(content):
+            if isinstance(found, Damage):
+                yield path, *[None] * (len(_INDEX) - 2), found._asdict()
+            elif found.http_head and not found.truncated:
+                names = _record_id(path, found), _target(found), _date(found), found.http_head.decode("latin-1")
+                yield path, *names, len(found.payload), hashlib.sha256(found.payload).digest(), None
+
+    return in_batches((row for file in _files(batches) for row in rows(**file)), _INDEX)
 
 
 def _convert(batches: Batches) -> Batches:
@@ -231,7 +239,13 @@ def _read(batches: Batches) -> Batches:
 
 
 def _records(path: str | None, content: bytes | None) -> Iterator[tuple]:
-    stream = unpacked(content)
+    for part in sound_parts(content):
+        if isinstance(part, Damage):
+            raise ValueError(f"{path}: {part.problem}")
+        yield from _records_in(path, part)
+
+
+def _records_in(path: str | None, stream: BinaryIO) -> Iterator[tuple]:
     for line in stream:
         if not line.strip():
             continue

@@ -12,9 +12,9 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from kerbside.llm.arc import read_captures
+from kerbside.llm.arc import read_arc, read_captures
 from kerbside.llm.archives import gzip_member, read_archives
-from kerbside.llm.members import DAMAGE, unpacked
+from kerbside.llm.members import Damage, sound_parts
 from kerbside.llm.warc import convert_arc, list_captures, read_warc
 
 HEAD = b"HTTP/1.0 200 OK\r\nContent-Type: text/html\r\n\r\n"
@@ -31,6 +31,10 @@ def arc(version: int, *records: tuple) -> bytes:
     return opening + b"".join(record(version, *each) for each in records)
 
 
+def unpacked(content: bytes) -> list:
+    return [part[:2] if isinstance(part, Damage) else part.read() for part in sound_parts(content)]
+
+
 def converted(spark, folder, archives: list[tuple], **settings) -> list:
     rows = spark.createDataFrame(archives, "path string, content binary").withColumn("revisits", F.lit(1))
     convert_arc(rows, str(folder), **settings)
@@ -51,6 +55,8 @@ def test_declared_lengths_and_versions_rule_the_parsing(pack):
     ]
     assert captures[2].moment == datetime(2001, 2, 3, 4, 5)
     assert all(content[each.offset :].startswith(each.url.encode()) for each in captures)
+    [(offset, length, _)] = [found for found in read_arc(pack(content)) if isinstance(found, Damage)]
+    assert content[offset : offset + length].startswith(b"no header") and offset + length == captures[3].offset
 
 
 def test_a_damaged_file_gives_what_it_has():
@@ -61,15 +67,28 @@ def test_a_damaged_file_gives_what_it_has():
 
 def test_members_of_any_size_are_read_as_one_stream():
     parts = [random.Random(size).randbytes(size) for size in (0, 1, 8169, 8192, 300_000)] + [b"\n" * 20_000_000]
-    assert unpacked(b"\0\0".join(map(gzip.compress, parts)) + b"\0").read() == b"".join(parts)
+    assert unpacked(b"\0\0".join(map(gzip.compress, parts)) + b"\0") == [b"".join(parts)]
+
+
+def test_a_changed_member_gives_nothing_and_one_that_the_end_cuts_short_what_it_has():
+    good, large = gzip.compress(b"good\n"), gzip.compress(LARGE)
+    assert unpacked(good + large[:-8] + bytes(8) + good) == [b"good\n", (len(good), len(large)), b"good\n"]
+    assert unpacked(good + large[:20] + good) == [b"good\n", (len(good), 20), b"good\n"]
+    assert unpacked(good + large[:-3]) == [b"good\n" + LARGE, (len(good), len(large) - 3)]
+
+
+@pytest.mark.parametrize("damaged", [0, 11], ids=["version block", "response"])
+def test_one_damaged_member_costs_one_record_and_is_reported(spark, tmp_path, damaged):
+    urls = [f"http://a/{number}" for number in range(1, 1001)]
+    members = [gzip.compress(each) for each in (arc(2), *(record(2, url, HEAD + url.encode()) for url in urls))]
+    content, offset = bytearray(b"".join(members)), sum(map(len, members[:damaged]))
+    content[offset + 30] ^= 1
 
+    report = convert_arc(spark.createDataFrame([("old", content)], "path string, content binary"), f"{tmp_path}/new")
 
-@pytest.mark.parametrize("spoil", [lambda member: member[:-3], lambda member: member[:-8] + bytes(8)])
-def test_a_cut_or_changed_member_is_noticed_after_the_good_ones(spoil):
-    stream = unpacked(gzip.compress(b"good\n") + spoil(gzip.compress(LARGE)))
-    assert stream.readline() == b"good\n"
-    with pytest.raises(DAMAGE):
-        stream.read()
+    records = read_warc(read_archives(spark, f"{tmp_path}/new")).where("record_type = 'response'").collect()
+    assert [row.payload.decode() for row in records] == [url for url in urls if url != f"http://a/{damaged}"]
+    assert [row[:3] for row in report.collect()] == [("old", offset, len(members[damaged]))]
 
 
 def test_digests_are_written_and_read_in_standard_base_32(spark, tmp_path):
