@@ -5,7 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.sql import identifier
@@ -19,14 +19,17 @@ WINDOW_BYTES = 128
 FILTER_WIDTHS = (2, 3, 4, 5)
 FILTERS_PER_WIDTH = 12
 EMBEDDING_SIZE = 8
-EXCERPT_BYTES = 1024
 
 _TAPS = max(FILTER_WIDTHS)
 # All filters share one matrix as wide as the widest; this mask cuts each down to its own width.
 _IN_USE = np.repeat(np.arange(_TAPS), EMBEDDING_SIZE) < np.repeat(FILTER_WIDTHS, FILTERS_PER_WIDTH)[:, None]
 _WINDOWS_AT_ONCE = 1024
 _BATCH_BYTES = 1 << 20
-_LETTER = r"\p{L}"
+
+
+def has_letter() -> Column:
+    """Whether a ``text`` can be in any language at all."""
+    return F.col("text").rlike(r"\p{L}")
 
 
 @dataclass(frozen=True)
@@ -107,26 +110,28 @@ def train_language_model(
 ) -> LanguageModel:
     """Fit a model to the ``text`` and ``lang`` of a bounded sample, with Adam in the calling process.
 
-    The sample is one excerpt of ``EXCERPT_BYTES`` from each of at most ``max_documents`` distinct texts,
-    spread evenly over the languages. It does not depend on the partitioning. Rows without a language
-    or a letter are not used; if none is left, the model knows no language.
+    The sample is at most ``max_documents`` distinct texts, spread evenly over the languages. Spark draws
+    the windows for all steps from anywhere in those whole texts, by the seed and whatever the
+    partitioning. Rows without a language or a letter are not used; if none is left, the model knows no
+    language.
     """
-    sample = _sample(labelled, max_documents, seed)
+    sample = _sample(labelled, max_documents, steps * batch_size, seed)
     languages, labels = np.unique(sample["lang"].to_numpy(zero_copy_only=False), return_inverse=True)
     random = np.random.default_rng(seed)
     model = LanguageModel.untrained(tuple(languages), random)
     if len(languages) < 2:
         return model
-    excerpts = Bytes.of(sample["excerpt"].combine_chunks())
+    drawn = sample["windows"].combine_chunks()
+    windows, labels = Bytes.of(drawn.flatten()), np.repeat(labels, drawn.value_lengths())
     chances = 1 / (np.bincount(labels)[labels] * len(languages))
     moments = [(np.zeros_like(weights), np.zeros_like(weights)) for weights in model.weights]
     for step in range(1, steps + 1):
         rows = random.choice(len(labels), batch_size, p=chances)
-        first, last = excerpts.bounds[rows], excerpts.bounds[rows + 1]
+        first, last = windows.bounds[rows], windows.bounds[rows + 1]
         # Some windows are short, as the last of a text is.
         length = np.minimum(random.integers(8, 3 * WINDOW_BYTES, batch_size), WINDOW_BYTES)
         begin = random.integers(first, np.maximum(last - length, first) + 1)
-        gradients = model.gradients(_windows(excerpts.data, begin, np.minimum(begin + length, last)), labels[rows])
+        gradients = model.gradients(_windows(windows.data, begin, np.minimum(begin + length, last)), labels[rows])
         rate = 0.02 * (1 - step / (steps + 1)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
         for weights, gradient, (mean, square) in zip(model.weights, gradients, moments):
             mean += 0.1 * (gradient - mean)
@@ -139,8 +144,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its ``score`` from 0 to 1, judged from every byte of ``text`` and nothing else.
 
     A text that is null or has no letter is ``und`` with score 0, as is any text if the model knows no
-    language. A tie goes to the first language by name. Every row is judged on its own, repeated or
-    not; columns with the two names are replaced, and all others are kept.
+    language. A long text is judged whole, some windows at a time. A tie goes to the first language by
+    name. Every row is judged on its own, repeated or not; columns with the two names are replaced, and
+    all others are kept.
     """
     ship_package(docs.sparkSession)
 
@@ -149,7 +155,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return _predict(texts, model)
 
     verdict = unused_name(docs, "verdict")
-    judged = docs.withColumn(verdict, predict.asNondeterministic()(F.when(F.col("text").rlike(_LETTER), F.col("text"))))
+    judged = docs.withColumn(verdict, predict.asNondeterministic()(F.when(has_letter(), F.col("text"))))
     return judged.withColumns({name: F.col(verdict)[name] for name in ("lang_pred", "score")}).drop(verdict)
 
 
@@ -163,20 +169,25 @@ def keep_languages(
     return kept.select(*(F.col(f"row.{identifier(name)}") for name in docs.columns))
 
 
-def _sample(labelled: DataFrame, max_documents: int, seed: int) -> pa.Table:
-    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    draw = F.xxhash64(F.lit(seed), "text")
-    start = F.pmod(draw, F.greatest(F.octet_length("text") - EXCERPT_BYTES + 1, F.lit(1))).cast("int") + 1
-    excerpt = F.substring(F.col("text").cast("binary"), start, F.lit(EXCERPT_BYTES))
-    rows = labelled.select(F.col("lang").cast("string"), draw.alias("draw"), excerpt.alias("excerpt"))
+def _sample(labelled: DataFrame, max_documents: int, windows: int, seed: int) -> pa.Table:
+    """``lang`` and some ``windows`` of each sampled text; about as many as asked for in all."""
+    labelled = labelled.where(F.col("lang").isNotNull() & has_letter())
+    content, draw = F.col("text").cast("binary").alias("content"), F.xxhash64(F.lit(seed), "text").alias("draw")
+    rows = labelled.select(F.col("lang").cast("string"), draw, content)
+
+    def window(number: Column) -> Column:
+        starts = F.greatest(F.length("content") - WINDOW_BYTES + 1, F.lit(1))
+        return F.substr("content", F.pmod(F.xxhash64("draw", number), starts).cast("int") + 1, F.lit(WINDOW_BYTES))
+
     with scratch(labelled.sparkSession) as workspace:
         counts = workspace.store(rows.groupBy("lang").count())
         quota = max_documents / max(counts.count(), 1)
         # About the place of a text among those of its language, if they were sorted by their draw.
         place = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
         early = join_lookup(rows, counts, ["lang"]).withColumn("place", place).where(F.col("place") < 2 * quota + 16)
-        early = early.select("place", "lang", "excerpt").distinct()
-        return early.orderBy("place", "lang", "excerpt").limit(max_documents).toArrow()
+        per_text = F.ceil(windows * quota / max_documents / F.least("count", F.lit(quota)))
+        early = early.select("place", "lang", F.transform(F.sequence(F.lit(1), per_text), window).alias("windows"))
+        return early.distinct().orderBy("place", "lang", "windows").limit(max_documents).toArrow()
 
 
 def _windows(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:

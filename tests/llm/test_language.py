@@ -1,10 +1,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from kerbside.llm import language
 from kerbside.llm.language import LanguageModel, identify_languages, keep_languages, train_language_model
+from kerbside.llm.texts import Bytes
 from tests.llm.made_up import by_id, frame
 
 # Made-up languages with the same letters, so that only their order tells them apart.
@@ -66,10 +68,37 @@ def test_no_language_one_language_and_no_rows(spark, model):
 
 def test_the_sample_is_bounded_even_and_independent_of_partitioning(spark):
     rows = [(n, prose("aa", 400, n), "aa") for n in range(300)] + labelled(1000, 60) + [(0, "kalo", "aa")] * 200
-    samples = [language._sample(frame(spark, rows, partitions), 30, 0) for partitions in (1, 5)]
+    samples = [language._sample(frame(spark, rows, partitions), 30, 90, 0) for partitions in (1, 5)]
     assert samples[0].equals(samples[1]) and len(samples[0]) == 30
     assert set(samples[0]["lang"].to_pylist()) == set(SYLLABLES)
-    assert max(map(len, samples[0]["excerpt"].to_pylist())) <= language.EXCERPT_BYTES
+    assert sum(map(len, samples[0]["windows"].to_pylist())) == 90
+
+
+def test_training_windows_come_from_all_over_a_long_text(spark):
+    text = "".join(f"n{number:06d} " for number in range(100_000))
+    [windows] = language._sample(frame(spark, [(1, text, "aa")]), 30, 500, 0)["windows"].to_pylist()
+    assert {text.index(window.decode()) * 20 // len(text) for window in windows} == set(range(20))
+
+
+def test_probabilities_equal_a_plain_convolution():
+    chance, size = np.random.default_rng(0), language.EMBEDDING_SIZE
+    network = LanguageModel.untrained(("aa", "bb", "cc"), chance)
+    for bias in (network.filter_bias, network.output_bias):
+        bias += chance.normal(-1, 1, len(bias))
+    widths = np.repeat(language.FILTER_WIDTHS, language.FILTERS_PER_WIDTH)
+
+    def vote(window: bytes) -> np.ndarray:
+        embedded = network.embeddings[list(window.ljust(language.WINDOW_BYTES + 4))]
+        peaks = [
+            max(weights[: width * size] @ embedded[at : at + width].ravel() for at in range(language.WINDOW_BYTES))
+            for weights, width in zip(network.filters, widths)
+        ]
+        odds = np.exp(np.maximum(peaks + network.filter_bias, 0) @ network.output + network.output_bias)
+        return odds / odds.sum() * len(window)
+
+    texts = [text.encode() for text in ("x", prose("aa", 70), "é" * 64)]
+    expected = [sum(vote(text[at : at + 128]) for at in range(0, len(text), 128)) / len(text) for text in texts]
+    assert network.probabilities(Bytes.of(pa.array(texts))) == pytest.approx(np.array(expected), rel=1e-4)
 
 
 def test_gradients_match_finite_differences():
