@@ -19,8 +19,6 @@ from kerbside.llm.arrays import slices
 from kerbside.llm.steps import Batches, map_batches
 from kerbside.llm.tokens import ID_TYPE, default_tokenizer, encoder_for
 
-MAX_OPEN_WINDOWS = 4096
-
 _BATCH_BYTES = 1 << 21
 _PIECES = pa.schema(
     [
@@ -53,12 +51,10 @@ Window = list[Piece]
 class Packer:
     """Places pieces as they come, keeping the number of open windows even over the fill levels."""
 
-    def __init__(self, capacity: int, max_open: int = MAX_OPEN_WINDOWS):
+    def __init__(self, capacity: int):
         self.capacity = capacity
-        self.max_open = max_open
         self.open_at = np.zeros(capacity + 1, np.int32)
         self._windows: dict[int, list[Window]] = defaultdict(list)
-        self._open = 0
 
     def best_level(self, length: int) -> int:
         """The level, 0 for a new window, that leaves the least sum of squared counts; the fullest of equals."""
@@ -82,9 +78,6 @@ class Packer:
             else:
                 self._windows[level].append(window)
                 self.open_at[level] += 1
-                self._open += 1
-        if self._open > self.max_open:
-            yield from self.close()
 
     def close(self) -> Iterator[Window]:
         """Finish the open windows by cutting up the emptiest to fill the fullest. One may stay short."""
@@ -108,7 +101,6 @@ class Packer:
 
     def _take(self, level: int) -> Window:
         self.open_at[level] -= 1
-        self._open -= 1
         return self._windows[level].pop()
 
 
@@ -121,10 +113,12 @@ def pack_documents(
     ids, ``sequence_id``, ``offset`` in that sequence, and the ``ids`` as little-endian unsigned 32-bit
     integers. Each task packs its own documents in one pass, so nothing is shuffled and a lost task is
     simply run again. All sequences of a task but its last are full. Sequence ids are unique, not dense.
+    A task holds the ids in its open windows, which are at worst all those of its own partition.
 
-    A null or empty text is the end id alone, and bytes that are no UTF-8 become U+FFFD. Every row is
-    packed, also a repeated one or one without an id. Other columns are ignored, and no rows give no
-    rows. The tokenizer is a ``tokenizers`` file that only the calling process must be able to read.
+    A null or empty text is the end id alone, a long one fills as many sequences as it takes, and bytes
+    that are no UTF-8 become U+FFFD. Every row is packed, also a repeated one or one without an id. Other
+    columns are ignored, and no rows give no rows. The tokenizer is a ``tokenizers`` file that only the
+    calling process must be able to read.
     """
     if sequence_length < 1:
         raise ValueError("a sequence must hold at least one token")
@@ -138,14 +132,18 @@ def pack_documents(
 
 
 def sequences(pieces: DataFrame, sequence_length: int = 2048) -> DataFrame:
-    """One row per sequence: its ``ids``, padded with zeros, and the ``offsets`` at which its pieces begin."""
+    """One row per sequence: its ``ids``, and the ``offsets`` at which its pieces begin.
+
+    A short sequence is padded with zeros, unless its ``length`` is a power of two.
+    """
+    padded = F.when(F.bit_count("length") == 1, F.col("length")).otherwise(sequence_length).cast("int")
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     ids = F.aggregate(F.col("pieces.ids"), F.lit(b""), lambda left, right: F.concat(left, right))
     return pieces.groupBy("sequence_id").agg(in_order.alias("pieces"), F.sum("length").alias("length")).select(
         "sequence_id",
         "length",
         F.col("pieces.offset").alias("offsets"),
-        F.rpad(ids, sequence_length * ID_TYPE.itemsize, F.lit(b"\0")).alias("ids"),
+        F.rpad(ids, padded * ID_TYPE.itemsize, F.lit(b"\0")).alias("ids"),
     )
 
 

@@ -70,16 +70,28 @@ def test_each_piece_goes_where_the_sum_of_squares_is_least():
 
 
 @settings(max_examples=100, deadline=None)
-@given(st.lists(st.integers(1, 40), max_size=60), st.integers(1, 50))
-def test_windows_hold_every_token_once_and_are_full_but_one_per_closing(lengths, max_open):
-    packer = Packer(16, max_open)
+@given(st.lists(st.integers(1, 40), max_size=60))
+def test_windows_hold_every_token_once_and_are_full_but_the_last(lengths):
+    packer = Packer(16)
     windows = [window for doc_id, length in enumerate(lengths) for window in packer.add(document(doc_id, length))]
     last = list(packer.close())
     tokens = [(piece.doc_id, token) for window in windows + last for piece in window for token in unpack(piece.ids)]
     assert sorted(tokens) == [(doc_id, token) for doc_id, length in enumerate(lengths) for token in range(length)]
     assert all(unpack(piece.ids)[0] == piece.start for window in windows + last for piece in window)
     assert all(sum(piece.length for piece in window) <= 16 for window in windows + last)
-    assert all(sum(piece.length for piece in window) == 16 for window in last[:-1])
+    assert all(sum(piece.length for piece in window) == 16 for window in windows + last[:-1])
+
+
+def test_any_number_of_windows_stays_open_until_the_end():
+    packer = Packer(16)
+    assert not [window for doc_id in range(10_001) for window in packer.add(document(doc_id, 9))]
+    assert [sum(piece.length for piece in window) for window in packer.close()] == [16] * 5625 + [9]
+
+
+def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark):
+    pieces = [(length, 0, length, b"\1\0\0\0" * length) for length in (1, 3, 4, 6, 8)]
+    assembled = sequences(spark.createDataFrame(pieces, "sequence_id long, offset long, length long, ids binary"), 8)
+    assert {row.length: len(unpack(row.ids)) for row in assembled.collect()} == {1: 1, 3: 8, 4: 4, 6: 8, 8: 8}
 
 
 @pytest.mark.parametrize("length", [2048, 64])
@@ -99,7 +111,7 @@ def test_pieces_give_back_the_documents_with_little_padding(spark, length):
     assert sum(len(ids) < length for ids in filled.values()) <= 3
     assembled = sequences(spark.createDataFrame(rows, pieces.schema), length)
     padded = {row.sequence_id: unpack(row.ids) for row in assembled.collect()}
-    assert padded == {number: ids + [0] * (length - len(ids)) for number, ids in filled.items()}
+    assert padded == {n: ids + [0] * (length - len(ids)) * (len(ids).bit_count() > 1) for n, ids in filled.items()}
 
 
 def test_repeated_rows_null_ids_and_an_empty_table(spark):
