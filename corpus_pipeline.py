@@ -1,25 +1,36 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
-last return the columns that they were given, with unchanged values. An empty table passes through.
+last return the columns that they were given, with unchanged values. An empty table passes through, and
+every stage works on whole texts of any length.
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.llm import exact, language, mixing, packing, plans, simhash
-from kerbside.llm.steps import lasting, scratch
+from kerbside.llm.steps import lasting, passing_results, scratch
 from kerbside.session import build_session
 
+log = logging.getLogger(__name__)
 
-def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those in none of them.
 
-    A document goes if its text is null or has no letter, or if no language gets half of the vote.
-    Its own label plays no part in that and may be null. Without any label, nothing is identified.
+def keep_identified_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: language.LanguageModel | None = None
+) -> DataFrame:
+    """Drop the documents in no language of ``model``, which by default is learned from the labelled ones.
+
+    A document goes if its text is null or has no letter, or if no language gets half of the vote. Its own
+    label plays no part in that and may be null. If no language is known, there is no vote: all documents
+    with a letter stay, and a warning says so.
     """
-    return language.keep_languages(docs, language.train_language_model(docs), min_score=0.5)
+    model = model or language.train_language_model(docs)
+    if not model.languages:
+        log.warning("The documents have no language labels, so only those without a letter are dropped")
+        return docs.where(language.has_letter())
+    return language.keep_languages(docs, model, min_score=0.5)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,7 +77,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *filters, (_, last) = STAGES
     with scratch(spark) as workspace:
         for _, stage in filters:
-            earlier, docs = docs, workspace.store(stage(spark, docs, sf_dir))
+            with passing_results(spark):
+                earlier, docs = docs, workspace.store(stage(spark, docs, sf_dir))
             workspace.free(earlier)
         return lasting(last(spark, docs, sf_dir))
 
