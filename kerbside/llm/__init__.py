@@ -1,4 +1,4 @@
-"""Preparing text for training language models: language ID, deduplication, mixing and packing.
+"""Preparing text for training language models: filtering, deduplication, mixing and packing.
 
 Operators take documents as a DataFrame with an integer ``doc_id`` and a string ``text``. A word is
 a maximal run of characters other than space, tab, line feed, vertical tab, form feed and return.

@@ -28,6 +28,7 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
     A splitter is a text's first bytes with its hash and id to break ties, so the sample stays small
     and a huge group of copies spans many ranges. The runs at the ends of ranges are united afterwards.
+    A text of any length is sorted and compared whole.
 
     Null and empty texts are equal. Rows without an id take no part, rows that share an id are one
     document (see ``texts_by_id``), other columns are ignored, and no rows give no rows.

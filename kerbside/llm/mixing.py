@@ -56,7 +56,7 @@ def plan_mix(
     Returns ``doc_id``, ``source``, ``size`` in words, ``source_size``, ``target`` and ``copies`` for
     each row. A null text has size 0, and the null source is a source. Rows without an id count like
     any other, and so does each repeated row; rows equal in id and text get the same number of copies.
-    Other columns are ignored, and no rows give no rows.
+    A text of any length is counted and taken whole. Other columns are ignored, and no rows give no rows.
     """
     with scratch(docs.sparkSession) as workspace:
         sizes = workspace.store(_sizes(docs, seed))

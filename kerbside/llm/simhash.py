@@ -52,8 +52,8 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int
 
     Documents are linked, directly or through others, by fingerprints that differ in at most
     ``max_distance`` bits. No link is missed. Null and empty texts have fingerprint zero and link like
-    any other. Rows without an id take no part, rows that share an id are one document (see
-    ``texts_by_id``), other columns are ignored, and no rows give no rows.
+    any other, and every shingle of a long text counts. Rows without an id take no part, rows that share
+    an id are one document (see ``texts_by_id``), other columns are ignored, and no rows give no rows.
     """
     return group_fingerprints(fingerprints(docs, shingle_words), max_distance)
 

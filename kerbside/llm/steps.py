@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from weakref import WeakSet
 
@@ -14,12 +15,13 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.sql import identifier
 from kerbside.sources import files
-from kerbside.sources.workspace import Workspace
+from kerbside.sources.workspace import Workspace, temporary
 
 Batches = Iterator[pa.RecordBatch]
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _shipped: WeakSet[SparkContext] = WeakSet()
+_results_folder: ContextVar[str | None] = ContextVar("results_folder", default=None)
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -68,7 +70,18 @@ def scratch(spark: SparkSession) -> Iterator[Workspace]:
 
 def lasting(rows: DataFrame) -> DataFrame:
     """``rows`` stored in the shared folder, to be read after the scratch space is gone."""
-    return Workspace(rows.sparkSession).store(rows)
+    return Workspace(rows.sparkSession, _results_folder.get()).store(rows)
+
+
+@contextmanager
+def passing_results(spark: SparkSession) -> Iterator[None]:
+    """Have what operators store as ``lasting`` inside a block last only to its end, for a caller who copies it."""
+    with temporary(spark) as workspace:
+        token = _results_folder.set(workspace.path())
+        try:
+            yield
+        finally:
+            _results_folder.reset(token)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

@@ -1,5 +1,7 @@
 import random
 from collections import Counter, defaultdict
+from fractions import Fraction
+from itertools import cycle
 
 import pytest
 
@@ -18,6 +20,24 @@ def targets(plan) -> dict:
     return dict(plan.select("source", "target").distinct().collect())
 
 
+def filled_by_hand(sizes: dict) -> dict:
+    """The targets for weights of 5, 2 and 1 in turn and three epochs, by handing on the excess until none is left."""
+    weights = dict(zip(sorted(sizes, key=lambda name: (name is None, name)), cycle((5, 2, 1))))
+    found, excess = dict.fromkeys(sizes, Fraction(0)), Fraction(sum(sizes.values()))
+    while excess:
+        below = {name: weight for name, weight in weights.items() if found[name] < 3 * sizes[name]}
+        found = {name: target + excess * below.get(name, 0) / sum(below.values()) for name, target in found.items()}
+        excess = sum(max(target - 3 * sizes[name], 0) for name, target in found.items())
+        found = {name: min(target, 3 * sizes[name]) for name, target in found.items()}
+    return {name: float(target) for name, target in found.items()}
+
+
+def test_targets_equal_the_definition_next_to_a_very_long_text(spark):
+    sizes = {f"s{number}": [2**number, number] for number in range(0, 18, 2)} | {None: [0], "long": [1_000_000, 3]}
+    plan = plan_mix(frame(spark, sized(sizes)), weights_in_turn(5, 2, 1))
+    assert targets(plan) == pytest.approx(filled_by_hand({name: sum(each) for name, each in sizes.items()}))
+
+
 def test_excess_is_reshared_until_no_source_is_above_its_cap(spark):
     # Weights 5, 2, 1, 5, 2. B and the empty source stop at once; the last named one only after their excess.
     docs = frame(spark, sized({"B": [10], "a": [400, 320], "é": [130], None: [0, 0], "😀": [140]}))

@@ -1,17 +1,24 @@
 """The ready-made queries and the pipeline on generated documents."""
 
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from hashlib import sha256
+from pathlib import Path
 
 import duckdb
+import numpy as np
 import pytest
 
 import corpus_pipeline
 from kerbside.llm import crosscheck, plans
+from kerbside.llm.language import LanguageModel
+from kerbside.sources.workspace import shared_folder
 from tests.compare import assert_matches_sql
-from tests.llm.made_up import ODD_TEXTS, by_id, frame
+from tests.llm.made_up import ODD_TEXTS, by_id, frame, words_of
 from tests.llm.test_copies import copy_groups, fingerprint, near_groups
 from tests.llm.test_language import labelled, prose
+from tests.llm.test_lines import by_definition
+from tests.llm.test_mixing import filled_by_hand
 from tests.llm.test_packing import ids_of
 from tests.llm.test_passages import without_later_bytes
 
@@ -77,9 +84,16 @@ def test_piece_checksums_are_those_of_the_token_ids(spark, small_data, texts):
         assert row.ids_crc32 == zlib.crc32(b"".join(each.to_bytes(4, "little") for each in ids))
 
 
-def test_the_mix_is_as_large_as_the_corpus(spark, corpus_data):
-    rows = plans.source_mix(spark, corpus_data).collect()
-    assert sum(row.taken for row in rows) == pytest.approx(sum(row.size for row in rows), rel=0.02)
+def test_each_source_comes_near_the_target_that_its_words_give(spark, corpus_data):
+    docs, rows = by_id(plans.documents(spark, corpus_data), "source", "text"), defaultdict(list)
+    for row in plans.source_mix(spark, corpus_data).collect():
+        assert row.size == len(words_of(docs[row.doc_id][1])) and row.taken <= 3 * row.size
+        rows[docs[row.doc_id][0]].append(row)
+    expected = filled_by_hand({source: sum(row.size for row in own) for source, own in rows.items()})
+    for source, own in rows.items():
+        assert own[0].target == pytest.approx(expected[source])
+        assert abs(sum(row.taken for row in own) - expected[source]) <= max(row.size for row in own) / 2
+    assert sum(row.taken for own in rows.values() for row in own) == pytest.approx(sum(expected.values()), rel=0.02)
 
 
 def test_near_copy_groups_equal_all_pairs(spark, small_data, texts):
@@ -89,16 +103,16 @@ def test_near_copy_groups_equal_all_pairs(spark, small_data, texts):
 
 
 def test_repeated_bytes_equal_the_definition(spark, small_data, texts):
-    expected = {doc_id: (*row[:2], len(row[2])) for doc_id, row in without_later_bytes(texts, 100).items()}
-    assert by_id(plans.repeated_bytes(spark, small_data), "n_bytes", "n_removed", "n_spans") == expected
+    defined = without_later_bytes(texts, 100)
+    expected = {doc_id: (*row[:2], len(row[2]), sha256(row[3]).hexdigest()) for doc_id, row in defined.items()}
+    assert by_id(plans.repeated_bytes(spark, small_data), "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
 
 
-def test_exact_copies_lose_all_their_lines(spark, small_data, texts):
-    lines = by_id(plans.repeated_lines(spark, small_data), "n_removed")
-    copies = [doc_id for doc_id in texts if any(texts[doc_id] == texts[other] for other in texts if other < doc_id)]
-    assert copies
-    for doc_id in copies:
-        assert lines[doc_id] == sum(bool(line.split()) for line in texts[doc_id].split("\n"))
+def test_repeated_lines_equal_the_definition(spark, small_data, texts):
+    defined = by_definition(texts, "0.8")
+    expected = {doc_id: (*row[:3], sha256(row[3].encode()).hexdigest()) for doc_id, row in defined.items()}
+    found = by_id(plans.repeated_lines(spark, small_data), "n_lines", "n_removed", "removed_lines", "kept_sha256")
+    assert found == expected and any(0 < row[0] == row[1] for row in found.values())
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, workspace):
@@ -124,6 +138,17 @@ def test_each_stage_takes_an_empty_table_and_one_of_nulls(spark, name, stage):
     assert stage(spark, frame(spark, [(None, None)] * 2), "").count() == (2 if name == "packing" else 0)
 
 
-def test_the_pipeline_packs_no_copy(spark, small_data, texts):
+def test_without_labels_only_texts_in_no_language_are_rejected(spark, caplog):
+    docs = frame(spark, {1: "kalo", 2: "123", 3: None})
+    assert list(by_id(corpus_pipeline.keep_identified_languages(spark, docs, ""), "text")) == [1]
+    assert "no language labels" in caplog.text
+    unsure = LanguageModel.untrained(tuple("abcdef"), np.random.default_rng(0))
+    assert corpus_pipeline.keep_identified_languages(spark, docs, "", unsure).collect() == []
+
+
+def test_the_pipeline_packs_no_copy_and_leaves_only_its_result(spark, small_data, texts):
+    shared = Path(shared_folder(spark))
+    earlier = set(shared.rglob("*.parquet"))
     packed = {row.doc_id for row in corpus_pipeline.run(spark, small_data).select("doc_id").collect()}
+    assert len({file.parent for file in set(shared.rglob("*.parquet")) - earlier}) == 1
     assert packed and all(copy_groups(texts)[doc_id][2] for doc_id in packed)
