@@ -42,7 +42,8 @@ def run_every_order(rows, letters) -> Counter:
                 gone, left = [row for row in left if letter in row[0]], [row for row in left if letter not in row[0]]
                 failing, alone = sum(letter in row[0] for row in own), sum(row[0] == {letter} for row in own)
                 lost = [sum(row[mark] for row in gone) for mark in range(1, len(own[0]))]
-                steps.append((letter, part, "".join(order), step, len(left), len(gone), failing - len(gone), alone, *lost))
+                counts = (len(left), len(gone), failing - len(gone), alone, *lost)
+                steps.append((letter, part, "".join(order), step, *counts))
                 shapley[letter] += len(gone)
         result += [(*counts, shapley[letter]) for letter, *counts in steps]
     return Counter(result)
@@ -81,7 +82,8 @@ def test_each_filter_fails_just_beyond_its_limit(spark):
     }
     judged = by_id(judge_documents(frame(spark, dict(enumerate([*cases, text(50)])))), *FILTERS)
 
-    assert judged == {n: tuple(name == fails for name in FILTERS) for n, fails in enumerate([*cases.values(), "is_copy"])}
+    expected = [tuple(name == fails for name in FILTERS) for fails in [*cases.values(), "is_copy"]]
+    assert judged == dict(enumerate(expected))
 
 
 def test_the_audit_equals_running_every_order(spark):

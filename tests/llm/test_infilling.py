@@ -107,7 +107,7 @@ def test_bytes_that_are_no_utf8_come_back_unchanged(spark):
     assert {(form, bytes(text)) for form, text in examples.select("form", restored).collect()} == expected
 
 
-@pytest.mark.parametrize("marks", [("<A>", "<A>", "<B>"), ("", "<A>", "<B>"), ("[a", "a]", "<B>"), ("##", "<A>", "<B>")])
+@pytest.mark.parametrize("marks", [("<A>", "<A>"), ("", "<A>"), ("[a", "a]"), ("##", "<A>")])
 def test_sentinels_that_a_cut_could_spell_are_refused(marks):
     with pytest.raises(ValueError, match="overlap"):
         Sentinels(*marks)
