@@ -1,7 +1,6 @@
 """The lake's processed zone: enriched trips in folders by pickup year and month."""
 
-from functools import reduce
-from operator import or_
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +12,8 @@ from kerbside.sources.versions import Dataset
 
 MONTH_PARTITIONS = ("pickup_year", "pickup_month")
 MAX_LISTED_DATES = 1000
+# A date with trips in more hours than this is looked at as a whole.
+MAX_LISTED_HOURS = 6
 
 
 def open_lake(spark: SparkSession, path: str, schema: StructType | None = None) -> PartitionedTable:
@@ -39,22 +40,23 @@ def in_hours_of(trips: DataFrame) -> Column | None:
     """A filter for the lake's rows in the pickup hours of ``trips``; None without any trips.
 
     It skips other months by their folders, and other dates and hours by the statistics of files and
-    pages. Dates are listed per hour of the day. Where there are over ``MAX_LISTED_DATES``, as wrong
-    clocks can cause, the range from the first to the last stands in for the list.
+    pages. Busy dates are listed once, and the others per hour of the day. Where a list has over
+    ``MAX_LISTED_DATES``, as wrong clocks can cause, the range from the first to the last stands in for it.
     """
     month = F.col("pickup_year") * 100 + F.col("pickup_month")
+    days = trips.groupBy("pickup_date", month.alias("month")).agg(F.collect_set("pickup_hour").alias("hours"))
+    days = days.coalesce(1).withColumn("hour", F.explode_outer(F.when(F.size("hours") <= MAX_LISTED_HOURS, days.hours)))
     dates = F.sort_array(F.collect_set("pickup_date"))
-    hours = trips.groupBy("pickup_hour").agg(dates.alias("dates"), F.collect_set(month).alias("months"))
+    hours = days.groupBy("hour").agg(dates.alias("dates"), F.collect_set("month").alias("months"))
     listed = F.when(F.size("dates") <= MAX_LISTED_DATES, F.col("dates"))
-    hours = hours.select("pickup_hour", listed, F.array_min("dates"), F.array_max("dates"), "months").collect()
+    hours = hours.select("hour", listed, F.array_min("dates"), F.array_max("dates"), "months").collect()
     if not hours:
         return None
 
-    def in_hour(hour: int, dates: list | None, first, last) -> Column:
-        if dates is None:
-            return (F.col("pickup_hour") == hour) & F.col("pickup_date").between(first, last)
-        literals = ", ".join(f"DATE '{day}'" for day in dates)
-        return F.expr(f"pickup_hour = {hour} AND pickup_date IN ({literals})")
+    def in_hour(hour: int | None, dates: list | None, first: date, last: date) -> str:
+        literals = ", ".join(f"DATE '{day}'" for day in dates or ())
+        on_dates = f"pickup_date IN ({literals})" if dates else f"pickup_date BETWEEN DATE '{first}' AND DATE '{last}'"
+        return on_dates if hour is None else f"pickup_hour = {hour} AND {on_dates}"
 
     months = {number for row in hours for number in row.months}
-    return month.isin(*months) & reduce(or_, (in_hour(*row[:4]) for row in hours))
+    return month.isin(*months) & F.expr(" OR ".join(in_hour(*row[:4]) for row in hours))
