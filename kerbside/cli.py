@@ -92,7 +92,8 @@ def _compact_lake(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _drift(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show per vendor how far delivered values have shifted from the history, the greatest shift first."""
-    return value_drift(read_raw(spark, args.history), read_raw(spark, args.deliveries)).orderBy("drift", ascending=False)
+    drift = value_drift(read_raw(spark, args.history), read_raw(spark, args.deliveries))
+    return drift.orderBy("drift", ascending=False)
 
 
 def _load_rides(spark: SparkSession, args: argparse.Namespace) -> None:

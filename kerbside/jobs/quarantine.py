@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from kerbside.functions.predicates import holds
 from kerbside.operators.cleaning import is_valid_trip, passes_all, trip_rules, without_envelope
 from kerbside.operators.summaries import union_all
+from kerbside.sources.releases import Release
+from kerbside.sources.swaps import read_dataset
+from kerbside.sources.versions import Dataset
 
 REPEAT = "repeat"
 
@@ -38,13 +41,8 @@ def _surplus_copies(counted: DataFrame) -> DataFrame:
     )
 
 
-def _replace(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def quarantine_trips(records: DataFrame, kept_path: str, quarantine_path: str) -> DataFrame:
-    """Split raw records over two folders, replacing both, and return the quarantine.
+    """Split raw records over two folders, replacing both or neither, and return the quarantine.
 
     The kept folder gets each clean trip once, with the number of ``copies`` received. Every other
     row goes to the quarantine with the ``reason`` of the first stage of cleaning that drops it.
@@ -52,11 +50,13 @@ def quarantine_trips(records: DataFrame, kept_path: str, quarantine_path: str) -
     """
     *on_fields, duration = trip_rules()
     records, plausible = without_envelope(records), passes_all(on_fields)
-    kept = _replace(_with_copies(records.where(is_valid_trip())), kept_path)
-    mistimed = _with_copies(records.where(plausible & ~duration.passes))
-    dropped = [
-        records.where(~holds(plausible)).withColumn("reason", _first_broken_rule()),
-        _surplus_copies(kept.unionByName(mistimed)).withColumn("reason", F.lit(REPEAT)),
-        mistimed.drop("copies").withColumn("reason", F.lit(duration.reason)),
-    ]
-    return _replace(union_all(dropped), quarantine_path)
+    spark, mistimed = records.sparkSession, _with_copies(records.where(plausible & ~duration.passes))
+    with Release(spark) as release:
+        kept = release.stage(Dataset(spark, kept_path), _with_copies(records.where(is_valid_trip()))).rows
+        dropped = [
+            records.where(~holds(plausible)).withColumn("reason", _first_broken_rule()),
+            _surplus_copies(kept.unionByName(mistimed)).withColumn("reason", F.lit(REPEAT)),
+            mistimed.drop("copies").withColumn("reason", F.lit(duration.reason)),
+        ]
+        release.stage(Dataset(spark, quarantine_path), union_all(dropped))
+    return read_dataset(Dataset(spark, quarantine_path))

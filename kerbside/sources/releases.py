@@ -107,5 +107,5 @@ def _publish(versions: Mapping[Dataset, Version], before: Mapping[Dataset, Versi
             raise RuntimeError(f"another job has replaced {dataset.path} meanwhile")
         dataset.propose(version._replace(displaces=before[dataset].folder, release=release, lead=lead))
     files.write_note(first.spark, mark_of(lead, release))
-    for dataset in versions:
+    for dataset in sorted(versions, key=lambda each: each.table is None):
         dataset.settle()

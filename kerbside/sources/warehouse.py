@@ -30,6 +30,9 @@ def ensure_trip_table(spark: SparkSession, table: str) -> None:
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
+    """A view, or a table as its last release has it, even if that was stopped before it told the catalog."""
+    if "location" in catalog.table_details(spark, table):
+        Dataset.of_table(spark, table).settle()
     return spark.table(qualified_name(table))
 
 
@@ -78,7 +81,7 @@ def reload_table(
         draft = stage_table(trips, table, release, placed=placed, on_misfit=on_misfit)
         if check:
             check(draft.rows)
-    return read_table(trips.sparkSession, table)
+    return trips.sparkSession.table(qualified_name(table))
 
 
 def is_clustered(spark: SparkSession, table: str) -> bool:

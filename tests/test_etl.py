@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 from kerbside.analytics.panels import PANELS, in_period
 from kerbside.analytics.reports import DATASETS
 from kerbside.jobs import publishing
-from kerbside.jobs.etl import EtlJob
 from kerbside.jobs.quarantine import quarantine_trips
 from kerbside.operators.conform import to_facts
 from kerbside.plans.sandbox import new_database

@@ -67,8 +67,8 @@ def test_each_run_opens_only_new_and_changed_files(inventory, tmp_path):
 def test_a_period_opens_the_files_that_can_match_and_those_not_recorded_yet(inventory, tmp_path):
     before, after = datetime(2024, 12, 31, 23, 59, 59, 999_999), datetime(2025, 2, 1)
     first, last = datetime(2025, 1, 1), datetime(2025, 1, 31, 23, 59, 59, 999_999)
-    pickups = {"before": [before], "first": [before, first], "last": [last], "around": [before, after], "after": [after]}
-    for name, moments in (pickups | {"untimed": [None]}).items():
+    pickups = {"before": [before], "first": [before, first], "last": [last], "around": [before, after]}
+    for name, moments in (pickups | {"after": [after], "untimed": [None]}).items():
         land(tmp_path / "raw" / name, [ride(pickup_datetime=moment) for moment in moments], RIDES)
     inventory.update()
     assert rows_of(inventory.rows_between(PICKUP, date(1999, 1, 1), date(1999, 1, 2)).select("tips")) == []

@@ -21,6 +21,7 @@ from kerbside.sources.raw import query_lake
 from kerbside.sources.releases import Release, roll_back
 from kerbside.sources.swaps import read_dataset
 from kerbside.sources.versions import Dataset
+from kerbside.sources.warehouse import read_table
 from tests.made_up import land, records, trip
 from tests.stops import Stopped, stop, stopping_at_every_step
 
@@ -62,7 +63,7 @@ def test_a_stop_at_any_step_leaves_all_datasets_from_one_release(spark, pair, mo
 
     for _ in stopping_at_every_step(monkeypatch, lambda: roll_back(pair[0]) if undoing else publish(0, *pair)):
         [seen] = {held_by(read_dataset(replace(dataset, spark=spark.newSession()))) for dataset in pair}
-        assert seen in (before, 0)
+        assert seen in (before, 0) and held_by(read_table(spark, pair[1].table)) == seen
         took_effect.append(seen == 0)
         if undoing and seen:
             roll_back(pair[0])

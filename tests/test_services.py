@@ -26,7 +26,8 @@ def test_both_services_are_loaded_into_their_folders_and_counted(spark, tmp_path
         "service=ride_hail/pickup_year=2025/pickup_month=1",
     ]
     named = load.trips.select("vendor_id", "platform", "pickup_zone_name", "dropoff_district", "tips", "driver_pay")
-    assert Counter(rows_of(named)) == {(1, None, "Zone 1", "North", 5, None): 2, (None, "PF-A", None, "South", 1, 14): 1}
+    expected = {(1, None, "Zone 1", "North", 5, None): 2, (None, "PF-A", None, "South", 1, 14): 1}
+    assert Counter(rows_of(named)) == expected
 
 
 def test_drift_is_the_greatest_gap_and_is_placed_at_its_least_value(spark):
