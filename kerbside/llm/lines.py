@@ -5,10 +5,11 @@ for Near Duplicate Detection". The steps are:
 
 1. Count all words in a table of fixed size, to order every line's words from the rarest on. Words
    that share a counter seem more common than they are, which costs time but changes no result.
-2. Keep the first of the lines that have the same set of words.
+2. Keep the first of the lines that have the same set of words, by comparing those in that order.
 3. Group those by each word of their prefix and apply the filters. No pair leaves the task: it names
    the lines that have a candidate in the group.
-4. Fetch the text of those lines only, and verify the Jaccard similarity on the words themselves.
+4. Fetch the text of those lines only, number their words, and verify the Jaccard similarity of the
+   pairs that survive the filters on the sorted numbers. So no hash decides that a line goes.
 
 A template that a great many lines follow makes a crowd: a group whose pairs are too many to filter.
 But one earlier match settles a line, and nearly any part of such a crowd holds one. So crowds are
@@ -19,6 +20,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +57,7 @@ _COUNTERS_PER_BLOCK = 1024
 _HASH_BITS = 40
 _HIGHEST_COUNT = (1 << 63 - _HASH_BITS) - 1
 _LINE_FEED = 0x0A
-_LINES = "doc_id long, line int, digest binary, size int, low_bits long, high_bits long, prefix array<long>"
+_LINES = "doc_id long, line int, words binary, size int, low_bits long, high_bits long, prefix array<long>"
 _LINE_KEY = ["doc_id", "line"]
 _SUSPECTS = "party binary, doc_id long, line int"
 _RESULT = "doc_id long, n_lines long, n_removed long, removed_lines array<int>, text string"
@@ -79,6 +81,42 @@ class Jaccard:
         return overlap * (self.over + self.under) >= sizes * self.over
 
 
+class Parities(NamedTuple):
+    """128 bits for each set. Each member flips one, so two sets differ in at least as many members as bits."""
+
+    low: np.ndarray
+    high: np.ndarray
+
+    @classmethod
+    def of(cls, hashes: np.ndarray, members: np.ndarray, begin: np.ndarray) -> "Parities":
+        """For the sets that ``begin`` at these places of ``members``, which are indices of signed ``hashes``."""
+        bit, high = np.int64(1) << (hashes & 63), hashes < 0
+        return cls(*(np.bitwise_xor.reduceat((bit * half)[members], begin) for half in (~high, high)))
+
+    def apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return sum(np.bitwise_count((half[left] ^ half[right]).view(np.uint64)) for half in self)
+
+
+class WordSets:
+    """The distinct words of some lines, none of which is blank, as sorted numbers from one dictionary."""
+
+    def __init__(self, lines: pa.Array):
+        words = Words.of(lines)
+        coded = words.each().dictionary_encode()
+        line, self._words = _distinct(owners(words.bounds), coded.indices.to_numpy())
+        self._members, self._bounds = line << 32 | self._words, run_bounds(line)
+        # After one scramble, runs of consecutive numbers still flip similar bits.
+        hashes = scramble(scramble(np.arange(len(coded.dictionary), dtype=np.uint64))).view(np.int64)
+        self.sizes, self.parities = np.diff(self._bounds), Parities.of(hashes, self._words, self._bounds[:-1])
+
+    def overlap(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """How many words each pair of lines shares. Those of ``right`` are looked up in ``left``."""
+        sizes = self.sizes[right]
+        sought = np.repeat(left << 32, sizes) | self._words[ranges(self._bounds[right], sizes)]
+        found = self._members.take(np.searchsorted(self._members, sought), mode="clip") == sought
+        return np.diff(bounds_of(found)[bounds_of(sizes)])
+
+
 @dataclass(frozen=True)
 class Lines:
     """The lines of a batch of texts, each with its line feed. Text ``i`` has those from ``bounds[i]`` on."""
@@ -98,8 +136,8 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, group_rows: i
 
     Earlier means in a document with a smaller id, or higher up in its own. Lines are judged on the
     input, so a removed line still removes later ones. A line ends with a line feed, which goes with it.
-    Lines without words stay. Equal sets are told by a 128-bit hash, all others by their words. Returns
-    ``doc_id``, ``n_lines``, ``n_removed``, the ``removed_lines`` from 0, and the remaining ``text``.
+    Lines without words stay, and lines of any length are compared whole. Returns ``doc_id``,
+    ``n_lines``, ``n_removed``, the ``removed_lines`` from 0, and the remaining ``text``.
 
     A null text is empty and has no lines. Rows without an id take no part, rows that share an id are
     one document (see ``texts_by_id``), other columns are ignored, and no rows give no rows.
@@ -111,8 +149,9 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, group_rows: i
     with scratch(docs.sparkSession) as workspace:
         counts = docs.sparkSession.sparkContext.broadcast(_count_words(texts))
         lines = map_batches(texts, partial(_describe_lines, counts=counts, jaccard=jaccard), _LINES)
-        place = F.row_number().over(Window.partitionBy("digest").orderBy("doc_id", "line"))
-        firsts = workspace.store(lines.withColumn("place", place).where("place = 1").drop("digest", "place"))
+        # The bits spare the sort most comparisons of words. Each task sends on only its first line of a set.
+        place = F.row_number().over(Window.partitionBy("low_bits", "words").orderBy("doc_id", "line"))
+        firsts = workspace.store(lines.withColumn("place", place).where("place = 1").drop("words", "place"))
         counts.destroy()
 
         matched = _SelfJoin(texts, jaccard, group_rows, workspace).matched(firsts)
@@ -190,17 +229,15 @@ def _describe_lines(batches: Batches, counts: Broadcast, jaccard: Jaccard) -> Ba
         bounds = run_bounds(line)
         begin, size, line = bounds[:-1], np.diff(bounds), line[bounds[:-1]]
         text = np.searchsorted(lines.bounds, line, "right") - 1
-        digests = np.column_stack([np.add.reduceat(half[word], begin) for half in hashes.T.copy()])
-        # Each word flips one of 128 bits, so two lines differ in at least as many words as bits.
-        bit, high = np.int64(1) << (hashes[:, 1] & 63), hashes[:, 1] < 0
-        low_bits, high_bits = (np.bitwise_xor.reduceat((bit * half)[word], begin) for half in (~high, high))
+        spelled = Bytes.of(coded.dictionary.take(by_rarity).take(word))
+        low_bits, high_bits = Parities.of(hashes[:, 1], word, begin)
         prefix = jaccard.prefix_length(size)
         rarest = keys[word[ranges(begin, prefix)]]
         yield pa.record_batch(
             {
                 "doc_id": column(batch, "doc_id")[text],
                 "line": (line - lines.bounds[text]).astype(np.int32),
-                "digest": binary_array(digests.view(np.uint8).ravel(), np.arange(len(line) + 1) * 16),
+                "words": binary_array(spelled.data, spelled.bounds[bounds]),
                 "size": size.astype(np.int32),
                 "low_bits": low_bits,
                 "high_bits": high_bits,
@@ -273,7 +310,7 @@ def _filter(batches: Batches, jaccard: Jaccard) -> Batches:
         batch = batch.take(np.argsort(group << 32 | column(batch, "size")))
         size = column(batch, "size").astype(np.int64)
         rest = size - column(batch, "position")
-        low, high = (column(batch, name).view(np.uint64) for name in ("low_bits", "high_bits"))
+        parities = Parities(column(batch, "low_bits"), column(batch, "high_bits"))
         doc_id, line, settled = (column(batch, name) for name in (*_LINE_KEY, "settled"))
         # Length filter: the rows are in order of size, so each has a last possible partner.
         largest = np.minimum(jaccard.largest_partner(size), 2**32 - 1)
@@ -285,8 +322,7 @@ def _filter(batches: Batches, jaccard: Jaccard) -> Batches:
             sizes = size[left] + size[right]
             viable = jaccard.reached(np.minimum(rest[left], rest[right]), sizes)
             left, right, sizes = left[viable], right[viable], sizes[viable]
-            apart = np.bitwise_count(low[left] ^ low[right]) + np.bitwise_count(high[left] ^ high[right])
-            viable = jaccard.reached((sizes - apart) // 2, sizes)
+            viable = jaccard.reached((sizes - parities.apart(left, right)) // 2, sizes)
             left, right = left[viable], right[viable]
             left_first = np.where(doc_id[left] == doc_id[right], line[left] < line[right], doc_id[left] < doc_id[right])
             needed = ~settled[np.where(left_first, right, left)]
@@ -323,15 +359,18 @@ def _quote(batches: Batches) -> Batches:
 
 def _verify(batches: Batches, jaccard: Jaccard) -> Batches:
     """The lines that match an earlier one of their party. Each line's search ends at its first match."""
-    party, earlier = None, []
-    for batch in batches:
+    for batch in whole_groups(slices(batches, "content", _BATCH_BYTES), ["party"], 1):
+        sets, parties = WordSets(batch["content"]), run_bounds(column(batch, "party"))
+        earlier, later = parties[owners(parties)], np.arange(len(batch))
         matched = np.zeros(len(batch), bool)
-        for row, (name, content) in enumerate(zip(column(batch, "party"), column(batch, "content"))):
-            if name != party:
-                party, earlier = name, []
-            words = set(content.split())
-            matched[row] = any(jaccard.reached(len(words & other), len(words) + len(other)) for other in earlier)
-            earlier.append(words)
+        while (searching := (earlier < later) & ~matched[later]).any():
+            earlier, later = earlier[searching], later[searching]
+            one, other = sets.sizes[earlier], sets.sizes[later]
+            sizes = one + other
+            at_most = np.minimum(np.minimum(one, other), (sizes - sets.parities.apart(earlier, later)) // 2)
+            if (viable := jaccard.reached(at_most, sizes)).any():
+                matched[later[viable]] = jaccard.reached(sets.overlap(earlier[viable], later[viable]), sizes[viable])
+            earlier = earlier + 1
         yield batch.select(["doc_id", "line"]).filter(matched)
 
 

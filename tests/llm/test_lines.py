@@ -1,7 +1,10 @@
 import random
 import re
 from fractions import Fraction
+from unittest import mock
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from kerbside.llm import lines
@@ -89,6 +92,42 @@ def test_the_rows_shuffled_for_a_template_grow_with_its_lines_and_not_their_squa
     assert sum(searched) < 6 * len(texts)
 
 
+def test_no_line_goes_by_its_hashes_even_if_all_words_collide(spark, monkeypatch):
+    def colliding(batches, **settings):
+        with mock.patch("xxhash.xxh3_128_digest", lambda word: bytes(16)):
+            yield from lines._describe_lines(batches, **settings)
+
+    # The workers import the module anew, so there the name still stands for the real function.
+    monkeypatch.setattr(lines, "_describe_lines", colliding)
+    texts = edited_lines(1)
+    assert cleaned(frame(spark, texts)) == by_definition(texts, "0.8")
+
+
+def test_overlaps_equal_those_of_sets_and_the_bits_never_overstate_a_difference():
+    texts = [line for text in edited_lines(2).values() for line in (text or "").split("\n") if words_of(line)][:120]
+    sets, plain = lines.WordSets(pa.array(texts)), [set(words_of(text)) for text in texts]
+    left, right = np.indices((len(texts), len(texts))).reshape(2, -1)
+    assert sets.overlap(left, right).tolist() == [len(plain[a] & plain[b]) for a, b in zip(left, right)]
+    assert all(sets.parities.apart(left, right) <= [len(plain[a] ^ plain[b]) for a, b in zip(left, right)])
+
+
+def test_only_the_pairs_of_a_party_that_survive_the_filters_are_verified(monkeypatch):
+    verified, overlap = [], lines.WordSets.overlap
+
+    def counting(sets, left, right):
+        verified.extend(zip(left, right))
+        return overlap(sets, left, right)
+
+    monkeypatch.setattr(lines.WordSets, "overlap", counting)
+    contents = [" ".join([f"own{row}", *(f"w{row // 2}_{n}" for n in range(12))]).encode() for row in range(400)]
+    party = pa.record_batch({"party": [b"p"] * 400, "doc_id": range(400), "line": [0] * 400, "content": contents})
+
+    matched = pa.concat_batches(list(lines._verify([party], lines.Jaccard(4, 5))))
+
+    assert matched["doc_id"].to_pylist() == list(range(1, 400, 2))
+    assert sorted(verified) == [(row, row + 1) for row in range(0, 400, 2)]
+
+
 def test_repeated_and_null_ids_and_an_empty_table(spark):
     rows = [(None, "a b"), (1, "a b"), (1, "a b"), (2, None)]
     assert cleaned(frame(spark, rows)) == {1: (1, 0, [], "a b"), 2: (0, 0, [], "")}
