@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.operators.joins import join_lookup
-from kerbside.operators.layout import folder_id, judge_files, pieces_of, sort_key
+from kerbside.operators.layout import folder_id, judge_files, sort_key
 from kerbside.sources.workspace import Workspace
 
 # The columns that say which new file a row goes to.
@@ -48,9 +48,11 @@ class Bins(NamedTuple):
         return rows.withColumn(number, place).drop("_draw", "_begin", "_end", *key)
 
 
-def plan_bins(stored: DataFrame, keys: Sequence[str], target_bytes: int, force: bool, workspace: Workspace) -> Bins:
-    """Plan new files of up to about ``target_bytes``. With ``force`` all files go, for as many as that size takes."""
-    pieces = workspace.store(pieces_of(stored, keys))
+def plan_bins(pieces: DataFrame, keys: Sequence[str], target_bytes: int, force: bool, workspace: Workspace) -> Bins:
+    """Plan new files of up to about ``target_bytes`` from the stored ``layout.pieces_of`` the old ones.
+
+    With ``force`` all files go, for as many as that size takes.
+    """
     sound = F.col("in_order") & ~F.col("overlaps") & F.lit(not force)
     judged = judge_files(pieces).withColumns({"sound": sound, "healthy": sound & (2 * F.col("bytes") >= target_bytes)})
     judged = workspace.store(judged)

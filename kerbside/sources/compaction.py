@@ -1,21 +1,24 @@
 """Rewriting the small, unsorted and overlapping files of a table, and none of its others."""
 
+import hashlib
 import posixpath
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbside.operators.binning import BIN_COLUMNS, plan_bins
-from kerbside.operators.layout import folder_id
+from kerbside.operators.layout import folder_id, pieces_of
+from kerbside.operators.summaries import no_rows
 from kerbside.session import MAX_SHUFFLE_PARTITIONS
 from kerbside.sources import catalog, files, releases, swaps, warehouse
-from kerbside.sources.listing import file_path, list_files, open_listed, read_listed
+from kerbside.sources.listing import FILE_IDENTITY, FileLog, file_path, list_files, open_listed, read_listed
 from kerbside.sources.partitioned import PartitionedTable
 from kerbside.sources.versions import Dataset
-from kerbside.sources.workspace import temporary
+from kerbside.sources.workspace import Workspace, temporary
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -28,6 +31,32 @@ class Compaction(NamedTuple):
     files_rewritten: int
 
 
+class _KeyLog:
+    """The ``pieces_of`` the files that earlier runs left in place. It is only a memory: deleting it does no harm."""
+
+    def __init__(self, dataset: Dataset, keys: Sequence[str], schema: StructType):
+        self._keys, self._schema = keys, schema
+        metadata = F.expr("struct('' AS file_path, 0L AS file_size, 0L AS row_index)")
+        pieces = pieces_of(no_rows(dataset.spark, schema).withColumn("_metadata", metadata), keys)
+        findings = ", ".join(f"{name} {kind}" for name, kind in pieces.drop(*FILE_IDENTITY).dtypes)
+        name = hashlib.sha256(f"{list(keys)} {findings}".encode()).hexdigest()[:16]
+        self._log = FileLog(dataset.spark, dataset.history("keys", name), findings)
+
+    def pieces(self, listed: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+        """The pieces of the listed files that are on record, and those of the others, which alone are opened."""
+        # A stopped run can have recorded just some of a file's pieces.
+        whole = F.count("*").over(Window.partitionBy("file", "run_no")) == F.col("file_keys")
+        known = self._log.read().join(listed, FILE_IDENTITY, "semi").withColumn("whole", whole)
+        known = workspace.store(known.where("whole").drop("whole", "run_no"))
+        unknown = listed.join(known, "file", "anti")
+        found = pieces_of(read_listed(unknown, self._schema), self._keys)
+        return known, workspace.store(found.join(listed.drop("bytes"), "file"))
+
+    def record(self, pieces: DataFrame) -> None:
+        if not pieces.isEmpty():
+            self._log.add(pieces)
+
+
 def compact_table(
     spark: SparkSession,
     table: str,
@@ -60,17 +89,21 @@ def compact(
 ) -> Compaction:
     """Replace the unhealthy files in each folder with as few or fewer, sorted by ``keys`` and of up to about that size.
 
-    ``operators.binning`` says which those are. Of the other files only the keys are read. The old files
-    are given up only once the new ones hold as many rows. With ``force`` all files are rewritten, and
-    large ones split. The default ``schema`` has the columns of all files that go.
+    ``operators.binning`` says which those are. Of the other files only the keys are read, and only by the
+    first run that meets them, so a run costs what was written since the last one. The old files are given
+    up only once the new ones hold as many rows. With ``force`` all files are rewritten, and large ones
+    split. The default ``schema`` has the columns of all files that go.
     """
     spark, root = dataset.spark, swaps.recover(dataset)
     with temporary(spark) as workspace:
         listed = workspace.store(list_files(spark, root))
         if listed.isEmpty():
             return Compaction(0, 0, 0, 0, 0)
-        bins = plan_bins(_read(listed, schema), keys, target_bytes, force, workspace)
+        log = _KeyLog(dataset, keys, schema or dataset.schema() or _read(listed, None).schema)
+        known, found = log.pieces(listed, workspace)
+        bins = plan_bins(known.unionByName(found), keys, target_bytes, force, workspace)
         judged = workspace.store(listed.join(bins.files, "file", "left").fillna({"goes": True, "file_rows": 0}))
+        log.record(found.join(judged.where("goes"), "file", "anti"))
         before = judged.selectExpr(
             "count(*) AS files",
             "sum(file_rows) AS records",
@@ -87,9 +120,10 @@ def compact(
         releases.expect_rows(releases.write_counted(rows, staging, BIN_COLUMNS, keys).records, before.going_records)
         _swap(dataset, judged.where("goes"), staging)
 
-        after = workspace.store(list_files(spark, root))
-        rows_after = read_listed(after, rows.drop(*BIN_COLUMNS).schema).count()
-        return Compaction(before.files, after.count(), before.records, rows_after, before.going_files)
+        after = workspace.store(list_files(spark, root).join(judged, FILE_IDENTITY, "left"))
+        files_after, stayed = after.selectExpr("count(*)", "coalesce(sum(file_rows), 0)").first()
+        came = read_listed(after.where("file_rows IS NULL"), rows.drop(*BIN_COLUMNS).schema).count()
+        return Compaction(before.files, files_after, before.records, stayed + came, before.going_files)
 
 
 def _read(listed: DataFrame, schema: StructType | None) -> DataFrame:

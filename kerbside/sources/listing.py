@@ -60,7 +60,7 @@ def read_listed(listed: DataFrame, schema: StructType, base: str | None = None,
 
 
 class FileLog:
-    """What was found out about files, one row for each, stored under ``path`` so that none is opened twice.
+    """What was found out about files, stored under ``path`` so that none is opened twice.
 
     Every run adds a folder. A stopped one has added whole rows or none, and the next finds the rest missing.
     """

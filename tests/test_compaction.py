@@ -21,11 +21,12 @@ from kerbside.schemas import FACT_ORDER
 from kerbside.sources import catalog, files, releases, swaps, warehouse
 from kerbside.sources.compaction import compact, compact_folders, compact_table
 from kerbside.sources.lake import open_lake, write_lake
+from kerbside.sources.listing import FileLog
 from kerbside.sources.versions import Dataset
 from tests.compare import rows_of
 from tests.made_up import records, trip
 from tests.stops import Stopped, forget_and_set_up_again, stop, stopping_at_every_step
-from tests.stored import assert_files_in_order, data_files
+from tests.stored import assert_files_in_order, data_files, unreadable
 
 # A made-up row takes about a kilobyte, so a file is large enough from about twenty rows on.
 TARGET = 40_000
@@ -77,6 +78,31 @@ def test_only_the_files_that_need_it_are_rewritten(spark, tmp_path):
     assert compact(Dataset(spark, str(tmp_path / "table")), ["key"], TARGET).files_rewritten == 0
 
 
+def test_a_later_run_opens_only_new_and_changed_files_and_those_that_it_rewrites(spark, tmp_path):
+    folder = tmp_path / "table"
+    write_files(folder, {name: list(range(first, first + 30)) for name, first in zip("abcd", (100, 200, 300, 400))})
+    dataset, schema = Dataset(spark, str(folder)), spark.read.parquet(str(folder)).schema
+    assert compact(dataset, ["key"], TARGET, schema=schema).files_rewritten == 0
+    write_files(tmp_path / "later", {"late": [205], "d": list(range(430, 400, -1))})
+    for file in (tmp_path / "later").iterdir():
+        (folder / file.name).write_bytes(file.read_bytes())
+
+    with unreadable(folder / "a.parquet", folder / "c.parquet"):
+        assert compact(dataset, ["key"], TARGET, schema=schema) == (5, 4, 121, 121, 3)
+
+    assert_clustered(folder)
+
+
+def test_a_file_of_which_a_stopped_run_recorded_only_some_keys_is_read_again(spark, tmp_path, monkeypatch):
+    write_files(tmp_path / "table", {"a": list(range(30))})
+    dataset, add = Dataset(spark, str(tmp_path / "table")), FileLog.add
+    with monkeypatch.context() as patch:
+        patch.setattr(FileLog, "add", lambda log, pieces: add(log, pieces.limit(15)))
+        compact(dataset, ["key"], TARGET)
+
+    assert [compact(dataset, ["key"], TARGET) for _ in range(2)] == [(1, 1, 30, 30, 0)] * 2
+
+
 def test_any_mess_ends_up_clustered_in_no_more_files(spark, tmp_path):
     folders, chance = [tmp_path / "table" / f"case={number}" for number in range(30)], random.Random(0)
     for folder in folders:
