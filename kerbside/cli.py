@@ -17,18 +17,21 @@ from kerbside.jobs import etl, incremental, publishing, upkeep
 from kerbside.jobs.corrections import CorrectedTrips
 from kerbside.jobs.intake import take_in
 from kerbside.jobs.quarantine import quarantine_trips
+from kerbside.jobs.review import lake_changes
 from kerbside.jobs.services import load_all_services
 from kerbside.plans.registry import PLANS
 from kerbside.session import build_session
 from kerbside.sources import catalog, swaps
 from kerbside.sources.compaction import compact_folders
 from kerbside.sources.discovery import discover_table
+from kerbside.sources.history import list_releases
 from kerbside.sources.inventory import FileInventory
 from kerbside.sources.jdbc import Connection
 from kerbside.sources.lake import open_lake
-from kerbside.sources.raw import Period, query_lake, read_raw
+from kerbside.sources.raw import AsOf, Location, Period, query_lake, read_raw
 from kerbside.sources.versions import Dataset
 from kerbside.sources.warehouse import read_table
+from kerbside.sources.workspace import Workspace
 from kerbside.streaming import rides, trips
 from kerbside.streaming.runner import StreamRunner, read_landing
 
@@ -57,6 +60,18 @@ def _roll_back(spark: SparkSession, args: argparse.Namespace) -> None:
     _etl_job(args).roll_back(spark)
 
 
+def _releases(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the releases of a dataset, latest first."""
+    for release in list_releases(Dataset(spark, args.path)):
+        print(json.dumps(release._asdict(), default=datetime.isoformat))
+
+
+def _changes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show per day how two releases of the metered trips differ, or list the trips that came and went."""
+    changes = lake_changes(Workspace(spark), args.processed, args.releases)
+    return changes.trips if args.trips else changes.by_day().where("trips_added + trips_removed > 0")
+
+
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders of a dataset's history that can be deleted. No job may be writing to it."""
     dataset = Dataset.of_table(spark, args.table) if args.table else Dataset(spark, args.path)
@@ -163,7 +178,13 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Answer a SQL query over files in place."""
-    return query_lake(spark, args.query, dict(args.location), dict(args.parameter))
+
+    def narrowed(path: str) -> Location:
+        if args.period:
+            return Period(path, args.period[0], *map(date.fromisoformat, args.period[1:]))
+        return AsOf(path, args.as_of) if args.as_of else path
+
+    return query_lake(spark, args.query, {name: narrowed(path) for name, path in args.location}, dict(args.parameter))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -229,6 +250,10 @@ def build_parser() -> argparse.ArgumentParser:
     options = add("roll-back", _roll_back, "target", "database", "table")
     options.add_argument("--connection", type=Path, help="JSON file with a JDBC url and options")
     options.set_defaults(source="")
+    add("releases", _releases, "path")
+    options = add("changes", _changes, "processed", result=True)
+    options.add_argument("--releases", nargs=2, type=int, metavar=("BEFORE", "AFTER"), help="by default the last two")
+    options.add_argument("--trips", action="store_true", help="list the trips instead of counting them")
     options = add("superseded", _superseded)
     dataset = options.add_mutually_exclusive_group(required=True)
     dataset.add_argument("--path")
@@ -261,6 +286,9 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("query")
     _add_pairs(options, "--location", "a table name and its files")
     _add_pairs(options, "--parameter", "the value of a :name marker")
+    narrowing = options.add_mutually_exclusive_group()
+    narrowing.add_argument("--period", nargs=3, metavar=("COLUMN", "FIRST", "LAST"), help="read only these dates")
+    narrowing.add_argument("--as-of", type=datetime.fromisoformat, help="read the releases in force at this time")
     options = add("stream", _stream, "landing", "target", "checkpoint")
     options.add_argument("job", choices=_TRIP_STREAMS + _RIDE_STREAMS)
     options.add_argument("--interval", help='keep running, with a batch every "5 minutes" or so')

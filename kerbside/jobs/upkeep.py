@@ -8,7 +8,10 @@ from kerbside.analytics.load_checks import misfit_trips, misfits_per_column, san
 from kerbside.schemas import FACT_ORDER, FACT_TRIPS
 from kerbside.sources import catalog, warehouse
 from kerbside.sources.compaction import compact_table
+from kerbside.sources.releases import Release
 from kerbside.sources.statistics import analyze_table
+from kerbside.sources.swaps import read_dataset
+from kerbside.sources.versions import Dataset
 
 log = logging.getLogger(__name__)
 
@@ -53,6 +56,7 @@ def maintain_table(spark: SparkSession, table: str) -> DataFrame:
 
 def set_aside_misfits(trips: DataFrame, path: str) -> DataFrame:
     """Store the trips that would lose values in a load, and return their count per column."""
-    misfits = misfit_trips(trips)
-    misfits.hint("rebalance").write.mode("overwrite").parquet(path)
-    return misfits_per_column(trips.sparkSession.read.schema(misfits.schema).parquet(path))
+    dataset = Dataset(trips.sparkSession, path)
+    with Release(dataset.spark) as release:
+        release.stage(dataset, misfit_trips(trips).hint("rebalance"))
+    return misfits_per_column(read_dataset(dataset))

@@ -8,6 +8,8 @@ from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.sources.releases import Release
+from kerbside.sources.versions import Dataset
 from kerbside.sources.workspace import cached
 
 
@@ -50,7 +52,7 @@ def train(
     prior: float,
     path: str,
 ) -> None:
-    """Fit a model and store it at ``path``, replacing an earlier one.
+    """Fit a model and publish it at ``path``. An earlier one stays in force if this fails, and can be rolled back to.
 
     ``learner`` makes the estimator for a given number of examples. Without any examples the stored
     model predicts ``prior``.
@@ -61,10 +63,12 @@ def train(
             stages = [*features.encoders(), learner(size)]
         else:
             stages = [SQLTransformer(statement=f"SELECT *, {prior}D AS prediction FROM __THIS__")]
-        Pipeline(stages=stages).fit(examples).write().overwrite().save(path)
+        model = Pipeline(stages=stages).fit(examples)
+    with Release(rows.sparkSession) as release:
+        model.write().save(release.reserve(Dataset(rows.sparkSession, path)))
 
 
 def predict(rows: DataFrame, features: Features, path: str) -> DataFrame:
     """``rows`` with the ``prediction`` of the model stored at ``path``."""
-    model = PipelineModel.read().session(rows.sparkSession).load(path)
+    model = PipelineModel.read().session(rows.sparkSession).load(Dataset(rows.sparkSession, path).folder())
     return model.transform(rows.withColumns(features.columns())).select(*rows.columns, "prediction")

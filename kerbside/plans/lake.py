@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.analytics.revenue import monthly_totals, total_revenue
-from kerbside.jobs import etl, incremental, publishing, services
+from kerbside.jobs import etl, incremental, publishing, review, services
 from kerbside.jobs.corrections import CorrectedTrips
+from kerbside.operators.enrichment import process_trips
 from kerbside.operators.summaries import total_trips, union_all
 from kerbside.plans import inputs
 from kerbside.plans.sandbox import new_database
@@ -119,11 +120,20 @@ def lake_sql_query(
 ) -> DataFrame:
     """Rides, fares and miles per date and platform, by ad hoc SQL on the files where they lie.
 
-    Given an ``inventory`` of the ride files, only those that can hold the dates are opened.
+    Rows are read only from the files that can hold the dates. Their footers tell which, or else an
+    ``inventory`` of the ride files, with which the others are not even opened.
     """
-    rides = inputs.path(data_dir, inputs.RIDES)
-    locations = {"rides": Period(inventory, "pickup_datetime", from_date, to_date) if inventory else rides}
-    return query_lake(spark, PLATFORM_TOTALS, locations, {"from_date": from_date, "to_date": to_date})
+    rides = Period(inventory or inputs.path(data_dir, inputs.RIDES), "pickup_datetime", from_date, to_date)
+    return query_lake(spark, PLATFORM_TOTALS, {"rides": rides}, {"from_date": from_date, "to_date": to_date})
+
+
+def lake_release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload the lake once the deliveries have landed, and show per day what that release changed."""
+    workspace = Workspace(spark)
+    lake = workspace.path("processed")
+    for records in (inputs.records(spark, data_dir), inputs.all_records(spark, data_dir)):
+        write_lake(process_trips(records), lake)
+    return review.lake_changes(workspace, lake).by_day()
 
 
 def late_trips_append(spark: SparkSession, data_dir: str) -> DataFrame:

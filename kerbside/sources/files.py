@@ -13,6 +13,7 @@ GLOB_CHARACTER = r"[\\*?\[\]{}]"
 
 # The file systems that move a folder in one step. Object stores copy every file in it instead.
 _RENAMING_SCHEMES = {"file", "hdfs", "viewfs", "webhdfs", "swebhdfs", "abfs", "abfss"}
+_TIME_IN_NAME = "%Y%m%dT%H%M%S%f"
 
 
 def join(folder: str, *names: str) -> str:
@@ -21,7 +22,12 @@ def join(folder: str, *names: str) -> str:
 
 def new_name() -> str:
     """A name for a folder of this run alone. Names sort by the time at which they were made."""
-    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"
+    return f"{datetime.now(timezone.utc):{_TIME_IN_NAME}}-{uuid4().hex[:8]}"
+
+
+def time_of(name: str) -> datetime:
+    """When a ``new_name`` was made."""
+    return datetime.strptime(name.partition("-")[0], _TIME_IN_NAME).replace(tzinfo=timezone.utc)
 
 
 def java_class(spark: SparkSession, name: str):

@@ -1,12 +1,14 @@
-"""Reading the footers of many Parquet files on the executors, to tell their layouts apart.
+"""Reading the footers of many Parquet files on the executors, for their layouts and their ranges of time.
 
-Spark only reports the columns of files that all agree. This is the one step of the trip jobs that runs
-Python on the executors, once per file and not per row.
+Spark only reports the columns of files that all agree, and skips nothing by a wall-clock time. This is the
+one step of the trip jobs that runs Python on the executors, once per file and not per row.
 """
 
 import hashlib
+import json
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from datetime import date
 from functools import partial
 from urllib.parse import unquote, urlsplit
 
@@ -30,6 +32,8 @@ RANGED_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs":
 # A file ends with the length of its footer in four bytes, and four more that name the format.
 _TRAILER_BYTES = 8
 _FOOTERS = pa.schema({"file": pa.string(), "layout": pa.string(), "row_count": pa.int64(), "damage": pa.string()})
+_VERDICTS = pa.schema({"file": pa.string(), "outside": pa.bool_()})
+_TICKS_PER_DAY = {"milliseconds": 86_400 * 10**3, "microseconds": 86_400 * 10**6, "nanoseconds": 86_400 * 10**9}
 
 
 def read_footers(listed: DataFrame, workspace: Workspace) -> DataFrame:
@@ -39,16 +43,30 @@ def read_footers(listed: DataFrame, workspace: Workspace) -> DataFrame:
     is read. Where the store or its credentials are known to Spark alone, Spark reads the file whole
     instead, which it does for files of up to 2 GB.
     """
-    schema = from_arrow_schema(_FOOTERS)
-    spread = listed.select("file").repartition(listed.sparkSession.sparkContext.defaultParallelism, "file")
-    footers = workspace.store(spread.mapInArrow(partial(_fetch_and_describe, schemes=RANGED_SCHEMES), schema))
+    footers = workspace.store(_map_footers(listed, _describe, _FOOTERS))
     unreached = listed.join(footers, "file", "anti")
     if not unreached.isEmpty():
         ends = _ends(open_listed(listed.sparkSession.read.format("binaryFile"), unreached))
-        footers = footers.union(ends.mapInArrow(_describe_ends, schema))
+        footers = footers.union(ends.mapInArrow(_describe_ends, from_arrow_schema(_FOOTERS)))
     return workspace.store(listed.join(footers, "file"))
 
 
+def files_between(listed: DataFrame, column: str, first: date, last: date) -> DataFrame:
+    """The listed files whose footers do not rule out a wall-clock time in ``column`` on or between two dates.
+
+    Nothing is stored. A file stays in if its footer is out of reach or damaged, or has no range of such times.
+    """
+    first_day, last_day = ((day - date(1970, 1, 1)).days for day in (first, last))
+    verdicts = _map_footers(listed, partial(_judge, column=column, first_day=first_day, last_day=last_day), _VERDICTS)
+    return listed.join(verdicts.where("outside"), "file", "anti")
+
+
+def _map_footers(listed: DataFrame, describe: Callable[[str, bytes], dict], schema: pa.Schema) -> DataFrame:
+    spread = listed.select("file").repartition(listed.sparkSession.sparkContext.defaultParallelism, "file")
+    task = partial(_fetch_and_describe, schemes=RANGED_SCHEMES, describe=describe, schema=schema)
+    return spread.mapInArrow(task, from_arrow_schema(schema))
+
+
 def _ends(contents: DataFrame) -> DataFrame:
     """Each file's footer and trailer, cut off in the JVM."""
     little_endian = [F.substring("content", -place, 1) for place in range(5, _TRAILER_BYTES + 1)]
@@ -62,7 +80,12 @@ def _describe_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_pylist([_describe(**row) for row in batch.to_pylist()], _FOOTERS)
 
 
-def _fetch_and_describe(batches: Iterator[pa.RecordBatch], schemes: dict[str, str]) -> Iterator[pa.RecordBatch]:
+def _fetch_and_describe(
+    batches: Iterator[pa.RecordBatch],
+    schemes: dict[str, str],
+    describe: Callable[[str, bytes], dict],
+    schema: pa.Schema,
+) -> Iterator[pa.RecordBatch]:
     """A task that cannot reach a file leaves it and its remaining ones to Spark, rather than wait for each."""
     stores = {}
     for batch in batches:
@@ -76,8 +99,8 @@ def _fetch_and_describe(batches: Iterator[pa.RecordBatch], schemes: dict[str, st
                 end = _fetch_end(store, root.rstrip("/") + unquote(path))
             except (KeyError, OSError, pa.ArrowException):
                 return
-            rows.append(_describe(file, end))
-        yield pa.RecordBatch.from_pylist(rows, _FOOTERS)
+            rows.append(describe(file, end))
+        yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 def _fetch_end(store: FileSystem, path: str) -> bytes:
@@ -91,6 +114,29 @@ def _fetch_end(store: FileSystem, path: str) -> bytes:
         return last(int.from_bytes(trailer[:4], "little") + _TRAILER_BYTES) if trailer.endswith(b"PAR1") else trailer
 
 
+def _judge(file: str, end: bytes, column: str, first_day: int, last_day: int) -> dict:
+    try:
+        spans = list(_day_spans(pq.read_metadata(pa.BufferReader(end)), column))
+    except (OSError, ValueError, pa.ArrowException):
+        return {"file": file, "outside": False}
+    return {"file": file, "outside": all(latest < first_day or earliest > last_day for earliest, latest in spans)}
+
+
+def _day_spans(footer: pq.FileMetaData, column: str) -> Iterator[tuple[int, int]]:
+    """The first and last day since 1970 in each row group that has any times. A ``ValueError`` if one is unknown."""
+    place = [each.path.lower() for each in footer.schema].index(column.lower())
+    kind = json.loads(footer.schema.column(place).logical_type.to_json())
+    if kind["Type"] != "Timestamp" or kind["isAdjustedToUTC"]:
+        raise ValueError(f"{column} holds no wall-clock times")
+    ticks = _TICKS_PER_DAY[kind["timeUnit"]]
+    for group in map(footer.row_group, range(footer.num_row_groups)):
+        known = group.column(place).statistics
+        if known is not None and known.has_min_max:
+            yield known.min_raw // ticks, known.max_raw // ticks
+        elif group.num_rows != (0 if known is None else known.null_count):
+            raise ValueError(f"{column} has no statistics")
+
+
 def _describe(file: str, end: bytes) -> dict:
     try:
         footer = pq.read_metadata(pa.BufferReader(end))

@@ -1,28 +1,40 @@
 """Reading Parquet files as they are, and querying them in place."""
 
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, datetime
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbside.functions.sql import identifier
+from kerbside.sources import files, footers, history
 from kerbside.sources.inventory import FileInventory
 from kerbside.sources.layouts import MixedFiles, unless_types_differ
-from kerbside.sources.listing import list_files
+from kerbside.sources.listing import list_files, read_listed
 from kerbside.sources.versions import Dataset
 from kerbside.sources.workspace import temporary
 
 
 class Period(NamedTuple):
-    """The rows of an inventory's folder with ``column`` on or between two dates."""
+    """The rows under a path, or in an inventory's folder, with ``column`` on or between two dates."""
 
-    inventory: FileInventory
+    source: str | FileInventory
     column: str
     first: date
     last: date
 
 
+class AsOf(NamedTuple):
+    """The release of a dataset that was in force at a moment, as ``history.read_release`` gives it."""
+
+    path: str
+    moment: datetime
+
+
+Location = str | Period | AsOf
+
+
 def read_raw(spark: SparkSession, *paths: str) -> DataFrame:
     """Every Parquet file under the paths, at any depth, with the columns found in any of them.
 
@@ -40,7 +52,7 @@ def read_raw(spark: SparkSession, *paths: str) -> DataFrame:
 def query_lake(
     spark: SparkSession,
     statement: str,
-    locations: Mapping[str, str | Period],
+    locations: Mapping[str, Location],
     parameters: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """Answer a SQL query over files without loading or registering them.
@@ -50,7 +62,8 @@ def query_lake(
     alone, and only a query fits in that position, so a statement that would write is refused.
 
     For a ``Period``, only the files that its inventory cannot rule out are opened. The inventory is not
-    updated here: files that it does not know yet are simply read.
+    updated here: files that it does not know yet are simply read. Without an inventory the executors
+    look at every file's footer, and rows are read only from the files that those cannot rule out.
     """
     if not locations:
         raise ValueError("name at least one location to query")
@@ -62,9 +75,19 @@ def query_lake(
     return spark.sql(f"WITH {', '.join(bindings)} (\n{query}\n)", dict(parameters or {}), **frames)
 
 
-def _read_location(spark: SparkSession, location: str | Period) -> DataFrame:
-    if isinstance(location, Period):
-        return location.inventory.rows_between(location.column, location.first, location.last)
+def _read_location(spark: SparkSession, location: Location) -> DataFrame:
+    match location:
+        case Period(FileInventory() as inventory, column, first, last):
+            return inventory.rows_between(column, first, last)
+        case Period(path, column, first, last):
+            rows, folder = _read_location(spark, path), Dataset(spark, path).folder()
+            if not files.is_file(spark, folder):
+                chosen = footers.files_between(list_files(spark, folder), column, first, last)
+                rows = read_listed(chosen, rows.schema, folder)
+            return rows.where(F.to_date(identifier(column)).between(first, last))
+        case AsOf(path, moment):
+            dataset = Dataset(spark, path)
+            return history.read_release(dataset, history.release_at(dataset, moment))
     return spark.read.option("mergeSchema", True).parquet(Dataset(spark, location).folder())
 
 

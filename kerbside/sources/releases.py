@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kerbside.functions.sql import identifier
 from kerbside.sources import files
@@ -60,12 +61,16 @@ class Release(ExitStack):
         self, dataset: Dataset, rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
     ) -> Draft:
         """Write the next version of a dataset. Staging it again replaces that draft."""
+        return write_counted(rows, self.reserve(dataset, rows.schema), partition_by, sort_by)
+
+    def reserve(self, dataset: Dataset, schema: StructType | None = None) -> str:
+        """The new folder for the next version of a dataset, for a caller who fills it, as with a model."""
         if dataset in self._drafts:
             self._discard(dataset)
         else:
             self._before[dataset] = dataset.settle()
-        self._drafts[dataset] = draft = Version(folder=files.new_name(), schema=rows.schema.jsonValue())
-        return write_counted(rows, dataset.history(draft.folder), partition_by, sort_by)
+        self._drafts[dataset] = draft = Version(folder=files.new_name(), schema=schema.jsonValue() if schema else None)
+        return dataset.history(draft.folder)
 
     def _end(self, kind: type[BaseException] | None, *_) -> None:
         if kind is None and self._drafts:

@@ -46,6 +46,9 @@ class Version(NamedTuple):
     release: str = ""
     lead: str = ""
 
+    def columns(self) -> StructType | None:
+        return StructType.fromJson(self.schema) if self.schema else None
+
 
 def mark_of(history: str, release: str) -> str:
     return files.join(history, f"{release}.released")
@@ -72,18 +75,30 @@ class Dataset:
     def version(self, number: int) -> Version:
         return Version(**files.read_note(self.spark, self._note(number))) if number else Version()
 
+    def published(self) -> Iterator[Version]:
+        """The versions that are or were in force, latest first."""
+        return filter(self._is_published, map(self.version, self._numbers()))
+
     def current(self) -> Version:
-        return next(filter(self._is_published, map(self.version, self._numbers())), Version())
+        return next(self.published(), Version())
 
     def folder(self) -> str:
         """Where the files of the version in force lie now."""
         stored = self.history(self.current().folder)
         return stored if files.exists(self.spark, stored) else self.path
 
+    def folder_of(self, version: Version) -> str | None:
+        """Where the files of any published version lie now; None if they have been deleted."""
+        if files.exists(self.spark, stored := self.history(version.folder)):
+            return stored
+        current = self.current()
+        waiting = files.exists(self.spark, self.history(current.folder))
+        at_path = current.displaces if waiting else current.folder
+        return self.path if version.folder == at_path and files.exists(self.spark, self.path) else None
+
     def schema(self) -> StructType | None:
         """The columns that the version in force was published with."""
-        noted = self.current().schema
-        return StructType.fromJson(noted) if noted else None
+        return self.current().columns()
 
     def propose(self, version: Version) -> None:
         """Add a note, which counts only once its release has a mark."""

@@ -26,6 +26,21 @@ def run(spark, monkeypatch, capsys, tmp_path):
     return run
 
 
+def test_looking_back_at_an_earlier_release(run, tmp_path):
+    for name, start in (("a", JANUARY), ("b", datetime(2025, 3, 9))):
+        land(tmp_path / f"raw/{name}.parquet", [trip(start)], RAW_TRIPS)
+        run("refresh-lake --raw @/raw --processed @/processed --curated @/curated")
+    _, first = map(json.loads, run("releases --path @/processed").splitlines())
+
+    for options in ("", "--releases 1 2 --trips"):
+        changes = run(f"changes --processed @/processed {options}")
+        assert "2025-03-09" in changes and "2025-01-05" not in changes
+    january = "raw --period tpep_pickup_datetime 2025-01-01 2025-01-31"
+    for location in (f"processed --as-of {first['published_at']}", january):
+        answer = run(f"sql --location trips=@/{location}", "SELECT tpep_pickup_datetime FROM trips")
+        assert "2025-01-05" in answer and "2025-03-09" not in answer
+
+
 def test_a_day_in_the_life_of_the_warehouse(run, spark, tmp_path, workspace):
     table = f"--database {workspace.name} --table trips"
     land(tmp_path / "raw/a.parquet", [trip(), trip(), trip(passenger_count=0)], RAW_TRIPS)

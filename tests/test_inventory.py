@@ -3,6 +3,8 @@
 from collections import Counter
 from datetime import date, datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +14,9 @@ from kerbside.plans import inputs
 from kerbside.plans.lake import lake_sql_query
 from kerbside.plans.sandbox import new_database
 from kerbside.schemas import RIDES
+from kerbside.sources import footers
 from kerbside.sources.inventory import FileInventory
+from kerbside.sources.listing import list_files
 from tests.compare import rows_of
 from tests.made_up import land, ride
 from tests.stored import data_files, unreadable
@@ -100,6 +104,44 @@ def test_sql_on_time_sorted_files_opens_only_those_of_its_period(spark, sorted_d
     assert len(others) >= 10 and wanted == sum(row[2] for row in expected) and scanned < 1.5 * wanted
 
 
+def test_sql_without_an_inventory_scans_only_the_files_of_its_period(spark, city_data, sorted_data):
+    rides, result = inputs.rides(spark, sorted_data), lake_sql_query(spark, sorted_data, *JANUARY)
+    assert Counter(rows_of(result)) == Counter(rows_of(lake_sql_query(spark, city_data, *JANUARY)))
+    assert set(data_files(result)) == set(data_files(rides)) - set(files_outside(rides, *JANUARY))
+    assert rows_of(lake_sql_query(spark, sorted_data, date(1900, 1, 1), date(1900, 1, 2))) == []
+
+
+def test_a_footer_rules_a_file_out_only_if_it_proves_so(spark, tmp_path, monkeypatch):
+    before, first, after = datetime(2024, 12, 31, 23, 59, 59), datetime(2025, 1, 1), datetime(2025, 2, 1)
+
+    def write(name, moments, kind=pa.timestamp("us"), column=PICKUP, **options):
+        pq.write_table(pa.table({column: pa.array(moments, kind)}), tmp_path / name, **options)
+
+    write("out early", [datetime(1, 1, 1), None, before])
+    write("out late", [after], pa.timestamp("ms"), PICKUP.upper())
+    write("out by its row groups", [before, after], row_group_size=1)
+    write("out untimed", [None])
+    write("out empty", [])
+    write("in first", [before, first], pa.timestamp("ms"))
+    write("in last", [datetime(2025, 1, 31, 23, 59, 59, 999_999)])
+    write("in around", [before, after])
+    write("in without statistics", [after], write_statistics=False)
+    write("in zoned", [after], pa.timestamp("us", "UTC"))
+    write("in legacy", [after], use_deprecated_int96_timestamps=True)
+    write("in other column", [after], column="other")
+    # Made up for the test: no Parquet at all.
+    (tmp_path / "in damaged").write_bytes(b"damaged")
+    names = {file.name for file in tmp_path.iterdir()}
+
+    def chosen():
+        kept = footers.files_between(list_files(spark, str(tmp_path)), PICKUP, *JANUARY)
+        return {row[0].rpartition("/")[2] for row in kept.select(F.url_decode("file")).collect()}
+
+    assert chosen() == {name for name in names if name.startswith("in")}
+    monkeypatch.setattr(footers, "RANGED_SCHEMES", {})
+    assert chosen() == names
+
+
 def test_a_dashboard_period_opens_only_its_own_files(spark, sorted_data, workspace):
     raw, rides = inputs.path(sorted_data, inputs.RIDES), inputs.rides(spark, sorted_data)
     place = (raw, f"{new_database(workspace)}.rides", workspace.path("panels"))
