@@ -40,6 +40,7 @@ from kerbside.llm.arrays import (
     slices,
     whole_groups,
 )
+from kerbside.llm.hashing import hash_ranges
 from kerbside.llm.skew import into_parts, into_tiles
 from kerbside.llm.steps import Batches, lasting, map_batches, scratch, texts_by_id
 from kerbside.llm.texts import SPACE, Bytes, Words, binary_array, is_blank
@@ -105,8 +106,7 @@ class WordSets:
         coded = words.each().dictionary_encode()
         line, self._words = _distinct(owners(words.bounds), coded.indices.to_numpy())
         self._members, self._bounds = line << 32 | self._words, run_bounds(line)
-        # After one scramble, runs of consecutive numbers still flip similar bits.
-        hashes = scramble(scramble(np.arange(len(coded.dictionary), dtype=np.uint64))).view(np.int64)
+        hashes = _mixed(np.arange(len(coded.dictionary), dtype=np.uint64))
         self.sizes, self.parities = np.diff(self._bounds), Parities.of(hashes, self._words, self._bounds[:-1])
 
     def overlap(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -201,6 +201,11 @@ def _count_words(texts: DataFrame) -> np.ndarray:
     return total(added.toArrow().to_batches()).astype(np.uint32)
 
 
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    """Signed hashes of which any bits can be used. After one scramble, the low ones of close numbers still agree."""
+    return scramble(scramble(numbers)).view(np.int64)
+
+
 def _distinct(line: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of line and word, in order."""
     pairs = np.sort(line << 32 | word)
@@ -216,11 +221,10 @@ def _describe_lines(batches: Batches, counts: Broadcast, jaccard: Jaccard) -> Ba
             continue
         coded = words.each().dictionary_encode()
         line, word = owners(words.bounds), coded.indices.to_numpy()
-        digests = b"".join(map(xxhash.xxh3_128_digest, coded.dictionary.to_numpy(zero_copy_only=False)))
-        hashes = np.frombuffer(digests, np.int64).reshape(-1, 2)
         spaced = Bytes.of(coded.dictionary)
+        hashes = _mixed(hash_ranges(spaced.data, spaced.bounds))
         seen = counts.value[_counters(Bytes(spaced.data, spaced.bounds[[0, -1]]), len(counts.value))]
-        keys = seen.astype(np.int64) << _HASH_BITS | hashes[:, 0] & (1 << _HASH_BITS) - 1
+        keys = seen.astype(np.int64) << _HASH_BITS | hashes >> 8 & (1 << _HASH_BITS) - 1
         by_rarity = np.argsort(keys)
         rank = np.empty_like(by_rarity)
         rank[by_rarity] = np.arange(len(rank))
@@ -230,7 +234,7 @@ def _describe_lines(batches: Batches, counts: Broadcast, jaccard: Jaccard) -> Ba
         begin, size, line = bounds[:-1], np.diff(bounds), line[bounds[:-1]]
         text = np.searchsorted(lines.bounds, line, "right") - 1
         spelled = Bytes.of(coded.dictionary.take(by_rarity).take(word))
-        low_bits, high_bits = Parities.of(hashes[:, 1], word, begin)
+        low_bits, high_bits = Parities.of(hashes, word, begin)
         prefix = jaccard.prefix_length(size)
         rarest = keys[word[ranges(begin, prefix)]]
         yield pa.record_batch(

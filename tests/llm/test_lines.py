@@ -94,7 +94,7 @@ def test_the_rows_shuffled_for_a_template_grow_with_its_lines_and_not_their_squa
 
 def test_no_line_goes_by_its_hashes_even_if_all_words_collide(spark, monkeypatch):
     def colliding(batches, **settings):
-        with mock.patch("xxhash.xxh3_128_digest", lambda word: bytes(16)):
+        with mock.patch.object(lines, "hash_ranges", lambda _, bounds: np.zeros(len(bounds) - 1, np.uint64)):
             yield from lines._describe_lines(batches, **settings)
 
     # The workers import the module anew, so there the name still stands for the real function.
