@@ -6,13 +6,13 @@ Spark averages the shards' changes after every epoch (McDonald and others, "Dist
 Strategies for the Structured Perceptron"). Only the model, whose size is fixed, reaches the driver.
 """
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.sql import identifier
@@ -20,6 +20,9 @@ from kerbside.llm.arrays import column, slices
 from kerbside.llm.ngrams import NgramHasher, SparseRows
 from kerbside.llm.steps import Batches, map_batches, scratch, ship_package, texts_by_id
 from kerbside.operators.joins import join_lookup
+from kerbside.sources.releases import Release
+from kerbside.sources.swaps import read_dataset
+from kerbside.sources.versions import Dataset
 from kerbside.sources.workspace import Workspace
 
 _BATCH_BYTES = 1 << 18
@@ -70,6 +73,22 @@ class QualityModel:
         margins = [self.hasher.vectors(part["text"]).dot(self.weights) for part in parts]
         return _sigmoid(np.concatenate([[], *margins]))
 
+    def publish(self, spark: SparkSession, path: str) -> None:
+        """Store the weights that are not zero as a release, so that later crawls are scored alike without labels."""
+        places = np.flatnonzero(self.weights)
+        row = pa.table({"hasher": [asdict(self.hasher)], "places": [places], "weights": [self.weights[places]]})
+        with Release(spark) as release:
+            release.stage(Dataset(spark, path), spark.createDataFrame(row))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """The model in force under ``path``, which gives exactly the scores of the one that was published."""
+        [row] = read_dataset(Dataset(spark, path)).toArrow().to_pylist()
+        hasher = NgramHasher(**row["hasher"])
+        weights = np.zeros(hasher.width, np.float32)
+        weights[row["places"]] = row["weights"]
+        return cls(hasher, weights)
+
 
 def train_quality_model(
     docs: DataFrame,

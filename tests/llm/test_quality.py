@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from kerbside.llm.hashing import PrefixHashes, hash_ranges
 from kerbside.llm.ngrams import NgramHasher
 from kerbside.llm.quality import Ftrl, QualityModel, keep_quality, score_quality, train_quality_model
+from kerbside.sources.releases import roll_back
+from kerbside.sources.versions import Dataset
 from tests.llm.made_up import ODD_TEXTS, by_id, frame, words_of
 
 
@@ -141,3 +143,15 @@ def test_without_examples_every_score_is_one_half(spark):
     model = train_quality_model(docs, labels.limit(0))
     assert set(by_id(score_quality(docs, model), "score").values()) == {0.5}
     assert score_quality(docs.limit(0), train_quality_model(frame(spark, []), labels)).collect() == []
+
+
+def test_a_published_model_scores_alike_and_can_be_rolled_back_to(spark, workspace):
+    path, texts = workspace.path("model"), pa.array([example(number)[0] for number in range(100, 130)] + ODD_TEXTS)
+    model = train_quality_model(*labelled(spark, range(60)), epochs=1, hasher=NgramHasher(3, 12))
+    model.publish(spark, path)
+    train_quality_model(*labelled(spark, [])).publish(spark, path)
+    assert set(QualityModel.load(spark, path).scores(texts)) == {0.5}
+
+    roll_back(Dataset(spark, path))
+
+    assert QualityModel.load(spark, path).scores(texts).tolist() == model.scores(texts).tolist()
