@@ -1,5 +1,8 @@
 """Exact deduplication by sorting the documents by their content."""
 
+from functools import partial
+from hashlib import sha256
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,7 +14,7 @@ from kerbside.llm.steps import Batches, lasting, map_batches, scratch, texts_by_
 
 SPLITTER_BYTES = 32
 
-_RUNS = "doc_id long, run_id long, edge_text binary"
+_RUNS = "doc_id long, run_id long, edge_text binary, digest binary"
 
 
 def normalise(text: Column) -> Column:
@@ -19,7 +22,7 @@ def normalise(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " ")
 
 
-def find_copies(docs: DataFrame) -> DataFrame:
+def find_copies(docs: DataFrame, with_digest: bool = False) -> DataFrame:
     """Group the documents whose texts are identical once white space is normalised.
 
     Returns ``doc_id``, ``keep_id`` (the group's smallest id), ``group_size`` and ``kept`` for every
@@ -28,7 +31,8 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
     A splitter is a text's first bytes with its hash and id to break ties, so the sample stays small
     and a huge group of copies spans many ranges. The runs at the ends of ranges are united afterwards.
-    A text of any length is sorted and compared whole.
+    A text of any length is sorted and compared whole. ``with_digest`` adds the ``text_sha256`` of the
+    normalised text, which is computed in the sorted pass, once for each run of equal texts.
 
     Null and empty texts are equal. Rows without an id take no part, rows that share an id are one
     document (see ``texts_by_id``), other columns are ignored, and no rows give no rows.
@@ -43,7 +47,7 @@ def find_copies(docs: DataFrame) -> DataFrame:
         .select("doc_id", "tie", "content")
     )
     with scratch(docs.sparkSession) as workspace:
-        rows = workspace.store(map_batches(in_order, _find_runs, _RUNS))
+        rows = workspace.store(map_batches(in_order, partial(_find_runs, with_digest=with_digest), _RUNS))
         edges = rows.where(F.col("edge_text").isNotNull()).select("run_id", "edge_text")
         runs = rows.groupBy("run_id").agg(F.count("doc_id").alias("size")).join(edges, "run_id", "left")
         # A group has at most one run per range, and a run at most the rows of its range.
@@ -53,7 +57,8 @@ def find_copies(docs: DataFrame) -> DataFrame:
         )
         members = rows.where(F.col("doc_id").isNotNull()).join(groups, "run_id")
         kept = (F.col("doc_id") == F.col("keep_id")).alias("kept")
-        return lasting(members.select("doc_id", "keep_id", "group_size", kept))
+        digest = [F.lower(F.hex("digest")).alias("text_sha256")] if with_digest else []
+        return lasting(members.select("doc_id", "keep_id", "group_size", kept, *digest))
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
@@ -61,7 +66,13 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     return without_ids(docs, find_copies(docs).where(~F.col("kept")))
 
 
-def _find_runs(batches: Batches) -> Batches:
+def _digests(texts: pa.Array, opens: np.ndarray) -> pa.Array:
+    """The SHA-256 of each text, of which only the first and those that open a run are hashed."""
+    hashed = np.concatenate([[True], opens[1:]])
+    return pa.array([sha256(text).digest() for text in texts.filter(hashed).to_pylist()]).take(np.cumsum(hashed) - 1)
+
+
+def _find_runs(batches: Batches, with_digest: bool) -> Batches:
     """Label each row of a sorted range with the first id of its run of equal texts.
 
     Runs that share the hash of the range's first or last row may go on in another range. Each gets
@@ -75,7 +86,9 @@ def _find_runs(batches: Batches) -> Batches:
         opens[0] = texts[0].as_py() != last_text
         opens[1:] = pc.not_equal(texts[1:], texts[:-1]).to_numpy(zero_copy_only=False)
         run_ids = np.concatenate([[last_run], ids[opens]])[np.cumsum(opens)]
-        yield pa.record_batch({"doc_id": ids, "run_id": run_ids, "edge_text": pa.nulls(len(ids), pa.binary())})
+        nothing = pa.nulls(len(ids), pa.binary())
+        digests = _digests(texts, opens) if with_digest else nothing
+        yield pa.record_batch({"doc_id": ids, "run_id": run_ids, "edge_text": nothing, "digest": digests})
 
         first_tie = ties[0] if first_tie is None else first_tie
         closing = [edge for edge in closing if edge[0] == ties[-1]]
@@ -85,5 +98,10 @@ def _find_runs(batches: Batches) -> Batches:
     if edges := opening + closing:
         _, run_ids, texts = zip(*edges)
         yield pa.record_batch(
-            {"doc_id": pa.nulls(len(edges), pa.int64()), "run_id": np.array(run_ids), "edge_text": pa.array(texts)}
+            {
+                "doc_id": pa.nulls(len(edges), pa.int64()),
+                "run_id": np.array(run_ids),
+                "edge_text": pa.array(texts),
+                "digest": pa.nulls(len(edges), pa.binary()),
+            }
         )

@@ -21,7 +21,6 @@ from kerbside.llm import (
     simhash,
     suffixes,
 )
-from kerbside.llm.steps import texts_by_id
 from kerbside.plans import inputs
 
 SOURCE_WEIGHTS = mixing.weights_in_turn(5, 2, 1)
@@ -98,9 +97,7 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that differ only in white space, and whether it is the one that stays."""
-    docs = documents(spark, data_dir)
-    digests = texts_by_id(docs).select("doc_id", F.sha2(exact.normalise(F.col("text")), 256).alias("text_sha256"))
-    return exact.find_copies(docs).join(digests, "doc_id")
+    return exact.find_copies(documents(spark, data_dir), with_digest=True)
 
 
 def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import defaultdict
+from hashlib import sha256
 from itertools import combinations
 
 import pyarrow as pa
@@ -70,6 +71,12 @@ def test_copies_are_grouped_across_ranges_and_batches(spark, many_small_ranges):
     assert by_id(exact.find_copies(frame(spark, texts)), "keep_id", "group_size", "kept") == copy_groups(texts)
 
 
+def test_each_row_of_a_run_that_spans_batches_gets_the_digest_of_its_text(spark, many_small_ranges):
+    texts = {number: f"é\t {number % 3}" for number in range(200)} | {200: None, 201: ""}
+    digests = by_id(exact.find_copies(frame(spark, texts), with_digest=True), "text_sha256")
+    assert digests == {key: sha256((text or "").replace("\t", "").encode()).hexdigest() for key, text in texts.items()}
+
+
 def test_texts_with_one_hash_are_told_apart(spark, many_small_ranges, monkeypatch):
     monkeypatch.setattr(exact.F, "xxhash64", lambda *columns: F.lit(0).cast("long") + F.length(columns[0]))
     texts = {number: "-" * 40 + "abc"[number % 3] for number in range(90)}
