@@ -11,7 +11,7 @@ from kerbside.operators.summaries import literal_rows
 from kerbside.operators.widening import differences
 from kerbside.sources import files
 from kerbside.sources.layouts import SOURCE_FILE, Layout, MixedFiles, widest
-from kerbside.sources.listing import list_files
+from kerbside.sources.listing import list_with_empty
 from kerbside.sources.releases import Release
 from kerbside.sources.swaps import read_dataset
 from kerbside.sources.versions import Dataset
@@ -50,13 +50,13 @@ def take_in(spark: SparkSession, folder: str, expected: StructType, target: str)
     column is missing, which becomes null, or differs in the case of its name or in its type; the stored
     column then gets a type that holds all values. Such files are loaded whole and uncleaned. Nothing is
     loaded of a file in ``conflict``, as with text in a numeric column, or of one that is ``unreadable``
-    in its footer or in any page.
+    in its footer or in any page. A file without a byte is reported as unreadable too.
 
     The raw files are not changed. Rows and report are replaced together, so a second intake doubles nothing.
     """
     rows, report = Dataset(spark, files.join(target, "rows")), Dataset(spark, files.join(target, "report"))
     with temporary(spark) as workspace, Release(spark) as release:
-        found = MixedFiles.examine(workspace.store(list_files(spark, folder)), workspace)
+        found = MixedFiles.examine(workspace.store(list_with_empty(spark, folder)), workspace)
         verdicts = {layout.name: _judge(layout, expected) for layout in found.layouts} | {None: _Verdict(UNREADABLE)}
         loadable = [layout for layout in found.layouts if verdicts[layout.name].status in LOADED]
         schema = widest(expected, loadable).add(SOURCE_FILE, StringType())

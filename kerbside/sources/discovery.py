@@ -12,8 +12,8 @@ from pyspark.sql.types import DecimalType, DoubleType, LongType, NullType, Strin
 from kerbside.functions.sql import identifier, qualified_name, text
 from kerbside.operators.widening import Difference, differences, widened
 from kerbside.sources import catalog, files
-from kerbside.sources.layouts import MixedFiles, name_files, unless_types_differ
-from kerbside.sources.listing import FileLog, list_files, open_listed
+from kerbside.sources.layouts import MixedFiles, merged_schema, name_files
+from kerbside.sources.listing import FileLog, list_files
 from kerbside.sources.versions import Dataset
 from kerbside.sources.workspace import Workspace, temporary
 
@@ -82,10 +82,9 @@ def _known_columns(spark: SparkSession, path: str, table: str, seen: FileLog) ->
 
 def _take_in(new: DataFrame, schema: StructType, workspace: Workspace) -> tuple[StructType, list, DataFrame]:
     """The columns with those of the ``new`` files, the changes, and the files that are in no conflict."""
-    reader = new.sparkSession.read.format("parquet").option("mergeSchema", True)
-    merged = unless_types_differ(lambda: open_listed(reader, new))
-    if merged and not any(each.known for each in differences(schema, merged.schema)):
-        return widened(schema, merged.schema), list(map(_change, differences(schema, merged.schema))), new
+    merged = merged_schema(new)
+    if merged and not any(each.known for each in differences(schema, merged)):
+        return widened(schema, merged), list(map(_change, differences(schema, merged))), new
 
     mixed, changes, accepted = MixedFiles.examine(new, workspace), [], []
     mixed.require_readable()

@@ -43,7 +43,9 @@ def read_footers(listed: DataFrame, workspace: Workspace) -> DataFrame:
     is read. Where the store or its credentials are known to Spark alone, Spark reads the file whole
     instead, which it does for files of up to 2 GB.
     """
-    footers = workspace.store(_map_footers(listed, _describe, _FOOTERS))
+    empty = listed.where("bytes = 0").select("file", F.lit("the file is empty").alias("damage"))
+    footers = _map_footers(listed.where("bytes > 0"), _describe, _FOOTERS)
+    footers = workspace.store(footers.unionByName(empty, allowMissingColumns=True))
     unreached = listed.join(footers, "file", "anti")
     if not unreached.isEmpty():
         ends = _ends(open_listed(listed.sparkSession.read.format("binaryFile"), unreached))

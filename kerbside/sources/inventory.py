@@ -7,7 +7,8 @@ whole folder cost a scan of only the files that are new.
 
 import hashlib
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
+from decimal import Decimal
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,18 +17,58 @@ from pyspark.sql.types import StructType
 
 from kerbside.functions.predicates import holds
 from kerbside.functions.sql import identifier
+from kerbside.operators.summaries import literal_rows
+from kerbside.operators.widening import differences
 from kerbside.sources import files
-from kerbside.sources.listing import FILE_IDENTITY, FileLog, list_files, open_listed, read_listed
-from kerbside.sources.workspace import set_aside
+from kerbside.sources.layouts import MixedFiles, merged_schema, read_widened
+from kerbside.sources.listing import FILE_IDENTITY, FileLog, list_files, read_listed
+from kerbside.sources.workspace import Workspace, temporary
+
+# An end of a range of values, itself included. A date stands for its whole day, and None for no end.
+Bound = date | datetime | int | float | Decimal | str | None
 
 # A sketch of 2 ** 11 registers takes up to 2 KB, and counts distinct values to about 2.3%.
 _SKETCH_BITS = 11
+_FILE = "_inventory_file"
 
 
-def may_hold(column: str, first: date, last: date) -> Column:
-    """Whether an entry's file can have rows with ``column`` on or between two dates."""
+def may_hold(column: str, first: Bound, last: Bound) -> Column:
+    """Whether an entry's file can have rows with ``column`` between two bounds."""
     summary = F.col("summary")[column]
-    return holds((F.to_date(summary["least"]) <= last) & (F.to_date(summary["greatest"]) >= first))
+    return holds(_reaches(summary["greatest"], first) & _stays(summary["least"], last)) | _is_retyped(column)
+
+
+def holds_only(column: str, first: Bound, last: Bound) -> Column:
+    """Whether all values of ``column`` in an entry's file, nulls apart, are sure to lie between two bounds."""
+    summary = F.col("summary")[column]
+    return holds(_reaches(summary["least"], first) & _stays(summary["greatest"], last)) & ~_is_retyped(column)
+
+
+def _between(column: str, first: Bound, last: Bound) -> Column:
+    value = F.col(identifier(column))
+    return _reaches(value, first) & _stays(value, last)
+
+
+def _reaches(value: Column, first: Bound) -> Column:
+    return value.isNotNull() if first is None else _like(first, value) >= _literal(first)
+
+
+def _stays(value: Column, last: Bound) -> Column:
+    return value.isNotNull() if last is None else _like(last, value) <= _literal(last)
+
+
+def _like(bound: Bound, value: Column) -> Column:
+    return F.to_date(value) if type(bound) is date else value
+
+
+def _literal(bound: Bound) -> Column:
+    """A time without a zone is a wall-clock time. Spark would take it to be in the zone of this machine."""
+    wall_clock = isinstance(bound, datetime) and not bound.tzinfo
+    return F.lit(bound.isoformat()).cast("timestamp_ntz") if wall_clock else F.lit(bound)
+
+
+def _is_retyped(column: str) -> Column:
+    return holds(F.array_contains("retyped", column.lower()))
 
 
 @dataclass(frozen=True)
@@ -38,6 +79,9 @@ class FileInventory:
     ``row_count``, and a ``summary`` of each of ``columns``: its ``nulls``, its ``least`` and ``greatest``
     value and, with ``sketches``, a HyperLogLog ``sketch``. Another folder or other columns make another
     inventory, which can share the path.
+
+    A file may have a column in any type. Where the type in ``columns`` cannot hold that one, the entry lists
+    the column as ``retyped``. Values that do not fit then count as nulls, and the column rules nothing out.
     """
 
     spark: SparkSession
@@ -51,30 +95,43 @@ class FileInventory:
 
         A run without such files changes nothing. ``run_no`` is by default one more than the last recorded.
         """
-        with set_aside(self._log.unknown(self._listed())) as new:
+        with temporary(self.spark) as workspace:
+            new = workspace.store(self._log.unknown(self._listed()))
             if count := new.count():
-                summaries = self._summarize(read_listed(new, self.columns, self.folder))
-                self._log.add(new.join(summaries, "file", "left").selectExpr(*FILE_IDENTITY, *self._entry()), run_no)
+                new, rows = self._open(new, workspace)
+                entries = new.join(self._summarize(rows), "file", "left")
+                self._log.add(entries.selectExpr(*FILE_IDENTITY, "retyped", *self._entry()), run_no)
         return count
 
     def read(self) -> DataFrame:
         """The entries of the files that are still there, unchanged."""
         return self._log.read().join(self._listed(), FILE_IDENTITY, "semi")
 
-    def files_between(self, column: str, first: date, last: date) -> DataFrame:
-        """The files that cannot be ruled out for a period. That includes any that are not recorded yet."""
+    def files_between(self, column: str, first: Bound, last: Bound) -> DataFrame:
+        """The files that cannot be ruled out for a range. That includes any that are not recorded yet."""
         return self._listed().join(self._log.read().where(~may_hold(column, first, last)), FILE_IDENTITY, "anti")
 
-    def rows_between(self, column: str, first: date, last: date, schema: StructType | None = None) -> DataFrame:
-        """The folder's rows with ``column`` on or between two dates, from just the ``files_between`` those.
+    def rows_between(self, column: str, first: Bound, last: Bound, schema: StructType | None = None) -> DataFrame:
+        """The folder's rows with ``column`` between two bounds, from just the ``files_between`` those.
 
-        Without a ``schema`` they have the columns of these files or, if there is none, of the newest file.
+        Without a ``schema`` they have the columns of these files, in types that hold them all, or else
+        those of the newest file.
         """
-        chosen = self.files_between(column, first, last)
-        if schema is None:
-            examples = self._listed().orderBy(F.desc("modified")).limit(1) if chosen.isEmpty() else chosen
-            schema = open_listed(self.spark.read.format("parquet").option("mergeSchema", True), examples).schema
-        return read_listed(chosen, schema, self.folder).where(F.to_date(identifier(column)).between(first, last))
+        chosen, wanted = self.files_between(column, first, last), _between(column, first, last)
+        if schema:
+            return read_listed(chosen, schema, self.folder).where(wanted)
+        if chosen.isEmpty():
+            return read_widened(self._listed().orderBy(F.desc("modified"), "file").limit(1), self.folder, chosen)
+        return read_widened(chosen, self.folder).where(wanted)
+
+    def count_between(self, column: str, first: Bound, last: Bound) -> int:
+        """The number of ``rows_between`` two bounds. Only files that reach across one, or are unknown, are opened."""
+        inside = self.read().where(holds_only(column, first, last))
+        on_record = inside.agg(F.sum(F.col("row_count") - F.col("summary")[column]["nulls"])).first()[0] or 0
+        others = self.files_between(column, first, last).join(inside, "file", "anti")
+        if others.isEmpty():
+            return on_record
+        return on_record + read_widened(others, self.folder).where(_between(column, first, last)).count()
 
     def explain_period(self, column: str, first: date, last: date) -> DataFrame:
         """The entries, with whether a query for a period has ``opened`` the file and found ``period_rows`` there."""
@@ -106,11 +163,30 @@ class FileInventory:
         kinds = {identifier(field.name): field.dataType.simpleString() for field in self.columns}
         summary = ", ".join(f"{n}: struct<nulls: bigint, least: {t}, greatest: {t}{sketch}>" for n, t in kinds.items())
         name = hashlib.sha256(f"{files.qualified(self.spark, self.folder)} {summary}".encode()).hexdigest()[:16]
-        return FileLog(self.spark, files.join(self.path, name), f"row_count bigint, summary struct<{summary}>")
+        findings = f"row_count bigint, summary struct<{summary}>, retyped array<string>"
+        return FileLog(self.spark, files.join(self.path, name), findings)
 
     def _listed(self) -> DataFrame:
         return list_files(self.spark, self.folder)
 
+    def _open(self, new: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+        """The files with their ``retyped`` columns, and their rows in ``columns`` and with their ``_FILE``."""
+        merged = merged_schema(new)
+        if merged and not any(each.known for each in differences(self.columns, merged)):
+            rows = read_listed(new, self.columns, self.folder).withColumn(_FILE, F.col("_metadata.file_path"))
+            return new.withColumn("retyped", F.array().cast("array<string>")), rows
+
+        mixed = MixedFiles.examine(new, workspace)
+        mixed.require_readable()
+        retyped = [(layout.name, self._misfits(layout.schema)) for layout in mixed.layouts]
+        new = mixed.files.join(literal_rows(self.spark, retyped, "layout string, retyped array<string>"), "layout")
+        rows = mixed.read(StructType([*self.columns]).add(_FILE, "string"), self.folder, file_column=_FILE)
+        return new.select(*FILE_IDENTITY, "retyped"), rows
+
+    def _misfits(self, found: StructType) -> list[str]:
+        changed = (each for each in differences(self.columns, found) if each.known)
+        return [each.column.lower() for each in changed if each.common != each.known]
+
     def _summarize(self, rows: DataFrame) -> DataFrame:
         """One row for each file that has any, with the figures of the n-th column in columns that end in n."""
         figures = ["count(*) AS records"]
@@ -118,7 +194,7 @@ class FileInventory:
             figures += [f"{function}({name}) AS {function}_{number}" for function in ("count", "min", "max")]
             if self.sketches:
                 figures.append(f"hll_sketch_agg(nvl2({name}, xxhash64({name}), NULL), {_SKETCH_BITS}) AS hll_{number}")
-        return rows.groupBy(F.col("_metadata.file_path").alias("file")).agg(*map(F.expr, figures))
+        return rows.groupBy(F.col(_FILE).alias("file")).agg(*map(F.expr, figures))
 
     def _entry(self) -> list[str]:
         summaries = []

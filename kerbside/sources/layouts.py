@@ -16,7 +16,7 @@ from kerbside.operators.summaries import literal_rows, no_rows, union_all
 from kerbside.operators.widening import differences, widened
 from kerbside.sources.footers import read_footers
 from kerbside.sources.listing import file_path, open_listed, read_listed
-from kerbside.sources.workspace import Workspace
+from kerbside.sources.workspace import Workspace, temporary
 
 # A schema may ask for this column, which is then filled with each row's file.
 SOURCE_FILE = "source_file"
@@ -47,6 +47,29 @@ def unless_types_differ(read: Callable[[], DataFrame]) -> DataFrame | None:
         raise
 
 
+def merged_schema(listed: DataFrame) -> StructType | None:
+    """The columns found in any of the listed files; None if one's type differs between them."""
+    reader = listed.sparkSession.read.format("parquet").option("mergeSchema", True)
+    merged = unless_types_differ(lambda: open_listed(reader, listed))
+    return merged and merged.schema
+
+
+def read_widened(listed: DataFrame, base: str | None = None, chosen: DataFrame | None = None) -> DataFrame:
+    """The rows of the listed files, or of those ``chosen`` among them, in columns and types that fit them all.
+
+    Folders between the files and ``base`` give further columns, if they form partitions. Where no type holds
+    a column's values, a ``FileConflict`` names the files.
+    """
+    if schema := merged_schema(listed):
+        rows = read_listed(listed, schema, base)
+        return rows if chosen is None else read_listed(chosen, rows.schema, base)
+    with temporary(listed.sparkSession) as workspace:
+        mixed = MixedFiles.examine(workspace.store(listed), workspace)
+        schema = read_listed(mixed.files, mixed.common_schema(), base).schema
+        wanted = mixed.files if chosen is None else workspace.store(mixed.files.join(chosen, "file", "semi"))
+        return MixedFiles(wanted, mixed.layouts).read(schema, base)
+
+
 @dataclass(frozen=True)
 class MixedFiles:
     """The result of ``read_footers`` for some files, and their layouts from the most common on."""
@@ -88,13 +111,20 @@ class MixedFiles:
             raise FileConflict("\n".join(conflicts))
         return schema
 
-    def read(self, schema: StructType, **options: str | bool) -> DataFrame:
-        """All rows in ``schema``, by one scan per layout. Filters and column pruning reach each of the scans."""
+    def read(
+        self, schema: StructType, base: str | None = None, file_column: str = SOURCE_FILE, **options: str | bool
+    ) -> DataFrame:
+        """All rows in ``schema``, by one scan per layout. Filters and column pruning reach each of the scans.
+
+        A column that a file lacks is null, unless a partition folder between it and ``base`` gives its value.
+        """
 
         def scan(layout: Layout) -> DataFrame:
-            rows = read_listed(self.of(layout), layout.schema, **options)
-            if SOURCE_FILE in schema.names and SOURCE_FILE not in rows.columns:
-                rows = rows.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
+            own = {name.lower() for name in (*layout.schema.names, file_column)}
+            columns = StructType([*layout.schema, *(field for field in schema if field.name.lower() not in own)])
+            rows = read_listed(self.of(layout), columns, base, **options)
+            if file_column in schema.names and file_column not in rows.columns:
+                rows = rows.withColumn(file_column, F.col("_metadata.file_path"))
             return conform(rows, schema)
 
         return union_all(map(scan, self.layouts)) if self.layouts else no_rows(self.files.sparkSession, schema)

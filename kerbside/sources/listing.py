@@ -20,10 +20,32 @@ def list_files(spark: SparkSession, *paths: str) -> DataFrame:
 
     ``file`` is a URI, as in ``_metadata.file_path``. Spark passes over hidden files and those without a byte.
     """
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return _with_content(_find(spark, *paths))
+
+
+def list_with_empty(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``list_files``, but with the files of no bytes that a broken upload leaves. Their time is not known."""
+    found = _find(spark, folder)
+    uris = files.java_class(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(found._jdf.inputFiles())
+    seen = DataFrame(spark._jsparkSession.createDataset(uris, _strings(spark)).toDF(), spark)
+    seen = seen.select(F.regexp_replace("value", "^([^/]+):///", "$1:/").alias("file"))
+    listed = _with_content(found)
+    empty = seen.join(listed, "file", "anti").withColumn("bytes", F.lit(0))
+    return listed.unionByName(empty, allowMissingColumns=True)
+
+
+def _find(spark: SparkSession, *paths: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+
+
+def _with_content(found: DataFrame) -> DataFrame:
     columns = ("_metadata.file_path AS file", "length AS bytes", "unix_millis(modificationTime) AS modified")
     # Spark sizes tasks by the bytes of their files, none of which are read here.
-    return found.selectExpr(*columns).coalesce(spark.sparkContext.defaultParallelism)
+    return found.selectExpr(*columns).coalesce(found.sparkSession.sparkContext.defaultParallelism)
+
+
+def _strings(spark: SparkSession):
+    return files.java_class(spark, "org.apache.spark.sql.Encoders").STRING()
 
 
 def file_path() -> Column:
@@ -38,7 +60,7 @@ def open_listed(reader: DataFrameReader, listed: DataFrame) -> DataFrame:
     """
     spark = listed.sparkSession
     literal = listed.select(F.regexp_replace(file_path(), files.GLOB_CHARACTER, r"\\$0"))
-    paths = getattr(literal._jdf, "as")(files.java_class(spark, "org.apache.spark.sql.Encoders").STRING())
+    paths = getattr(literal._jdf, "as")(_strings(spark))
     return DataFrame(reader._jreader.load(paths.collect()), spark)
 
 

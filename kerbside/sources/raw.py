@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from kerbside.functions.sql import identifier
 from kerbside.sources import files, footers, history
 from kerbside.sources.inventory import FileInventory
-from kerbside.sources.layouts import MixedFiles, unless_types_differ
+from kerbside.sources.layouts import read_widened, unless_types_differ
 from kerbside.sources.listing import list_files, read_listed
 from kerbside.sources.versions import Dataset
-from kerbside.sources.workspace import temporary
 
 
 class Period(NamedTuple):
@@ -42,11 +41,7 @@ def read_raw(spark: SparkSession, *paths: str) -> DataFrame:
     double. Where there is none, as for numbers and text, a ``FileConflict`` names the column and the files.
     """
     reader = spark.read.options(recursiveFileLookup=True, mergeSchema=True)
-    if rows := unless_types_differ(lambda: reader.parquet(*paths)):
-        return rows
-    with temporary(spark) as workspace:
-        mixed = MixedFiles.examine(workspace.store(list_files(spark, *paths)), workspace)
-        return mixed.read(mixed.common_schema())
+    return unless_types_differ(lambda: reader.parquet(*paths)) or read_widened(list_files(spark, *paths))
 
 
 def query_lake(
@@ -59,7 +54,8 @@ def query_lake(
 
     ``locations`` maps the table names used in the query to Parquet files or folders, and
     ``parameters`` gives the values of its ``:name`` markers. The names are bound for this query
-    alone, and only a query fits in that position, so a statement that would write is refused.
+    alone, and only a query fits in that position, so a statement that would write is refused. Types
+    that differ between files are widened as in ``read_raw``.
 
     For a ``Period``, only the files that its inventory cannot rule out are opened. The inventory is not
     updated here: files that it does not know yet are simply read. Without an inventory the executors
@@ -80,15 +76,22 @@ def _read_location(spark: SparkSession, location: Location) -> DataFrame:
         case Period(FileInventory() as inventory, column, first, last):
             return inventory.rows_between(column, first, last)
         case Period(path, column, first, last):
-            rows, folder = _read_location(spark, path), Dataset(spark, path).folder()
+            folder, chosen = Dataset(spark, path).folder(), None
             if not files.is_file(spark, folder):
                 chosen = footers.files_between(list_files(spark, folder), column, first, last)
-                rows = read_listed(chosen, rows.schema, folder)
-            return rows.where(F.to_date(identifier(column)).between(first, last))
+            return _read_folder(spark, folder, chosen).where(F.to_date(identifier(column)).between(first, last))
         case AsOf(path, moment):
             dataset = Dataset(spark, path)
             return history.read_release(dataset, history.release_at(dataset, moment))
-    return spark.read.option("mergeSchema", True).parquet(Dataset(spark, location).folder())
+    return _read_folder(spark, Dataset(spark, location).folder())
+
+
+def _read_folder(spark: SparkSession, folder: str, chosen: DataFrame | None = None) -> DataFrame:
+    """All rows, or those of the ``chosen`` files. Either way they have the columns and types of the whole folder."""
+    rows = unless_types_differ(lambda: spark.read.option("mergeSchema", True).parquet(folder))
+    if rows is None:
+        return read_widened(list_files(spark, folder), folder, chosen)
+    return rows if chosen is None else read_listed(chosen, rows.schema, folder)
 
 
 def _escaped(sql: str) -> str:

@@ -1,12 +1,14 @@
 """The inventory of a raw folder, and the queries for a period that skip files by it."""
 
+import random
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kerbside.analytics.panels import PANELS, in_period
 from kerbside.jobs import publishing
@@ -18,7 +20,7 @@ from kerbside.sources import footers
 from kerbside.sources.inventory import FileInventory
 from kerbside.sources.listing import list_files
 from tests.compare import rows_of
-from tests.made_up import land, ride
+from tests.made_up import NAN, land, ride
 from tests.stored import data_files, unreadable
 
 PICKUP = "pickup_datetime"
@@ -84,6 +86,68 @@ def test_a_period_opens_the_files_that_can_match_and_those_not_recorded_yet(inve
     assert sorted(row[0].day for row in rows_of(rows.select(PICKUP))) == [1, 15, 31]
 
 
+def retyped(old, new):
+    return StructType.fromDDL(RIDES.toDDL().replace(old, new))
+
+
+def test_files_of_other_types_are_recorded_and_a_column_that_does_not_fit_rules_nothing_out(inventory, tmp_path):
+    raw, january, march = tmp_path / "raw", datetime(2025, 1, 5), datetime(2025, 3, 5)
+    land(raw / "plain", [ride(january, 10)], RIDES)
+    land(raw / "narrow", [ride(january, TRIP_SECONDS=20)], retyped("trip_seconds BIGINT", "TRIP_SECONDS INT"))
+    land(raw / "wide", [ride(march, 30), ride(march, 99.5)], retyped("trip_seconds BIGINT", "trip_seconds DOUBLE"))
+
+    assert inventory.update() == 3
+
+    assert entries(inventory, F.array_join("retyped", ""), "summary.trip_seconds.*") == {
+        "plain": ("", 0, 10, 10),
+        "narrow": ("", 0, 20, 20),
+        "wide": ("trip_seconds", 1, 30, 30),
+    }
+    with unreadable(raw / "wide"):
+        assert sorted(rows_of(inventory.rows_between(PICKUP, *JANUARY).select("trip_seconds"))) == [(10,), (20,)]
+    with unreadable(raw / "plain", raw / "narrow"):
+        assert rows_of(inventory.rows_between("trip_seconds", 50, None).select("trip_seconds")) == [(99.5,)]
+        assert inventory.count_between("trip_seconds", None, 100) == 4
+
+
+def test_ranges_of_any_column_give_the_rows_of_a_full_scan(spark, inventory, tmp_path):
+    chance, night = random.Random(0), datetime(2025, 3, 9)
+    for number in range(8):
+        tips = [None, NAN if number == 3 else None, *(number + chance.randrange(4) / 2 for _ in range(4))]
+        starts = [night + timedelta(hours=number, minutes=chance.randrange(90)) for _ in tips]
+        rides = [ride(start, tips=tip, platform=f"PF-{number // 2}") for start, tip in zip(starts, tips)]
+        land(tmp_path / f"raw/{number}", rides, RIDES)
+    inventory.update()
+    land(tmp_path / "raw/unknown", [ride(night + timedelta(hours=3), tips=3.0)], RIDES)
+    scanned = spark.read.parquet(inventory.folder)
+    # In the session's time zone, the clocks skip the first of these.
+    times = [night + timedelta(hours=hours) for hours in (2.5, 5)]
+
+    for bounds, condition in {
+        ("tips", 2.5, 5): "tips BETWEEN 2.5 AND 5",
+        ("tips", 7, None): "tips >= 7",
+        ("platform", "PF-1", "PF-1"): "platform = 'PF-1'",
+        (PICKUP, *times): f"{PICKUP} BETWEEN TIMESTAMP_NTZ '{times[0]}' AND TIMESTAMP_NTZ '{times[1]}'",
+    }.items():
+        rows, expected = inventory.rows_between(*bounds), rows_of(scanned.where(condition).select(PICKUP))
+        assert sorted(rows_of(rows.select(PICKUP))) == sorted(expected) != []
+        assert inventory.count_between(*bounds) == len(expected) and len(data_files(rows)) < 8
+
+
+def test_a_count_opens_only_the_files_that_reach_across_a_bound(inventory, tmp_path):
+    raw, moments = tmp_path / "raw", [datetime(2025, 1, 1), datetime(2025, 1, 31, 23), datetime(2025, 2, 1)]
+    land(raw / "inside", [*map(ride, moments[:2]), ride(pickup_datetime=None)], RIDES)
+    land(raw / "across", map(ride, moments[1:]), RIDES)
+    land(raw / "outside", [ride(moments[2])], RIDES)
+    inventory.update()
+
+    with unreadable(raw / "inside", raw / "outside"):
+        assert inventory.count_between(PICKUP, *JANUARY) == 3
+    with unreadable(*raw.iterdir()):
+        assert inventory.count_between(PICKUP, None, None) == 5
+        assert inventory.count_between(PICKUP, None, date(1999, 1, 1)) == 0
+
+
 def test_partition_folders_still_give_their_columns(inventory, tmp_path):
     land(tmp_path / "raw/depot=7/a", [ride(datetime(2025, 1, 5))], RIDES)
     inventory.update()

@@ -1,6 +1,7 @@
 """Raw folders whose files differ: widening, intake and discovery. Damaged files are made so on purpose."""
 
 from collections import Counter
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -15,10 +16,10 @@ from kerbside.schemas import RAW_TRIPS, RIDES
 from kerbside.sources import catalog, footers
 from kerbside.sources.discovery import discover_table
 from kerbside.sources.layouts import FileConflict
-from kerbside.sources.raw import read_raw
+from kerbside.sources.raw import Period, query_lake, read_raw
 from tests.compare import rows_of
 from tests.made_up import land, ride, trip
-from tests.stored import unreadable
+from tests.stored import data_files, unreadable
 
 
 def land_rows(path: Path, columns: str, *rows: tuple) -> None:
@@ -57,6 +58,20 @@ def test_files_of_different_types_are_read_as_one(spark, tmp_path):
     assert sorted(rows_of(rows)) == [(1.5, 3, "x"), (2.0**40, Decimal("1.25"), None)]
 
 
+def test_sql_widens_types_and_keeps_the_columns_of_partition_folders(spark, tmp_path):
+    land_rows(tmp_path / "depot=07/january", "at timestamp_ntz, n bigint", (datetime(2025, 1, 5), 1))
+    land_rows(tmp_path / "depot=x/march", "at timestamp_ntz, N double, note string", (datetime(2025, 3, 5), 1.5, "a"))
+
+    def answer(location):
+        return query_lake(spark, "SELECT depot, n, note FROM trips ORDER BY n", {"trips": location})
+
+    january = answer(Period(str(tmp_path), "at", date(2025, 1, 1), date(2025, 1, 31)))
+
+    assert rows_of(answer(str(tmp_path))) == [("07", 1.0, None), ("x", 1.5, "a")]
+    assert rows_of(january) == [("07", 1.0, None)] and january.dtypes == answer(str(tmp_path)).dtypes
+    assert [file.name for file in data_files(january)] == ["january"]
+
+
 def test_the_full_load_takes_both_types_and_knows_a_resent_trip(spark, job):
     retyped = StructType.fromDDL(RAW_TRIPS.toDDL().replace("passenger_count BIGINT", "passenger_count DOUBLE"))
     land(f"{job.raw}/a.parquet", [trip(), trip(passenger_count=2)], RAW_TRIPS)
@@ -89,11 +104,11 @@ def test_intake_judges_each_file_by_its_content(spark, tmp_path, monkeypatch, sc
         "upper": ("N bigint, Fare double, flag string", (5, 5.0, "Y")),
         "lacking": ("n bigint", (6,)),
         "text": ("n bigint, FARE string, flag string", (7, "7.0", "Y")),
-        **dict.fromkeys(("cut", "torn", "footer", "tiny"), (expected, *many)),
+        **dict.fromkeys(("cut", "torn", "footer", "tiny", "void"), (expected, *many)),
     }.items():
         land_rows(raw / name, columns, *rows)
     whole = (raw / "cut").read_bytes()
-    damaged = {"cut": whole[:2000], "torn": whole[:4] + bytes(99) + whole[103:], "tiny": b"P"}
+    damaged = {"cut": whole[:2000], "torn": whole[:4] + bytes(99) + whole[103:], "tiny": b"P", "void": b""}
     for name, content in (damaged | {"footer": bytes(len(whole) - 8) + whole[-8:]}).items():
         (raw / name).write_bytes(content)
     contents = {file: file.read_bytes() for file in raw.iterdir()}
@@ -108,10 +123,10 @@ def test_intake_judges_each_file_by_its_content(spark, tmp_path, monkeypatch, sc
         "none": ("ok", None, 0),
         "text": ("conflict", "fare", 0),
         **dict.fromkeys(("wider", "narrower", "upper", "lacking"), ("adapted", None, 1)),
-        **dict.fromkeys(("cut", "torn", "footer", "tiny"), ("unreadable", None, 0)),
+        **dict.fromkeys(("cut", "torn", "footer", "tiny", "void"), ("unreadable", None, 0)),
     }
     assert all(bool(row.reason) == (row.status != "ok") for row in report.values())
-    assert report["lacking"].reason == "fare is missing, flag is missing" and intake.set_aside().count() == 5
+    assert report["lacking"].reason == "fare is missing, flag is missing" and intake.set_aside().count() == 6
     assert sorted((*row[:3], row[3].rpartition("/")[2]) for row in rows_of(intake.rows)) == [
         *[(1.0, 1.0, "Y", "ok")] * 2,
         (2.0, 2.0, "N", "more"),
