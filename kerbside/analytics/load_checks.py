@@ -93,3 +93,15 @@ def scan_costs(table: DataFrame) -> DataFrame:
         return (F.sum(opened - closed).over(Window.orderBy(day)) + closed).alias(f"{what}_to_scan")
 
     return days.select("pickup_date", "total_trips", spanning("files"), spanning("rows"))
+
+
+def days_with_losses(before: DataFrame, after: DataFrame, max_percent: float = 0) -> DataFrame:
+    """The pickup dates that lose over ``max_percent`` of their trips, with ``trips_before`` and ``trips_after``.
+
+    Only the dates are read. A day's loss shows a missing file that the growth of the other days would hide.
+    """
+    sides = before.selectExpr("pickup_date", "true AS earlier").union(after.selectExpr("pickup_date", "false"))
+    days = sides.groupBy("pickup_date").agg(
+        F.count_if("earlier").alias("trips_before"), F.count_if(~F.col("earlier")).alias("trips_after")
+    )
+    return days.where(100 * (F.col("trips_before") - F.col("trips_after")) > max_percent * F.col("trips_before"))

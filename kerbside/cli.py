@@ -43,7 +43,7 @@ _RIDE_STREAMS = ("dashboard", "district-demand", "zone-activity")
 _RAW_FILES = {"metered": (schemas.RAW_TRIPS, schemas.PICKUP), "ride-hail": (schemas.RIDES, "pickup_datetime")}
 
 
-def _etl_job(args: argparse.Namespace, **options: str | None) -> etl.EtlJob:
+def _etl_job(args: argparse.Namespace, **options: str | float | None) -> etl.EtlJob:
     connection = Connection(**json.loads(args.connection.read_text())) if args.connection else None
     places = (args.source, args.target, args.database, args.table)
     return etl.EtlJob(args.job_name, *places, connection, **options)
@@ -51,7 +51,8 @@ def _etl_job(args: argparse.Namespace, **options: str | None) -> etl.EtlJob:
 
 def _etl(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load SOURCE/raw into TARGET/processed and into the warehouse table."""
-    job = _etl_job(args, on_misfit=args.on_misfit, archive=args.archive, curated=args.curated)
+    checks = {"on_misfit": args.on_misfit, "max_loss_percent": args.max_loss_percent}
+    job = _etl_job(args, archive=args.archive, curated=args.curated, **checks)
     print(json.dumps(job.run(spark)._asdict()))
 
 
@@ -245,6 +246,7 @@ def build_parser() -> argparse.ArgumentParser:
     options = add("etl", _etl, "job-name", "source", "target", "database", "table")
     options.add_argument("--connection", type=Path, help="JSON file with a JDBC url and options")
     options.add_argument("--on-misfit", choices=["null", "fail"], default="null")
+    options.add_argument("--max-loss-percent", type=float, help="refuse the load if a day loses more of its trips")
     options.add_argument("--archive", help="a folder of files in the older layout to load as well")
     options.add_argument("--curated", help="store the six reports in this folder as well")
     options = add("roll-back", _roll_back, "target", "database", "table")

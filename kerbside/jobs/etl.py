@@ -7,7 +7,9 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kerbside.analytics.load_checks import days_with_losses
 from kerbside.analytics.reports import DATASETS
 from kerbside.operators.conform import OnMisfit, to_facts
 from kerbside.operators.enrichment import process_layouts, process_rides, process_trips
@@ -21,6 +23,13 @@ from kerbside.sources.releases import Release
 
 log = logging.getLogger(__name__)
 
+# How many of the days with losses a refusal names.
+NAMED_DAYS = 5
+
+
+class LoadRefused(RuntimeError):
+    """A full load would drop trips that readers have now. Nothing was published."""
+
 
 class LakeLoad(NamedTuple):
     """The processed zone as read back after a load, and the counts on the way there."""
@@ -98,6 +107,9 @@ class EtlJob:
     A run is one ``Release``: until all its targets are written and counted, readers get those of the run
     before. To recover from a stop, run the job again, which also takes in files that landed meanwhile. An
     external table is switched by a transaction of its own, immediately before the others.
+
+    A raw folder that is only partly there loads without an error, and would replace a whole lake. With
+    ``max_loss_percent``, a run is refused if any day would lose more than that of the trips it has now.
     """
 
     job_name: str
@@ -109,6 +121,7 @@ class EtlJob:
     on_misfit: OnMisfit = "null"
     archive: str | None = None
     curated: str | None = None
+    max_loss_percent: float | None = None
 
     @property
     def raw(self) -> str:
@@ -122,6 +135,7 @@ class EtlJob:
         with Release(spark) as release:
             with _described(spark, f"{self.job_name}: lake"):
                 lake = self.write_lake(release)
+                self._refuse_losses(lake.trips)
             with _described(spark, f"{self.job_name}: table"):
                 table_records = releases.expect_rows(self.write_table(lake.trips, release), lake.clean_records)
             with _described(spark, f"{self.job_name}: reports"):
@@ -167,6 +181,14 @@ class EtlJob:
         if self.curated:
             stage_datasets(to_facts(trips), DATASETS, self.curated, release)
 
+    def _refuse_losses(self, trips: DataFrame) -> None:
+        if self.max_loss_percent is None:
+            return
+        days = days_with_losses(open_lake(trips.sparkSession, self.processed).read(), trips, self.max_loss_percent)
+        if worst := days.orderBy(F.expr("trips_after - trips_before"), "pickup_date").take(NAMED_DAYS):
+            named = ", ".join(f"{day} from {before} to {after}" for day, before, after in worst)
+            raise LoadRefused(f"days would lose over {self.max_loss_percent:g}% of their trips, above all {named}")
+
     @property
     def _external(self) -> ExternalTable:
         return ExternalTable(self.connection, self.database, self.table)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kerbside.analytics.reports import DATASETS, publish_views
 from kerbside.jobs import incremental, publishing
-from kerbside.jobs.etl import EtlJob
+from kerbside.jobs.etl import EtlJob, LoadRefused
 from kerbside.operators.enrichment import process_trips
 from kerbside.plans.sandbox import new_database
 from kerbside.schemas import RAW_TRIPS
@@ -187,3 +187,19 @@ def test_the_full_load_is_one_release_even_for_a_catalog_that_forgets(spark, job
 
     replace(job, source="nowhere").roll_back(spark)
     assert seen_by_a_new_application() == {1}
+
+
+def test_a_load_that_lacks_a_raw_file_is_refused_although_the_total_grows(spark, job, tmp_path):
+    job, raw = replace(job, max_loss_percent=25), Path(job.raw)
+    land(raw / "first", [trip(JANUARY, seconds) for seconds in (60, 120)], RAW_TRIPS)
+    land(raw / "second", [trip(JANUARY, seconds) for seconds in (180, 240)], RAW_TRIPS)
+    job.run(spark)
+    history = set(tmp_path.glob("lake/_versions/processed/*"))
+    (raw / "second").unlink()
+    land(raw / "later", [trip(FEBRUARY, 60 * minutes) for minutes in range(1, 10)], RAW_TRIPS)
+
+    with pytest.raises(LoadRefused, match="over 25% .* 2025-01-05 from 4 to 2$"):
+        job.run(spark)
+
+    assert trips_covered(job.read(spark)) == {4} and set(tmp_path.glob("lake/_versions/processed/*")) == history
+    assert replace(job, max_loss_percent=50).run(spark).table_records == 11
