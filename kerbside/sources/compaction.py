@@ -52,9 +52,10 @@ class _KeyLog:
         found = pieces_of(read_listed(unknown, self._schema), self._keys)
         return known, workspace.store(found.join(listed.drop("bytes"), "file"))
 
-    def record(self, pieces: DataFrame) -> None:
+    def record(self, pieces: DataFrame, staying: DataFrame) -> None:
+        pieces = pieces.join(staying, "file", "semi")
         if not pieces.isEmpty():
-            self._log.add(pieces)
+            self._log.add(pieces, staying)
 
 
 def compact_table(
@@ -103,7 +104,7 @@ def compact(
         known, found = log.pieces(listed, workspace)
         bins = plan_bins(known.unionByName(found), keys, target_bytes, force, workspace)
         judged = workspace.store(listed.join(bins.files, "file", "left").fillna({"goes": True, "file_rows": 0}))
-        log.record(found.join(judged.where("goes"), "file", "anti"))
+        log.record(found, judged.where("NOT goes"))
         before = judged.selectExpr(
             "count(*) AS files",
             "sum(file_rows) AS records",

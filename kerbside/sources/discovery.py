@@ -55,14 +55,15 @@ def discover_table(spark: SparkSession, path: str, table: str) -> Discovery:
     seen = FileLog(spark, files.join(catalog.default_folder(spark, table, "_discovered"), digest), "columns string")
     schema, changes = _known_columns(spark, path, table, seen), []
     with temporary(spark) as workspace:
-        new = workspace.store(seen.unknown(list_files(spark, location)))
+        listed = list_files(spark, location)
+        new = workspace.store(seen.unknown(listed))
         if opened := new.count():
             schema, changes, new = _take_in(new, schema, workspace)
         if not schema:
             raise ValueError(f"there are no Parquet files under {path}")
         _register(spark, table, location, schema)
         if opened:
-            seen.add(new.withColumn("columns", F.lit(catalog.column_list(schema.fields))))
+            seen.add(new.withColumn("columns", F.lit(catalog.column_list(schema.fields))), listed)
     for change in changes:
         log.log(logging.INFO if change.outcome == "added" else logging.WARNING, "%s: %s", table, change)
     return Discovery(spark.table(qualified_name(table)), opened, changes)

@@ -6,14 +6,16 @@ whole folder cost a scan of only the files that are new.
 """
 
 import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
 from decimal import Decimal
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from kerbside.functions.predicates import holds
 from kerbside.functions.sql import identifier
@@ -32,6 +34,16 @@ _SKETCH_BITS = 11
 _FILE = "_inventory_file"
 
 
+class _Figure(NamedTuple):
+    """A part of a column's summary, with SQL for it over a file's values ``{0}`` and over several files' ``{0}``."""
+
+    name: str
+    kind: str
+    of_values: str
+    merged: str
+    without_rows: str = "NULL"
+
+
 def may_hold(column: str, first: Bound, last: Bound) -> Column:
     """Whether an entry's file can have rows with ``column`` between two bounds."""
     summary = F.col("summary")[column]
@@ -77,8 +89,8 @@ class FileInventory:
 
     An entry has the ``file`` with its ``bytes`` and time ``modified``, the ``run_no`` that recorded it, its
     ``row_count``, and a ``summary`` of each of ``columns``: its ``nulls``, its ``least`` and ``greatest``
-    value and, with ``sketches``, a HyperLogLog ``sketch``. Another folder or other columns make another
-    inventory, which can share the path.
+    value and, with ``sketches``, a HyperLogLog ``sketch`` and the total ``length`` and the ``longest`` of texts.
+    Another folder or other columns make another inventory, which can share the path.
 
     A file may have a column in any type. Where the type in ``columns`` cannot hold that one, the entry lists
     the column as ``retyped``. Values that do not fit then count as nulls, and the column rules nothing out.
@@ -96,11 +108,10 @@ class FileInventory:
         A run without such files changes nothing. ``run_no`` is by default one more than the last recorded.
         """
         with temporary(self.spark) as workspace:
-            new = workspace.store(self._log.unknown(self._listed()))
+            listed = self._listed()
+            new = workspace.store(self._log.unknown(listed))
             if count := new.count():
-                new, rows = self._open(new, workspace)
-                entries = new.join(self._summarize(rows), "file", "left")
-                self._log.add(entries.selectExpr(*FILE_IDENTITY, "retyped", *self._entry()), run_no)
+                self._log.add(self._entries(*self._open(new, workspace)), listed, run_no)
         return count
 
     def read(self) -> DataFrame:
@@ -144,24 +155,16 @@ class FileInventory:
     def totals(self) -> DataFrame:
         """One row with the ``bytes``, ``row_count`` and ``summary`` of all recorded files together.
 
-        With ``sketches``, each column's summary has an estimate of its ``distinct`` values.
+        The summary has the same figures as that of one file, so a ``sketch`` in it covers all values.
         """
-        summaries = []
-        for name in map(identifier, self.columns.names):
-            own = f"summary.{name}"
-            merged = f"coalesce(sum({own}.nulls), 0) AS nulls, min({own}.least) AS least"
-            merged += f", max({own}.greatest) AS greatest"
-            if self.sketches:
-                merged += f", hll_sketch_estimate(hll_union_agg({own}.sketch)) AS `distinct`"
-            summaries.append(f"struct({merged}) AS {name}")
+        summary = self._summary(lambda column, figure: figure.merged.format(f"summary.{column}.{figure.name}"))
         sums = [f"coalesce(sum({name}), 0) AS {name}" for name in ("bytes", "row_count")]
-        return self.read().selectExpr(*sums, f"struct({', '.join(summaries)}) AS summary")
+        return self.read().selectExpr(*sums, summary)
 
     @cached_property
     def _log(self) -> FileLog:
-        sketch = ", sketch: binary" if self.sketches else ""
-        kinds = {identifier(field.name): field.dataType.simpleString() for field in self.columns}
-        summary = ", ".join(f"{n}: struct<nulls: bigint, least: {t}, greatest: {t}{sketch}>" for n, t in kinds.items())
+        kinds = {field.name: ", ".join(f"{x.name}: {x.kind}" for x in self._figures(field)) for field in self.columns}
+        summary = ", ".join(f"{identifier(name)}: struct<{figures}>" for name, figures in kinds.items())
         name = hashlib.sha256(f"{files.qualified(self.spark, self.folder)} {summary}".encode()).hexdigest()[:16]
         findings = f"row_count bigint, summary struct<{summary}>, retyped array<string>"
         return FileLog(self.spark, files.join(self.path, name), findings)
@@ -187,19 +190,32 @@ class FileInventory:
         changed = (each for each in differences(self.columns, found) if each.known)
         return [each.column.lower() for each in changed if each.common != each.known]
 
-    def _summarize(self, rows: DataFrame) -> DataFrame:
-        """One row for each file that has any, with the figures of the n-th column in columns that end in n."""
-        figures = ["count(*) AS records"]
-        for number, name in enumerate(map(identifier, self.columns.names)):
-            figures += [f"{function}({name}) AS {function}_{number}" for function in ("count", "min", "max")]
-            if self.sketches:
-                figures.append(f"hll_sketch_agg(nvl2({name}, xxhash64({name}), NULL), {_SKETCH_BITS}) AS hll_{number}")
-        return rows.groupBy(F.col(_FILE).alias("file")).agg(*map(F.expr, figures))
-
-    def _entry(self) -> list[str]:
-        summaries = []
-        for number, name in enumerate(map(identifier, self.columns.names)):
-            own = f"coalesce(records - count_{number}, 0) AS nulls, min_{number} AS least, max_{number} AS greatest"
-            sketch = f", hll_{number} AS sketch" if self.sketches else ""
-            summaries.append(f"struct({own}{sketch}) AS {name}")
-        return ["coalesce(records, 0) AS row_count", f"struct({', '.join(summaries)}) AS summary"]
+    def _figures(self, column: StructField) -> list[_Figure]:
+        figures = [
+            _Figure("nulls", "bigint", "count(*) - count({0})", "coalesce(sum({0}), 0)", without_rows="0L"),
+            _Figure("least", column.dataType.simpleString(), "min({0})", "min({0})"),
+            _Figure("greatest", column.dataType.simpleString(), "max({0})", "max({0})"),
+        ]
+        if self.sketches:
+            sketch = f"hll_sketch_agg(nvl2({{0}}, xxhash64({{0}}), NULL), {_SKETCH_BITS})"
+            figures.append(_Figure("sketch", "binary", sketch, "hll_union_agg({0})"))
+        if self.sketches and isinstance(column.dataType, StringType | BinaryType):
+            figures.append(_Figure("length", "bigint", "sum(length({0}))", "sum({0})"))
+            figures.append(_Figure("longest", "int", "max(length({0}))", "max({0})"))
+        return figures
+
+    def _summary(self, value: Callable[[str, _Figure], str], name: str = "summary") -> str:
+        """SQL for a struct with the ``value`` of each figure of each quoted column."""
+        columns = []
+        for field in self.columns:
+            column = identifier(field.name)
+            figures = ", ".join(f"{value(column, figure)} AS {figure.name}" for figure in self._figures(field))
+            columns.append(f"struct({figures}) AS {column}")
+        return f"struct({', '.join(columns)}) AS {name}"
+
+    def _entries(self, new: DataFrame, rows: DataFrame) -> DataFrame:
+        summary = self._summary(lambda column, figure: figure.of_values.format(column))
+        blank = self._summary(lambda _, figure: f"CAST({figure.without_rows} AS {figure.kind})", "blank")
+        found = rows.groupBy(F.col(_FILE).alias("file")).agg(F.count("*").alias("row_count"), F.expr(summary))
+        entries = new.join(found, "file", "left").fillna({"row_count": 0}).selectExpr("*", blank)
+        return entries.withColumn("summary", F.coalesce("summary", "blank"))

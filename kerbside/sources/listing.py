@@ -7,10 +7,14 @@ from pyspark.sql.types import StructType
 
 from kerbside.operators.summaries import no_rows
 from kerbside.sources import files
+from kerbside.sources.releases import Release
+from kerbside.sources.versions import Dataset
 
 # What tells a file from any other, and from an earlier one of the same name.
 FILE_IDENTITY = ["file", "bytes", "modified"]
 FILE_COLUMNS = "file string, bytes bigint, modified bigint"
+# How many runs may add to a ``FileLog`` before their folders are merged.
+MAX_LOGGED_RUNS = 32
 
 _NO_PARTITIONS = ("CONFLICTING_DIRECTORY_STRUCTURES", "CONFLICTING_PARTITION_COLUMN_NAMES")
 
@@ -85,23 +89,33 @@ class FileLog:
     """What was found out about files, stored under ``path`` so that none is opened twice.
 
     Every run adds a folder. A stopped one has added whole rows or none, and the next finds the rest missing.
+    After ``MAX_LOGGED_RUNS`` they are merged into a new release of the log, without the files that have
+    changed or gone. So reading it costs what the files that are there now do, however old the job is.
     """
 
     def __init__(self, spark: SparkSession, path: str, findings: str):
-        self._spark, self._path = spark, path
+        self._spark, self._dataset = spark, Dataset(spark, path)
         self._schema = StructType.fromDDL(f"{FILE_COLUMNS}, run_no int, {findings}")
 
     def read(self) -> DataFrame:
-        """All rows, also those of files that have changed or gone since."""
-        if not files.exists(self._spark, self._path):
+        """All rows, also those of files that have changed or gone since the last merge."""
+        if not files.exists(self._spark, folder := self._dataset.folder()):
             return no_rows(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).option("recursiveFileLookup", True).parquet(self._path)
+        return self._spark.read.schema(self._schema).option("recursiveFileLookup", True).parquet(folder)
 
     def unknown(self, listed: DataFrame) -> DataFrame:
         return listed.join(self.read(), FILE_IDENTITY, "anti")
 
-    def add(self, found: DataFrame, run_no: int | None = None) -> None:
-        """Store the rows of one run, by default under the next number."""
+    def add(self, found: DataFrame, present: DataFrame, run_no: int | None = None) -> None:
+        """Store the rows of one run, by default under the next number. A merge keeps those of the ``present`` files."""
         run_no = run_no or (self.read().agg(F.max("run_no")).first()[0] or 0) + 1
         rows = found.withColumn("run_no", F.lit(run_no)).select(*self._schema.names)
-        rows.hint("rebalance").write.parquet(files.join(self._path, files.new_name()))
+        folder = self._dataset.folder()
+        rows.hint("rebalance").write.parquet(files.join(folder, files.new_name()))
+        if sum(1 for _ in files.names_in(self._spark, folder, "[0-9]*")) > MAX_LOGGED_RUNS:
+            self._merge(present)
+
+    def _merge(self, present: DataFrame) -> None:
+        self._dataset.settle()
+        with Release(self._spark) as release:
+            release.stage(self._dataset, self.read().join(present, FILE_IDENTITY, "semi").hint("rebalance"))

@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     AtomicType,
+    BinaryType,
     BooleanType,
     DateType,
     NumericType,
+    StringType,
     StructField,
     StructType,
     TimestampNTZType,
@@ -33,7 +35,8 @@ def analyze_table(spark: SparkSession, table: str) -> int:
     """Store row and column statistics with a table, and return the number of files scanned for them.
 
     Only files without a summary are scanned, so after an append or a compaction those are the new ones.
-    Counts, minima and maxima are exactly what ``ANALYZE TABLE`` would find in a scan of everything.
+    Counts, minima, maxima and the lengths of texts are exactly what ``ANALYZE TABLE`` would find in a scan
+    of everything. The optimizer needs those lengths to tell whether rows are small enough to broadcast.
     """
     inventory = table_inventory(spark, table)
     scanned = inventory.update()
@@ -64,7 +67,10 @@ def stored_statistics(spark: SparkSession, table: str, columns: Sequence[str]) -
 def _column_statistics(column: StructField) -> str:
     """SQL for a column's merged summary, under the names and in the text that the catalog uses."""
     own = f"summary.{identifier(column.name)}"
-    figures = [f"{own}.nulls AS nullCount", f"least({own}.`distinct`, row_count - {own}.nulls) AS distinctCount"]
+    values = f"(row_count - {own}.nulls)"
+    figures = [f"{own}.nulls AS nullCount", f"least(hll_sketch_estimate({own}.sketch), {values}) AS distinctCount"]
+    if isinstance(column.dataType, StringType | BinaryType):
+        figures += [f"ceil(try_divide({own}.length, {values})) AS avgLen", f"{own}.longest AS maxLen"]
     for name, bound in (("min", f"string({own}.least)"), ("max", f"string({own}.greatest)")):
         if isinstance(column.dataType, TimestampNTZType):
             figures.append(f"{bound} || if(contains({bound}, '.'), '', '.0') AS {name}")
@@ -78,6 +84,7 @@ def _store(spark: SparkSession, table: str, statistics: str) -> None:
     jackson, state = spark._jvm.com.fasterxml.jackson, spark._jsparkSession.sessionState()
     kind = files.java_class(spark, "org.apache.spark.sql.catalyst.catalog.CatalogStatistics")._java_lang_class
     parser = jackson.databind.ObjectMapper().registerModule(jackson.module.scala.DefaultScalaModule())
+    parser.configure(jackson.databind.DeserializationFeature.USE_LONG_FOR_INTS, True)
     name = state.sqlParser().parseTableIdentifier(qualified_name(table))
     with setting(spark, "spark.sql.preserveCharVarcharTypeInfo", "true"):
         state.catalog().alterTableStats(name, spark._jvm.scala.Some(parser.readValue(statistics, kind)))

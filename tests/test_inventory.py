@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import date, datetime, timedelta
+from itertools import count
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,15 +13,17 @@ from pyspark.sql.types import StructType
 
 from kerbside.analytics.panels import PANELS, in_period
 from kerbside.jobs import publishing
+from kerbside.operators.summaries import literal_rows
 from kerbside.plans import inputs
 from kerbside.plans.lake import lake_sql_query
 from kerbside.plans.sandbox import new_database
 from kerbside.schemas import RIDES
-from kerbside.sources import footers
+from kerbside.sources import footers, listing
 from kerbside.sources.inventory import FileInventory
-from kerbside.sources.listing import list_files
+from kerbside.sources.listing import FILE_COLUMNS, FileLog, list_files
 from tests.compare import rows_of
 from tests.made_up import NAN, land, ride
+from tests.stops import stopping_at_every_step
 from tests.stored import data_files, unreadable
 
 PICKUP = "pickup_datetime"
@@ -70,6 +73,38 @@ def test_each_run_opens_only_new_and_changed_files(inventory, tmp_path):
     assert rows_of(inventory.totals().select("row_count", "summary.tips.*")) == [(5, 0, 1.0, 7.0)]
 
 
+def test_runs_are_merged_without_the_files_that_have_gone(inventory, tmp_path, monkeypatch):
+    monkeypatch.setattr(listing, "MAX_LOGGED_RUNS", 1)
+    raw = tmp_path / "raw"
+    for name in ("first", "gone"):
+        land(raw / name, [ride()], RIDES)
+    inventory.update()
+    (raw / "gone").unlink()
+
+    with unreadable(raw / "first"):
+        for name in ("second", "third"):
+            land(raw / name, [ride()], RIDES)
+            assert inventory.update() == 1
+
+    assert entries(inventory, "run_no", "row_count") == {"first": (1, 1), "second": (2, 1), "third": (3, 1)}
+    stored = [file for file in data_files(inventory.read()) if not file.is_relative_to(raw)]
+    assert sorted(pq.read_metadata(file).num_rows for file in stored) == [1, 2]
+
+
+def test_a_log_has_every_file_once_wherever_its_merge_stops(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(listing, "MAX_LOGGED_RUNS", 0)
+    log, names, present = FileLog(spark, str(tmp_path / "log"), "seen boolean"), map(str, count()), []
+
+    def add_one():
+        present.append((next(names), 1, 1))
+        found = literal_rows(spark, present[-1:], FILE_COLUMNS).withColumn("seen", F.lit(True))
+        log.add(found, literal_rows(spark, present, FILE_COLUMNS))
+
+    for _ in stopping_at_every_step(monkeypatch, add_one):
+        assert sorted(rows_of(log.read().select("file", "bytes", "modified"))) == sorted(present)
+    assert len(present) > 3
+
+
 def test_a_period_opens_the_files_that_can_match_and_those_not_recorded_yet(inventory, tmp_path):
     before, after = datetime(2024, 12, 31, 23, 59, 59, 999_999), datetime(2025, 2, 1)
     first, last = datetime(2025, 1, 1), datetime(2025, 1, 31, 23, 59, 59, 999_999)

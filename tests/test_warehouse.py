@@ -164,6 +164,9 @@ def column_statistics(spark, table):
     parsed = stored.toPlanStats(columns, True).attributeStats()
     figures = {name: parsed.apply(columns.apply(number)) for number, name in enumerate(FACT_TRIPS.names)}
     exact = {name: list(map(str, (own.nullCount(), own.min(), own.max()))) for name, own in figures.items()}
+    for name, kind in spark.table(table).dtypes:
+        if kind == "string":
+            exact[name] += [figures[name].avgLen().get(), figures[name].maxLen().get()]
     distinct = {name: own.distinctCount().get() for name, own in figures.items()}
     return (stored.sizeInBytes(), stored.rowCount().get(), exact), distinct
 
