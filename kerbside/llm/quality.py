@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.sql import identifier
@@ -149,11 +149,45 @@ def keep_quality(docs: DataFrame, model: QualityModel, min_score: float = 0.3) -
     return scored.where(F.col("score") >= min_score).select(*(f"row.{identifier(name)}" for name in docs.columns))
 
 
+def compare_thresholds(scored: DataFrame, labels: DataFrame, steps: int = 100) -> DataFrame:
+    """What ``keep_quality`` would do at each ``min_score`` from 0 to 1, in that many even ``steps``.
+
+    ``kept`` counts the rows of ``scored`` that stay, labelled or not. ``good_kept`` and ``bad_kept`` count
+    those with a ``label`` of 1 and of 0, and give ``precision`` and ``recall``, which are null without any
+    such rows. Pass labels that the model has not learned from. Only counts per step meet in one task.
+
+    Labels are read as in ``train_quality_model``, and a mean of over one half is 1. Every row counts, also a
+    repeated one or one without an id, unless its score is null. No rows give counts of zero.
+    """
+    if steps < 1:
+        raise ValueError("there must be at least one step")
+    rows = scored.select(F.col("doc_id").cast("long"), "score").join(_mean_labels(labels), "doc_id", "left")
+    # A product can be rounded across a threshold, so the nearest one is compared just as it is when filtering.
+    nearest = F.round(F.col("score") * steps).cast("long")
+    step = nearest - (F.col("score") < nearest / steps).cast("long")
+    counts = {"kept": F.lit(True), "good_kept": F.col("label") > 0.5, "bad_kept": F.col("label") <= 0.5}
+    bands = rows.groupBy(step.alias("id")).agg(*(F.count_if(kind).alias(name) for name, kind in counts.items()))
+    above = Window.orderBy(F.desc("id"))
+    bands = scored.sparkSession.range(steps + 1).join(bands, "id", "left").fillna(0)
+    sums = {name: F.sum(name).over(above) for name in counts}
+    all_good = F.sum("good_kept").over(above.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return bands.select(
+        (F.col("id") / steps).alias("min_score"),
+        *(total.alias(name) for name, total in sums.items()),
+        F.try_divide(sums["good_kept"], sums["good_kept"] + sums["bad_kept"]).alias("precision"),
+        F.try_divide(sums["good_kept"], all_good).alias("recall"),
+    )
+
+
+def _mean_labels(labels: DataFrame) -> DataFrame:
+    labels = labels.select(F.col("doc_id").cast("long"), F.col("label").cast("double")).where("label IN (0, 1)")
+    return labels.groupBy("doc_id").agg(F.avg("label").alias("label"))
+
+
 def _examples(docs: DataFrame, labels: DataFrame, max_documents: int, seed: int, workspace: Workspace) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of the sample. It is drawn on ids, and only its own texts are fetched."""
     texts = texts_by_id(docs)
-    labels = labels.select(F.col("doc_id").cast("long"), F.col("label").cast("double")).where("label IN (0, 1)")
-    known = labels.groupBy("doc_id").agg(F.avg("label").alias("label")).join(texts.select("doc_id"), "doc_id", "semi")
+    known = _mean_labels(labels).join(texts.select("doc_id"), "doc_id", "semi")
     drawn = workspace.store(known.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_documents))
     return workspace.store(join_lookup(texts, drawn, ["doc_id"], "inner"))
 
