@@ -1,15 +1,24 @@
 """Texts as sparse vectors of hashed word n-grams."""
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from kerbside.llm.arrays import owners, run_bounds, scramble
+from kerbside.llm.arrays import bounds_of, owners, run_bounds, scramble
 from kerbside.llm.hashing import hash_ranges
-from kerbside.llm.texts import Words
+from kerbside.llm.texts import Bytes, Words
+
+BLOCK_BYTES = 1 << 19
+
+_BLANK = re.compile(rb"[\x20\x09-\x0D]")
+# A word's outline takes three bytes of its shape. The bit above them says that it repeats the word before.
+_REPEAT_BIT = np.uint64(24)
 
 
 def _byte_classes() -> np.ndarray:
@@ -60,32 +69,76 @@ class NgramHasher:
         return (1 << self.bits) + 1
 
     def vectors(self, texts: pa.Array) -> SparseRows:
-        """The square root of each column's share of a text's n-grams, so that length does not matter."""
-        words = Words.of(texts)
-        text = owners(words.bounds)
-        spelled = scramble(hash_ranges(words.data, words.starts))
-        cells = [np.arange(1, len(texts) + 1) * self.width - 1]
-        for tokens in (spelled, _shapes(words, spelled, text)):
-            grams = tokens
-            for further in range(self.longest):
-                if further:
-                    grams = scramble(scramble(grams[:-1]) + tokens[further:])
-                owner = text[further:]
-                hashed = owner * self.width + (grams >> np.uint64(64 - self.bits)).view(np.int64)
-                cells.append(hashed[owner == text[: len(owner)]])
-        cells = np.sort(np.concatenate(cells))
-        runs = run_bounds(cells)
-        (row, columns), counts = np.divmod(cells[runs[:-1]], self.width), np.diff(runs)
+        """The square root of each column's share of a text's n-grams, so that length does not matter.
+
+        The n-grams are counted block by block, so a long text takes memory for one block and its own columns.
+        """
+        intercepts = np.arange(1, len(texts) + 1) * self.width - 1
+        blocks = self._cells(Bytes.of(texts))
+        first = _Tally.of(np.concatenate([intercepts, *islice(blocks, 1)]))
+        cells, counts = reduce(_Tally.plus, map(_Tally.of, blocks), first)
+        row, columns = np.divmod(cells, self.width)
         bounds = run_bounds(row)
-        values = np.sqrt(counts / np.maximum(np.diff(runs[bounds]) - 1, 1)[row])
+        values = np.sqrt(counts / np.maximum(np.diff(bounds_of(counts)[bounds]) - 1, 1)[row])
         values[bounds[1:] - 1] = 1
         return SparseRows(bounds, columns, values)
 
+    def _cells(self, texts: Bytes) -> Iterator[np.ndarray]:
+        """For each block, ``text * width + column`` of every n-gram that ends in it."""
+        earlier = np.empty((3, 0), np.uint64)
+        for words in map(Words.split, _blocks(texts)):
+            hashes = scramble(hash_ranges(words.data, words.starts))
+            own = [owners(words.bounds).view(np.uint64), hashes, _outlines(words)]
+            text, spelled, outlines = known = np.hstack([earlier, own])
+            repeats = np.zeros(len(text), np.uint64)
+            repeats[1:] = (spelled[1:] == spelled[:-1]) & (text[1:] == text[:-1])
+            cells = []
+            for tokens in (spelled, scramble(repeats << _REPEAT_BIT | outlines)):
+                grams = tokens
+                for further in range(self.longest):
+                    if further:
+                        grams = scramble(scramble(grams[:-1]) + tokens[further:])
+                    owner = text[further:]
+                    counted = owner == text[: len(owner)]
+                    counted[: max(earlier.shape[1] - further, 0)] = False
+                    cells.append((owner * np.uint64(self.width) + (grams >> np.uint64(64 - self.bits)))[counted])
+            yield np.concatenate(cells).view(np.int64)
+            earlier = known[:, -self.longest :]
+
+
+class _Tally(NamedTuple):
+    """Distinct ``cells`` in order, and their ``counts``."""
+
+    cells: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, cells: np.ndarray) -> "_Tally":
+        cells = np.sort(cells)
+        runs = run_bounds(cells)
+        return cls(cells[runs[:-1]], np.diff(runs))
+
+    def plus(self, other: "_Tally") -> "_Tally":
+        cells, counts = map(np.concatenate, zip(self, other))
+        order = np.argsort(cells, kind="stable")
+        firsts = run_bounds(cells[order])[:-1]
+        return _Tally(cells[order[firsts]], np.add.reduceat(counts[order], firsts))
+
+
+def _blocks(texts: Bytes) -> Iterator[Bytes]:
+    """The texts cut between words about every ``BLOCK_BYTES``. Those that lie outside a block are empty in it."""
+    begin = 0
+    while begin < len(texts.data):
+        blank = _BLANK.search(texts.data.data, begin + BLOCK_BYTES)
+        end = blank.start() if blank else len(texts.data)
+        yield Bytes(texts.data[begin:end], texts.bounds.clip(begin, end) - begin)
+        begin = end
+
 
-def _shapes(words: Words, spelled: np.ndarray, text: np.ndarray) -> np.ndarray:
+def _outlines(words: Words) -> np.ndarray:
+    """The classes of each word's first, second and last byte."""
     first, last = words.starts[:-1], words.starts[1:] - 2
-    shapes = np.zeros(len(spelled), np.uint64)
-    shapes[1:] = (spelled[1:] == spelled[:-1]) & (text[1:] == text[:-1])
+    outlines = np.zeros(len(first), np.uint64)
     for place in (first, np.minimum(first + 1, last), last):
-        shapes = shapes << np.uint64(8) | _CLASSES[words.data[place]]
-    return scramble(shapes)
+        outlines = outlines << np.uint64(8) | _CLASSES[words.data[place]]
+    return outlines

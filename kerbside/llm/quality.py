@@ -130,7 +130,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the probability of label 1, judged from all words of ``text`` and nothing else.
 
     A text that is null or has no words gets the score of the intercept alone. A text of any length is
-    scored whole, with some tens of bytes of memory per byte. Every row is scored on its own, repeated or
+    scored whole, in blocks of a fixed size. Every row is scored on its own, repeated or
     not, so equal texts tie, and no rows give no rows. A column ``score`` is replaced; all others are kept.
     """
     ship_package(docs.sparkSession)

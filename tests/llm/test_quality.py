@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -9,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from kerbside.llm import ngrams
 from kerbside.llm.hashing import PrefixHashes, hash_ranges
 from kerbside.llm.ngrams import NgramHasher
 from kerbside.llm.quality import Ftrl, QualityModel, keep_quality, score_quality, train_quality_model
@@ -71,6 +73,31 @@ def test_vectors_count_the_ngrams_of_each_text_alone(longest):
         assert np.array_equal(columns, hasher.vectors(pa.array([text], pa.string())).columns)
 
 
+@pytest.mark.parametrize("longest", [1, 2, 4])
+@pytest.mark.parametrize("block_bytes", [1, 7, 200])
+def test_vectors_do_not_depend_on_where_blocks_end(monkeypatch, longest, block_bytes):
+    texts = ["x", "x", "x x y  \n\n\n\n\n\n\n\n\n y x x", *ODD_TEXTS, "z" * 300, *(example(n)[0] for n in range(7))]
+    hasher = NgramHasher(longest, bits=12)
+    whole = hasher.vectors(pa.array(texts))
+
+    monkeypatch.setattr(ngrams, "BLOCK_BYTES", block_bytes)
+
+    assert all(map(np.array_equal, hasher.vectors(pa.array(texts)), whole))
+
+
+def test_a_longer_text_takes_no_more_memory():
+    def peak(megabytes):
+        texts = pa.array(["some Words, again " * (megabytes * 60_000)])
+        tracemalloc.start()
+        try:
+            NgramHasher().vectors(texts)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(2) > 0.9 * peak(16)
+
+
 def test_learning_and_scoring_follow_the_rule_coordinate_by_coordinate():
     texts, labels = zip(*map(example, range(30)))
     hasher, rule = NgramHasher(bits=10), Ftrl(alpha=0.5, beta=1.0, l1=0.1, l2=0.3)
