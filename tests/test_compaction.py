@@ -97,7 +97,7 @@ def test_a_file_of_which_a_stopped_run_recorded_only_some_keys_is_read_again(spa
     write_files(tmp_path / "table", {"a": list(range(30))})
     dataset, add = Dataset(spark, str(tmp_path / "table")), FileLog.add
     with monkeypatch.context() as patch:
-        patch.setattr(FileLog, "add", lambda log, pieces: add(log, pieces.limit(15)))
+        patch.setattr(FileLog, "add", lambda log, pieces, present: add(log, pieces.limit(15), present))
         compact(dataset, ["key"], TARGET)
 
     assert [compact(dataset, ["key"], TARGET) for _ in range(2)] == [(1, 1, 30, 30, 0)] * 2
