@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from kerbside.operators.joins import join_lookup
 from kerbside.operators.layout import folder_id, judge_files, sort_key
+from kerbside.session import MAX_SHUFFLE_PARTITIONS
 from kerbside.sources.workspace import Workspace
 
 # The columns that say which new file a row goes to.
@@ -32,20 +33,26 @@ class Bins(NamedTuple):
     """``files`` has the ``file_rows`` of each ``file`` with rows, and whether it ``goes``.
 
     ``spans`` lays the new files of a folder out on a line, each one unit long, and gives each key's part of it.
+    The new files of all folders are numbered through, a folder's from ``_first`` on.
     """
 
     files: DataFrame
     spans: DataFrame
     keys: Sequence[str]
 
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """``assign`` the rows, and give each new file a task of its own. By a hash, some tasks would get several."""
+        bins = self.spans.agg(F.max(F.col("_first") + F.ceil("_end"))).first()[0] or 1
+        return self.assign(rows).repartitionById(min(bins, MAX_SHUFFLE_PARTITIONS), BIN_COLUMNS[1])
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``BIN_COLUMNS`` to the rows of the files that go. A busy key's rows are dealt by their position."""
         key, (folder, number) = sort_key(self.keys), BIN_COLUMNS
         draw = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), F.lit(_STEPS_PER_KEY)) / _STEPS_PER_KEY
         rows = rows.withColumns({folder: folder_id("_metadata.file_path"), "_draw": draw, **key})
         rows = join_lookup(rows, self.spans.withColumnRenamed("folder", folder), [folder, *key])
-        place = F.expr("least(floor(_begin + _draw * (_end - _begin)), ceil(_end) - 1)")
-        return rows.withColumn(number, place).drop("_draw", "_begin", "_end", *key)
+        place = F.expr("int(_first + least(floor(_begin + _draw * (_end - _begin)), ceil(_end) - 1))")
+        return rows.withColumn(number, place).drop("_draw", "_first", "_begin", "_end", *key)
 
 
 def plan_bins(pieces: DataFrame, keys: Sequence[str], target_bytes: int, force: bool, workspace: Workspace) -> Bins:
@@ -68,7 +75,7 @@ def plan_bins(pieces: DataFrame, keys: Sequence[str], target_bytes: int, force:
     chosen = placed.drop("sound").join(gaps.where("NOT sound OR new_files < old_files"), _GAP)
     going = chosen.groupBy("file").agg(F.lit(True).alias("goes"))
     files = judged.select("file", "file_rows").join(going, "file", "left").fillna({"goes": False})
-    return Bins(files, workspace.store(_spans(chosen)), keys)
+    return Bins(files, workspace.store(_numbered(workspace.store(_spans(chosen)))), keys)
 
 
 def _into_gaps(pieces: DataFrame, judged: DataFrame) -> DataFrame:
@@ -102,3 +109,9 @@ def _spans(chosen: DataFrame) -> DataFrame:
         F.expr("min(offset + (so_far - rows) / gap_rows * new_files) AS _begin"),
         F.expr("max(offset + so_far / gap_rows * new_files) AS _end"),
     ).select("folder", "key.*", "_begin", "_end")
+
+
+def _numbered(spans: DataFrame) -> DataFrame:
+    folders = spans.groupBy("folder").agg(F.ceil(F.max("_end")).alias("bins"))
+    first = F.sum("bins").over(Window.orderBy("folder")) - F.col("bins")
+    return spans.join(folders.select("folder", first.alias("_first")), "folder")

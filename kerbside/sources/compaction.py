@@ -13,7 +13,6 @@ from pyspark.sql.types import StructType
 from kerbside.operators.binning import BIN_COLUMNS, plan_bins
 from kerbside.operators.layout import folder_id, pieces_of
 from kerbside.operators.summaries import no_rows
-from kerbside.session import MAX_SHUFFLE_PARTITIONS
 from kerbside.sources import catalog, files, releases, swaps, warehouse
 from kerbside.sources.listing import FILE_IDENTITY, FileLog, file_path, list_files, open_listed, read_listed
 from kerbside.sources.partitioned import PartitionedTable
@@ -110,14 +109,12 @@ def compact(
             "sum(file_rows) AS records",
             "count_if(goes) AS going_files",
             "sum(if(goes, file_rows, 0)) AS going_records",
-            "sum(if(goes, bytes, 0)) AS going_bytes",
         ).first()
         if not before.going_files:
             return Compaction(before.files, before.files, before.records, before.records, 0)
 
         staging = swaps.staging_folder(dataset, files.new_name())
-        tasks = min(-(-before.going_bytes // target_bytes), MAX_SHUFFLE_PARTITIONS)
-        rows = bins.assign(_read(judged.where("goes"), schema)).repartition(tasks, *BIN_COLUMNS)
+        rows = bins.deal(_read(judged.where("goes"), schema))
         releases.expect_rows(releases.write_counted(rows, staging, BIN_COLUMNS, keys).records, before.going_records)
         _swap(dataset, judged.where("goes"), staging)
 

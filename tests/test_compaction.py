@@ -12,6 +12,7 @@ import pytest
 
 from kerbside.analytics import reports
 from kerbside.jobs import incremental, upkeep
+from kerbside.operators import binning
 from kerbside.operators.conform import to_facts
 from kerbside.operators.enrichment import process_trips
 from kerbside.operators.layout import files_are_sorted, files_overlap
@@ -235,3 +236,19 @@ class TestWarehouseTable:
 
         assert compact_table(spark, table).files_after == 1
         assert Counter(rows_of(spark.table(table))) == rows
+
+
+def test_every_new_file_is_written_by_a_task_of_its_own(spark, tmp_path, monkeypatch):
+    for month in (1, 2):
+        write_files(tmp_path / f"data/month={month}", {f"f{n}": list(range(n, 150, 10))[::-1] for n in range(10)})
+    write, dealt = releases.write_counted, []
+
+    def watching(rows, *place):
+        dealt.extend(rows.selectExpr("spark_partition_id()", *binning.BIN_COLUMNS).distinct().collect())
+        return write(rows, *place)
+
+    monkeypatch.setattr(releases, "write_counted", watching)
+    done = compact(Dataset(spark, str(tmp_path / "data")), ["key"], TARGET)
+
+    assert done.rows_after == 300 and done.files_after >= 8
+    assert len({task for task, *_ in dealt}) == len(dealt) == done.files_after
