@@ -7,6 +7,9 @@ costs the files that hold those dates, and not all that lie between its first an
 
 Every old file pays for one new file at most, shared among the gaps by its rows. A gap that cannot pay
 for one takes in the healthy file next to it. So the number of files never rises.
+
+One task sorts a new file, in memory that follows its rows and not its compressed bytes. So a file is also
+as large as wanted once it has ``ROWS_PER_PARTITION`` rows.
 """
 
 from collections.abc import Sequence
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 
 from kerbside.operators.joins import join_lookup
 from kerbside.operators.layout import folder_id, judge_files, sort_key
-from kerbside.session import MAX_SHUFFLE_PARTITIONS
+from kerbside.session import MAX_SHUFFLE_PARTITIONS, ROWS_PER_PARTITION
 from kerbside.sources.workspace import Workspace
 
 # The columns that say which new file a row goes to.
@@ -61,11 +64,12 @@ def plan_bins(pieces: DataFrame, keys: Sequence[str], target_bytes: int, force:
     With ``force`` all files go, for as many as that size takes.
     """
     sound = F.col("in_order") & ~F.col("overlaps") & F.lit(not force)
-    judged = judge_files(pieces).withColumns({"sound": sound, "healthy": sound & (2 * F.col("bytes") >= target_bytes)})
-    judged = workspace.store(judged)
+    large = (2 * F.col("bytes") >= target_bytes) | (2 * F.col("file_rows") >= ROWS_PER_PARTITION)
+    judged = workspace.store(judge_files(pieces).withColumns({"sound": sound, "healthy": sound & large}))
     placed = workspace.store(_into_gaps(pieces, judged))
 
-    needed = F.ceil(F.expr("sum(rows / file_rows * bytes)") / target_bytes)
+    by_bytes = F.expr("sum(rows / file_rows * bytes)") / target_bytes
+    needed = F.ceil(F.greatest(by_bytes, F.sum("rows") / ROWS_PER_PARTITION))
     gaps = placed.groupBy(*_GAP).agg(
         F.sum("rows").alias("gap_rows"),
         F.bool_and("sound").alias("sound"),

@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager, nullcontext
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Executors, memory and the catalog are left to the cluster's own configuration. Recording the Python
 # line behind every expression doubles the time spent on building a plan, so it is off.
@@ -16,6 +16,8 @@ DEFAULTS = {
 # keeping track of shuffle blocks costs more than letting tasks spill.
 ROWS_PER_PARTITION = 3_000_000
 MAX_SHUFFLE_PARTITIONS = 200_000
+# Where rows have not been counted, their files stand in for them. This is about 800,000 trips.
+FILE_BYTES_PER_PARTITION = 16 * 1024 * 1024
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -50,6 +52,24 @@ def shuffles_sized_for(spark: SparkSession, rows: int) -> AbstractContextManager
 
     Spark merges partitions that turn out too small, but never splits those of an aggregation.
     """
-    needed = min(-(-rows // ROWS_PER_PARTITION), MAX_SHUFFLE_PARTITIONS)
+    return _at_least(spark, -(-rows // ROWS_PER_PARTITION))
+
+
+def shuffles_sized_by_files(rows: DataFrame) -> AbstractContextManager[None]:
+    """Like ``shuffles_sized_for``, for rows that would have to be computed to be counted."""
+    return _at_least(rows.sparkSession, partitions_by_files(rows))
+
+
+def partitions_by_files(rows: DataFrame) -> int:
+    """How many partitions the files behind ``rows`` fill. None is read, and other sources count as nothing."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(number) for number in range(leaves.size()))
+    size = sum(int(source.computeStats().sizeInBytes()) for source in sources if source.nodeName() == "LogicalRelation")
+    # A source of unknown size reports the largest number there is.
+    return 0 if size >= 2**63 - 1 else -(-size // FILE_BYTES_PER_PARTITION)
+
+
+def _at_least(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
+    needed = min(partitions, MAX_SHUFFLE_PARTITIONS)
     too_few = needed > int(spark.conf.get(_SHUFFLE_PARTITIONS))
     return shuffle_partitions(spark, needed) if too_few else nullcontext()

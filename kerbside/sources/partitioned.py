@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from kerbside.functions.sql import identifier, text
 from kerbside.operators.joins import join_null_safe
 from kerbside.operators.layout import in_ranges
+from kerbside.session import shuffles_sized_by_files
 from kerbside.sources import files, swaps
 from kerbside.sources.releases import Draft, Release
 from kerbside.sources.versions import Dataset
@@ -67,7 +68,8 @@ class PartitionedTable:
 
     def stage(self, rows: DataFrame, release: Release) -> Draft:
         """Write what is to replace the whole table once ``release`` is published."""
-        return release.stage(self.dataset, self._dealt(rows), self.partition_by, self.sort_by)
+        with shuffles_sized_by_files(rows):
+            return release.stage(self.dataset, self._dealt(rows), self.partition_by, self.sort_by)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table, including partitions that get no new rows. A failure leaves it as it was."""

@@ -6,7 +6,7 @@ tasks instead of filling one bucket.
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +14,7 @@ from kerbside.functions.sql import qualified_name
 from kerbside.operators.conform import OnMisfit, conform
 from kerbside.operators.layout import files_are_sorted, files_overlap, in_ranges
 from kerbside.schemas import FACT_NAMES, FACT_ORDER, FACT_TRIPS
-from kerbside.session import one_file_per_task
+from kerbside.session import one_file_per_task, shuffles_sized_by_files
 from kerbside.sources import catalog, swaps
 from kerbside.sources.releases import Draft, Release
 from kerbside.sources.versions import Dataset
@@ -60,7 +60,7 @@ def stage_table(
     rows = conform(trips, catalog.declared_schema(spark, table), FACT_NAMES, on_misfit)
     if details.get("partition_columns") or details.get("bucket_columns"):
         return release.enter_context(_overwriting(rows, table))
-    with one_file_per_task(spark) if placed else nullcontext():
+    with one_file_per_task(spark) if placed else shuffles_sized_by_files(trips):
         return release.stage(Dataset.of_table(spark, table), rows, sort_by=keys)
 
 

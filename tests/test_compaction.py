@@ -252,3 +252,15 @@ def test_every_new_file_is_written_by_a_task_of_its_own(spark, tmp_path, monkeyp
 
     assert done.rows_after == 300 and done.files_after >= 8
     assert len({task for task, *_ in dealt}) == len(dealt) == done.files_after
+
+
+def test_rows_that_compress_well_are_not_all_sorted_by_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(binning, "ROWS_PER_PARTITION", 50, raising=False)
+    write_files(tmp_path / "data", {f"f{n}": list(range(n, 200, 10))[::-1] for n in range(10)})
+    dataset = Dataset(spark, str(tmp_path / "data"))
+
+    compact(dataset, ["key"], 100 * TARGET)
+
+    assert [len(keys) for keys in read_files(tmp_path / "data").values()] == [50] * 4
+    assert_clustered(tmp_path / "data")
+    assert compact(dataset, ["key"], 100 * TARGET).files_rewritten == 0

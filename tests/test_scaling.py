@@ -135,3 +135,15 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(spark)
+
+
+def test_a_table_load_sizes_its_shuffles_by_its_files(spark, table, tmp_path, monkeypatch):
+    land(tmp_path / "a.parquet", [trip(vendor_id=number) for number in range(2000)], RAW_TRIPS)
+    monkeypatch.setattr(session, "FILE_BYTES_PER_PARTITION", -(-(tmp_path / "a.parquet").stat().st_size // 20))
+    own = spark.newSession()
+    own.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+    loaded = reload_table(process_trips(own.read.parquet(str(tmp_path / "a.parquet"))), table)
+
+    assert (loaded.count(), len(loaded.inputFiles())) == (2000, 20)
+    assert own.conf.get("spark.sql.shuffle.partitions") == "8"
