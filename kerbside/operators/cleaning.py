@@ -17,6 +17,7 @@ from kerbside.functions.predicates import (
     valid_duration,
     valid_passengers,
 )
+from kerbside.operators.repeats import distinct_rows
 from kerbside.schemas import DROPOFF, ENVELOPE, PICKUP
 
 
@@ -76,10 +77,10 @@ def without_envelope(records: DataFrame) -> DataFrame:
 def drop_repeats(records: DataFrame) -> DataFrame:
     """Each record once. Records are the same trip only if equal in every raw column.
 
-    Each task drops its own repeats before the shuffle, so even a record that was sent a billion times
-    costs one row per task.
+    No task's memory grows with the input, and even a record that was sent a billion times costs the
+    shuffle one row per task.
     """
-    return without_envelope(records).distinct()
+    return distinct_rows(without_envelope(records))
 
 
 def clean_trips(records: DataFrame) -> DataFrame:
@@ -89,4 +90,4 @@ def clean_trips(records: DataFrame) -> DataFrame:
 
 def clean_rides(records: DataFrame) -> DataFrame:
     """The valid ride-hail trips, each once."""
-    return records.where(passes_all(ride_rules())).distinct()
+    return distinct_rows(records.where(passes_all(ride_rules())))

@@ -1,14 +1,15 @@
 """The physical plans have the shape that large inputs need."""
 
 import re
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from kerbside import session
 from kerbside.analytics import reports, revenue
 from kerbside.jobs.etl import load_trip_lake
-from kerbside.operators import joins
+from kerbside.operators import joins, repeats
+from kerbside.operators.cleaning import drop_repeats
 from kerbside.operators.enrichment import process_trips
 from kerbside.plans import inputs, metered, quality, ride_hail, steps
 from kerbside.plans.registry import PLANS
@@ -147,3 +148,22 @@ def test_a_table_load_sizes_its_shuffles_by_its_files(spark, table, tmp_path, mo
 
     assert (loaded.count(), len(loaded.inputFiles())) == (2000, 20)
     assert own.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+@pytest.fixture
+def large_records(spark, tmp_path, monkeypatch):
+    """Records that count as a large input: 2,000 trips, some sent twice, and odd ones sent a thousand times."""
+    monkeypatch.setattr(session, "FILE_BYTES_PER_PARTITION", 2000)
+    monkeypatch.setattr(repeats, "ROWS_PER_PART", 100)
+    rows = [trip(datetime(2025, 6, 25) + timedelta(minutes=7 * number)) for number in range(2000)]
+    odd = [trip(extra=0.0), trip(extra=-0.0), trip(extra=None), trip(extra=float("nan"))]
+    land(tmp_path / "raw/a.parquet", rows + rows[::50] + odd * 1000 + [trip(tip_amount=-0.0)], RAW_TRIPS)
+    return spark.read.parquet(str(tmp_path / "raw"))
+
+
+def test_repeats_of_a_large_input_are_dropped_in_parts_of_bounded_size(large_records):
+    kept = drop_repeats(large_records)
+
+    assert kept.exceptAll(large_records.distinct()).isEmpty() and large_records.distinct().exceptAll(kept).isEmpty()
+    assert kept.rdd.glom().map(len).max() <= 150
+    assert "Union" in physical_plan(kept, "simple")
