@@ -3,7 +3,7 @@
 The expressions that nearly every job needs are built once and cached.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import cache
 from typing import NamedTuple
 
@@ -74,18 +74,18 @@ def without_envelope(records: DataFrame) -> DataFrame:
     return records.drop(*ENVELOPE.names)
 
 
-def drop_repeats(records: DataFrame) -> DataFrame:
+def drop_repeats(records: DataFrame, ranges_of: Sequence[str] = ()) -> DataFrame:
     """Each record once. Records are the same trip only if equal in every raw column.
 
     No task's memory grows with the input, and even a record that was sent a billion times costs the
     shuffle one row per task.
     """
-    return distinct_rows(without_envelope(records))
+    return distinct_rows(without_envelope(records), ranges_of)
 
 
-def clean_trips(records: DataFrame) -> DataFrame:
+def clean_trips(records: DataFrame, ranges_of: Sequence[str] = ()) -> DataFrame:
     """The valid metered trips, each once. Invalid ones are dropped at the scan."""
-    return drop_repeats(records.where(is_valid_trip()))
+    return drop_repeats(records.where(is_valid_trip()), ranges_of)
 
 
 def clean_rides(records: DataFrame) -> DataFrame:

@@ -50,9 +50,13 @@ def enrich_rides(rides: DataFrame) -> DataFrame:
     )
 
 
-def process_trips(records: DataFrame) -> DataFrame:
-    """Raw meter records as the processed zone holds them: clean and enriched."""
-    return enrich_trips(clean_trips(records))
+def process_trips(records: DataFrame, *, placed: bool = False) -> DataFrame:
+    """Raw meter records as the processed zone holds them: clean and enriched.
+
+    With ``placed``, the shuffle that drops repeats also leaves the trips in even, adjoining ranges of their
+    pickup. A write that is told so needs no shuffle of its own.
+    """
+    return enrich_trips(clean_trips(records, [PICKUP] if placed else ()))
 
 
 def process_layouts(*layouts: DataFrame) -> DataFrame:

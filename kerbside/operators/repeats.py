@@ -4,10 +4,13 @@ Spark's ``distinct`` holds all rows of a file split in one task, and then all ro
 of which the session has a fixed number. Large inputs are therefore dealt into as many parts as they need.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.sql import identifier
+from kerbside.operators.layout import in_ranges
 from kerbside.session import MAX_SHUFFLE_PARTITIONS, partitions_by_files
 
 # So many trips take about 200 MB in the task that compares them.
@@ -17,20 +20,25 @@ _SAMPLED_PER_PART = 100
 _HASH = "_row_hash"
 
 
-def distinct_rows(rows: DataFrame) -> DataFrame:
+def distinct_rows(rows: DataFrame, ranges_of: Sequence[str] = ()) -> DataFrame:
     """Each row once. A large input is scanned right away for a sample, which affects only the cost.
 
     The sample tells how many parts are needed, and which rows have so many copies that they would swell a
     part. Each task drops its own copies of those before the shuffle.
+
+    With ``ranges_of``, the result lies ``in_ranges`` of those columns. Copies fall into the same range, so
+    one shuffle of a large input serves both ends.
     """
     if partitions_by_files(rows) <= 1:
-        return rows.distinct()
+        return in_ranges(rows.distinct(), ranges_of) if ranges_of else rows.distinct()
     columns = list(map(identifier, rows.columns))
     row_hash = F.xxhash64(*columns)
     parts, common = _sizing(rows.select(row_hash.alias(_HASH)))
     if common:
         is_common = row_hash.isin(common)
         rows = rows.where(~is_common).union(rows.where(is_common).distinct())
+    if ranges_of:
+        return rows.repartitionByRange(parts, *dict.fromkeys([*map(identifier, ranges_of), *columns])).distinct()
     return rows.repartition(parts, *columns).distinct()
 
 

@@ -132,7 +132,7 @@ def lake_release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark)
     lake = workspace.path("processed")
     for records in (inputs.records(spark, data_dir), inputs.all_records(spark, data_dir)):
-        write_lake(process_trips(records), lake)
+        write_lake(process_trips(records, placed=True), lake, placed=True)
     return review.lake_changes(workspace, lake).by_day()
 
 

@@ -25,10 +25,10 @@ def open_lake(spark: SparkSession, path: str, schema: StructType | None = None)
     return PartitionedTable(spark, path, schema, MONTH_PARTITIONS, FACT_ORDER)
 
 
-def write_lake(trips: DataFrame, path: str) -> DataFrame:
+def write_lake(trips: DataFrame, path: str, *, placed: bool = False) -> DataFrame:
     """Replace a whole processed zone, and return the trips as read back from it. A failure leaves it as it was."""
     lake = open_lake(trips.sparkSession, path, trips.schema)
-    lake.overwrite(trips)
+    lake.overwrite(trips, placed=placed)
     return lake.read()
 
 

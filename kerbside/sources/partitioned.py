@@ -66,15 +66,19 @@ class PartitionedTable:
         """The partitions that rows belong to."""
         return sorted(row[0] for row in rows.select(self.folder()).distinct().collect())
 
-    def stage(self, rows: DataFrame, release: Release) -> Draft:
-        """Write what is to replace the whole table once ``release`` is published."""
+    def stage(self, rows: DataFrame, release: Release, *, placed: bool = False) -> Draft:
+        """Write what is to replace the whole table once ``release`` is published.
+
+        Pass ``placed`` for rows that lie in ranges of the table's order already; they are then only sorted.
+        """
+        dealt = rows.selectExpr(*self._columns) if placed else self._dealt(rows)
         with shuffles_sized_by_files(rows):
-            return release.stage(self.dataset, self._dealt(rows), self.partition_by, self.sort_by)
+            return release.stage(self.dataset, dealt, self.partition_by, self.sort_by)
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, *, placed: bool = False) -> None:
         """Replace the whole table, including partitions that get no new rows. A failure leaves it as it was."""
         with Release(self.spark) as release:
-            self.stage(rows, release)
+            self.stage(rows, release, placed=placed)
 
     def append(self, rows: DataFrame) -> None:
         self._add(rows, swaps.recover(self.dataset))

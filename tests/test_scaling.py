@@ -11,10 +11,11 @@ from kerbside.jobs.etl import load_trip_lake
 from kerbside.operators import joins, repeats
 from kerbside.operators.cleaning import drop_repeats
 from kerbside.operators.enrichment import process_trips
+from kerbside.operators.layout import files_are_sorted, files_overlap
 from kerbside.plans import inputs, metered, quality, ride_hail, steps
 from kerbside.plans.registry import PLANS
 from kerbside.plans.sandbox import new_trip_table
-from kerbside.schemas import RAW_TRIPS
+from kerbside.schemas import FACT_ORDER, RAW_TRIPS
 from kerbside.sources.lake import in_hours_of, open_lake, write_lake
 from kerbside.sources.warehouse import reload_table
 from kerbside.sources.workspace import CHECKPOINT_SETTING, Workspace, shared_folder
@@ -167,3 +168,15 @@ def test_repeats_of_a_large_input_are_dropped_in_parts_of_bounded_size(large_rec
     assert kept.exceptAll(large_records.distinct()).isEmpty() and large_records.distinct().exceptAll(kept).isEmpty()
     assert kept.rdd.glom().map(len).max() <= 150
     assert "Union" in physical_plan(kept, "simple")
+
+
+def test_one_shuffle_drops_repeats_and_places_the_trips_for_the_lake(spark, large_records, tmp_path):
+    ordinary = large_records.where("tpep_pickup_datetime < TIMESTAMP_NTZ '2025-07-05 00:00:00'")
+    assert physical_plan(process_trips(ordinary, placed=True), "simple").count("Exchange") == 1
+
+    lake = write_lake(process_trips(large_records, placed=True), str(tmp_path / "lake"), placed=True)
+
+    expected = process_trips(large_records).select(lake.columns)
+    assert lake.exceptAll(expected).isEmpty() and expected.exceptAll(lake).isEmpty()
+    stored = spark.read.parquet(str(tmp_path / "lake"))
+    assert files_are_sorted(stored, FACT_ORDER) and not files_overlap(stored, FACT_ORDER)
