@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.money import money, money_sum, money_sum_or_zero
 from kerbside.functions.predicates import present
-from kerbside.operators.conform import misfit_columns
+from kerbside.operators.conform import has_misfit, misfit_columns
 from kerbside.schemas import FACT_NAMES, FACT_TRIPS, MONEY
 
 
@@ -30,8 +30,8 @@ def sanity_checks(facts: DataFrame) -> DataFrame:
 
 def misfit_trips(trips: DataFrame) -> DataFrame:
     """The trips with values that the table's types cannot hold, those columns in ``misfits``."""
-    marked = trips.withColumn("misfits", misfit_columns(trips, FACT_TRIPS, FACT_NAMES))
-    return marked.where(present("misfits"))
+    misfits = trips.where(has_misfit(trips, FACT_TRIPS, FACT_NAMES))
+    return misfits.withColumn("misfits", misfit_columns(trips, FACT_TRIPS, FACT_NAMES))
 
 
 def misfits_per_column(misfits: DataFrame) -> DataFrame:

@@ -88,6 +88,16 @@ def conform(
     return rows.selectExpr(*columns)
 
 
+def has_misfit(rows: DataFrame, schema: StructType, renames: Mapping[str, str] | None = None) -> Column:
+    """Whether a row has any ``misfit_columns``. As a filter, this is several times faster than naming them."""
+    tests = [
+        f"({_is_misfit(source, target)})"
+        for target, sources in _sources(rows, schema, renames or {})
+        for source in sources
+    ]
+    return F.expr(" OR ".join(tests) or "false")
+
+
 def misfit_columns(
     rows: DataFrame, schema: StructType, renames: Mapping[str, str] | None = None
 ) -> Column:

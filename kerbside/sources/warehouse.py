@@ -55,9 +55,12 @@ def stage_table(
     spark = trips.sparkSession
     details = catalog.table_details(spark, table)
     keys = details.get("clustering_columns", [])
-    if keys and not placed:
-        trips = in_ranges(trips, keys)
-    rows = conform(trips, catalog.declared_schema(spark, table), FACT_NAMES, on_misfit)
+    schema, shuffled = catalog.declared_schema(spark, table), keys and not placed
+    if shuffled and on_misfit == "fail":
+        # Converted first, a misfit ends the load before any row is shuffled.
+        rows = in_ranges(conform(trips, schema, FACT_NAMES, on_misfit), keys)
+    else:
+        rows = conform(in_ranges(trips, keys) if shuffled else trips, schema, FACT_NAMES, on_misfit)
     if details.get("partition_columns") or details.get("bucket_columns"):
         return release.enter_context(_overwriting(rows, table))
     with one_file_per_task(spark) if placed else shuffles_sized_by_files(trips):

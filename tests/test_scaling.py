@@ -6,7 +6,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from kerbside import session
-from kerbside.analytics import reports, revenue
+from kerbside.analytics import load_checks, reports, revenue
 from kerbside.jobs.etl import load_trip_lake
 from kerbside.operators import joins, repeats
 from kerbside.operators.cleaning import drop_repeats
@@ -180,3 +180,12 @@ def test_one_shuffle_drops_repeats_and_places_the_trips_for_the_lake(spark, larg
     assert lake.exceptAll(expected).isEmpty() and expected.exceptAll(lake).isEmpty()
     stored = spark.read.parquet(str(tmp_path / "lake"))
     assert files_are_sorted(stored, FACT_ORDER) and not files_overlap(stored, FACT_ORDER)
+
+
+def test_misfits_are_found_without_naming_the_columns_of_every_trip(spark, workspace):
+    trips = workspace.store(process_trips(records(spark, trip(), trip(tip_amount=1e9), trip(vendor_id=2**40))))
+
+    misfits = load_checks.misfit_trips(trips)
+
+    assert sorted(row.misfits for row in misfits.collect()) == [["tip_amount"], ["vendor_id"]]
+    assert "concat_ws" not in line(physical_plan(misfits), "Condition ")
