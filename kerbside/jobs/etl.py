@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +46,9 @@ class EtlCounts(NamedTuple):
     table_records: int
 
 
-def _stage(process: Callable[..., DataFrame], processed: str, release: Release, *folders: str) -> LakeLoad:
+def _stage(
+    process: Callable[..., DataFrame], processed: str, release: Release, *folders: str, placed: bool = False
+) -> LakeLoad:
     spark, raw_records = release.spark, 0
     sources = [read_raw(spark, folder) for folder in folders]
     for raw in sources:
@@ -55,7 +58,7 @@ def _stage(process: Callable[..., DataFrame], processed: str, release: Release,
         raw_records += records
     trips = process(*sources)
     with shuffles_sized_for(spark, raw_records):
-        draft = open_lake(spark, processed, trips.schema).stage(trips, release)
+        draft = open_lake(spark, processed, trips.schema).stage(trips, release, placed=placed)
     log.info("Wrote %d clean records for %s", draft.records, processed)
     return LakeLoad(draft.rows, raw_records, draft.records)
 
@@ -67,7 +70,7 @@ def stage_trip_lake(raw: str, processed: str, release: Release, archive: str | N
     """
     if archive:
         return _stage(process_layouts, processed, release, raw, archive)
-    return _stage(process_trips, processed, release, raw)
+    return _stage(partial(process_trips, placed=True), processed, release, raw, placed=True)
 
 
 def load_trip_lake(spark: SparkSession, raw: str, processed: str, archive: str | None = None) -> LakeLoad:

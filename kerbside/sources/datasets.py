@@ -22,12 +22,13 @@ def stage_datasets(rows: DataFrame, datasets: Datasets, folder: str, release: Re
     """
     spark = rows.sparkSession
 
-    @inheritable_thread_target(spark)
     def stage(name: str) -> None:
         release.stage(Dataset(spark, files.join(folder, name)), datasets[name](rows))
 
     with ThreadPoolExecutor(len(datasets)) as pool:
-        list(pool.map(stage, datasets))
+        # Each wrapping copies the job's properties once. Threads that shared a copy would undo each other's changes.
+        for staged in [pool.submit(inheritable_thread_target(spark)(stage), name) for name in datasets]:
+            staged.result()
 
 
 def read_datasets(spark: SparkSession, names: Iterable[str], folder: str) -> dict[str, DataFrame]:

@@ -2,6 +2,8 @@
 
 import re
 from datetime import date, datetime, timedelta
+from functools import partial
+from threading import Barrier
 
 import pytest
 
@@ -16,6 +18,8 @@ from kerbside.plans import inputs, metered, quality, ride_hail, steps
 from kerbside.plans.registry import PLANS
 from kerbside.plans.sandbox import new_trip_table
 from kerbside.schemas import FACT_ORDER, RAW_TRIPS
+from kerbside.sources import releases
+from kerbside.sources.datasets import store_datasets
 from kerbside.sources.lake import in_hours_of, open_lake, write_lake
 from kerbside.sources.warehouse import reload_table
 from kerbside.sources.workspace import CHECKPOINT_SETTING, Workspace, shared_folder
@@ -189,3 +193,32 @@ def test_misfits_are_found_without_naming_the_columns_of_every_trip(spark, works
 
     assert sorted(row.misfits for row in misfits.collect()) == [["tip_amount"], ["vendor_id"]]
     assert "concat_ws" not in line(physical_plan(misfits), "Condition ")
+
+
+def test_a_full_load_shuffles_its_trips_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "FILE_BYTES_PER_PARTITION", 2000)
+    land(tmp_path / "raw/a.parquet", [trip(vendor_id=number % 500) for number in range(1000)], RAW_TRIPS)
+    write, plans = releases.write_counted, []
+
+    def watching(rows, *place):
+        plans.append(physical_plan(rows, "simple"))
+        return write(rows, *place)
+
+    monkeypatch.setattr(releases, "write_counted", watching)
+
+    assert load_trip_lake(spark, str(tmp_path / "raw"), str(tmp_path / "lake")).clean_records == 500
+    assert [plan.count("Exchange") for plan in plans] == [1]
+
+
+def test_datasets_that_are_staged_side_by_side_keep_their_job_properties_apart(spark, tmp_path):
+    context, together, seen = spark.sparkContext, Barrier(2, timeout=60), {}
+
+    def labelled(name, rows):
+        context.setLocalProperty("dataset", name)
+        together.wait()
+        seen[name] = context.getLocalProperty("dataset")
+        return rows
+
+    store_datasets(spark.range(1), {name: partial(labelled, name) for name in "ab"}, str(tmp_path))
+
+    assert seen == {"a": "a", "b": "b"}
