@@ -72,7 +72,7 @@ def _digests(texts: pa.Array, opens: np.ndarray) -> pa.Array:
     return pa.array([sha256(text).digest() for text in texts.filter(hashed).to_pylist()]).take(np.cumsum(hashed) - 1)
 
 
-def _find_runs(batches: Batches, with_digest: bool) -> Batches:
+def _find_runs(batches: Batches, with_digest: bool = False) -> Batches:
     """Label each row of a sorted range with the first id of its run of equal texts.
 
     Runs that share the hash of the range's first or last row may go on in another range. Each gets
